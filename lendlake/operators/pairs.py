@@ -88,3 +88,10 @@ def _meet(rows: DataFrame, partners: DataFrame, keys: list[str], group_size: str
     dealt = partners.withColumn("block", F.pmod(F.xxhash64("other"), blocks)).drop(group_size)
     # A broadcast would leave all the work in the few tasks that read the rows.
     return to_all.join(dealt.hint("merge"), [*keys, "block"])
+
+
+def _with_lift(pairs: DataFrame, frequencies: DataFrame, baskets: int) -> DataFrame:
+    rows = lookup(pairs, frequencies.toDF("a", "with_a"), "a", spread_by="b")
+    rows = lookup(rows, frequencies.toDF("b", "with_b"), "b", spread_by="a", keys_from=pairs)
+    lift = F.col("together") * float(baskets) / (F.col("with_a").cast("double") * F.col("with_b"))
+    return rows.select("a", "b", "together", lift.alias("lift"))

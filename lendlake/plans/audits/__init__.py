@@ -13,6 +13,7 @@ from lendlake.plans.audits.constraints import (
     check_primary_keys,
     check_text_lengths,
 )
+from lendlake.plans.audits.register import numbered_loan_register
 
 __all__ = [
     "audit_loan_titles",
@@ -23,5 +24,6 @@ __all__ = [
     "check_text_lengths",
     "double_entered_loans",
     "loans_of_books_already_out",
+    "numbered_loan_register",
     "reconcile_availability",
 ]
