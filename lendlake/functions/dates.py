@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ def hour_start(moment: Column) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(moment), zero, zero)
 
 
-def local_micros(moment: Column | str) -> Column:
-    """A local timestamp as microseconds on a clock that never changes for summer time."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """The number of the period of a given length in which a local timestamp lies.
+
+    `timestamp_diff` would pass through the session zone, and skip an hour for summer time.
+    """
+    elapsed = moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.call_function("div", elapsed, F.lit(length))

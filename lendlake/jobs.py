@@ -6,7 +6,7 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
 from lendlake.plans import (
@@ -19,6 +19,7 @@ from lendlake.plans import (
     networks,
     reports,
 )
+from lendlake.sources.tables import Source, open_tables
 
 Job = Callable[..., DataFrame]
 
@@ -26,6 +27,12 @@ AREAS = (loading, maintenance, circulation, reports, audits, insights, networks,
 JOBS: dict[str, Job] = {name: getattr(area, name) for area in AREAS for name in area.__all__}
 
 
+def query(spark: SparkSession, source: Source, *, sql: str) -> DataFrame:
+    """Answer a question of your own, in Spark SQL over the tables and feeds."""
+    open_tables(spark, source).create_views()
+    return spark.sql(sql)
+
+
 def stated_sql(job: Job) -> str | None:
     """The job's result with its default parameters, as DuckDB SQL; None if SQL cannot state it."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

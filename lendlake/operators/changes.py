@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import any_of, differs
+from lendlake.functions.text import cut_padding, exceeds
 from lendlake.operators.integrity import check_primary_key
 from lendlake.operators.lookup import lookup, prune_to
 from lendlake.operators.ordering import assign_serial, first_per_key, last_per_key, stack
@@ -43,6 +44,8 @@ def insert_rows(
     db: Tables, spec: TableSpec, rows: DataFrame, today: date = BUSINESS_DATE
 ) -> Tables:
     """Insert all rows, or raise if any breaks a constraint. Columns may be left out."""
+    if spec.fields[0].serial and spec.key not in rows.columns:
+        rows = with_new_keys(rows, db, spec, rows.columns)
     complete = fill_defaults(rows, spec, today)
     screened = (
         screen(complete.select([F.col(f.name).cast(f.type) for f in spec.fields]), spec, spec.key)
@@ -58,7 +61,7 @@ def insert_rows(
 
 
 def absent_rows(table: DataFrame, offered: DataFrame, key: str, order: str) -> DataFrame:
-    """The rows that an insert-if-absent adds: the first one offered for each key the table lacks."""
+    """The rows that an insert-if-absent adds: the first offered for each key the table lacks."""
     firsts = first_per_key(offered, [key], [order])
     stored = prune_to(table.select(key), offered.select(key))
     return firsts.join(stored, key, "left_anti").select(table.columns)
@@ -74,6 +77,25 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, objec
     )
 
 
+def update_rows(
+    db: Tables, spec: TableSpec, condition: Column, values: Mapping[str, object]
+) -> Tables:
+    """Update all rows for which `condition` is true, or raise if that breaks a constraint."""
+    if spec.key in values:
+        raise ConstraintViolation(f"The key of {spec.name} cannot be updated.")
+    limits = {name: limit for name, limit in spec.limits.items() if name in values}
+    cut = {name: cut_padding(F.lit(values[name]), limit) for name, limit in limits.items()}
+    values = {**values, **cut}
+    screened = (
+        screen(update_where(db[spec].where(condition), condition, values), spec, spec.key)
+        .refuse("too_long", any_of(exceeds(name, limit) for name, limit in limits.items()))
+        .refuse_missing_values()
+        .refuse_orphans(db, list(values))
+    )
+    _raise_on_any(refused(screened.rows).select(spec.key, REASON), f"Update of {spec.name}")
+    return db.replace({spec: update_where(db[spec], condition, values)})
+
+
 def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Give each row the values, nulls too, of its row in `changes`, which has one per key."""
     columns = [name for name in changes.columns if name != key]

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.lookup import lookup
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.operators.lookup import lookup, with_true_size
+from lendlake.operators.skew import SALT, gather
+from lendlake.sources.scratch import LoopState, materialize, measure
 
 
 def find_communities(edges: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
@@ -23,17 +24,15 @@ def find_communities(edges: DataFrame, min_gain: float) -> tuple[DataFrame, Data
     """
     if min_gain <= 0:
         raise ValueError("The least gain must be positive.")
-    weighing = LoopState(total=F.sum("weight"))
-    edges = weighing.save(edges)
-    total = weighing.measured["total"] or 1
-    degrees = edges.groupBy("right").agg(F.sum("weight").alias("degree"))
-    rights = degrees.withColumn("label", F.xxhash64("right"))
-    left_state, right_state = LoopState(gain=F.sum("gain")), LoopState(gain=F.sum("gain"))
-    for side in ("left", "right"):
-        degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
-        other = "right" if side == "left" else "left"
-        edges = materialize(lookup(edges, degrees, side, spread_by=other))
+    edges, measured = measure(edges, total=F.sum("weight"))
+    total = measured["total"] or 1
+    rights = _degrees(edges, "right").toDF("right", "degree")
+    rights = materialize(rights.withColumn("label", F.xxhash64("right")))
+    weighed = lookup(edges, _degrees(edges, "left"), "left", spread_by="right")
+    weighed = lookup(weighed, _degrees(edges, "right"), "right", spread_by="left", keys_from=edges)
+    edges = materialize(weighed)
 
+    left_state, right_state = LoopState(gain=F.sum("gain")), LoopState(gain=F.sum("gain"))
     modularity = 0.0
     while True:
         lefts = left_state.save(_move("left", "right", rights, edges, total))
@@ -44,17 +43,21 @@ def find_communities(edges: DataFrame, min_gain: float) -> tuple[DataFrame, Data
         rights = _merge(lefts, rights, edges, total)
 
 
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+
+
 def _move(side: str, other: str, others: DataFrame, edges: DataFrame, total: int) -> DataFrame:
-    """Give each node of a side the label to which its weight most exceeds what chance would give."""
+    """Give each node of a side the label to which its weight most exceeds what chance gives."""
     volumes = others.groupBy("label").agg(F.sum("degree").alias("volume"))
-    ties = (
-        lookup(edges, others.select(other, "label"), other, spread_by=side)
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    labels = lookup(others.select(other, "label"), volumes, "label", spread_by=other)
+    ends = edges.select(side, other, "weight", F.col(f"{side}_degree").alias("degree"))
+    labelled = lookup(ends, with_true_size(labels), other, spread_by=side)
     gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
     return (
-        lookup(ties, volumes, "label", spread_by=side)
+        gather(labelled.drop(other), edges.select(side), spread_by="label")
+        .groupBy(side, SALT, "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(side, "degree")
         .agg(_best("label", gain).alias("label"), F.max(gain).alias("gain"))
     )
@@ -62,38 +65,44 @@ def _move(side: str, other: str, others: DataFrame, edges: DataFrame, total: int
 
 def _merge(lefts: DataFrame, rights: DataFrame, edges: DataFrame, total: int) -> DataFrame:
     """The right nodes after each community has joined its best partner, if that one is larger."""
-    volumes = (
+    volumes = materialize(
         lefts.select("label", F.col("degree").alias("left"), F.lit(0).alias("right"))
         .union(rights.select("label", F.lit(0), "degree"))
         .groupBy("label")
         .agg(F.sum("left").cast("double").alias("left"), F.sum("right").alias("right"))
     )
-    ends = lookup(edges, lefts.select("left", "label"), "left", spread_by="right")
-    partners = rights.select("right", F.col("label").alias("partner"))
-    ends = lookup(ends, partners, "right", spread_by="left", keys_from=edges)
-    both_ways = F.stack(F.lit(2), "label", "partner", "partner", "label").alias("label", "partner")
-    ties = (
-        ends.where(F.col("label") != F.col("partner"))
-        .select(both_ways, "weight")
-        .groupBy("label", "partner")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    ties = _ties(lefts, rights, edges)
     theirs = volumes.toDF("partner", "their_left", "their_right")
     sized = lookup(ties, volumes, "label", spread_by="partner")
     sized = lookup(sized, theirs, "partner", spread_by="label", keys_from=ties)
     gain = F.col("weight") - F.expr("left * their_right + right * their_left") / total
-    is_larger = F.expr("(their_left + their_right, partner) > (left + right, label)")
+    larger = F.expr("(their_left + their_right, partner) > (left + right, label)")
+    both_ways = F.stack(F.lit(2), "label", "partner", larger, "partner", "label", ~larger)
     wishes = materialize(
         sized.where(gain > 0)
+        .select(both_ways.alias("label", "partner", "is_larger"), gain.alias("gain"))
         .groupBy("label")
-        .agg(_best("partner", gain, only_if=is_larger).alias("partner"))
+        .agg(_best("partner", F.col("gain"), only_if=F.col("is_larger")).alias("partner"))
         .dropna()
     )
     # A community that is itself leaving takes nobody in.
     leaving = wishes.select(F.col("label").alias("partner"))
     moves = lookup(wishes, leaving, "partner", "left_anti", spread_by="label")
+    label = F.coalesce("partner", "label").alias("label")
     moved = lookup(rights, moves, "label", spread_by="right")
-    return materialize(moved.select("right", "degree", F.coalesce("partner", "label").alias("label")))
+    return materialize(moved.select("right", "degree", label))
+
+
+def _ties(lefts: DataFrame, rights: DataFrame, edges: DataFrame) -> DataFrame:
+    """The weight of the edges between each two communities, as `label` < `partner`."""
+    ends = lookup(edges, lefts.select("left", "label").toDF("left", "a"), "left", spread_by="right")
+    right_labels = rights.select("right", "label").toDF("right", "b")
+    return materialize(
+        lookup(ends, right_labels, "right", spread_by="left", keys_from=edges)
+        .where(F.col("a") != F.col("b"))
+        .groupBy(F.least("a", "b").alias("label"), F.greatest("a", "b").alias("partner"))
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _best(label: str, gain: Column, only_if: Column | bool = True) -> Column:

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = lookup(merge, labels.toDF("label", "final"), "label", spread_by="node")
         labels = materialize(onward.select("node", F.coalesce("final", "label").alias("label")))
-    named = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    named = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, named, "label", spread_by="node").drop("label")
 
 

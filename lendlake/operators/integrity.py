@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lendlake.functions.records import is_out_of_range
 from lendlake.functions.text import exceeds, unpadded_length
-from lendlake.operators.lookup import lookup
+from lendlake.operators.lookup import flag_matches
 from lendlake.schema import Field, Link, TableSpec
 
 
@@ -34,7 +34,8 @@ def check_foreign_key(rows: DataFrame, spec: TableSpec, link: Link, parent: Data
     """The rows whose value in a link is neither null nor a key of the parent table."""
     linked = rows.select(spec.key, link.column).where(F.col(link.column).isNotNull())
     keys = parent_keys(parent, link)
-    return lookup(linked, keys, link.column, "left_anti", spread_by=spec.key).select(
+    flagged = flag_matches(linked, keys, "known", usually=True, spread_by=spec.key)
+    return flagged.where(~F.col("known")).select(
         F.lit(spec.name).alias("table_name"),
         F.lit(link.column).alias("column_name"),
         F.col(spec.key).cast("string").alias("row_key"),

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.lookup import lookup
-from lendlake.schema import BOOKS, BRANCH, EMPLOYEES, FINES, LOANS, MEMBERS, RETURNS
+from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.schema import BOOKS, BRANCH, EMPLOYEES, FINES, LOANS, MEMBERS, RETURNS, TableSpec
 from lendlake.sources.tables import Tables
 
 # A loan's foreign keys, under the names that they have in their own tables.
@@ -62,9 +62,19 @@ def attach(loans: DataFrame, db: Tables, table: DataFrame, how: str = "left") ->
     return lookup(loans, table, key, how, spread_by="issued_id", keys_from=all_loans(db))
 
 
+def of_known(loans: DataFrame, db: Tables, *parents: TableSpec) -> DataFrame:
+    """The loans that name a stored row in each of the `parents`: members, books or employees."""
+    spread = {"spread_by": "issued_id", "keys_from": all_loans(db)}
+    for parent in parents:
+        keys = db[parent].select(parent.key)
+        loans = flag_matches(loans, keys, "known", usually=True, **spread)
+        loans = loans.where("known").drop("known")
+    return loans
+
+
 def only_open(loans: DataFrame, db: Tables) -> DataFrame:
     """The loans without any return. A return closes its loan whatever its date or ISBN."""
-    return loans.join(db[RETURNS].select("issued_id").distinct(), "issued_id", "left_anti")
+    return _join_returns(loans, db[RETURNS].select("issued_id").distinct(), "left_anti")
 
 
 def never_fined(loans: DataFrame, db: Tables) -> DataFrame:
@@ -72,7 +82,7 @@ def never_fined(loans: DataFrame, db: Tables) -> DataFrame:
 
 
 def with_returns(loans: DataFrame, db: Tables) -> DataFrame:
-    """Add `returned`, the number of `returns` and `undated_returns`, and the first `return_date`."""
+    """Add `returned`, the counts `returns` and `undated_returns`, and the first `return_date`."""
     per_loan = db[RETURNS].groupBy("issued_id").agg(
         F.lit(True).alias("returned"),
         F.count("*").alias("returns"),
@@ -80,7 +90,7 @@ def with_returns(loans: DataFrame, db: Tables) -> DataFrame:
         F.min("return_date").alias("return_date"),
     )
     none = {"returned": False, "returns": 0, "undated_returns": 0}
-    return loans.join(per_loan, "issued_id", "left").fillna(none)
+    return _join_returns(loans, per_loan, "left").fillna(none)
 
 
 def with_fines(loans: DataFrame, db: Tables) -> DataFrame:
@@ -100,3 +110,8 @@ def with_known_period(loans: DataFrame, db: Tables) -> DataFrame:
     dated = loans.where(F.col("issued_date").isNotNull())
     ends_soundly = F.col("return_date") >= F.col("issued_date")
     return with_returns(dated, db).where(~F.col("returned") | ends_soundly)
+
+
+def _join_returns(loans: DataFrame, per_loan: DataFrame, how: str) -> DataFrame:
+    """There are about as many returns as loans, so a broadcast would never pay."""
+    return loans.join(per_loan.hint("merge"), "issued_id", how)

@@ -1,4 +1,9 @@
-"""The many-to-one join, for keys of which one may stand on a large share of all rows."""
+"""The many-to-one join, for keys of which one may stand on a large share of all rows.
+
+The functions share two parameters. `spread_by` names a column that varies among the rows of one
+key. `keys_from` is a cheaper DataFrame that holds all keys of the rows, such as the table they
+were derived from; it spares computing the rows a second time just to learn about their keys.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if a sample puts it on more than HOT_ROWS rows. Only the hottest are spread out;
-# any other key has less than 1 / MAX_HOT_KEYS of the rows and is joined in the ordinary way.
-HOT_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
-SAMPLE_SHARE = 0.01
+from lendlake.operators.skew import SALT, find_hot_keys
+from lendlake.sources.scratch import materialize
 
 
 def lookup(
@@ -29,9 +31,8 @@ def lookup(
     with the rows of each hot key spread over many tasks. If it is the rows that are few, the
     table is first cut down to their keys, so that a small feed never shuffles a large table.
 
-    `how` is inner, left, left_semi or left_anti. `spread_by` names a column that varies among the
-    rows of one key. `keys_from` is a cheaper DataFrame that holds all keys of `rows`, such as the
-    table they were derived from; for a stream it is required, and only needs to be typical.
+    `how` is inner, left, left_semi or left_anti. For a stream, `keys_from` is required, and only
+    needs to be typical of it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -40,23 +41,45 @@ def lookup(
         wanted = (rows if keys_from is None else keys_from).select(keys)
         if not rows.isStreaming:
             table = prune_to(table, wanted)
-        joined = _salted_join(rows, table, keys, how, spread_by, _hot_key_hashes(wanted))
-    return joined.select(*rows.columns, *[c for c in joined.columns if c not in rows.columns])
+        if hot := find_hot_keys(wanted):
+            joined = hot.spread(rows, spread_by).join(hot.repeat(table), [*keys, SALT], how)
+        else:
+            joined = rows.join(table, keys, how)
+    added = [column for column in joined.columns if column not in (*rows.columns, SALT)]
+    return joined.select(*rows.columns, *added)
 
 
 def flag_matches(
     rows: DataFrame,
-    table: DataFrame,
-    on: str,
+    keys: DataFrame,
     flag: str,
     *,
+    usually: bool,
     spread_by: str,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the boolean column `flag`: whether `table`, unique in `on`, has the row's key."""
-    present = table.select(on, F.lit(True).alias(flag))
-    matched = lookup(rows, present, on, spread_by=spread_by, keys_from=keys_from)
-    return matched.withColumn(flag, F.col(flag).isNotNull())
+    """Add `flag`: whether the row's key is among `keys`, one unique column; null for a null key.
+
+    If the keys are many, only the distinct key values of the rows are compared with them. That
+    yields the exceptions from what is `usually` found, which are mostly few enough to broadcast,
+    so that the rows themselves need no shuffle.
+    """
+    (on,) = keys.columns
+    listed, listed_means = keys, True
+    if not fits_broadcast(keys):
+        wanted = rows if keys_from is None else keys_from
+        listed, listed_means = with_true_size(key_values(wanted, keys, not usually)), not usually
+    marked = listed.withColumn(flag, F.lit(listed_means))
+    flagged = lookup(rows, marked, on, spread_by=spread_by, keys_from=keys_from)
+    unlisted = F.when(F.col(on).isNotNull(), not listed_means)
+    return flagged.withColumn(flag, F.coalesce(flag, unlisted))
+
+
+def key_values(rows: DataFrame, keys: DataFrame, known: bool) -> DataFrame:
+    """The distinct values of the rows that are, or are not, among `keys`: one unique column."""
+    wanted = rows.select(keys.columns).dropna()
+    how = "left_semi" if known else "left_anti"
+    return wanted.distinct().join(prune_to(keys, wanted), keys.columns, how)
 
 
 def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -64,7 +87,7 @@ def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This only spares a later join or grouping work: with many keys, all rows are passed on.
     """
-    if fits_broadcast(wanted) and not fits_broadcast(table):
+    if not fits_broadcast(table) and fits_broadcast(wanted):
         return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
     return table
 
@@ -75,35 +98,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_true_size(table: DataFrame) -> DataFrame:
+    """A table that is probably small, written down first if Spark cannot tell that from its plan.
 
-
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
-    """Hashes stand in for null and composite keys alike; a collision only spreads a cold key."""
-    hottest = (
-        keys.sample(SAMPLE_SHARE, seed=1)
-        .groupBy(F.xxhash64(*keys.columns).alias("key_hash"))
-        .count()
-        .where(F.col("count") > HOT_ROWS * SAMPLE_SHARE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key_hash for row in hottest.collect()]
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, hot: list[int]
-) -> DataFrame:
-    if not hot:
-        return rows.join(table, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    salts = 4 * shuffle_partitions(rows)
-    # The salt comes from the row itself, so a retried task sends each row the same way.
-    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", own_salt)
-        .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    Spark takes the result of a filter or a grouping to be as large as their input.
+    """
+    return table if fits_broadcast(table) else materialize(table)

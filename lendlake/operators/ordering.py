@@ -6,13 +6,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
+# The most rows that one window holds while neighbours are looked for.
+ROWS_PER_BLOCK = 4_096
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,10 +64,14 @@ def place_in_partition(row_id: Column) -> Column:
 def with_neighbour(numbered: DataFrame, serial: str, offset: int, **columns: str) -> DataFrame:
     """Add values of the row `offset` places away in a gapless numbering, as new_name="column".
 
-    This is `lag` and `lead` for orders in which one group may be too large for one task.
+    This is `lag` and `lead` for orders in which one group may be too large for one task. The
+    numbering is cut into blocks, and a row at the edge of one is lent to the next as well.
     """
-    neighbours = numbered.select(
-        (F.col(serial) - offset).alias(serial),
-        *[F.col(column).alias(name) for name, column in columns.items()],
+    own, lent_to = (F.floor((F.col(serial) - shift) / ROWS_PER_BLOCK) for shift in (0, offset))
+    block = Window.partitionBy("_block").orderBy(serial)
+    return (
+        numbered.withColumn("_block", F.explode(F.sequence(own, lent_to)))
+        .withColumns({name: F.lead(column, offset).over(block) for name, column in columns.items()})
+        .where(F.col("_block") == own)
+        .drop("_block")
     )
-    return numbered.join(neighbours, serial, "left")

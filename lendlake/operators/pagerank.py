@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.lookup import lookup, shuffle_partitions
+from lendlake.operators.lookup import lookup
+from lendlake.operators.skew import shuffle_partitions
 from lendlake.sources.scratch import LoopState, materialize
 
 EDGES_PER_PART = 50_000
 # Steps that run as one Spark query before the scores are written down and checked.
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
+# Sums of doubles depend on their order, so their last digits never settle.
+LEAST_TOLERANCE = 1e-12
 
 
 def pagerank(
@@ -24,17 +27,18 @@ def pagerank(
 
     Iterates x = 1 + damping * P'x. Its solution is proportional to the PageRank, so nodes without
     outgoing edges need no global sum in each step. The iteration ends when a step moves no x by
-    more than `tolerance`; every score is then within a few times that of its limit, relatively.
+    more than the share `tolerance` of it; every score is then about that close to its limit.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
+    if tolerance < LEAST_TOLERANCE:
+        raise ValueError(f"The tolerance must be at least {LEAST_TOLERANCE}.")
     x, is_node = F.col("x"), F.col("part") == 0
     state = LoopState(
         nodes=F.count_if(is_node),
         total=F.sum(F.when(is_node, x)),
         kept=F.sum(x * F.col("keeps")),
-        # The last digits of a very large x never settle, so they are not waited for.
-        moved=F.max(F.abs(x - F.col("before")) - 1e-12 * x),
+        moved=F.max(F.abs(x - F.col("before")) / x),
     )
     flows = materialize(_flows(nodes, materialize(edges), damping, edges_per_part))
     flows = flows.repartition(shuffle_partitions(flows), "node", "part").persist()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import lookup
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.sources.scratch import materialize, measure
 
 # A basket of at most this size counts as less connected than any item.
 SMALL_BASKET = 32
@@ -25,11 +25,11 @@ PARTNERS_PER_BLOCK = 1_000
 def recurring_pairs(
     rows: DataFrame, basket: Sequence[str], item: str, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """The items `a` < `b` that are `together` in two or more baskets, exactly, with their `lift`."""
+    """The items `a` < `b` that are `together` in two or more baskets, with their `lift`."""
     entries = rows.select(*basket, item).distinct()
     entries = materialize(entries.select(F.struct(*basket), item).toDF("basket", "item"))
-    sizing = LoopState(baskets=F.count("*"), largest=F.max("size"))
-    sizes = sizing.save(entries.groupBy("basket").agg(F.count("*").alias("size")))
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes, baskets = measure(sizes, number=F.count("*"), largest=F.max("size"))
     frequencies = materialize(entries.groupBy("item").agg(F.count("*").alias("frequency")))
 
     ranked = lookup(entries, sizes.where("size > 1"), "basket", "inner", spread_by="item")
@@ -39,11 +39,11 @@ def recurring_pairs(
     ranked = materialize(ranked.withColumn("item_leads", item_leads))
 
     pairs = _found_from_items(ranked)
-    if (sizing.measured["largest"] or 0) > small_basket:
+    if (baskets["largest"] or 0) > small_basket:
         # Every count is of baskets truly shared, and that from the leading corner has them all.
         found = pairs.unionByName(_found_from_baskets(ranked))
         pairs = found.groupBy("a", "b").agg(F.max("together").alias("together"))
-    return _with_lift(materialize(pairs), frequencies, sizing.measured["baskets"])
+    return _with_lift(materialize(pairs), frequencies, baskets["number"])
 
 
 def _found_from_items(ranked: DataFrame) -> DataFrame:

@@ -39,3 +39,24 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         for column in rows.columns
     ]
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def compare_copies(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """One row: the rows of the `original`, those of the `copy`, and the originals it is `lacking`.
+
+    Only each row's key and a digest of its values are shuffled.
+    """
+    # A hash passes over nulls, so their places are hashed as well.
+    digest = F.xxhash64(*original.columns, *[F.isnull(column) for column in original.columns])
+    both = stack(
+        rows.select(key, digest.alias("digest"), F.lit(side).alias("side"))
+        for side, rows in (("original", original), ("copy", copy))
+    )
+    tallies = [F.count_if(F.col("side") == side).alias(side) for side in ("original", "copy")]
+    lacking = F.greatest(F.col("original") - F.col("copy"), F.lit(0))
+    return (
+        both.groupBy(key, "digest")
+        .agg(*tallies)
+        .withColumn("lacking", lacking)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("original", "copy", "lacking")])
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.logic import any_of
 from lendlake.functions.text import cut_padding, exceeds
 from lendlake.operators.integrity import parent_keys
-from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.operators.lookup import flag_matches, lookup, with_true_size
 from lendlake.schema import REASON, TableSpec
 from lendlake.sources.tables import Tables
 
@@ -33,7 +33,7 @@ class Screening:
         return replace(self, rows=self.rows.withColumn(REASON, judged))
 
     def refuse_long_text(self, *columns: str) -> Screening:
-        """Cut padding beyond the limits of `columns` (or all), and refuse what is still too long."""
+        """Cut padding beyond the limits of `columns` (or all); refuse what is still too long."""
         limits = {column: self.spec.limits[column] for column in columns or self.spec.limits}
         cut = {column: cut_padding(F.col(column), limit) for column, limit in limits.items()}
         too_long = any_of(exceeds(column, limit) for column, limit in limits.items())
@@ -48,13 +48,14 @@ class Screening:
         return self.refuse("not_null", any_of(F.col(name).isNull() for name in required))
 
     def refuse_stored_keys(self, db: Tables) -> Screening:
-        return self._refuse_by_match("duplicate_key", db[self.spec], self.spec.key, found=True)
+        stored = db[self.spec].select(self.spec.key)
+        return self._refuse_by_match("duplicate_key", stored, found=True)
 
     def refuse_repeated_keys(self, count_refused: bool = False) -> Screening:
         """Refuse a row whose key is on an earlier one that still stands, or on any earlier one."""
         key = self.spec.key
         rivals = self.offered if count_refused else accepted(self.rows)
-        firsts = (
+        firsts = with_true_size(
             rivals.groupBy(key)
             .agg(F.min(self.order).alias("_first"), F.count("*").alias("_rows"))
             .where(F.col("_rows") > 1)
@@ -70,15 +71,13 @@ class Screening:
         for link in self.spec.links:
             if columns is None or link.column in columns:
                 keys = parent_keys(db[link.parent], link)
-                screening = screening._refuse_by_match("orphan", keys, link.column, found=False)
+                screening = screening._refuse_by_match("orphan", keys, found=False)
         return screening
 
-    def _refuse_by_match(self, reason: str, keys: DataFrame, column: str, found: bool) -> Screening:
-        rows = flag_matches(
-            self.rows, keys, column, "_found", spread_by=self.order, keys_from=self.offered
-        )
-        applies = F.col(column).isNotNull() & (F.col("_found") == found)
-        return replace(self, rows=rows).refuse(reason, applies)._without("_found")
+    def _refuse_by_match(self, reason: str, keys: DataFrame, found: bool) -> Screening:
+        spread = {"spread_by": self.order, "keys_from": self.offered}
+        rows = flag_matches(self.rows, keys, "_found", usually=not found, **spread)
+        return replace(self, rows=rows).refuse(reason, F.col("_found") == found)._without("_found")
 
     def _without(self, column: str) -> Screening:
         return replace(self, rows=self.rows.drop(column))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import local_micros
+from lendlake.functions.dates import time_slot
 from lendlake.functions.logic import differs
 from lendlake.operators.lookup import lookup, prune_to
 from lendlake.operators.ordering import assign_serial, with_neighbour
@@ -19,21 +19,29 @@ def versions(initial: DataFrame, changes: DataFrame, key: str, value: str, time:
     `initial` has one row per key, and `changes` at most one per key and time. Changes to unknown
     keys, and changes that leave the value as it is, are passed over.
     """
-    known = lookup(changes, initial.select(key), key, "left_semi", spread_by=time)
-    timeline = known.select(key, value, F.col(time).alias("valid_from")).unionByName(
-        initial.select(key, value), allowMissingColumns=True
-    )
-    # In this order each key begins with its initial row, the only one without a time.
+    timed = changes.select(key, value, F.col(time).alias("valid_from"))
     order = [key, "valid_from"]
-    is_initial = F.col("valid_from").isNull()
-    compared = with_neighbour(assign_serial(timeline, order, "_no"), "_no", -1, _before=value)
-    starts = compared.where(is_initial | differs(value, "_before")).select(timeline.columns)
-    numbered = assign_serial(starts, order, "_no")
-    firsts = numbered.where(is_initial).select(key, F.col("_no").alias("_first"))
-    counted = lookup(numbered, firsts, key, "inner", spread_by="_no")
-    version_no = (F.col("_no") - F.col("_first") + 1).cast("int").alias("version_no")
-    ended = with_neighbour(counted, "_no", 1, valid_to="valid_from")
-    return ended.select(key, version_no, value, "valid_from", "valid_to")
+    ordered = assign_serial(timed, order, "_no")
+    compared = with_neighbour(ordered, "_no", -1, _key_before=key, _before=value)
+    initial_values = initial.select(key, F.col(value).alias("_initial"))
+    compared = lookup(compared, initial_values, key, "inner", spread_by="_no", keys_from=ordered)
+    before = F.when(differs(key, "_key_before"), F.col("_initial")).otherwise(F.col("_before"))
+    real_changes = compared.where(differs(value, before)).select(timed.columns)
+
+    starts = assign_serial(real_changes, order, "_no")
+    firsts = starts.groupBy(key).agg(
+        F.min("_no").alias("_first"), F.min("valid_from").alias("valid_to")
+    )
+    later = with_neighbour(starts, "_no", 1, _next_key=key, _next_from="valid_from")
+    later = lookup(later, firsts.drop("valid_to"), key, spread_by="_no", keys_from=starts).select(
+        key,
+        (F.col("_no") - F.col("_first") + 2).cast("int").alias("version_no"),
+        value,
+        "valid_from",
+        F.when(F.col("_next_key") == F.col(key), F.col("_next_from")).alias("valid_to"),
+    )
+    first = initial.join(firsts, key, "left").select(key, F.lit(1), value, F.lit(None), "valid_to")
+    return later.union(first)
 
 
 def as_of_day(
@@ -64,12 +72,10 @@ def with_session_start(
     Time is cut into slots as long as that pause. No session can end inside a slot, so only each
     slot's first and last time need to be compared, however many events it holds.
     """
-    pause = longest_pause // timedelta(microseconds=1)
-    micros = local_micros(time)
-    slotted = events.withColumn("_slot", micros - F.pmod(micros, F.lit(pause)))
+    slotted = events.withColumn("_slot", time_slot(F.col(time), longest_pause))
     slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
     in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = local_micros("_from") - local_micros(F.lag("_to").over(in_order)) <= pause
+    continues = F.col("_from") - F.lag("_to").over(in_order) <= longest_pause
     opening = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("_from")))
     starts = opening.select(key, "_slot", F.max("_opens").over(in_order).alias("session_start"))
     return lookup(slotted, starts, [key, "_slot"], "inner", spread_by=spread_by).drop("_slot")

@@ -1,6 +1,7 @@
 """Audits: violations of the declared constraints, and faults that the constraints let through."""
 
 from lendlake.plans.audits.consistency import (
+    audit_fines,
     audit_loan_titles,
     audit_returns,
     double_entered_loans,
@@ -16,6 +17,7 @@ from lendlake.plans.audits.constraints import (
 from lendlake.plans.audits.register import numbered_loan_register
 
 __all__ = [
+    "audit_fines",
     "audit_loan_titles",
     "audit_returns",
     "check_fine_values",

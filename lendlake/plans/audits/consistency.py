@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import differs
@@ -17,10 +17,11 @@ from lendlake.operators.loans import (
     with_known_period,
     with_returns,
 )
-from lendlake.operators.lookup import lookup
-from lendlake.policy import AVAILABLE, LENT_OUT
-from lendlake.schema import BOOKS, RETURNS
+from lendlake.operators.lookup import lookup, prune_to
+from lendlake.policy import AVAILABLE, LENT_OUT, STANDARD_TERMS, LoanTerms
+from lendlake.schema import BOOKS, FINES, RETURNS
 from lendlake.sources.runs import Target, start_run
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 
 
@@ -65,11 +66,35 @@ def audit_returns(spark: SparkSession, source: Source) -> DataFrame:
         "other_book": F.col("return_book_isbn") != F.col("isbn"),
         "repeat": F.col("return_id") != F.col("first_return"),
     }
-    return list_findings(
-        lookup(db[RETURNS], loans, "issued_id", spread_by="return_id"),
-        ["return_id", "issued_id"],
-        [finding(applies, problem=F.lit(problem)) for problem, applies in problems.items()],
-    )
+    rows = lookup(db[RETURNS], loans, "issued_id", spread_by="return_id")
+    return _list_problems(rows, ["return_id", "issued_id"], problems)
+
+
+def audit_fines(
+    spark: SparkSession, source: Source, *, terms: LoanTerms = STANDARD_TERMS
+) -> DataFrame:
+    """List the stored fines that the lending terms do not bear out, one row per `problem`.
+
+    The problems are 'no_loan'; 'repeat' for all but a loan's earliest fine; 'not_overdue' and
+    'after_return', going by the day of the fine; and 'other_amount' than was due on that day.
+    """
+    db = open_tables(spark, source)
+    fines, day = db[FINES], F.col("fine_date")
+    fined = fines.select("issued_id")
+    earliest = F.min(F.struct(day, "fine_id"))["fine_id"].alias("first_fine")
+    loans = with_returns(
+        prune_to(all_loans(db).select("issued_id", "issued_date"), fined),
+        db.replace({RETURNS: prune_to(db[RETURNS], fined)}),
+    ).join(fines.groupBy("issued_id").agg(earliest), "issued_id")
+    problems = {
+        "no_loan": F.col("first_fine").isNull(),
+        "repeat": F.col("fine_id") != F.col("first_fine"),
+        "not_overdue": day < terms.first_overdue_date(),
+        "after_return": day > F.col("return_date"),
+        "other_amount": F.col("fine_amount") != terms.fine(day),
+    }
+    rows = lookup(fines, loans, "issued_id", spread_by="fine_id")
+    return _list_problems(rows, ["fine_id", "issued_id"], problems)
 
 
 def audit_loan_titles(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,7 +139,8 @@ def loans_of_books_already_out(spark: SparkSession, source: Source) -> DataFrame
     out. The count is a running balance over each book's days, so loans are never paired up.
     """
     db = open_tables(spark, source)
-    loans = with_known_period(all_loans(db).dropna(subset="isbn"), db)
+    periods = with_known_period(all_loans(db).dropna(subset="isbn"), db)
+    loans = materialize(periods.select("issued_id", "isbn", "issued_date", "return_date"))
     went_out = F.struct("issued_date", F.lit(1).alias("out"), F.lit(0).alias("back"))
     came_back = F.struct(
         F.col("return_date").alias("issued_date"), F.lit(0).alias("out"), F.lit(1).alias("back")
@@ -135,5 +161,9 @@ def loans_of_books_already_out(spark: SparkSession, source: Source) -> DataFrame
         ["isbn", "issued_date"],
         "inner",
         spread_by="issued_id",
-        keys_from=all_loans(db),
     )
+
+
+def _list_problems(rows: DataFrame, keep: list[str], problems: dict[str, Column]) -> DataFrame:
+    findings = [finding(applies, problem=F.lit(name)) for name, applies in problems.items()]
+    return list_findings(rows, keep, findings)

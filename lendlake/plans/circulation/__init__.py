@@ -3,6 +3,7 @@
 from lendlake.plans.circulation.close import daily_close
 from lendlake.plans.circulation.fines import assess_late_fines, catch_up_fine_runs
 from lendlake.plans.circulation.lending import availability_notices, issue_books, replay_issue_calls
+from lendlake.plans.circulation.returns import return_books
 
 __all__ = [
     "assess_late_fines",
@@ -11,4 +12,5 @@ __all__ = [
     "daily_close",
     "issue_books",
     "replay_issue_calls",
+    "return_books",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.money import money_total
-from lendlake.operators.loans import all_loans, with_branch, with_returns
+from lendlake.operators.loans import all_loans, only_open, with_branch
 from lendlake.plans.circulation.fines import charge_fines, loans_to_fine
 from lendlake.plans.circulation.lending import after_lending, decide_lending
 from lendlake.policy import BUSINESS_DATE, STANDARD_TERMS, LoanTerms
@@ -36,19 +36,31 @@ def daily_close(
         served = decide_lending(run, db)
         written = run.write_all(after_lending(db, served, run_date))
         db = db.replace({LOANS: written[LOANS.name]})
-        new_fines = charge_fines(run, db, loans_to_fine(db, run_date, terms), terms, paid)
-        return run.write("branch_summary", _branch_summary(db, served, new_fines))
+        # Matching loans with returns is the costliest step, and both later stages need it.
+        loans = all_loans(db).select("issued_id", "issued_date", "emp_id")
+        still_out = run.write("open_loans", only_open(loans, db))
+        fines = charge_fines(run, db, loans_to_fine(still_out, db, run_date, terms), terms, paid)
+        return run.write("branch_summary", _branch_summary(db, served, still_out, fines))
 
 
-def _branch_summary(db: Tables, served: DataFrame, new_fines: DataFrame) -> DataFrame:
+def _branch_summary(
+    db: Tables, served: DataFrame, still_out: DataFrame, new_fines: DataFrame
+) -> DataFrame:
+    """Every loan gives an entry for its branch, and another if it is new or open."""
+    loan = ["issued_id", "emp_id"]
+    fined = still_out.join(new_fines, "issued_id", "left").withColumn("is_open", F.lit(True))
+    entries = (
+        all_loans(db)
+        .select(loan)
+        .unionByName(served.select(*loan, "request_seq"), allowMissingColumns=True)
+        .unionByName(fined.select(*loan, "is_open", "fine_amount"), allowMissingColumns=True)
+    )
     return (
-        with_returns(with_branch(all_loans(db), db), db)
-        .join(served.select("issued_id", "request_seq"), "issued_id", "left")
-        .join(new_fines.select("issued_id", "fine_amount"), "issued_id", "left")
+        with_branch(entries, db)
         .groupBy("branch_id")
         .agg(
             F.count("request_seq").alias("new_loans"),
-            F.count_if(~F.col("returned")).alias("open_loans"),
+            F.count("is_open").alias("open_loans"),
             F.count("fine_amount").alias("new_fines"),
             money_total("fine_amount").alias("amount_fined"),
         )

@@ -35,7 +35,8 @@ def assess_late_fines(
     db = open_tables(spark, source)
     settings = {"run_date": run_date, "terms": terms, "paid": paid}
     with start_run(db, target, "assess_late_fines", **settings) as run:
-        return charge_fines(run, db, loans_to_fine(db, run_date, terms), terms, paid)
+        still_out = only_open(all_loans(db), db)
+        return charge_fines(run, db, loans_to_fine(still_out, db, run_date, terms), terms, paid)
 
 
 def catch_up_fine_runs(
@@ -64,10 +65,10 @@ def catch_up_fine_runs(
         return charge_fines(run, db, never_fined(then_out, db), terms, paid)
 
 
-def loans_to_fine(db: Tables, run_date: date, terms: LoanTerms) -> DataFrame:
-    """The overdue loans with neither return nor fine, with `run_date` as their `fine_date`."""
-    overdue = all_loans(db).where(terms.is_overdue(run_date))
-    return never_fined(only_open(overdue, db), db).withColumn("fine_date", F.lit(run_date))
+def loans_to_fine(open_loans: DataFrame, db: Tables, run_date: date, terms: LoanTerms) -> DataFrame:
+    """The open loans that are overdue and have no fine, with `run_date` as their `fine_date`."""
+    overdue = open_loans.where(terms.is_overdue(run_date))
+    return never_fined(overdue, db).withColumn("fine_date", F.lit(run_date))
 
 
 def charge_fines(run: Run, db: Tables, loans: DataFrame, terms: LoanTerms, paid: bool) -> DataFrame:

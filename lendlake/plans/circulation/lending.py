@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.text import format_notice
 from lendlake.operators.changes import appended, update_by_key
 from lendlake.operators.loans import PLAIN_NAMES
-from lendlake.operators.lookup import lookup
+from lendlake.operators.lookup import flag_matches, lookup
 from lendlake.operators.matching import first_come_matching
 from lendlake.operators.ordering import first_per_key
 from lendlake.operators.screening import accepted, screen
@@ -97,10 +97,13 @@ def servable(requests: DataFrame, db: Tables, delivered: DataFrame) -> DataFrame
     """
     # A loan id is taken as it is proposed: padding counts towards its length.
     sound = requests.where(F.length("issued_id") <= LOANS.limits["issued_id"])
-    on_shelf = _for_requests(sound, _available_books(db), "inner", delivered)
-    screening = screen(on_shelf, ISSUE_REQUESTS, "request_seq", delivered).refuse_orphans(db)
     stored_ids = db[LOANS].select("issued_id")
-    return _for_requests(accepted(screening.rows), stored_ids, "left_anti", delivered)
+    checked = flag_matches(
+        sound, stored_ids, "stored", usually=False, spread_by="request_seq", keys_from=delivered
+    )
+    unused = checked.where(~F.col("stored")).drop("stored")
+    screening = screen(unused, ISSUE_REQUESTS, "request_seq", delivered).refuse_orphans(db)
+    return _for_requests(accepted(screening.rows), _available_books(db), "inner", delivered)
 
 
 def as_loans(served: DataFrame, issued_date: Column) -> DataFrame:
@@ -112,12 +115,15 @@ def as_loans(served: DataFrame, issued_date: Column) -> DataFrame:
 
 def _outcomes(db: Tables, served: DataFrame) -> DataFrame:
     """A request that came before its book was lent, and was not served, must have been invalid."""
-    turns = served.select("isbn", F.col("request_seq").alias("lent_at"))
-    books = _available_books(db).select("isbn", F.lit(True).alias("was_available"))
+    turns = (
+        _available_books(db)
+        .unionByName(served, allowMissingColumns=True)
+        .groupBy("isbn")
+        .agg(F.lit(True).alias("was_available"), F.min("request_seq").alias("lent_at"))
+    )
     delivered = db[ISSUE_REQUESTS]
     requests = delivered.select("request_seq", "issued_id", "isbn").distinct()
-    for table in (books, turns):
-        requests = _for_requests(requests, table, "left", delivered)
+    requests = _for_requests(requests, turns, "left", delivered)
     turn, lent_at = F.col("request_seq"), F.col("lent_at")
     outcome = (
         F.when(F.col("was_available").isNull() | (turn > lent_at), "unavailable")

@@ -9,7 +9,8 @@ WITH loans AS (
 ),
 calendar AS (
     SELECT branch_id,
-           unnest(generate_series(DATE '2022-01-01', DATE '2024-05-31', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(DATE '2022-01-01', DATE '2024-05-31', INTERVAL 1 DAY))::DATE
+               AS day
     FROM branch
 )
 SELECT c.branch_id, day AS business_date,

@@ -16,7 +16,7 @@ from lendlake.operators.loans import (
     with_known_branch,
     with_returns,
 )
-from lendlake.operators.lookup import lookup
+from lendlake.operators.lookup import lookup, with_true_size
 from lendlake.operators.ordering import assign_serial
 from lendlake.schema import BOOKS
 from lendlake.sources.scratch import materialize
@@ -84,7 +84,7 @@ def approx_popular_books(spark: SparkSession, source: Source, *, one_in: int = 1
     lent = materialize(books.join(count_loans(all_loans(db), "isbn"), "isbn"))
     # Wrapped in a struct, the null category joins like any other.
     lent = lent.withColumn("group", F.struct("category"))
-    totals = lent.groupBy("group").agg(F.sum("loans").alias("category_loans"))
+    totals = with_true_size(lent.groupBy("group").agg(F.sum("loans").alias("category_loans")))
     return (
         lookup(lent, totals, "group", "inner", spread_by="isbn")
         .where(F.col("loans") * one_in >= F.col("category_loans"))
@@ -105,13 +105,13 @@ def approx_shared_borrowers(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("member_id"), _THETA_BITS).alias("borrowers"))
     )
     branches = assign_serial(sketches, ["branch_id"], "place")
-    place = F.col("place")
-    later = branches.where(place > 1).withColumn("place", F.explode(F.sequence(F.lit(1), place - 1)))
-    shared = F.theta_sketch_estimate(F.theta_intersection("borrowers_a", "borrowers_b"))
-    return (
-        later.toDF("branch_b", "borrowers_b", "place")
-        .transform(
-            lookup, branches.toDF("branch_a", "borrowers_a", "place"), "place", spread_by="branch_b"
-        )
-        .select("branch_a", "branch_b", shared.alias("shared_borrowers"))
+    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
+    later = branches.where(F.col("place") > 1).withColumn("place", earlier_places)
+    pairs = lookup(
+        later.toDF("branch_b", "borrowers_b", "place"),
+        branches.toDF("branch_a", "borrowers_a", "place"),
+        "place",
+        spread_by="branch_b",
     )
+    shared = F.theta_sketch_estimate(F.theta_intersection("borrowers_a", "borrowers_b"))
+    return pairs.select("branch_a", "branch_b", shared.alias("shared_borrowers"))

@@ -63,10 +63,11 @@ def read_ledger(spark: SparkSession, target: str | os.PathLike) -> DataFrame:
     """The current ledger: each month as the latest run that covered it wrote it."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in LEDGER_COLUMNS.items())
     parts, replaced = [], []
-    for run in published_runs(spark, target):
+    for run in (run for run in published_runs(spark, target) if run.has("loan_ledger")):
         month = run.description()["parameters"]["month"]
         if month not in replaced:
-            parts.append(run.read("loan_ledger", schema).where(~F.col("issue_month").isin(replaced)))
+            rows = run.read("loan_ledger", schema)
+            parts.append(rows.where(~F.col("issue_month").isin(replaced)))
         if month is None:
             break
         replaced.append(month)

@@ -2,7 +2,8 @@
 WITH loans AS (
     SELECT issued_id, issued_member_id AS member_id, issued_date, rental_price,
            NOT EXISTS (FROM return_status r WHERE r.issued_id = l.issued_id) AS is_open,
-           (SELECT sum(fine_amount) FROM fines f WHERE f.issued_id = l.issued_id AND NOT is_paid) AS unpaid
+           (SELECT sum(fine_amount) FROM fines f WHERE f.issued_id = l.issued_id AND NOT is_paid)
+               AS unpaid
     FROM issued_status l LEFT JOIN books ON isbn = issued_book_isbn
 )
 SELECT member_id,

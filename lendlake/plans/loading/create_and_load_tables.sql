@@ -20,7 +20,8 @@ counts (table_name, rows_read, rows_loaded) AS (
            ('books', (SELECT count(*) FROM books), (SELECT count(*) FROM books)),
            ('members', (SELECT count(*) FROM members), (SELECT count(*) FROM members)),
            ('issued_status', (SELECT count(*) FROM issued_status), (SELECT count(*) FROM loans)),
-           ('return_status', (SELECT count(*) FROM return_status), (SELECT count(*) FROM kept_returns)),
+           ('return_status', (SELECT count(*) FROM return_status),
+            (SELECT count(*) FROM kept_returns)),
            ('fines', (SELECT count(*) FROM fines), (SELECT count(*) FROM kept_fines))
 )
 SELECT *, rows_read - rows_loaded AS rows_quarantined FROM counts

@@ -1,22 +1,28 @@
 -- The rows, nulls and distinct values of every column of the six exchanged tables.
-WITH figures AS (
-    SELECT 'branch' AS table_name, *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM branch) ON *)
+WITH figures (table_name, name, value) AS (
+    SELECT 'branch', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM branch
+    ) ON *)
     UNION ALL
-    SELECT 'employees', *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM employees) ON *)
+    SELECT 'employees', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM employees
+    ) ON *)
     UNION ALL
-    SELECT 'books', *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM books) ON *)
+    SELECT 'books', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM books
+    ) ON *)
     UNION ALL
-    SELECT 'members', *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM members) ON *)
+    SELECT 'members', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM members
+    ) ON *)
     UNION ALL
-    SELECT 'issued_status', *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM issued_status) ON *)
+    SELECT 'issued_status', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM issued_status
+    ) ON *)
     UNION ALL
-    SELECT 'return_status', *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM return_status) ON *)
+    SELECT 'return_status', * FROM (UNPIVOT (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM return_status
+    ) ON *)
 )
 SELECT table_name, name AS column_name, value[1] AS row_count,
        value[1] - value[2] AS null_count, value[3] AS distinct_count

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.functions.records import csv_record
 from lendlake.operators.ordering import stack
+from lendlake.operators.profile import compare_copies
 from lendlake.schema import EXCHANGED
-from lendlake.sources.csv_files import write_csv
-from lendlake.sources.runs import Target, side_by_side, start_run
-from lendlake.sources.tables import Source, open_tables
+from lendlake.sources.csv_files import read_csv, write_csv
+from lendlake.sources.runs import Run, Target, start_run
+from lendlake.sources.tables import Source, Tables, open_tables
 
 
 def export_csv_files(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
@@ -20,7 +22,7 @@ def export_csv_files(spark: SparkSession, source: Source, *, target: Target = No
     """
     db = open_tables(spark, source)
     with start_run(db, target, "export_csv_files") as run:
-        side_by_side(spark, lambda spec: write_csv(run, spec, db[spec]), EXCHANGED)
+        _export(run, db)
     return stack(
         db[spec].select(
             F.lit(spec.name).alias("table_name"),
@@ -29,3 +31,25 @@ def export_csv_files(spark: SparkSession, source: Source, *, target: Target = No
         )
         for spec in EXCHANGED
     )
+
+
+def back_up_tables(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+    """Export the six tables, read the files back, and report what a restore would give.
+
+    The backup is published only if every file can be read. Returns for each table its
+    `rows_stored`, the `rows_read` back, and the `rows_altered` on the way: the format cannot
+    carry the text NULL, a number that is not finite, or a fraction of a cent.
+    """
+    db = open_tables(spark, source)
+    with start_run(db, target, "back_up_tables") as run:
+        report = stack(
+            compare_copies(db[spec], read_csv(spark, folder, spec, multiline=True), spec.key)
+            .select(F.lit(spec.name), "*")
+            .toDF("table_name", "rows_stored", "rows_read", "rows_altered")
+            for spec, folder in zip(EXCHANGED, _export(run, db))
+        )
+        return run.write("backup_report", report)
+
+
+def _export(run: Run, db: Tables) -> list[str]:
+    return side_by_side(run.spark, lambda spec: write_csv(run, spec, db[spec]), EXCHANGED)

@@ -3,7 +3,8 @@ WITH records (table_name, fields) AS (
     SELECT 'branch', [branch_id, manager_id, branch_address, contact_no] FROM branch
     UNION ALL
     SELECT 'employees',
-           [emp_id, emp_name, position, try_cast(salary::VARCHAR AS DECIMAL(38, 2))::VARCHAR, branch_id]
+           [emp_id, emp_name, position, try_cast(salary::VARCHAR AS DECIMAL(38, 2))::VARCHAR,
+            branch_id]
     FROM employees
     UNION ALL
     SELECT 'books',
@@ -23,5 +24,6 @@ WITH records (table_name, fields) AS (
     FROM return_status
 )
 SELECT table_name, fields[1] AS row_key,
-       array_to_string([coalesce('"' || replace(f, '"', '""') || '"', 'NULL') FOR f IN fields], ',') AS line
+       array_to_string([coalesce('"' || replace(f, '"', '""') || '"', 'NULL') FOR f IN fields], ',')
+           AS line
 FROM records

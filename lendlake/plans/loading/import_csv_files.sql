@@ -65,7 +65,8 @@ loans AS (
 new_returns AS (
     FROM sound
     WHERE file_kind = 'return_status'
-      AND (f[2] IS NULL OR f[2] IN (SELECT issued_id FROM issued_status UNION SELECT f[1] FROM loans))
+      AND (f[2] IS NULL
+           OR f[2] IN (SELECT issued_id FROM issued_status UNION SELECT f[1] FROM loans))
       AND (f[5] IS NULL OR f[5] IN (SELECT row_key FROM parents WHERE file_kind = 'books'))
 ),
 loaded AS (FROM first_wave UNION ALL FROM staff UNION ALL FROM loans UNION ALL FROM new_returns)

@@ -2,80 +2,96 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.operators.changes import appended
 from lendlake.operators.ordering import stack
-from lendlake.operators.screening import Screening, accepted, screen
+from lendlake.operators.screening import accepted, screen
 from lendlake.schema import BOOKS, EXCHANGED, IMPORT_LINES, MEMBERS, REASON, TableSpec, load_waves
-from lendlake.sources.deliveries import MEMBER_VALUES, FileKind, read_lines, refused_lines
-from lendlake.sources.runs import QUARANTINE, Target, start_run
-from lendlake.sources.tables import Source, open_tables
+from lendlake.sources.deliveries import (
+    MEMBER_VALUES,
+    Delivery,
+    FileKind,
+    read_lines,
+    refused_lines,
+    with_delivery,
+)
+from lendlake.sources.runs import QUARANTINE, Run, Target, start_run
+from lendlake.sources.tables import Source, Tables, open_tables
 
 
-def import_csv_files(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+def import_csv_files(
+    spark: SparkSession, source: Source, *, target: Target = None, delivery: Delivery = None
+) -> DataFrame:
     """Import delivered CSV files into the six tables, and give the outcome of every line.
 
     A line is 'loaded', or refused as the first of 'malformed', 'bad_value', 'too_long',
     'null_key', 'duplicate_key' and 'orphan' that applies. Parents load before their children
-    wherever they stand in the delivery. Writes the six tables and a quarantine.
+    wherever they stand in the delivery. Writes the six tables and `quarantine/<table>`.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "import_csv_files") as run:
-        lines = db[IMPORT_LINES]
-        parsed = run.write_all(
-            {spec.name: read_lines(lines, FileKind.of_table(spec)) for spec in EXCHANGED}, "parsed"
-        )
-        judged: dict[str, DataFrame] = {}
+        parsed = dict(zip(EXCHANGED, side_by_side(spark, partial(_parse, run, db), EXCHANGED)))
+        quarantines = []
         for wave in load_waves(EXCHANGED):
-            screened = {
-                spec.name: _screen_whole_rows(parsed[spec.name], spec)
-                .refuse_stored_keys(db)
-                .refuse_orphans(db)
-                .rows
-                for spec in wave
-            }
-            judged.update(run.write_all(screened, "judged"))
-            db = db.replace({spec: appended(db, spec, accepted(judged[spec.name])) for spec in wave})
-        all_lines = stack(rows.select(*IMPORT_LINES.columns, REASON) for rows in judged.values())
-        tables = {spec.name: db[spec] for spec in EXCHANGED}
-        run.write_all({**tables, QUARANTINE: refused_lines(all_lines)})
-    return all_lines.select(
+            quarantines += side_by_side(spark, partial(_quarantine, run, db, parsed), wave)
+            for spec, refusals in zip(wave, quarantines[-len(wave) :]):
+                loaded = parsed[spec].join(refusals, "line_id", "left_anti")
+                db = db.replace({spec: appended(db, spec, loaded)})
+        run.write_all({spec.name: db[spec] for spec in EXCHANGED})
+    lines = stack(rows.select("line_id", "file_kind") for rows in parsed.values())
+    return lines.join(stack(quarantines).select("line_id", REASON), "line_id", "left").select(
         "line_id",
         F.col("file_kind").alias("table_name"),
         F.coalesce(REASON, F.lit("loaded")).alias("outcome"),
     )
 
 
-def read_books_csv(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+def read_books_csv(
+    spark: SparkSession, source: Source, *, target: Target = None, delivery: Delivery = None
+) -> DataFrame:
     """Read delivered catalogue files into typed rows, checking no keys and no lengths.
 
     Lines that cannot be read are written to a quarantine.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     parsed = read_lines(db[IMPORT_LINES], FileKind.of_table(BOOKS))
     with start_run(db, target, "read_books_csv") as run:
         run.write(QUARANTINE, refused_lines(parsed))
     return accepted(parsed).select("line_id", *BOOKS.columns)
 
 
-def load_member_values(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+def load_member_values(
+    spark: SparkSession, source: Source, *, target: Target = None, delivery: Delivery = None
+) -> DataFrame:
     """Load the literal rows of SQL insert scripts into a new members table.
 
     The first sound line of each member is loaded and returned with its `line_id`; the others
     are quarantined.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "load_member_values") as run:
-        parsed = read_lines(db[IMPORT_LINES], MEMBER_VALUES)
-        judged = run.write("judged", _screen_whole_rows(parsed, MEMBERS).rows)
+        parsed = _parse(run, db, MEMBERS, MEMBER_VALUES)
+        judged = screen(parsed, MEMBERS, "line_id").refuse_repeated_keys().rows
         loaded = accepted(judged).select("line_id", *MEMBERS.columns)
         run.write_all({MEMBERS.name: loaded.drop("line_id"), QUARANTINE: refused_lines(judged)})
     return loaded
 
 
-def _screen_whole_rows(parsed: DataFrame, spec: TableSpec) -> Screening:
-    """The rules that need nothing but the delivery itself."""
-    lines = screen(parsed, spec, "line_id")
-    return lines.refuse_long_text().refuse_null_keys().refuse_repeated_keys()
+def _parse(run: Run, db: Tables, spec: TableSpec, kind: FileKind | None = None) -> DataFrame:
+    """Read a table's lines once, and apply the rules that need nothing but the line itself."""
+    lines = screen(read_lines(db[IMPORT_LINES], kind or FileKind.of_table(spec)), spec, "line_id")
+    return run.write(f"parsed/{spec.name}", lines.refuse_long_text().refuse_null_keys().rows)
+
+
+def _quarantine(
+    run: Run, db: Tables, parsed: dict[TableSpec, DataFrame], spec: TableSpec
+) -> DataFrame:
+    """Apply the rules on keys and links, and write down all refused lines of a table."""
+    lines = screen(parsed[spec], spec, "line_id")
+    judged = lines.refuse_repeated_keys().refuse_stored_keys(db).refuse_orphans(db).rows
+    return run.write(f"{QUARANTINE}/{spec.name}", refused_lines(judged))

@@ -13,7 +13,8 @@ slips AS (
     FROM lines
 )
 SELECT line_id,
-       (SELECT coalesce(max(fine_id), 0) FROM fines) + row_number() OVER (ORDER BY line_id) AS fine_id,
+       (SELECT coalesce(max(fine_id), 0) FROM fines)
+           + row_number() OVER (ORDER BY line_id) AS fine_id,
        issued_id, try_cast(day AS DATE) AS fine_date,
        try_cast(amount AS DECIMAL(6, 2)) AS fine_amount, paid = 'true' AS is_paid
 FROM slips SEMI JOIN issued_status USING (issued_id)

@@ -6,40 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import differs
-from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.operators.lookup import lookup, prune_to
 from lendlake.operators.ordering import first_per_key
 from lendlake.operators.screening import accepted
 from lendlake.schema import IMPORT_LINES, LOANS, RETURNS
-from lendlake.sources.deliveries import FileKind, read_lines
+from lendlake.sources.deliveries import Delivery, FileKind, read_lines, with_delivery
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 
 
-def reconcile_returns_csv(spark: SparkSession, source: Source) -> DataFrame:
+def reconcile_returns_csv(
+    spark: SparkSession, source: Source, *, delivery: Delivery = None
+) -> DataFrame:
     """Compare the returns in delivered CSV files with the stored ones.
 
     The first readable line of each `return_id` is 'new', the 'same', or 'changed' in its
     `changed_columns`. Its loan is 'unknown', 'closed' by a stored return, or 'open'.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     lines = accepted(read_lines(db[IMPORT_LINES], FileKind.of_table(RETURNS)))
     keyed = lines.select("line_id", *RETURNS.columns).dropna(subset="return_id")
     delivered = materialize(first_per_key(keyed, ["return_id"], ["line_id"]))
 
     values = RETURNS.columns[1:]
-    stored = db[RETURNS].select("return_id", F.struct(*values).alias("stored"))
-    closed = db[RETURNS].select("issued_id").distinct()
-    spread = {"spread_by": "line_id", "keys_from": delivered}
-    rows = lookup(delivered, stored, "return_id", **spread)
-    rows = flag_matches(rows, db[LOANS], "issued_id", "known", **spread)
-    rows = flag_matches(rows, closed, "issued_id", "closed", **spread)
+    returned_loans = prune_to(db[RETURNS].select("issued_id"), delivered.select("issued_id"))
+    rows = delivered
+    for table in (
+        db[RETURNS].select("return_id", F.struct(*values).alias("stored")),
+        db[LOANS].select("issued_id", F.lit(True).alias("known")),
+        returned_loans.distinct().withColumn("closed", F.lit(True)),
+    ):
+        rows = lookup(rows, table, table.columns[0], spread_by="line_id", keys_from=delivered)
 
     changes = F.concat_ws(",", *[F.when(differs(name, f"stored.{name}"), name) for name in values])
     state = F.when(F.col("stored").isNull(), "new").when(changes == "", "same").otherwise("changed")
-    loan_state = F.when(~F.col("known"), "unknown").when(F.col("closed"), "closed").otherwise("open")
+    loan_state = F.when(F.col("known").isNull(), "unknown").when(F.col("closed"), "closed")
     return rows.select(
         "return_id",
         state.alias("state"),
         F.when(state == "changed", changes).alias("changed_columns"),
-        loan_state.alias("loan_state"),
+        loan_state.otherwise("open").alias("loan_state"),
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.operators.ordering import stack
 from lendlake.operators.profile import count_rows, profile_columns
 from lendlake.operators.screening import accepted, refused, screen
-from lendlake.schema import EXCHANGED, STORED, TableSpec, load_waves
-from lendlake.sources.catalog import Catalog
-from lendlake.sources.runs import QUARANTINE, Run, Target, side_by_side, start_run
+from lendlake.operators.skew import shuffle_partitions
+from lendlake.schema import EXCHANGED, FINES, LOANS, RETURNS, STORED, TableSpec, load_waves
+from lendlake.sources.catalog import Catalog, bucket_of
+from lendlake.sources.runs import QUARANTINE, Run, Target, start_run
 from lendlake.sources.tables import Source, Tables, open_tables
 
 
@@ -40,6 +42,38 @@ def create_and_load_tables(
     )
 
 
+def bucket_loan_tables(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    database: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Save loans, returns and fines as catalog tables that are bucketed by `issued_id`.
+
+    Most reports match loans with returns, and that is their largest shuffle. On the state
+    `tables.with_catalog(database)` they need none for it. A bucket is read by one task, so look at
+    the returned `largest_bucket` of each table first: if it is a large part of the `row_count`,
+    the plain tables serve better. `buckets` defaults to the session's shuffle partitions.
+    """
+    db = open_tables(spark, source)
+    buckets = buckets or shuffle_partitions(db[LOANS])
+    with start_run(db, target, "bucket_loan_tables", buckets=buckets) as run:
+        catalog = Catalog(run, database)
+
+        def save(spec: TableSpec) -> DataFrame:
+            saved = catalog.replace_bucketed(spec.name, db[spec], "issued_id", buckets)
+            sizes = saved.groupBy(bucket_of("issued_id", buckets)).count()
+            return sizes.select(
+                F.lit(spec.name).alias("table_name"),
+                F.zeroifnull(F.sum("count")).alias("row_count"),
+                F.zeroifnull(F.max("count")).alias("largest_bucket"),
+            )
+
+        return stack(side_by_side(spark, save, (LOANS, RETURNS, FINES)))
+
+
 def explore_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Confirm an import: count the rows, nulls and distinct values of every column.
 

@@ -8,51 +8,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import appended, fill_defaults, with_new_keys
-from lendlake.operators.screening import accepted, screen
+from lendlake.operators.screening import screen
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import FINES, IMPORT_LINES, RETURNS
-from lendlake.sources.deliveries import FINE_SLIPS, RETURN_SLIPS, read_lines, refused_lines
-from lendlake.sources.runs import QUARANTINE, Target, start_run
-from lendlake.sources.tables import Source, open_tables
+from lendlake.sources.deliveries import (
+    FINE_SLIPS,
+    RETURN_SLIPS,
+    Delivery,
+    read_lines,
+    refused_lines,
+    with_delivery,
+)
+from lendlake.sources.runs import QUARANTINE, Run, Target, start_run
+from lendlake.sources.tables import Source, Tables, open_tables
 
 
-def insert_return_slips(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+def insert_return_slips(
+    spark: SparkSession, source: Source, *, target: Target = None, delivery: Delivery = None
+) -> DataFrame:
     """Insert the returns on delivered slips, with null for the columns that slips lack.
 
     Ids are taken exactly as written. The first sound slip of each new `return_id` is inserted and
     returned, even if its loan has a return already. Writes `return_status` and a quarantine.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "insert_return_slips") as run:
-        screening = (
-            screen(read_lines(db[IMPORT_LINES], RETURN_SLIPS), RETURNS, "line_id")
-            .refuse("too_long", F.length("return_id") > RETURNS.limits["return_id"])
-            .refuse_null_keys()
-            .refuse_orphans(db, ["issued_id"])
-            .refuse_repeated_keys()
-            .refuse_stored_keys(db)
-        )
-        judged = run.write("judged", screening.rows)
-        returns = fill_defaults(accepted(judged), RETURNS).select(RETURNS.columns)
-        run.write_all(
-            {RETURNS.name: appended(db, RETURNS, returns), QUARANTINE: refused_lines(judged)}
-        )
-    return returns
+        return record_return_slips(run, db)
 
 
 def insert_fine_slips(
-    spark: SparkSession, source: Source, *, target: Target = None, run_date: date = BUSINESS_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    delivery: Delivery = None,
+    run_date: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Insert hand-written fines, numbered in the order of delivery, and return them.
 
     A slip that leaves out its date or payment is dated `run_date` and unpaid; an explicit NULL
     is not replaced. Amounts are rounded to cents. Writes `fines` and a quarantine.
     """
-    db = open_tables(spark, source)
+    db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "insert_fine_slips", run_date=run_date) as run:
-        slips = screen(read_lines(db[IMPORT_LINES], FINE_SLIPS, run_date), FINES, "line_id")
-        judged = run.write("judged", slips.refuse_missing_values().refuse_orphans(db).rows)
-        sound = accepted(judged).select("line_id", *[field.name for field in FINE_SLIPS.fields])
+        parsed = run.write("parsed", read_lines(db[IMPORT_LINES], FINE_SLIPS, run_date))
+        slips = screen(parsed, FINES, "line_id").refuse_missing_values().refuse_orphans(db)
+        refusals = run.write(QUARANTINE, refused_lines(slips.rows))
+        sound = parsed.join(refusals, "line_id", "left_anti").select("line_id", *FINES.columns[1:])
         fines = with_new_keys(sound, db, FINES, ["line_id"]).select("line_id", *FINES.columns)
-        run.write_all({FINES.name: appended(db, FINES, fines), QUARANTINE: refused_lines(judged)})
+        run.write(FINES.name, appended(db, FINES, fines))
     return fines
+
+
+def record_return_slips(run: Run, db: Tables) -> DataFrame:
+    """Write the returns table with the sound slips added, and a quarantine; return the new rows."""
+    parsed = run.write("parsed", read_lines(db[IMPORT_LINES], RETURN_SLIPS))
+    slips = (
+        screen(parsed, RETURNS, "line_id")
+        .refuse("too_long", F.length("return_id") > RETURNS.limits["return_id"])
+        .refuse_null_keys()
+        .refuse_orphans(db, ["issued_id"])
+        .refuse_repeated_keys()
+        .refuse_stored_keys(db)
+    )
+    refusals = run.write(QUARANTINE, refused_lines(slips.rows))
+    sound = parsed.join(refusals, "line_id", "left_anti")
+    returns = fill_defaults(sound, RETURNS).select(RETURNS.columns)
+    run.write(RETURNS.name, appended(db, RETURNS, returns))
+    return returns

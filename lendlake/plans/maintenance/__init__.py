@@ -16,6 +16,7 @@ from lendlake.plans.maintenance.intake import (
     insert_books_if_absent,
     upsert_books,
 )
+from lendlake.plans.maintenance.repairs import repair_loan_references, standardize_books
 from lendlake.plans.maintenance.upkeep import run_maintenance
 
 __all__ = [
@@ -27,7 +28,9 @@ __all__ = [
     "insert_books_if_absent",
     "member_address_history",
     "refresh_book_loan_counts",
+    "repair_loan_references",
     "run_maintenance",
+    "standardize_books",
     "update_member_addresses",
     "upsert_books",
 ]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lendlake.plans.reports.books import LOAN_COUNTS_TABLE, loans_per_book
 from lendlake.schema import LOANS
+from lendlake.sources import files
 from lendlake.sources.runs import Target, published_runs, resolve_target, start_run
 from lendlake.sources.tables import Source, Tables, open_tables
 
 _COUNTS_SCHEMA = "isbn string, book_title string, book_count bigint"
+_SETTLED = "counts-before-"
 
 
 def refresh_book_loan_counts(
@@ -20,28 +22,47 @@ def refresh_book_loan_counts(
 ) -> DataFrame:
     """Merge the loans dated `since` or later into saved counts of all other loans.
 
-    The older counts are saved under `<target>/settled` on first use and reused from then on, so
-    a refresh reads only recent loans. Each refresh starts from them again, which is why no loan
-    can be counted twice. Returns each lent book's `count_before`, `book_count` and `action`.
+    The older counts are saved under the target and never counted again, so `since` should lie
+    further back than a loan can be entered late. Each refresh starts from them, which is why no
+    loan is counted twice. Returns each lent book's `count_before`, `book_count` and `action`.
     """
     db = open_tables(spark, source)
     target = resolve_target(spark, target, "refresh_book_loan_counts")
-    is_recent = F.col("issued_date") >= since
-    settled = _settled_counts(db, f"{target}/settled/before-{since}", is_recent)
-    recent = loans_per_book(db.replace({LOANS: db[LOANS].where(is_recent)}))
+    settled = _settle(db, target, since)
+    recent = _count(db, F.col("issued_date") >= since)
     with start_run(db, target, "refresh_book_loan_counts", since=since) as run:
         merged = run.write("merged", _merge_counts(settled, recent))
         run.write(LOAN_COUNTS_TABLE, merged.select(settled.columns))
     return merged
 
 
-def _settled_counts(db: Tables, target: str, is_recent: Column) -> DataFrame:
-    saved = next(published_runs(db.spark, target), None)
-    if saved:
-        return saved.read(LOAN_COUNTS_TABLE, _COUNTS_SCHEMA)
-    older = db[LOANS].where(F.col("issued_date").isNull() | ~is_recent)
-    with start_run(db, target, "settle_book_loan_counts") as run:
-        return run.write(LOAN_COUNTS_TABLE, loans_per_book(db.replace({LOANS: older})))
+def _settle(db: Tables, target: str, before: date) -> DataFrame:
+    """The saved counts of the undated loans and those before a day, built on earlier ones."""
+    day = F.col("issued_date")
+    reached, saved = _latest_settled(db.spark, target, before)
+    if reached == before:
+        return saved
+    if saved is None:
+        counts = _count(db, day.isNull() | (day < before))
+    else:
+        between = _count(db, (day >= reached) & (day < before))
+        counts = _merge_counts(saved, between).select(saved.columns)
+    with start_run(db, f"{target}/{_SETTLED}{before}", "settle_book_loan_counts") as run:
+        return run.write(LOAN_COUNTS_TABLE, counts)
+
+
+def _latest_settled(
+    spark: SparkSession, target: str, up_to: date
+) -> tuple[date, DataFrame] | tuple[None, None]:
+    days = map(date.fromisoformat, files.suffixes(spark, target, _SETTLED))
+    for day in sorted((day for day in days if day <= up_to), reverse=True):
+        if run := next(published_runs(spark, f"{target}/{_SETTLED}{day}"), None):
+            return day, run.read(LOAN_COUNTS_TABLE, _COUNTS_SCHEMA)
+    return None, None
+
+
+def _count(db: Tables, chosen: Column) -> DataFrame:
+    return loans_per_book(db.replace({LOANS: db[LOANS].where(chosen)}))
 
 
 def _merge_counts(settled: DataFrame, recent: DataFrame) -> DataFrame:
@@ -52,7 +73,7 @@ def _merge_counts(settled: DataFrame, recent: DataFrame) -> DataFrame:
         .join(recent.toDF("isbn", "title", "added"), "isbn", "full")
         .select(
             "isbn",
-            F.coalesce("title", "saved_title").alias("book_title"),
+            F.when(added > 0, F.col("title")).otherwise(F.col("saved_title")).alias("book_title"),
             before.alias("count_before"),
             (before + added).alias("book_count"),
             action.alias("action"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.text import folded
 from lendlake.operators.lookup import lookup
 from lendlake.schema import BOOKS
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.sources.scratch import materialize, measure
 from lendlake.sources.tables import Source, open_tables
 
 # The clues, each with the number of average books that its evidence is mixed with.
@@ -24,8 +24,8 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     """
     books = open_tables(spark, source)[BOOKS]
     labelled = books.withColumn("own", F.nullif("category", F.lit("")))
-    state = LoopState(books=F.sum("size"))
-    sizes = state.save(labelled.dropna(subset="own").groupBy("own").count().toDF("label", "size"))
+    sizes = labelled.dropna(subset="own").groupBy("own").count().toDF("label", "size")
+    sizes, total = measure(sizes, books=F.sum("size"))
 
     # A label without evidence can win only by being the commonest among the other books.
     commonest = [row.label for row in sizes.orderBy(F.desc("size"), "label").take(2)]
@@ -35,7 +35,7 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     candidates = _evidence(labelled).unionByName(fallbacks, allowMissingColumns=True)
 
     is_own = F.equal_null("label", "own").cast("int")
-    others = (state.measured["books"] or 0) - F.col("own").isNotNull().cast("int")
+    others = (total["books"] or 0) - F.col("own").isNotNull().cast("int")
     support = F.log1p((F.col("count") - is_own) / (F.col("mixed_in") * F.col("prior")))
     doubt = -(F.log("prior") + F.zeroifnull(F.sum(support)))
     best = (

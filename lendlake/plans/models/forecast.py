@@ -14,7 +14,7 @@ from lendlake.functions.dates import each_day
 from lendlake.operators.loans import all_loans, count_loans, with_known_branch
 from lendlake.policy import HISTORY_START
 from lendlake.schema import BRANCH
-from lendlake.sources.scratch import LoopState
+from lendlake.sources.scratch import measure
 from lendlake.sources.tables import Source, open_tables
 
 # A branch's level is that of all its history, revised by ever more recent spans of this many days.
@@ -43,14 +43,14 @@ def forecast_branch_loans(
     loans = all_loans(db).where(F.col("issued_date").between(train_from, last_day))
     counts = count_loans(with_known_branch(loans, db), "branch_id", "issued_date")
     calendar = db[BRANCH].select("branch_id", each_day(train_from, last_day), F.lit(0))
-    state = LoopState(opened=F.min(F.when((day <= train_to) & (F.col("loans") > 0), day)))
-    series = state.save(
+    series, measured = measure(
         counts.union(calendar)
         .groupBy("branch_id", F.col("issued_date").alias("business_date"))
-        .agg(F.sum("loans").alias("loans"))
+        .agg(F.sum("loans").alias("loans")),
+        opened=F.min(F.when((day <= train_to) & (F.col("loans") > 0), day)),
     )
     # The days before the very first loan say nothing about demand.
-    opened = state.measured["opened"]
+    opened = measured["opened"]
     history = series.where(day.between(opened or train_from, train_to))
     curve = _fit_curve(history, opened, train_to) if opened else F.lit(1.0)
     levels = history.groupBy("branch_id").agg(_level(curve, train_to).alias("level"))

@@ -9,10 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.operators.loans import all_loans, with_book, with_branch, with_returns
 from lendlake.operators.lookup import lookup
 from lendlake.policy import STANDARD_TERMS, LoanTerms
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.sources.scratch import materialize, measure
 from lendlake.sources.tables import Source, open_tables
 
 # What a loan is judged by, each with the number of average loans that its record is mixed with.
@@ -40,38 +41,41 @@ def predict_late_returns(
     trains = F.col("issued_date") < train_before
     chosen = all_loans(db).where(trains | F.col("issued_date").between(start, end))
     late = F.coalesce(F.col("return_date") > terms.due_date(), F.lit(True))
-    state = LoopState(loans=F.count_if(trains), late=F.count_if(trains & F.col("late")))
-    loans = state.save(
-        with_returns(with_branch(with_book(chosen, db, "category"), db), db).select(
-            "issued_id", "issued_date", late.alias("late"), *TRAITS
-        )
+    described = with_returns(with_branch(with_book(chosen, db, "category"), db), db)
+    loans, seen = measure(
+        described.select("issued_id", "issued_date", late.alias("late"), *TRAITS),
+        loans=F.count_if(trains),
+        late=F.count_if(trains & F.col("late")),
     )
-    seen = state.measured
     usual = (seen["late"] + 0.5) / (seen["loans"] + 1)
     if seen["late"] in (0, seen["loans"]):
         return loans.where(~trains).select("issued_id", "late", F.lit(usual).alias("risk"))
 
     training = loans.where(trains)
-    risk = _fit(_with_records(training, training, usual, leave_out_own=True))
-    scored = _with_records(loans.where(~trains), training, usual, leave_out_own=False)
+    records = side_by_side(spark, lambda trait: _record(training, trait), TRAITS)
+    risk = _fit(_with_records(training, records, usual, leave_out_own=True))
+    scored = _with_records(loans.where(~trains), records, usual, leave_out_own=False)
     return scored.select("issued_id", "late", risk.alias("risk"))
 
 
+def _record(training: DataFrame, trait: str) -> DataFrame:
+    """For each value of a trait, the training loans `seen` with it and those `seen_late`."""
+    counts = F.count("*").alias("seen"), F.count_if("late").alias("seen_late")
+    return materialize(training.groupBy(trait).agg(*counts))
+
+
 def _with_records(
-    loans: DataFrame, training: DataFrame, usual: float, leave_out_own: bool
+    loans: DataFrame, records: list[DataFrame], usual: float, leave_out_own: bool
 ) -> DataFrame:
     """Replace each trait by the log odds of being late among the training loans that share it.
 
     A training loan must leave out its own outcome, or the records would look better than they are.
     """
     own, own_late = (1, F.col("late").cast("int")) if leave_out_own else (0, 0)
+    seen, seen_late = F.col("seen") - own, F.col("seen_late") - own_late
     rows = loans
-    for trait, mixed_in in TRAITS.items():
-        record = training.groupBy(trait).agg(
-            F.count("*").alias("seen"), F.count_if("late").alias("seen_late")
-        )
-        share = (F.col("seen_late") - own_late + mixed_in * usual) / (F.col("seen") - own + mixed_in)
-        share = F.coalesce(share, F.lit(usual))
+    for (trait, mixed_in), record in zip(TRAITS.items(), records):
+        share = F.coalesce((seen_late + mixed_in * usual) / (seen + mixed_in), F.lit(usual))
         rows = lookup(rows, record, trait, spread_by="issued_id", keys_from=loans)
         rows = rows.withColumn(trait, F.log(share / (1 - share))).select(loans.columns)
     return rows

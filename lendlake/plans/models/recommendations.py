@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import folded
-from lendlake.operators.loans import all_loans, with_book, with_member
+from lendlake.operators.loans import all_loans, of_known
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial
-from lendlake.schema import BOOKS
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.operators.skew import SALT, gather, shuffle_partitions
+from lendlake.schema import BOOKS, MEMBERS
+from lendlake.sources.scratch import materialize, measure
 from lendlake.sources.tables import Source, Tables, open_tables
 
 # How much one book read of an author counts, against 1 for the whole catalogue's popularity.
@@ -20,7 +21,9 @@ AUTHOR_LOYALTY = 0.1
 # Readers credited to every book, so that books never lent can be recommended too.
 UNSEEN_READERS = 0.5
 
-_PLACES_PER_ROW = 10_000
+# Each book stands on the shelf of the whole catalogue, and on its author's if it has one.
+_CATALOGUE = ""
+_PLACES_PER_STRETCH = 10_000
 
 
 def recommend_books(
@@ -34,60 +37,63 @@ def recommend_books(
     lists are still exactly those that scoring every book would give.
     """
     db = open_tables(spark, source)
-    loans = all_loans(db).where(F.col("issued_date") < train_before)
-    known = with_book(with_member(loans, db, how="inner"), db, how="inner")
-    read = materialize(known.select("member_id", "isbn").distinct())
+    loans = of_known(all_loans(db).where(F.col("issued_date") < train_before), db, MEMBERS)
+    read = materialize(loans.select("member_id", "isbn").distinct())
     books = _popularity(db, read)
+    candidates = _candidates(books, read, top).unionByName(read, allowMissingColumns=True)
     ranking = Window.partitionBy("member_id").orderBy(F.desc("score"), "isbn")
     return (
-        _from_catalogue(books, read, top)
-        .unionByName(_from_authors(books, read, top))
-        .groupBy("member_id", "isbn")
-        .agg(F.max("score").alias("score"))
-        .join(read, ["member_id", "isbn"], "left_anti")
+        gather(candidates, read.select("member_id"), spread_by="isbn")
+        .groupBy("member_id", SALT, "isbn")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_read"))
+        .where(~F.col("is_read"))
         .select("member_id", F.row_number().over(ranking).alias("place"), "isbn", "score")
+        # Spark applies this limit before the shuffle as well, so a busy account stays cheap.
         .where(F.col("place") <= top)
     )
 
 
 def _popularity(db: Tables, read: DataFrame) -> DataFrame:
-    """Each book's author and its `popularity`, its share of all readers."""
+    """Each book's `popularity`, its share of all readers, and the `shelves` it stands on."""
     readers = (F.zeroifnull("count") + UNSEEN_READERS).alias("readers")
-    state = LoopState(readers=F.sum("readers"))
-    books = state.save(
-        db[BOOKS]
-        .join(read.groupBy("isbn").count(), "isbn", "left")
-        .select("isbn", F.nullif(folded("author"), F.lit("")).alias("author"), readers)
+    shelves = F.array_distinct(F.array_compact(F.array(F.lit(_CATALOGUE), folded("author"))))
+    counted = db[BOOKS].join(read.groupBy("isbn").count(), "isbn", "left")
+    books, total = measure(
+        counted.select("isbn", shelves.alias("shelves"), readers), readers=F.sum("readers")
     )
-    return books.withColumn("popularity", F.col("readers") / F.lit(state.measured["readers"]))
+    return books.withColumn("popularity", F.col("readers") / F.lit(total["readers"]))
 
 
-def _from_catalogue(books: DataFrame, read: DataFrame, top: int) -> DataFrame:
-    ranked = assign_serial(books.select("isbn", "popularity"), [F.desc("popularity"), "isbn"], "at")
-    wanted = _each_place(read.groupBy("member_id").count(), F.lit(1), F.col("count") + top)
-    found = lookup(wanted, ranked, "at", "inner", spread_by="member_id")
-    return found.select("member_id", "isbn", F.col("popularity").alias("score"))
-
-
-def _from_authors(books: DataFrame, read: DataFrame, top: int) -> DataFrame:
-    attributed = books.select("isbn", "author", "popularity").dropna()
-    ranked = assign_serial(attributed, ["author", F.desc("popularity"), "isbn"], "at")
-    authors = ranked.groupBy("author").agg(
+def _candidates(books: DataFrame, read: DataFrame, top: int) -> DataFrame:
+    """Score each shelf that a member has read from, as far as needed to hold `top` new books."""
+    shelf = F.explode("shelves").alias("shelf")
+    order = ["shelf", F.desc("popularity"), "isbn"]
+    ranked = assign_serial(books.select("isbn", "popularity", shelf), order, "at")
+    extents = ranked.groupBy("shelf").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.sum("popularity").alias("fame")
     )
-    by_author = lookup(read, ranked.select("isbn", "author"), "isbn", "inner", spread_by="member_id")
-    tastes = lookup(
-        by_author.groupBy("member_id", "author").count(), authors, "author", spread_by="member_id"
+    shelved = lookup(read, books.select("isbn", "shelves"), "isbn", "inner", spread_by="member_id")
+    tastes = materialize(shelved.select("member_id", shelf).groupBy("member_id", "shelf").count())
+    loyalty = F.when(F.col("shelf") == _CATALOGUE, 0).otherwise(AUTHOR_LOYALTY)
+    heads = materialize(
+        lookup(tastes, extents, "shelf", spread_by="member_id").select(
+            "member_id",
+            (1 + loyalty * F.col("count") / F.col("fame")).alias("pull"),
+            "first",
+            F.least("last", F.col("first") + F.col("count") + top - 1).alias("last"),
+        )
     )
-    enough = F.least("last", F.col("first") + F.col("count") + top - 1)
-    wanted = _each_place(tastes, F.col("first"), enough)
-    found = lookup(wanted, ranked.drop("author"), "at", "inner", spread_by="member_id")
-    score = F.col("popularity") * (1 + AUTHOR_LOYALTY * F.col("count") / F.col("fame"))
-    return found.select("member_id", "isbn", score.alias("score"))
+    places = ranked.select("at", "isbn", "popularity")
+    found = lookup(_each_place(heads), places, "at", "inner", spread_by="member_id")
+    return found.select("member_id", "isbn", (F.col("popularity") * F.col("pull")).alias("score"))
 
 
-def _each_place(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per place `at` of a range. Going by stretches keeps every array short."""
-    stretches = rows.withColumn("from", F.explode(F.sequence(first, last, F.lit(_PLACES_PER_ROW))))
-    stretch_end = F.least(last, F.col("from") + _PLACES_PER_ROW - 1)
-    return stretches.withColumn("at", F.explode(F.sequence("from", stretch_end)))
+def _each_place(heads: DataFrame) -> DataFrame:
+    """One row per place `at` from `first` to `last`. A long range is shared out in stretches."""
+    starts = F.sequence("first", "last", F.lit(_PLACES_PER_STRETCH))
+    end = F.least("last", F.col("first") + _PLACES_PER_STRETCH - 1)
+    return (
+        heads.withColumn("first", F.explode(starts))
+        .repartition(shuffle_partitions(heads), "member_id", "first")
+        .withColumn("at", F.explode(F.sequence("first", end)))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.operators.loans import all_loans, with_returns
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import MEMBERS
-from lendlake.sources.scratch import LoopState
+from lendlake.sources.scratch import measure
 from lendlake.sources.tables import Source, open_tables
 
 # A spread below this is rounding noise on a constant.
@@ -28,13 +28,8 @@ def segment_members(
     each scaled to variance 1 so that all three count alike.
     """
     db = open_tables(spark, source)
-    axes = {"loans": F.log("loans"), "recency": F.col("days_since_loan"), "open": F.col("open_share")}
-    state = LoopState(
-        members=F.count("*"),
-        **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},
-        **{f"{name}_spread": F.stddev_pop(axis) for name, axis in axes.items()},
-    )
-    habits = state.save(
+    axes = [F.log("loans"), F.col("days_since_loan"), F.col("open_share")]
+    habits, measured = measure(
         with_returns(all_loans(db).where(F.col("issued_date") <= run_date), db)
         .groupBy("member_id")
         .agg(
@@ -42,15 +37,16 @@ def segment_members(
             F.datediff(F.lit(run_date), F.max("issued_date")).alias("days_since_loan"),
             (F.count_if(~F.col("returned")) / F.count("*")).alias("open_share"),
         )
-        .join(db[MEMBERS].select("member_id"), "member_id")
+        .join(db[MEMBERS].select("member_id"), "member_id"),
+        members=F.count("*"),
+        means=F.array(*map(F.avg, axes)),
+        spreads=F.array(*map(F.stddev_pop, axes)),
     )
-    measured = state.measured
     if not measured["members"]:
         return habits.withColumn("segment", F.lit(0))
     scaled = [
-        (axis - measured[f"{name}_mean"]) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
-        for name, axis in axes.items()
-        for spread in [measured[f"{name}_spread"]]
+        (axis - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+        for axis, mean, spread in zip(axes, measured["means"], measured["spreads"])
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=1).fit(points)

@@ -13,6 +13,7 @@ walks AS (
     WHERE NOT list_contains(w.path, b.person)
 )
 SELECT emp_id,
-       CASE WHEN person IS NULL THEN 'cycle' WHEN boss IS NULL THEN 'broken' ELSE 'top' END AS ending,
+       CASE WHEN person IS NULL THEN 'cycle' WHEN boss IS NULL THEN 'broken' ELSE 'top' END
+           AS ending,
        person AS last_emp_id, (len(path) - 1)::INTEGER AS depth
 FROM employees LEFT JOIN (FROM walks WHERE boss IS NULL OR boss = person) USING (emp_id)

@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.communities import find_communities
-from lendlake.operators.loans import (
-    all_loans,
-    attach,
-    count_loans,
-    dated_loans,
-    with_book,
-    with_member,
-)
+from lendlake.operators.loans import all_loans, attach, count_loans, dated_loans, of_known
 from lendlake.operators.lookup import lookup
-from lendlake.operators.ordering import assign_serial, with_neighbour
+from lendlake.operators.ordering import assign_serial, stack, with_neighbour
 from lendlake.operators.pagerank import pagerank
-from lendlake.schema import BOOKS
+from lendlake.schema import BOOKS, MEMBERS
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 
 
 def book_influence(
-    spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 1e-8
+    spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Score each book by how strongly readers' borrowing paths lead to it.
 
@@ -45,7 +39,9 @@ def book_influence(
     return books.join(scores, "node").select("isbn", "score")
 
 
-def reader_communities(spark: SparkSession, source: Source, *, min_gain: float = 0.005) -> DataFrame:
+def reader_communities(
+    spark: SparkSession, source: Source, *, min_gain: float = 0.005
+) -> DataFrame:
     """Find communities of members and books that are closely tied by loans.
 
     One row per member and per book with a loan between known parties: `node_type`, `node_id` and
@@ -53,13 +49,20 @@ def reader_communities(spark: SparkSession, source: Source, *, min_gain: float =
     and `community_books` there are. A smaller `min_gain` searches for longer.
     """
     db = open_tables(spark, source)
-    known = with_book(with_member(all_loans(db), db, how="inner"), db, how="inner")
-    edges = count_loans(known, "member_id", "isbn").toDF("left", "right", "weight")
-    members, books = find_communities(edges, min_gain)
-    nodes = (
-        members.select(F.lit("member"), "left", "degree", "label")
-        .union(books.select(F.lit("book"), "right", "degree", "label"))
-        .toDF("node_type", "node_id", "loans", "label")
+    # The sweeps shuffle the ids many times over, so hashes stand in for them. Should two ids ever
+    # share a hash, both are still listed, in one community.
+    known = of_known(all_loans(db), db, MEMBERS, BOOKS)
+    edges = count_loans(known, F.xxhash64("member_id"), F.xxhash64("isbn"))
+    members, books = find_communities(edges.toDF("left", "right", "weight"), min_gain)
+    sides = {"member": (MEMBERS, members, "left"), "book": (BOOKS, books, "right")}
+    nodes = materialize(
+        stack(
+            db[spec]
+            .join(found, F.xxhash64(spec.key) == F.col(side))
+            .select(F.lit(node_type), spec.key, "degree", "label")
+            .toDF("node_type", "node_id", "loans", "label")
+            for node_type, (spec, found, side) in sides.items()
+        )
     )
     sizes = nodes.groupBy("label").agg(
         F.count_if(F.col("node_type") == "member").alias("community_members"),

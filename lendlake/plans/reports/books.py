@@ -80,7 +80,8 @@ def book_loan_counts(
 
 
 def books_above(db: Tables, min_price: float) -> DataFrame:
-    return db[BOOKS].where(F.col("rental_price") > min_price)
+    """NaN lies above every price. Parquet statistics ignore it, so it is asked for by name."""
+    return db[BOOKS].where((F.col("rental_price") > min_price) | F.isnan("rental_price"))
 
 
 def loans_per_book(db: Tables) -> DataFrame:

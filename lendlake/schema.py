@@ -26,13 +26,17 @@ REASON = "reason"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `limit` counts code points; `default` fills the column when it is left out."""
+    """A column. `limit` counts code points; `default` fills the column when it is left out.
+
+    A `serial` key that is left out counts on from the table's highest.
+    """
 
     name: str
     type: T.DataType = TEXT
     limit: int | None = None
     required: bool = False
     default: object = None
+    serial: bool = False
 
     def default_on(self, today: date) -> object:
         return today if self.default is TODAY else self.default
@@ -153,7 +157,7 @@ RETURNS = TableSpec(
 FINES = TableSpec(
     "fines",
     (
-        Field("fine_id", LONG),
+        Field("fine_id", LONG, serial=True),
         Field("issued_id", limit=15, required=True),
         Field("fine_date", DATE, required=True, default=TODAY),
         Field("fine_amount", FINE_AMOUNT, required=True),
@@ -209,7 +213,6 @@ IMPORT_LINES = TableSpec(
 EXCHANGED = (BRANCH, EMPLOYEES, BOOKS, MEMBERS, LOANS, RETURNS)
 STORED = (*EXCHANGED, FINES)
 FEEDS = (ISSUE_REQUESTS, BOOK_INTAKE, ADDRESS_CHANGES, DELETE_REQUESTS, IMPORT_LINES)
-BY_NAME = {spec.name: spec for spec in (*STORED, *FEEDS)}
 
 
 def children_of(parent: TableSpec) -> list[tuple[TableSpec, Link]]:

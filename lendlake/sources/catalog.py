@@ -7,51 +7,87 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.sources.runs import Run
+from lendlake.sources.runs import Run, published_runs
 
 
 class TableExists(RuntimeError):
     """A table was to be created under a name that is taken."""
 
 
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket in which Spark stores a row."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
 class Catalog:
     """A database for the tables of a run. Unless one is named, each target gets its own."""
 
     def __init__(self, run: Run, database: str | None = None):
         self._run = run
         self._spark = run.spark
-        target = run.folder.rpartition("/")[0]
-        self.database = database or f"lendlake_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(run.target.encode()).hexdigest()
+        self.database = database or f"lendlake_{digest[:16]}"
         self._spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": self.database, "folder": f"{target}/_database"},
+            {"name": self.database, "folder": f"{run.target}/_database"},
         )
 
     def create_table_as(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save rows as a new table; raises TableExists rather than replace one."""
-        table = self._qualified(name)
+        """Save rows as a new table; raises TableExists if the catalog or the target has one."""
+        saved = any(run.has(name) for run in published_runs(self._spark, self._run.target))
         # A resumed run may find the table that it created itself before it was stopped.
-        if self._spark.catalog.tableExists(table) and not self._run.has(name):
-            raise TableExists(f"The table {table} exists already.")
+        if saved or (self._exists(name) and not self._run.has(name)):
+            raise TableExists(f"The table {self._qualified(name)} exists already.")
         return self.replace_table(name, rows)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows as a table. An earlier one of that name stays until they are all written."""
         return self.declare_table(name, self._run.write(name, rows).schema)
 
-    def declare_table(self, name: str, schema: StructType) -> DataFrame:
+    def replace_bucketed(self, name: str, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Like `replace_table`, in sorted buckets that Spark can join without a shuffle."""
+        if not self._run.has(name):
+            # Rebalancing gives a bucket one file, or several tasks if it is very large.
+            dealt = rows.withColumn("_bucket", bucket_of(column, buckets))
+            writer = self._run.writer(name, dealt.hint("rebalance", "_bucket").drop("_bucket"))
+            # Spark writes buckets only under a table name, so they get one while they are written.
+            draft = f"{name}_draft"
+            self._drop(draft)
+            writer.bucketBy(buckets, column).sortBy(column)
+            writer.saveAsTable(self._qualified(draft), format="parquet")
+            self._drop(draft)
+        layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS"
+        return self.declare_table(name, rows.schema, layout)
+
+    def declare_table(self, name: str, schema: StructType, layout: str = "") -> DataFrame:
         """Drop the table if it exists, and create it anew on its folder in the run."""
-        table = self._qualified(name)
-        self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-        return self._spark.catalog.createTable(table, self._run.path(name), "parquet", schema)
+        self._drop(name)
+        self._spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout}"
+            " LOCATION :folder",
+            {"name": self._qualified(name), "folder": self._run.path(name)},
+        )
+        return self._spark.table(self._qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """A table with the files that its folder holds now."""
         self._spark.catalog.refreshTable(self._qualified(name))
         return self._spark.table(self._qualified(name))
 
+    def _drop(self, name: str) -> None:
+        if not self._exists(name):
+            return
+        table = self._qualified(name)
+        if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise TableExists(f"{table} is not an external table; dropping it would lose data.")
+        self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+
+    def _exists(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(self._qualified(name))
+
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

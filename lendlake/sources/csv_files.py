@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from lendlake.functions.records import NULL_WORD, csv_header, csv_record
 from lendlake.operators.ordering import place_in_partition
 from lendlake.schema import TableSpec
-from lendlake.sources.runs import Run, is_complete
+from lendlake.sources.runs import Run
 
 
-def read_csv(spark: SparkSession, path: str | os.PathLike, spec: TableSpec) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | os.PathLike, spec: TableSpec, multiline: bool = False
+) -> DataFrame:
     """Read trusted files under the table's schema, failing on a wrong header or an unreadable row.
 
-    NULL is null, bare or quoted. Files that may hold faults belong in a delivery instead.
+    NULL is null, bare or quoted. With `multiline`, values may hold line ends, but no file can be
+    split among tasks. Files that may hold faults belong in a delivery instead.
     """
     return spark.read.csv(
         os.fspath(path),
@@ -26,21 +29,21 @@ def read_csv(spark: SparkSession, path: str | os.PathLike, spec: TableSpec) -> D
         escape='"',
         nullValue=NULL_WORD,
         mode="FAILFAST",
+        multiLine=multiline,
     )
 
 
-def write_csv(run: Run, spec: TableSpec, rows: DataFrame) -> None:
+def write_csv(run: Run, spec: TableSpec, rows: DataFrame) -> str:
     """Write a table to the folder `<table>.csv` of a run, with the header in every file.
 
     Spark's CSV writer cannot quote every value and yet leave NULL bare, so the records are written
     as text. The first file holds only the header, which gives an empty table a file as well.
+    Returns the folder.
     """
-    folder = f"{run.folder}/{spec.name}.csv"
-    if is_complete(run.spark, folder):
-        return
-    no_record = run.spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
-    records = no_record.union(rows.select(csv_record(spec.fields))).toDF("record")
-    opens_file = place_in_partition(F.monotonically_increasing_id()) == 0
-    lines = records.select(F.concat_ws("\n", F.when(opens_file, csv_header(spec.fields)), "record"))
-    # All there can be to overwrite is this run's own unfinished attempt.
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+    if not run.has(spec.name, "csv"):
+        no_record = run.spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+        records = no_record.union(rows.select(csv_record(spec.fields))).toDF("record")
+        opens_file = place_in_partition(F.monotonically_increasing_id()) == 0
+        text = F.concat_ws("\n", F.when(opens_file, csv_header(spec.fields)), "record")
+        run.writer(spec.name, records.select(text), "csv").save(format="text", maxRecordsPerFile=0)
+    return run.path(spec.name, "csv")

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import any_of
 from lendlake.functions.records import CSV, SQL_TUPLE, RecordFormat, typed_value
+from lendlake.operators.lookup import lookup, with_true_size
+from lendlake.operators.ordering import assign_serial
 from lendlake.policy import BUSINESS_DATE
-from lendlake.schema import FINES, IMPORT_LINES, MEMBERS, REASON, RETURNS, TEXT, Field, TableSpec
+from lendlake.schema import (
+    EXCHANGED,
+    FINES,
+    IMPORT_LINES,
+    MEMBERS,
+    REASON,
+    RETURNS,
+    TEXT,
+    Field,
+    TableSpec,
+)
+from lendlake.sources import files
+from lendlake.sources.tables import Tables
+
+# A folder of delivered text files, or None for the lines that the source holds in `import_lines`.
+Delivery = str | os.PathLike | None
 
 
 @dataclass(frozen=True)
@@ -34,6 +52,43 @@ FINE_SLIPS = FileKind(
     "fine_slips", FINES.pick("issued_id", "fine_amount", "fine_date", "is_paid"), optional=2
 )
 MEMBER_VALUES = FileKind("member_values", MEMBERS.fields, SQL_TUPLE)
+FILE_KINDS = (*map(FileKind.of_table, EXCHANGED), RETURN_SLIPS, FINE_SLIPS, MEMBER_VALUES)
+
+
+def with_delivery(db: Tables, delivery: Delivery) -> Tables:
+    """The state whose `import_lines` are the lines of a folder of files, if one is given."""
+    if delivery is None:
+        return db
+    folder = os.fspath(delivery)
+    version = (folder, files.stamp(db.spark, folder))
+    return db.replace({IMPORT_LINES: read_delivery(db.spark, folder)}, version)
+
+
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files under a folder, numbered in the order of their paths.
+
+    A file's kind is the one that begins its name or that of its folder, as in `books_0007.csv` or
+    `books.csv/part-0`. Files of no known kind are left out.
+    """
+    names = "|".join(kind.name for kind in FILE_KINDS)
+    kind = F.regexp_extract("_metadata.file_path", rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        kind.alias("file_kind"),
+        F.col("value").alias("line"),
+        # A large file is read in blocks by several tasks, each of which sees its lines in order.
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = assign_serial(
+        lines.where(F.col("file_kind") != ""), ["file_name", "block", "place"], "line_id"
+    )
+    headers = with_true_size(numbered.groupBy("file_name").agg(F.min("line_id").alias("header")))
+    return (
+        lookup(numbered, headers, "file_name", spread_by="line_id")
+        .withColumn("line_no", (F.col("line_id") - F.col("header") + 1).cast("int"))
+        .select(IMPORT_LINES.columns)
+    )
 
 
 def split_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -> DataFrame:
@@ -60,7 +115,7 @@ def split_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -
         .withColumn("_tokens", F.explode(F.array(kind.record_format.tokens(F.col("line")))))
         .select(
             *IMPORT_LINES.columns,
-            *[text(position, field).alias(field.name) for position, field in enumerate(kind.fields)],
+            *[text(place, field).alias(field.name) for place, field in enumerate(kind.fields)],
             F.when(count.between(most - kind.optional, most), None)
             .otherwise("malformed")
             .alias(REASON),
@@ -69,7 +124,7 @@ def split_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -
 
 
 def read_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -> DataFrame:
-    """Like `split_lines`, with typed columns. Text that is no value of its type is a 'bad_value'."""
+    """Like `split_lines`, with typed columns. Text that is not of its type is a 'bad_value'."""
     values = {
         field.name: typed_value(F.col(field.name), field.type)
         for field in kind.fields

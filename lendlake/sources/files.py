@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -23,15 +23,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def listing(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
-    """The size and modification time of each entry of a folder, by name; empty if it is missing."""
-    file_system, hadoop_path = _resolve(spark, folder)
+def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names of a folder's entries; none if the folder is missing."""
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    names = (status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+    return [name.removeprefix(prefix) for name in names]
+
+
+def numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the entries named `<prefix><number>`, highest first."""
+    found = (int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdecimal())
+    return sorted(found, reverse=True)
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """The modification time, bytes and number of files of a file or folder, if it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
-        return {}
-    return {
-        status.getPath().getName(): (status.getLen(), status.getModificationTime())
-        for status in file_system.listStatus(hadoop_path)
-    }
+        return None
+    modified = file_system.getFileStatus(hadoop_path).getModificationTime()
+    content = file_system.getContentSummary(hadoop_path)
+    return modified, content.getLength(), content.getFileCount()
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
@@ -53,6 +65,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 class OwnFolder:
     """A new folder with a unique name: the only kind of path that the library ever removes."""
 

@@ -14,36 +14,33 @@ from __future__ import annotations
 import json
 import os
 import posixpath
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterator, Mapping, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from lendlake.concurrency import side_by_side
 from lendlake.sources import files
 from lendlake.sources.scratch import shared_folder
-from lendlake.sources.tables import Tables
+
+if TYPE_CHECKING:
+    from lendlake.sources.tables import Tables
 
 Target = str | os.PathLike | None
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
 # The table in which a job keeps the rows it refused, each with the reason.
 QUARANTINE = "quarantine"
 
-_PARALLEL_WRITES = 8
-
 
 class Run:
     """A folder of tables that are each written once. Leaving its `with` block publishes it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, target: str, name: str):
         self.spark = spark
-        self.folder = folder
+        self.target = target
+        self.folder = f"{target}/{name}"
 
     def __enter__(self) -> Run:
         return self
@@ -61,11 +58,12 @@ class Run:
         text = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
         return json.loads(text or "{}")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def path(self, name: str, extension: str = "parquet") -> str:
+        return f"{self.folder}/{name}.{extension}"
 
-    def has(self, name: str) -> bool:
-        return is_complete(self.spark, self.path(name))
+    def has(self, name: str, extension: str = "parquet") -> bool:
+        """Whether Spark has committed the write of a table."""
+        return files.exists(self.spark, f"{self.path(name, extension)}/_SUCCESS")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -74,9 +72,9 @@ class Run:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table unless this run has finished it already, and return it as written."""
         if not self.has(name):
-            # All there can be to overwrite is this run's own unfinished attempt.
-            rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by or None)
-        return self.read(name, rows.schema).select(rows.columns)
+            self.writer(name, rows).save(format="parquet", partitionBy=partition_by or None)
+        written = self.read(name, rows.schema)
+        return written.select(rows.columns) if partition_by else written
 
     def write_all(self, tables: Mapping[str, DataFrame], under: str = "") -> dict[str, DataFrame]:
         """Write tables that do not depend on each other side by side, in a subfolder if given."""
@@ -86,6 +84,14 @@ class Run:
 
         return dict(zip(tables, side_by_side(self.spark, write_one, tables)))
 
+    def writer(self, name: str, rows: DataFrame, extension: str = "parquet") -> DataFrameWriter:
+        """A writer for a table that this run lacks. What a stopped attempt left is kept aside."""
+        path = self.path(name, extension)
+        if files.exists(self.spark, path):
+            files.rename(self.spark, path, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
+        marks_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        return rows.write.options(path=path, **marks_success)
+
 
 def start_run(db: Tables, target: Target, job: str, **parameters: object) -> Run:
     """Open the next run under `target`, or the last one if it is the same work left unfinished.
@@ -97,7 +103,7 @@ def start_run(db: Tables, target: Target, job: str, **parameters: object) -> Run
     target = resolve_target(spark, target, job)
     described = {"job": job, "parameters": parameters, "input": db.fingerprint()}
     description = json.dumps(described, default=str, indent=2)
-    number = max(_run_numbers(spark, target), default=0)
+    number = max(files.numbers(spark, target, "run-"), default=0)
     last = _numbered(spark, target, number)
     if number and not last.is_published() and last.description() == json.loads(description):
         return last
@@ -115,10 +121,8 @@ def resolve_target(spark: SparkSession, target: Target, job: str) -> str:
 def published_runs(spark: SparkSession, target: str | os.PathLike) -> Iterator[Run]:
     """The finished runs under a target, newest first."""
     folder = os.fspath(target)
-    for number in sorted(_run_numbers(spark, folder), reverse=True):
-        run = _numbered(spark, folder, number)
-        if run.is_published():
-            yield run
+    runs = (_numbered(spark, folder, number) for number in files.numbers(spark, folder, "run-"))
+    return (run for run in runs if run.is_published())
 
 
 def latest_run(spark: SparkSession, target: str | os.PathLike) -> Run:
@@ -129,25 +133,5 @@ def latest_run(spark: SparkSession, target: str | os.PathLike) -> Run:
     return run
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has committed a write to a folder."""
-    return files.exists(spark, f"{folder}/_SUCCESS")
-
-
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent Spark actions at once, so that small tables leave no executor idle."""
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        # Each call is wrapped anew, as threads must not share one copy of Spark's job properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [call.result() for call in calls]
-
-
 def _numbered(spark: SparkSession, target: str, number: int) -> Run:
-    return Run(spark, f"{target}/run-{number:06d}")
-
-
-def _run_numbers(spark: SparkSession, target: str) -> list[int]:
-    matches = (re.fullmatch(r"run-(\d+)", name) for name in files.listing(spark, target))
-    return [int(match[1]) for match in matches if match]
+    return Run(spark, target, f"run-{number:06d}")

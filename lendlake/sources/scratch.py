@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,14 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_scratch(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/lendlake-scratch")
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back: this cuts their lineage and gives them a true size."""
+    return _write(rows, _new_folder(rows.sparkSession))
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this session's intermediate tables. Call it once all results have been consumed."""
-    _session_scratch(spark).remove()
+def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and take the named aggregates over all of them in the same pass."""
+    state = LoopState(**aggregates)
+    return state.save(rows), state.measured
 
 
 class LoopState:
@@ -39,13 +41,13 @@ class LoopState:
     """
 
     def __init__(self, **aggregates: Column):
-        self.measured: dict[str, object] = {}
+        self.measured: dict[str, Any] = {}
         self._aggregates = [value.alias(name) for name, value in aggregates.items()]
         self._folder: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
-        observation = Observation()
-        saved, folder = _write(rows.observe(observation, *self._aggregates))
+        observation, folder = Observation(), _new_folder(rows.sparkSession)
+        saved = _write(rows.observe(observation, *self._aggregates), folder)
         self.measured = observation.get
         if self._folder:
             self._folder.remove()
@@ -53,13 +55,20 @@ class LoopState:
         return saved
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back: this cuts their lineage and gives them a true size."""
-    return _write(rows)[0]
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this session's intermediate tables. Call it once all results have been consumed."""
+    _session_scratch(spark).remove()
+
+
+@cache
+def _session_scratch(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/lendlake-scratch")
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, _session_scratch(spark).path)
 
 
-def _write(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, _session_scratch(spark).path)
+def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

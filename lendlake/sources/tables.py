@@ -11,9 +11,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lendlake.schema import TableSpec
+from lendlake.schema import FEEDS, STORED, TableSpec
 from lendlake.sources import files
+from lendlake.sources.runs import published_runs
 
 
 class SchemaMismatch(ValueError):
@@ -23,57 +25,91 @@ class SchemaMismatch(ValueError):
 class Tables:
     """One state of the tables, indexed by their specs: `db[BOOKS]`.
 
-    A table is the Parquet file or folder `<name>.parquet` in the first of `folders` that has it,
-    so the output of one job can be laid over its input to feed the next. A table's files are
-    listed once, on first use; files that arrive later are not seen.
+    A table is the Parquet file or folder `<name>.parquet` in the first of `folders` that has it.
+    In a folder that jobs have written to, the newest published run with that table comes first.
+    So one folder can be both the source and the target of job after job. Runs that are published
+    later, and files that arrive after a table's first use, are not seen.
     """
 
     def __init__(self, spark: SparkSession, *folders: str | os.PathLike):
         self.spark = spark
-        self.folders = [os.fspath(folder).rstrip("/") for folder in folders]
-        self._frames: dict[TableSpec, DataFrame] = {}
-        self._edition = ""
+        self._folders: list[str] = []
+        for folder in (os.fspath(folder).rstrip("/") for folder in folders):
+            self._folders += [*(run.folder for run in published_runs(spark, folder)), folder]
+        self._opened: dict[TableSpec, DataFrame] = {}
+        self._given: dict[TableSpec, DataFrame] = {}
+        self._versions: tuple[object, ...] = ()
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Tables:
+        """The state before anything has been loaded."""
+        tables = {spec: no_rows(spark, spec.struct) for spec in (*STORED, *FEEDS)}
+        return cls(spark).replace(tables, version="empty")
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        if spec not in self._frames:
-            self._frames[spec] = self.spark.read.schema(spec.struct).parquet(self.path(spec))
-        return self._frames[spec]
+        if spec in self._given:
+            return self._given[spec]
+        if spec not in self._opened:
+            self._opened[spec] = self.spark.read.schema(spec.struct).parquet(self._path(spec))
+        return self._opened[spec]
 
-    def replace(self, frames: Mapping[TableSpec, DataFrame]) -> Tables:
-        """A new state in which some tables are the given DataFrames, from any source."""
+    def __contains__(self, spec: TableSpec) -> bool:
+        return spec in self._given or self._stamp(spec) is not None
+
+    def replace(self, frames: Mapping[TableSpec, DataFrame], version: object = None) -> Tables:
+        """A new state in which some tables are the given DataFrames, from any source.
+
+        A stopped job on such a state starts afresh, unless a `version` vouches for their content.
+        """
         changed = copy.copy(self)
-        changed._frames = {**self._frames, **frames}
-        changed._edition = uuid.uuid4().hex
+        changed._given = {**self._given, **frames}
+        changed._versions = (*self._versions, version or uuid.uuid4().hex)
         return changed
 
-    def path(self, spec: TableSpec) -> str:
-        if not self.folders:
-            raise KeyError(f"No folder or DataFrame was given for the table {spec.name}.")
-        *overlays, base = [f"{folder}/{spec.name}.parquet" for folder in self.folders]
-        return next((path for path in overlays if files.exists(self.spark, path)), base)
+    def with_catalog(self, database: str) -> Tables:
+        """A new state in which the stored tables that a catalog database holds come from there."""
+        names = {spec: f"{database}.{spec.name}" for spec in STORED}
+        held = [spec for spec in STORED if self.spark.catalog.tableExists(names[spec])]
+        return self.replace({spec: self.spark.table(names[spec]) for spec in held})
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which goes on with the files added later."""
+        if spec in self._given:
+            raise ValueError(f"{spec.name} was given as a DataFrame; only files can be streamed.")
         reader = self.spark.readStream.schema(spec.struct)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file may arrive long after it was written; by default it would be skipped after a week.
         reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self.path(spec)))
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._path(spec)))
+
+    def create_views(self) -> None:
+        """Make every table of this state available to `spark.sql` under its name."""
+        for spec in (*STORED, *FEEDS):
+            if spec in self:
+                self[spec].createOrReplaceTempView(spec.name)
 
     def verify_schema(self, spec: TableSpec) -> None:
         """Raise unless the table is stored with exactly its declared columns and types."""
-        stored = self.spark.read.parquet(self.path(spec)).schema.simpleString()
-        declared = spec.struct.simpleString()
+        rows = self[spec] if spec in self._given else self.spark.read.parquet(self._path(spec))
+        stored, declared = rows.schema.simpleString(), spec.struct.simpleString()
         if stored != declared:
             raise SchemaMismatch(f"{spec.name} is stored as {stored} but declared as {declared}.")
 
     def fingerprint(self) -> str:
         """A digest that changes when a table is replaced or gains or loses a file."""
-        entries = [sorted(files.listing(self.spark, folder).items()) for folder in self.folders]
-        tables = [entry for folder in entries for entry in folder if entry[0].endswith(".parquet")]
-        return hashlib.sha256(repr((self.folders, tables, self._edition)).encode()).hexdigest()
+        stamps = [self._stamp(spec) for spec in (*STORED, *FEEDS)]
+        return hashlib.sha256(repr((self._folders, stamps, self._versions)).encode()).hexdigest()
+
+    def _stamp(self, spec: TableSpec) -> tuple[int, ...] | None:
+        return files.stamp(self.spark, self._path(spec)) if self._folders else None
+
+    def _path(self, spec: TableSpec) -> str:
+        if not self._folders:
+            raise KeyError(f"No folder or DataFrame was given for the table {spec.name}.")
+        *overlays, base = [f"{folder}/{spec.name}.parquet" for folder in self._folders]
+        return next((path for path in overlays if files.exists(self.spark, path)), base)
 
 
 Source = str | os.PathLike | Tables
@@ -84,6 +120,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else Tables(spark, source)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets Spark see that it is empty, and plan no task for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def load_values(
     spark: SparkSession,
     spec: TableSpec,

@@ -11,19 +11,21 @@ like the run of a batch job, and one that Spark repeats after a failure keeps wh
 
 from __future__ import annotations
 
-import re
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import last_per_key, stack
 from lendlake.sources import files
 from lendlake.sources.runs import Run, Target, resolve_target
+from lendlake.sources.tables import no_rows
 
 # State that is never evicted must not live on the heap. A session's own settings take precedence.
 STATE_SETTINGS = {
@@ -34,6 +36,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 REMOVED = "_removed"
 
 
@@ -61,13 +66,20 @@ class LiveTable:
     key: tuple[str, ...]
     schema: StructType | str
 
+    @cached_property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    @property
+    def changes_name(self) -> str:
+        return f"{self.name}.changes"
+
 
 class Batch(Run):
     """The live tables as of one micro-batch. Batch 0 holds the starting state."""
 
     def __init__(self, spark: SparkSession, target: str, number: int, pace: Pace = CATCH_UP):
-        super().__init__(spark, f"{target}/batch-{number:06d}")
-        self._target = target
+        super().__init__(spark, target, f"batch-{number:06d}")
         self._number = number
         self._pace = pace
 
@@ -92,48 +104,46 @@ class Batch(Run):
             rows = both.fillna({REMOVED: True})
         self.merge(table, rows)
 
-    def merge(self, table: LiveTable, rows: DataFrame) -> None:
-        """Insert or replace rows by key. A true value in the column REMOVED deletes the key."""
+    def merge(self, table: LiveTable, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows by key, and return them as written.
+
+        A row with a true value in the column REMOVED deletes its key instead.
+        """
         marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        changes = marked.select(*self._empty(table).columns, REMOVED)
+        changes = marked.select(*table.struct.names, REMOVED)
         full, earlier = self._layers(table, self._number - 1)
         if full is None:
-            self.write(table.name, changes.where(~F.col(REMOVED)).drop(REMOVED))
-        elif len(earlier) < self._pace.changes_per_rewrite:
-            self.write(f"{table.name}.changes", changes)
-        else:
-            written = self.write(f"{table.name}.changes", changes)
+            return self.write(table.name, _kept(changes))
+        written = self.write(table.changes_name, changes)
+        if len(earlier) >= self._pace.changes_per_rewrite:
             self.write(table.name, self._combine(table, full, [*earlier, written]))
+        return _kept(written)
 
     def _is_new(self, table: LiveTable) -> bool:
         return self._layers(table, self._number - 1)[0] is None
 
     def _layers(self, table: LiveTable, last: int) -> tuple[DataFrame | None, list[DataFrame]]:
         """The latest full table up to batch `last`, and the changes since, oldest first."""
-        empty, changes = self._empty(table), []
-        marked = empty.withColumn(REMOVED, F.lit(False)).schema
+        marked, changes = StructType([*table.struct, StructField(REMOVED, BooleanType())]), []
         for number in range(last, -1, -1):
-            batch = Batch(self.spark, self._target, number)
+            batch = Batch(self.spark, self.target, number)
             if batch.has(table.name):
-                return batch.read(table.name, empty.schema), changes
-            if batch.has(f"{table.name}.changes"):
-                changes.insert(0, batch.read(f"{table.name}.changes", marked))
+                return batch.read(table.name, table.struct), changes
+            if batch.has(table.changes_name):
+                changes.insert(0, batch.read(table.changes_name, marked))
         return None, changes
 
     def _combine(
         self, table: LiveTable, full: DataFrame | None, changes: list[DataFrame]
     ) -> DataFrame:
         if not changes:
-            return self._empty(table) if full is None else full
+            return no_rows(self.spark, table.struct) if full is None else full
         layered = stack(rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(changes))
-        latest = last_per_key(layered, table.key, ["_layer"]).where(~F.col(REMOVED))
+        latest = _kept(last_per_key(layered, table.key, ["_layer"]))
         changed = layered.select(F.struct(*table.key).alias("_changed"))
         untouched = full.join(changed, F.struct(*table.key) == F.col("_changed"), "left_anti")
         return untouched.unionByName(latest.select(full.columns))
 
-    def _empty(self, table: LiveTable) -> DataFrame:
-        return self.spark.createDataFrame([], table.schema).limit(0)
-
 
 class LiveOutput:
     """The target folder of one streaming job."""
@@ -148,20 +158,31 @@ class LiveOutput:
         with Batch(self._spark, self._target, 0) as batch:
             batch.merge(table, rows)
 
-    def follow(self, stream: DataFrame, apply: Callable[[Batch, DataFrame], None]) -> None:
-        """Run a stream in update mode, handing each micro-batch's new or changed rows to `apply`."""
+    def follow(
+        self,
+        stream: DataFrame,
+        into: LiveTable | None = None,
+        then: Callable[[Batch, DataFrame], None] | None = None,
+    ) -> None:
+        """Run a stream in update mode until it has caught up, or for good if the pace says so.
+
+        The new or changed rows of each micro-batch are merged `into` a table, or else just written
+        down. They are `then` handed on, to bring other tables up to date in the same batch.
+        """
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             # The caller's session plans the merges: the stream's own has adaptive planning off.
             with Batch(self._spark, self._target, batch_id + 1, self._pace) as batch:
-                if batch.has("arrived"):
+                if files.exists(self._spark, batch.folder):
                     # Spark commits a repeated batch's state only once its rows have been consumed.
                     rows.write.format("noop").mode("append").save()
-                apply(batch, batch.write("arrived", rows))
+                arrived = batch.merge(into, rows) if into else batch.write("arrived", rows)
+                if then:
+                    then(batch, arrived)
 
         seconds = self._pace.poll_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        with _session_defaults(self._spark, STATE_SETTINGS):
+        with _starting, _session_defaults(self._spark, STATE_SETTINGS):
             query = (
                 stream.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self._target}/_checkpoint")
@@ -176,13 +197,16 @@ class LiveOutput:
 
     def read(self, table: LiveTable) -> DataFrame:
         """A table as of the last published batch. This is safe while the job is running."""
-        names = files.listing(self._spark, self._target)
-        numbers = (int(found[1]) for name in names if (found := re.fullmatch(r"batch-(\d+)", name)))
-        batches = (Batch(self._spark, self._target, no) for no in sorted(numbers, reverse=True))
+        numbers = files.numbers(self._spark, self._target, "batch-")
+        batches = (Batch(self._spark, self._target, number) for number in numbers)
         nothing = Batch(self._spark, self._target, -1)
         return next((batch for batch in batches if batch.is_published()), nothing).current(table)
 
 
+def _kept(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+
+
 def _within(rows: DataFrame, groups: DataFrame, table: LiveTable) -> DataFrame:
     return lookup(rows, groups.distinct(), groups.columns, "left_semi", spread_by=table.key[-1])
 

@@ -56,7 +56,7 @@ def stream_branch_income(
         .agg(F.count("*").alias("loans"), F.sum("rental_price").alias("income"))
     )
     output = LiveOutput(spark, target, "stream_branch_income", pace)
-    output.follow(totals, lambda batch, changed: batch.merge(BRANCH_INCOME, changed))
+    output.follow(totals, into=BRANCH_INCOME)
     return output.read(BRANCH_INCOME)
 
 
@@ -77,15 +77,12 @@ def stream_overdue_alerts(
     """
     alert_date = terms.first_overdue_date()
     timely = F.col("undated_return") | F.coalesce(F.col("return_date") < alert_date, F.lit(False))
-
-    def apply(batch: Batch, changed: DataFrame) -> None:
-        alerts = changed.dropna(subset="issued_date").withColumns(
-            {"alert_date": alert_date, "cleared_date": F.col("return_date"), REMOVED: timely}
-        )
-        batch.merge(ALERTS, alerts)
-
+    dated = _loan_states(open_tables(spark, source), pace).dropna(subset="issued_date")
+    alerts = dated.withColumns(
+        {"alert_date": alert_date, "cleared_date": F.col("return_date"), REMOVED: timely}
+    )
     output = LiveOutput(spark, target, "stream_overdue_alerts", pace)
-    output.follow(_loan_states(open_tables(spark, source), pace), apply)
+    output.follow(alerts, into=ALERTS)
     return output.read(ALERTS).where(F.col("alert_date") <= run_date)
 
 
@@ -99,10 +96,8 @@ def stream_member_open_loans(
     """
     is_open = ~F.col("returned")
 
-    def apply(batch: Batch, changed: DataFrame) -> None:
-        loans = changed.dropna(subset="member_id")
-        batch.merge(MEMBER_LOANS, loans)
-        theirs = batch.current_for(MEMBER_LOANS, loans.select("member_id"))
+    def recount(batch: Batch, changed: DataFrame) -> None:
+        theirs = batch.current_for(MEMBER_LOANS, changed.select("member_id"))
         counts = theirs.groupBy("member_id").agg(
             F.count("*").alias("loans"),
             F.count_if(is_open).alias("open_loans"),
@@ -110,8 +105,9 @@ def stream_member_open_loans(
         )
         batch.merge(OPEN_LOANS, counts)
 
+    loans = _loan_states(open_tables(spark, source), pace).dropna(subset="member_id")
     output = LiveOutput(spark, target, "stream_member_open_loans", pace)
-    output.follow(_loan_states(open_tables(spark, source), pace), apply)
+    output.follow(loans, into=MEMBER_LOANS, then=recount)
     return output.read(OPEN_LOANS)
 
 
@@ -125,7 +121,7 @@ def stream_import_loans(
     """
     db = open_tables(spark, source)
 
-    def apply(batch: Batch, lines: DataFrame) -> None:
+    def load(batch: Batch, lines: DataFrame) -> None:
         screening = screen(lines, LOANS, "line_id").refuse_long_text().refuse_null_keys()
         checked = batch.write("checked", screening.refuse_stored_keys(db).refuse_orphans(db).rows)
         ids = accepted(checked).select("issued_id").distinct()
@@ -137,7 +133,7 @@ def stream_import_loans(
 
     lines = db.stream(IMPORT_LINES, pace.files_per_batch)
     output = LiveOutput(spark, target, "stream_import_loans", pace)
-    output.follow(read_lines(lines, FileKind.of_table(LOANS)), apply)
+    output.follow(read_lines(lines, FileKind.of_table(LOANS)), then=load)
     return output.read(IMPORTED_LOANS).select(LOANS.columns)
 
 

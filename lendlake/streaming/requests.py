@@ -52,7 +52,7 @@ def stream_issue_books(
     """
     db = open_tables(spark, source)
 
-    def apply(batch: Batch, first_uses: DataFrame) -> None:
+    def serve(batch: Batch, first_uses: DataFrame) -> None:
         contested = _update_claims(batch, db, first_uses)
         served = first_per_key(batch.current_for(CLAIMS, contested), ["isbn"], ["request_seq"])
         decided = batch.write("decided", contested.distinct().join(served, "isbn", "left"))
@@ -65,7 +65,7 @@ def stream_issue_books(
     requests = db.stream(ISSUE_REQUESTS, pace.files_per_batch).dropna(subset="issued_id")
     output = LiveOutput(spark, target, "stream_issue_books", pace)
     output.start_from(LIVE_BOOKS, db[BOOKS])
-    output.follow(first_per_key(requests, ["issued_id"], ["request_seq"]), apply)
+    output.follow(first_per_key(requests, ["issued_id"], ["request_seq"]), then=serve)
     return output.read(NEW_LOANS)
 
 
@@ -85,7 +85,7 @@ def stream_request_windows(
         F.count_if(differs("status", F.lit(AVAILABLE))).alias("unavailable_requests"),
     )
     output = LiveOutput(spark, target, "stream_request_windows", pace)
-    output.follow(counts, lambda batch, changed: batch.merge(HOURLY_REQUESTS, changed))
+    output.follow(counts, into=HOURLY_REQUESTS)
     return output.read(HOURLY_REQUESTS)
 
 
@@ -104,8 +104,7 @@ def stream_member_visits(
     """
     pause = timedelta(minutes=pause_minutes)
 
-    def apply(batch: Batch, arrived: DataFrame) -> None:
-        batch.merge(MEMBER_REQUESTS, arrived)
+    def regroup(batch: Batch, arrived: DataFrame) -> None:
         touched = arrived.select("member_id")
         visits = (
             batch.current_for(MEMBER_REQUESTS, touched)
@@ -121,7 +120,7 @@ def stream_member_visits(
 
     requests = _each_once(open_tables(spark, source), pace, "member_id", "isbn", "requested_at")
     output = LiveOutput(spark, target, "stream_member_visits", pace)
-    output.follow(requests.dropna(subset="member_id"), apply)
+    output.follow(requests.dropna(subset="member_id"), into=MEMBER_REQUESTS, then=regroup)
     return output.read(VISITS)
 
 
