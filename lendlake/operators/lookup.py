@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lendlake.operators.skew import SALT, find_hot_keys
 from lendlake.sources.scratch import materialize
 
+# A table below this share of the broadcast threshold is cheaper to use whole than to cut down.
+_NOT_WORTH_PRUNING = 1 / 32
+
 
 def lookup(
     rows: DataFrame,
@@ -29,22 +32,21 @@ def lookup(
 
     A table within Spark's broadcast threshold is broadcast. Otherwise both sides are shuffled,
     with the rows of each hot key spread over many tasks. If it is the rows that are few, the
-    table is first cut down to their keys, so that a small feed never shuffles a large table.
+    table is first cut down to their keys, so that a small feed never moves a large table.
 
     `how` is inner, left, left_semi or left_anti. For a stream, `keys_from` is required, and only
     needs to be typical of it.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    wanted = (rows if keys_from is None else keys_from).select(keys)
+    if not rows.isStreaming:
+        table = prune_to(table, wanted)
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
+    elif hot := find_hot_keys(wanted):
+        joined = hot.spread(rows, spread_by).join(hot.repeat(table), [*keys, SALT], how)
     else:
-        wanted = (rows if keys_from is None else keys_from).select(keys)
-        if not rows.isStreaming:
-            table = prune_to(table, wanted)
-        if hot := find_hot_keys(wanted):
-            joined = hot.spread(rows, spread_by).join(hot.repeat(table), [*keys, SALT], how)
-        else:
-            joined = rows.join(table, keys, how)
+        joined = rows.join(table, keys, how)
     added = [column for column in joined.columns if column not in (*rows.columns, SALT)]
     return joined.select(*rows.columns, *added)
 
@@ -83,19 +85,19 @@ def key_values(rows: DataFrame, keys: DataFrame, known: bool) -> DataFrame:
 
 
 def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not `wanted` while scanning, if the wanted keys are few enough.
+    """Drop rows whose key is not `wanted` while scanning, if the wanted keys are the smaller side.
 
     This only spares a later join or grouping work: with many keys, all rows are passed on.
     """
-    if not fits_broadcast(table) and fits_broadcast(wanted):
-        return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    limit, size = _broadcast_limit(table), _estimated_bytes(table)
+    if size > limit * _NOT_WORTH_PRUNING and _estimated_bytes(wanted) <= min(limit, size // 2):
+        return table.join(F.broadcast(wanted), wanted.columns, "left_semi").select(table.columns)
     return table
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within the session's limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def with_true_size(table: DataFrame) -> DataFrame:
@@ -104,3 +106,12 @@ def with_true_size(table: DataFrame) -> DataFrame:
     Spark takes the result of a filter or a grouping to be as large as their input.
     """
     return table if fits_broadcast(table) else materialize(table)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The figure by which Spark itself chooses a join. PySpark has no public call for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

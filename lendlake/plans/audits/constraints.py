@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.operators import integrity
 from lendlake.operators.ordering import stack
 from lendlake.operators.screening import accepted
@@ -34,11 +35,8 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List every value of the seven foreign keys that is set but names no parent row."""
     db = open_tables(spark, source)
-    return stack(
-        integrity.check_foreign_key(db[spec], spec, link, db[link.parent])
-        for spec in STORED
-        for link in spec.links
-    )
+    links = [(db[spec], spec, link, db[link.parent]) for spec in STORED for link in spec.links]
+    return stack(side_by_side(spark, lambda link: integrity.check_foreign_key(*link), links))
 
 
 def check_fine_values(spark: SparkSession, source: Source) -> DataFrame:

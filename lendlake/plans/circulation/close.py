@@ -34,8 +34,8 @@ def daily_close(
     db = open_tables(spark, source)
     with start_run(db, target, "daily_close", run_date=run_date, terms=terms, paid=paid) as run:
         served = decide_lending(run, db)
-        written = run.write_all(after_lending(db, served, run_date))
-        db = db.replace({LOANS: written[LOANS.name]})
+        run.write_all(after_lending(run, db, served, run_date))
+        db = db.as_written(run, LOANS)
         # Matching loans with returns is the costliest step, and both later stages need it.
         loans = all_loans(db).select("issued_id", "issued_date", "emp_id")
         still_out = run.write("open_loans", only_open(loans, db))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import appended, with_new_keys
+from lendlake.operators.changes import with_new_keys
 from lendlake.operators.loans import all_loans, never_fined, only_open, with_returns
 from lendlake.policy import BUSINESS_DATE, STANDARD_TERMS, LoanTerms
 from lendlake.schema import FINE_AMOUNT, FINES, REASON
@@ -82,7 +82,7 @@ def charge_fines(run: Run, db: Tables, loans: DataFrame, terms: LoanTerms, paid:
     new_fines = with_new_keys(fitting, db, FINES, ["fine_date", "issued_id"]).select(FINES.columns)
     tables = {
         "new_fines": new_fines,
-        FINES.name: appended(db, FINES, new_fines),
+        **db.appending(run, FINES, new_fines),
         QUARANTINE: due.where(amount.isNull()).withColumn(REASON, F.lit("numeric_range")),
     }
     return run.write_all(tables)["new_fines"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import format_notice
-from lendlake.operators.changes import appended, update_by_key
+from lendlake.operators.changes import update_by_key
 from lendlake.operators.loans import PLAIN_NAMES
 from lendlake.operators.lookup import flag_matches, lookup
 from lendlake.operators.matching import first_come_matching
@@ -44,7 +44,7 @@ def issue_books(
         db = db.replace({ISSUE_REQUESTS: requests})
     with start_run(db, target, "issue_books", run_date=run_date) as run:
         served = decide_lending(run, db)
-        tables = {**after_lending(db, served, run_date), "outcomes": _outcomes(db, served)}
+        tables = {**after_lending(run, db, served, run_date), "outcomes": _outcomes(db, served)}
         return run.write_all(tables)["outcomes"]
 
 
@@ -81,11 +81,11 @@ def decide_lending(run: Run, db: Tables) -> DataFrame:
     return run.write("served_requests", served)
 
 
-def after_lending(db: Tables, served: DataFrame, run_date: date) -> dict[str, DataFrame]:
-    """The loans and books tables once the served requests have been carried out."""
+def after_lending(run: Run, db: Tables, served: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    """What a run must write to the loans and the books to carry out the served requests."""
     lent = served.select("isbn", F.lit(LENT_OUT).alias("status"))
     return {
-        LOANS.name: appended(db, LOANS, as_loans(served, F.lit(run_date))),
+        **db.appending(run, LOANS, as_loans(served, F.lit(run_date))),
         BOOKS.name: update_by_key(db[BOOKS], lent, "isbn"),
     }
 

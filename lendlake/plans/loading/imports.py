@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.concurrency import side_by_side
 from lendlake.operators.changes import appended
 from lendlake.operators.ordering import stack
-from lendlake.operators.screening import accepted, screen
+from lendlake.operators.screening import Screening, accepted, screen
 from lendlake.schema import BOOKS, EXCHANGED, IMPORT_LINES, MEMBERS, REASON, TableSpec, load_waves
 from lendlake.sources.deliveries import (
     MEMBER_VALUES,
@@ -35,16 +35,19 @@ def import_csv_files(
     """
     db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "import_csv_files") as run:
-        parsed = dict(zip(EXCHANGED, side_by_side(spark, partial(_parse, run, db), EXCHANGED)))
-        quarantines = []
+        screenings = side_by_side(spark, partial(_screen_keys, run, db), EXCHANGED)
+        grown, tables, quarantines = db, {}, []
         for wave in load_waves(EXCHANGED):
-            quarantines += side_by_side(spark, partial(_quarantine, run, db, parsed), wave)
-            for spec, refusals in zip(wave, quarantines[-len(wave) :]):
-                loaded = parsed[spec].join(refusals, "line_id", "left_anti")
-                db = db.replace({spec: appended(db, spec, loaded)})
-        run.write_all({spec.name: db[spec] for spec in EXCHANGED})
-    lines = stack(rows.select("line_id", "file_kind") for rows in parsed.values())
-    return lines.join(stack(quarantines).select("line_id", REASON), "line_id", "left").select(
+            due = [lines for lines in screenings if lines.spec in wave]
+            found = side_by_side(spark, partial(_quarantine, run, grown), due)
+            for lines, refusals in zip(due, found):
+                loaded = lines.offered.join(refusals, "line_id", "left_anti")
+                grown = grown.replace({lines.spec: appended(db, lines.spec, loaded)})
+                tables.update(db.appending(run, lines.spec, loaded))
+            quarantines += found
+        run.write_all(tables)
+    delivered = stack(lines.offered.select("line_id", "file_kind") for lines in screenings)
+    return delivered.join(stack(quarantines).select("line_id", REASON), "line_id", "left").select(
         "line_id",
         F.col("file_kind").alias("table_name"),
         F.coalesce(REASON, F.lit("loaded")).alias("outcome"),
@@ -88,10 +91,13 @@ def _parse(run: Run, db: Tables, spec: TableSpec, kind: FileKind | None = None)
     return run.write(f"parsed/{spec.name}", lines.refuse_long_text().refuse_null_keys().rows)
 
 
-def _quarantine(
-    run: Run, db: Tables, parsed: dict[TableSpec, DataFrame], spec: TableSpec
-) -> DataFrame:
-    """Apply the rules on keys and links, and write down all refused lines of a table."""
-    lines = screen(parsed[spec], spec, "line_id")
-    judged = lines.refuse_repeated_keys().refuse_stored_keys(db).refuse_orphans(db).rows
-    return run.write(f"{QUARANTINE}/{spec.name}", refused_lines(judged))
+def _screen_keys(run: Run, db: Tables, spec: TableSpec) -> Screening:
+    """A table's lines under all rules but those on links, which must wait for its parents."""
+    lines = screen(_parse(run, db, spec), spec, "line_id")
+    return lines.refuse_repeated_keys().refuse_stored_keys(db)
+
+
+def _quarantine(run: Run, parents: Tables, lines: Screening) -> DataFrame:
+    """Check the links of a table's lines, and write down all that were refused for any reason."""
+    refusals = refused_lines(lines.refuse_orphans(parents).rows)
+    return run.write(f"{QUARANTINE}/{lines.spec.name}", refusals)

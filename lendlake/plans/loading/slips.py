@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import appended, fill_defaults, with_new_keys
+from lendlake.operators.changes import fill_defaults, with_new_keys
 from lendlake.operators.screening import screen
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import FINES, IMPORT_LINES, RETURNS
@@ -56,7 +56,7 @@ def insert_fine_slips(
         refusals = run.write(QUARANTINE, refused_lines(slips.rows))
         sound = parsed.join(refusals, "line_id", "left_anti").select("line_id", *FINES.columns[1:])
         fines = with_new_keys(sound, db, FINES, ["line_id"]).select("line_id", *FINES.columns)
-        run.write(FINES.name, appended(db, FINES, fines))
+        run.write_all(db.appending(run, FINES, fines))
     return fines
 
 
@@ -74,5 +74,5 @@ def record_return_slips(run: Run, db: Tables) -> DataFrame:
     refusals = run.write(QUARANTINE, refused_lines(slips.rows))
     sound = parsed.join(refusals, "line_id", "left_anti")
     returns = fill_defaults(sound, RETURNS).select(RETURNS.columns)
-    run.write(RETURNS.name, appended(db, RETURNS, returns))
+    run.write_all(db.appending(run, RETURNS, returns))
     return returns

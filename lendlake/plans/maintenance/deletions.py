@@ -28,7 +28,7 @@ def delete_loans(spark: SparkSession, source: Source, *, target: Target = None)
     """
     db = open_tables(spark, source)
     with start_run(db, target, "delete_loans") as run:
-        judged, _ = serve_deletions(run, db, [LOANS])
+        judged = serve_deletions(run, db, [LOANS])
     fines_deleted = F.col("cascaded_rows").alias("fines_deleted")
     return judged[LOANS.name].select("issued_id", "outcome", fines_deleted)
 
@@ -39,8 +39,8 @@ def delete_cascade_fines(
     """Delete the requested loans as `delete_loans` does, and return the fines that remain."""
     db = open_tables(spark, source)
     with start_run(db, target, "delete_cascade_fines") as run:
-        _, written = serve_deletions(run, db, [LOANS])
-    return written[FINES.name]
+        serve_deletions(run, db, [LOANS])
+    return run.read(FINES.name, FINES.struct)
 
 
 def delete_unreferenced_rows(
@@ -54,7 +54,7 @@ def delete_unreferenced_rows(
     db = open_tables(spark, source)
     specs = [MEMBERS, BOOKS, EMPLOYEES, BRANCH]
     with start_run(db, target, "delete_unreferenced_rows") as run:
-        judged, _ = serve_deletions(run, db, specs)
+        judged = serve_deletions(run, db, specs)
     return stack(
         judged[spec.name].select(
             F.lit(spec.name).alias("table_name"),
@@ -66,10 +66,8 @@ def delete_unreferenced_rows(
     )
 
 
-def serve_deletions(
-    run: Run, db: Tables, specs: list[TableSpec]
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Write the decisions on some tables, then the tables they change; return both by name."""
+def serve_deletions(run: Run, db: Tables, specs: list[TableSpec]) -> dict[str, DataFrame]:
+    """Write the decisions on some tables, then the tables they change; return the decisions."""
     decisions = {spec.name: judge_deletes(db, spec, _requested_keys(db, spec)) for spec in specs}
     judged = run.write_all(decisions, "deletions")
     remaining = {
@@ -77,7 +75,8 @@ def serve_deletions(
         for spec in specs
         for changed, rows in delete_cascade(db, spec, judged[spec.name]).items()
     }
-    return judged, run.write_all(remaining)
+    run.write_all(remaining)
+    return judged
 
 
 def _requested_keys(db: Tables, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import absent_rows, appended, upsert
+from lendlake.operators.changes import absent_rows, upsert
 from lendlake.operators.lookup import lookup
 from lendlake.operators.screening import Screening, accepted, refused, screen
 from lendlake.schema import BOOK_INTAKE, BOOKS, REASON
@@ -22,7 +22,7 @@ def insert_book_batches(spark: SparkSession, source: Source, *, target: Target =
     db = open_tables(spark, source)
     with start_run(db, target, "insert_book_batches") as run:
         batches, rows = judge_batches(run, db)
-        run.write_all({BOOKS.name: appended(db, BOOKS, accepted(rows)), QUARANTINE: refused(rows)})
+        run.write_all({**db.appending(run, BOOKS, accepted(rows)), QUARANTINE: refused(rows)})
     return batches
 
 
@@ -38,7 +38,7 @@ def insert_books_if_absent(
     rows = _screen_intake(db).rows
     with start_run(db, target, "insert_books_if_absent") as run:
         new = run.write("new_books", absent_rows(db[BOOKS], accepted(rows), "isbn", "intake_seq"))
-        run.write_all({BOOKS.name: appended(db, BOOKS, new), QUARANTINE: refused(rows)})
+        run.write_all({**db.appending(run, BOOKS, new), QUARANTINE: refused(rows)})
     return new
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import appended, update_by_key
+from lendlake.operators.changes import update_by_key
 from lendlake.operators.lookup import lookup
 from lendlake.operators.profile import count_rows
 from lendlake.operators.screening import accepted, refused
@@ -27,18 +27,18 @@ def run_maintenance(spark: SparkSession, source: Source, *, target: Target = Non
     """
     db = open_tables(spark, source)
     with start_run(db, target, "run_maintenance") as run:
-        added, books = _insert_books(run, db)
-        moved, members = _update_members(run, db)
-        judged, remaining = serve_deletions(run, db, [LOANS])
-        after = db.replace({BOOKS: books, LOANS: remaining[LOANS.name]})
+        added = _insert_books(run, db)
+        moved = _update_members(run, db)
+        judged = serve_deletions(run, db, [LOANS])[LOANS.name]
+        after = db.as_written(run, BOOKS, MEMBERS, LOANS, FINES)
         counts = run.write(LOAN_COUNTS_TABLE, loans_per_book(after))
-    deleted = judged[LOANS.name].where(F.col("outcome") == "deleted").select("issued_id")
+    deleted = judged.where(F.col("outcome") == "deleted").select("issued_id")
     their_fines = lookup(db[FINES], deleted, "issued_id", "left_semi", spread_by="fine_id")
     steps = {
-        "insert_books": (added, books),
-        "update_members": (moved, members),
-        "delete_loans": (deleted, remaining[LOANS.name]),
-        "delete_fines": (their_fines, remaining[FINES.name]),
+        "insert_books": (added, after[BOOKS]),
+        "update_members": (moved, after[MEMBERS]),
+        "delete_loans": (deleted, after[LOANS]),
+        "delete_fines": (their_fines, after[FINES]),
         "count_books": (counts, counts),
     }
     return count_rows(
@@ -48,23 +48,18 @@ def run_maintenance(spark: SparkSession, source: Source, *, target: Target = Non
     )
 
 
-def _insert_books(run: Run, db: Tables) -> tuple[DataFrame, DataFrame]:
-    """The books added, and the written table."""
+def _insert_books(run: Run, db: Tables) -> DataFrame:
+    """Write the books, and return those added."""
     _, intake = judge_batches(run, db)
-    tables = {
-        BOOKS.name: appended(db, BOOKS, accepted(intake)),
-        f"{QUARANTINE}/{BOOK_INTAKE.name}": refused(intake),
-    }
-    return accepted(intake), run.write_all(tables)[BOOKS.name]
+    quarantine = {f"{QUARANTINE}/{BOOK_INTAKE.name}": refused(intake)}
+    run.write_all({**db.appending(run, BOOKS, accepted(intake)), **quarantine})
+    return accepted(intake)
 
 
-def _update_members(run: Run, db: Tables) -> tuple[DataFrame, DataFrame]:
-    """The members who take an address, and the written table."""
+def _update_members(run: Run, db: Tables) -> DataFrame:
+    """Write the members, and return those who take an address."""
     changes = screen_changes(db[ADDRESS_CHANGES])
     latest = run.write("latest_addresses", latest_addresses(changes))
-    tables = {
-        MEMBERS.name: update_by_key(db[MEMBERS], latest, "member_id"),
-        f"{QUARANTINE}/{ADDRESS_CHANGES.name}": refused(changes),
-    }
-    moved = db[MEMBERS].join(latest, "member_id", "left_semi")
-    return moved, run.write_all(tables)[MEMBERS.name]
+    quarantine = {f"{QUARANTINE}/{ADDRESS_CHANGES.name}": refused(changes)}
+    run.write_all({MEMBERS.name: update_by_key(db[MEMBERS], latest, "member_id"), **quarantine})
+    return db[MEMBERS].join(latest, "member_id", "left_semi")

@@ -44,7 +44,8 @@ def linked_member_accounts(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     members = db[MEMBERS]
     later_addresses = db[ADDRESS_CHANGES].select("member_id", "member_address").distinct()
-    moved = later_addresses.join(members.select("member_id", "member_name"), "member_id")
+    names = members.select("member_id", "member_name")
+    moved = lookup(later_addresses, names, "member_id", "inner", spread_by="member_address")
     name, address = folded("member_name"), folded("member_address")
     traces = materialize(
         moved.unionByName(members.select(moved.columns))

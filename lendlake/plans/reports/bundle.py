@@ -6,13 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.operators.loans import only_open
 from lendlake.operators.profile import count_rows
 from lendlake.plans.reports import books, members, staff
 from lendlake.plans.reports.parameters import STANDARD_REPORTS, ReportParameters
 from lendlake.policy import BUSINESS_DATE, STANDARD_TERMS, LoanTerms
+from lendlake.schema import LOANS, RETURNS
 from lendlake.sources.catalog import Catalog
 from lendlake.sources.runs import Target, start_run
-from lendlake.sources.tables import Source, open_tables
+from lendlake.sources.scratch import materialize
+from lendlake.sources.tables import Source, Tables, open_tables
 
 SAVED_AS_TABLES = ("expensive_books", "active_members")
 
@@ -33,25 +36,37 @@ def run_analysis_reports(
     with the `row_count` that was written.
     """
     db = open_tables(spark, source)
-    p = parameters
-    reports = {
-        "books_in_category": books.books_in_category(spark, db, category=p.category),
-        "income_by_category": books.income_by_category(spark, db),
-        "members_registered": members.members_registered(
-            spark, db, start=p.registered_from, days=p.registered_days
-        ),
-        "employee_managers": staff.employee_managers(spark, db),
-        "expensive_books": books.books_above(db, p.min_price),
-        "unreturned_books": books.unreturned_books(spark, db),
-        "overdue_loans": members.overdue_loans(spark, db, run_date=run_date, terms=terms),
-        "branch_performance": staff.branch_performance(spark, db),
-        "active_members": members.borrowers_between(db, p.active_from, p.active_to),
-        "top_employees": staff.top_employees(spark, db, top=p.top, min_loans=p.min_loans),
-    }
     settings = {"run_date": run_date, "terms": terms, "parameters": parameters}
     with start_run(db, target, "run_analysis_reports", **settings) as run:
+        reports = {**_on_all_rows(db, parameters), **_on_open_loans(db, run_date, terms)}
         written = run.write_all(reports)
         catalog = Catalog(run, database)
         for name in SAVED_AS_TABLES:
             catalog.declare_table(name, written[name].schema)
     return count_rows("report", row_count=written)
+
+
+def _on_all_rows(db: Tables, p: ReportParameters) -> dict[str, DataFrame]:
+    spark = db.spark
+    return {
+        "branch_performance": staff.branch_performance(spark, db),
+        "top_employees": staff.top_employees(spark, db, top=p.top, min_loans=p.min_loans),
+        "employee_managers": staff.employee_managers(spark, db),
+        "income_by_category": books.income_by_category(spark, db),
+        "books_in_category": books.books_in_category(spark, db, category=p.category),
+        "expensive_books": books.books_above(db, p.min_price),
+        "active_members": members.borrowers_between(db, p.active_from, p.active_to),
+        "members_registered": members.members_registered(
+            spark, db, start=p.registered_from, days=p.registered_days
+        ),
+    }
+
+
+def _on_open_loans(db: Tables, run_date: date, terms: LoanTerms) -> dict[str, DataFrame]:
+    """Two reports look at open loans only, so loans and returns are matched once for both."""
+    open_loans = materialize(only_open(db[LOANS].drop("issued_book_name", "issued_emp_id"), db))
+    still_out = db.replace({LOANS: open_loans, RETURNS: db[RETURNS].limit(0)})
+    return {
+        "unreturned_books": books.unreturned_books(db.spark, still_out),
+        "overdue_loans": members.overdue_loans(db.spark, still_out, run_date=run_date, terms=terms),
+    }

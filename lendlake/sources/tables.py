@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from lendlake.schema import FEEDS, STORED, TableSpec
 from lendlake.sources import files
-from lendlake.sources.runs import published_runs
+from lendlake.sources.runs import Run, published_runs
+
+# Marks the name of a table's folder that holds only rows to be added to the earlier ones.
+_ADDED = ".added"
 
 
 class SchemaMismatch(ValueError):
@@ -26,15 +29,15 @@ class Tables:
     """One state of the tables, indexed by their specs: `db[BOOKS]`.
 
     A table is the Parquet file or folder `<name>.parquet` in the first of `folders` that has it.
-    In a folder that jobs have written to, the newest published run with that table comes first.
-    So one folder can be both the source and the target of job after job. Runs that are published
-    later, and files that arrive after a table's first use, are not seen.
+    In a folder that jobs have written to, it comes from the newest published run that has it, with
+    the rows that later runs added. So one folder can be both the source and the target of job after
+    job. Runs that are published later, and files that arrive after a table's first use, are unseen.
     """
 
     def __init__(self, spark: SparkSession, *folders: str | os.PathLike):
         self.spark = spark
         self._folders: list[str] = []
-        for folder in (os.fspath(folder).rstrip("/") for folder in folders):
+        for folder in (files.qualified(spark, os.fspath(folder)) for folder in folders):
             self._folders += [*(run.folder for run in published_runs(spark, folder)), folder]
         self._opened: dict[TableSpec, DataFrame] = {}
         self._given: dict[TableSpec, DataFrame] = {}
@@ -50,11 +53,11 @@ class Tables:
         if spec in self._given:
             return self._given[spec]
         if spec not in self._opened:
-            self._opened[spec] = self.spark.read.schema(spec.struct).parquet(self._path(spec))
+            self._opened[spec] = self.spark.read.schema(spec.struct).parquet(*self._parts(spec))
         return self._opened[spec]
 
     def __contains__(self, spec: TableSpec) -> bool:
-        return spec in self._given or self._stamp(spec) is not None
+        return spec in self._given or any(self._stamps(spec))
 
     def replace(self, frames: Mapping[TableSpec, DataFrame], version: object = None) -> Tables:
         """A new state in which some tables are the given DataFrames, from any source.
@@ -72,17 +75,39 @@ class Tables:
         held = [spec for spec in STORED if self.spark.catalog.tableExists(names[spec])]
         return self.replace({spec: self.spark.table(names[spec]) for spec in held})
 
+    def appending(self, run: Run, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
+        """What a run must write, by name, to append checked rows to a table.
+
+        If the run's target holds the table already, that is just the new rows. Any other target
+        gets a copy of the stored rows as well, so that it can be read on its own.
+        """
+        new = rows.select(spec.columns)
+        in_target = Tables(self.spark, run.target)._parts(spec)
+        if spec not in self._given and self._parts(spec) == in_target:
+            return {spec.name + _ADDED: new}
+        return {spec.name: self[spec].unionByName(new)}
+
+    def as_written(self, run: Run, *specs: TableSpec) -> Tables:
+        """A new state in which some tables are as a run, published or not, has written them."""
+
+        def written(spec: TableSpec) -> DataFrame:
+            if run.has(spec.name):
+                return run.read(spec.name, spec.struct)
+            return self[spec].unionByName(run.read(spec.name + _ADDED, spec.struct))
+
+        return self.replace({spec: written(spec) for spec in specs})
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which goes on with the files added later."""
-        if spec in self._given:
-            raise ValueError(f"{spec.name} was given as a DataFrame; only files can be streamed.")
+        if spec in self._given or len(self._parts(spec)) > 1:
+            raise ValueError(f"To be streamed, {spec.name} must be a single file or folder.")
         reader = self.spark.readStream.schema(spec.struct)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file may arrive long after it was written; by default it would be skipped after a week.
         reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._path(spec)))
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._parts(spec)[0]))
 
     def create_views(self) -> None:
         """Make every table of this state available to `spark.sql` under its name."""
@@ -92,24 +117,32 @@ class Tables:
 
     def verify_schema(self, spec: TableSpec) -> None:
         """Raise unless the table is stored with exactly its declared columns and types."""
-        rows = self[spec] if spec in self._given else self.spark.read.parquet(self._path(spec))
+        rows = self[spec] if spec in self._given else self.spark.read.parquet(*self._parts(spec))
         stored, declared = rows.schema.simpleString(), spec.struct.simpleString()
         if stored != declared:
             raise SchemaMismatch(f"{spec.name} is stored as {stored} but declared as {declared}.")
 
     def fingerprint(self) -> str:
         """A digest that changes when a table is replaced or gains or loses a file."""
-        stamps = [self._stamp(spec) for spec in (*STORED, *FEEDS)]
+        stamps = [self._stamps(spec) for spec in (*STORED, *FEEDS)]
         return hashlib.sha256(repr((self._folders, stamps, self._versions)).encode()).hexdigest()
 
-    def _stamp(self, spec: TableSpec) -> tuple[int, ...] | None:
-        return files.stamp(self.spark, self._path(spec)) if self._folders else None
+    def _stamps(self, spec: TableSpec) -> list[tuple[int, ...] | None]:
+        parts = self._parts(spec) if self._folders else []
+        return [files.stamp(self.spark, part) for part in parts]
 
-    def _path(self, spec: TableSpec) -> str:
+    def _parts(self, spec: TableSpec) -> list[str]:
+        """The paths of the rows added to a table, newest first, and last the table's own."""
         if not self._folders:
             raise KeyError(f"No folder or DataFrame was given for the table {spec.name}.")
-        *overlays, base = [f"{folder}/{spec.name}.parquet" for folder in self._folders]
-        return next((path for path in overlays if files.exists(self.spark, path)), base)
+        parts = []
+        *overlays, base = [f"{folder}/{spec.name}" for folder in self._folders]
+        for stem in overlays:
+            if files.exists(self.spark, f"{stem}.parquet"):
+                return [*parts, f"{stem}.parquet"]
+            if files.exists(self.spark, f"{stem}{_ADDED}.parquet"):
+                parts.append(f"{stem}{_ADDED}.parquet")
+        return [*parts, f"{base}.parquet"]
 
 
 Source = str | os.PathLike | Tables

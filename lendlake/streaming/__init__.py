@@ -12,11 +12,8 @@ from lendlake.streaming.loans import (
     stream_member_open_loans,
     stream_overdue_alerts,
 )
-from lendlake.streaming.requests import (
-    stream_issue_books,
-    stream_member_visits,
-    stream_request_windows,
-)
+from lendlake.streaming.requests import stream_issue_books, stream_request_windows
+from lendlake.streaming.visits import stream_member_visits
 
 __all__ = [
     "stream_branch_income",

@@ -91,18 +91,25 @@ class Batch(Run):
         """A table as the previous batch left it."""
         return self._combine(table, *self._layers(table, self._number - 1))
 
+    def is_new(self, table: LiveTable) -> bool:
+        """Whether no earlier batch has written the table."""
+        return self._layers(table, self._number - 1)[0] is None
+
     def current_for(self, table: LiveTable, touched: DataFrame) -> DataFrame:
         """The current rows of the groups that this batch has `touched`, given as one column."""
         rows = self.current(table)
-        return rows if self._is_new(table) else _within(rows, touched, table)
-
-    def replace_for(self, table: LiveTable, touched: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of the `touched` groups."""
-        if not self._is_new(table):
-            earlier = _within(self.before(table), touched, table).select(*table.key)
-            both = rows.withColumn(REMOVED, F.lit(False)).join(earlier, list(table.key), "full")
-            rows = both.fillna({REMOVED: True})
-        self.merge(table, rows)
+        if self.is_new(table):
+            return rows
+        groups = touched.distinct()
+        return lookup(rows, groups, groups.columns, "left_semi", spread_by=table.key[0])
+
+    def replace(self, table: LiveTable, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` rows in the place of some `old` rows of a table."""
+        if not self.is_new(table):
+            key = list(table.key)
+            both = new.withColumn(REMOVED, F.lit(False)).join(old.select(key), key, "full")
+            new = both.fillna({REMOVED: True})
+        self.merge(table, new)
 
     def merge(self, table: LiveTable, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key, and return them as written.
@@ -207,10 +214,6 @@ def _kept(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
-def _within(rows: DataFrame, groups: DataFrame, table: LiveTable) -> DataFrame:
-    return lookup(rows, groups.distinct(), groups.columns, "left_semi", spread_by=table.key[-1])
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

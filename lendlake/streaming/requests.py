@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from lendlake.functions.dates import hour_start
 from lendlake.functions.logic import differs
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import first_per_key
-from lendlake.operators.temporal import with_session_start
 from lendlake.plans.circulation.lending import as_loans, servable
 from lendlake.policy import AVAILABLE, LENT_OUT
 from lendlake.schema import BOOKS, EMPLOYEES, ISSUE_REQUESTS, LOANS, TEXT
@@ -28,17 +25,6 @@ HOURLY_REQUESTS = LiveTable(
     ("branch_id", "hour_start"),
     "branch_id string, hour_start timestamp_ntz, requests bigint, unavailable_requests bigint",
 )
-MEMBER_REQUESTS = LiveTable(
-    "member_requests",
-    ("request_seq",),
-    "request_seq bigint, member_id string, isbn string, requested_at timestamp_ntz",
-)
-VISITS = LiveTable(
-    "visits",
-    ("member_id", "first_at"),
-    "member_id string, first_at timestamp_ntz, last_at timestamp_ntz, requests bigint,"
-    " distinct_books bigint",
-)
 
 
 def stream_issue_books(
@@ -74,7 +60,8 @@ def stream_request_windows(
 ) -> DataFrame:
     """Count the requests per branch and hour, and those for books not stored as available."""
     db = open_tables(spark, source)
-    requests = _each_once(db, pace, "isbn", "emp_id", "requested_at")
+    delivered = db.stream(ISSUE_REQUESTS, pace.files_per_batch).drop("issued_id", "member_id")
+    requests = delivered.dropDuplicates(["request_seq"])
     for table in (db[BOOKS].select("isbn", "status"), db[EMPLOYEES].select("emp_id", "branch_id")):
         requests = lookup(
             requests, table, table.columns[0], spread_by="request_seq", keys_from=db[ISSUE_REQUESTS]
@@ -89,50 +76,10 @@ def stream_request_windows(
     return output.read(HOURLY_REQUESTS)
 
 
-def stream_member_visits(
-    spark: SparkSession,
-    source: Source,
-    *,
-    target: Target = None,
-    pace: Pace = CATCH_UP,
-    pause_minutes: int = 30,
-) -> DataFrame:
-    """Group each member's requests into visits; a pause of over `pause_minutes` starts a new one.
-
-    A late request may join two visits into one, so each batch replaces the visits of the members
-    whom it touches.
-    """
-    pause = timedelta(minutes=pause_minutes)
-
-    def regroup(batch: Batch, arrived: DataFrame) -> None:
-        touched = arrived.select("member_id")
-        visits = (
-            batch.current_for(MEMBER_REQUESTS, touched)
-            .transform(with_session_start, "member_id", "requested_at", pause, "request_seq")
-            .groupBy("member_id", F.col("session_start").alias("first_at"))
-            .agg(
-                F.max("requested_at").alias("last_at"),
-                F.count("*").alias("requests"),
-                F.count_distinct("isbn").alias("distinct_books"),
-            )
-        )
-        batch.replace_for(VISITS, touched, visits)
-
-    requests = _each_once(open_tables(spark, source), pace, "member_id", "isbn", "requested_at")
-    output = LiveOutput(spark, target, "stream_member_visits", pace)
-    output.follow(requests.dropna(subset="member_id"), into=MEMBER_REQUESTS, then=regroup)
-    return output.read(VISITS)
-
-
 def _update_claims(batch: Batch, db: Tables, first_uses: DataFrame) -> DataFrame:
     """Record the new first request of each loan id; return the books whose claims changed."""
     valid = batch.write("valid", servable(first_uses, db, first_uses))
     ids = first_uses.select("issued_id")
     displaced = batch.before(CLAIMS).join(ids, "issued_id", "left_semi")
-    batch.replace_for(CLAIMS, ids, valid)
+    batch.replace(CLAIMS, displaced, valid)
     return valid.select("isbn").union(displaced.select("isbn"))
-
-
-def _each_once(db: Tables, pace: Pace, *columns: str) -> DataFrame:
-    requests = db.stream(ISSUE_REQUESTS, pace.files_per_batch)
-    return requests.select("request_seq", *columns).dropDuplicates(["request_seq"])

@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from lendlake import LoanTerms, Tables, latest_run
-from lendlake.plans import circulation
+from lendlake.plans import circulation, maintenance
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import BOOKS, FINES, ISSUE_REQUESTS, LOANS, RETURNS
 from lendlake.sources.tables import load_values
+from tests.awkward import awkward_tables
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
@@ -128,3 +129,19 @@ def test_the_daily_close_survives_a_stop_at_every_stage(spark, awkward, tmp_path
     before, after = Tables(spark, awkward), Tables(spark, tmp_path)
     growth = [after[spec].count() - before[spec].count() for spec in (LOANS, FINES)]
     assert_same_rows(summary.groupBy().sum("new_loans", "new_fines"), [growth])
+
+
+def test_closing_days_in_one_folder_writes_only_the_new_loans_and_fines(spark, tables):
+    lake = tables(**awkward_tables())
+    stored = Tables(spark, lake)
+    summary = circulation.daily_close(spark, lake, target=lake)
+    assert_as_stated(summary, circulation.daily_close, lake)
+    next_day = BUSINESS_DATE + timedelta(days=1)
+    both_days = summary.union(circulation.daily_close(spark, lake, target=lake, run_date=next_day))
+    growth = [Tables(spark, lake)[spec].count() - stored[spec].count() for spec in (LOANS, FINES)]
+    assert_same_rows(both_days.groupBy().sum("new_loans", "new_fines"), [growth])
+    assert not [*lake.glob("run-*/issued_status.parquet"), *lake.glob("run-*/fines.parquet")]
+    # A later job that rewrites the table takes the added rows in, and they are not read twice.
+    remaining = maintenance.delete_cascade_fines(spark, lake, target=lake)
+    assert_same_rows(Tables(spark, lake)[FINES], remaining)
+    assert remaining.where(remaining.fine_date == next_day).count() > 0
