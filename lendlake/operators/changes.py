@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from lendlake.functions.logic import any_of, differs
 from lendlake.functions.text import cut_padding, exceeds
 from lendlake.operators.integrity import check_primary_key
-from lendlake.operators.lookup import lookup, prune_to
+from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial, first_per_key, last_per_key, stack
 from lendlake.operators.screening import refused, screen
+from lendlake.operators.sizes import prune_to
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import REASON, TableSpec, children_of
 from lendlake.sources.tables import Tables

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.lookup import lookup, with_true_size
+from lendlake.operators.lookup import lookup
+from lendlake.operators.sizes import with_true_size
 from lendlake.operators.skew import SALT, gather
 from lendlake.sources.scratch import LoopState, materialize, measure
 

@@ -1,22 +1,19 @@
 """The many-to-one join, for keys of which one may stand on a large share of all rows.
 
-The functions share two parameters. `spread_by` names a column that varies among the rows of one
-key. `keys_from` is a cheaper DataFrame that holds all keys of the rows, such as the table they
-were derived from; it spares computing the rows a second time just to learn about their keys.
+The functions share two parameters. `spread_by` is a column that varies among the rows of one key.
+`keys_from` is a cheaper DataFrame that holds all keys of the rows, such as the table they were
+derived from; it spares computing the rows a second time just to learn about their keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.sizes import broadcast_pays, for_shuffle, prune_to, with_true_size
 from lendlake.operators.skew import SALT, find_hot_keys
-from lendlake.sources.scratch import materialize
-
-# A table below this share of the broadcast threshold is cheaper to use whole than to cut down.
-_NOT_WORTH_PRUNING = 1 / 32
 
 
 def lookup(
@@ -25,14 +22,14 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
-    A table within Spark's broadcast threshold is broadcast. Otherwise both sides are shuffled,
-    with the rows of each hot key spread over many tasks. If it is the rows that are few, the
-    table is first cut down to their keys, so that a small feed never moves a large table.
+    A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
+    spread over many tasks. If it is the rows that are few, the table is first cut down to their
+    keys, so that a small feed never moves a large table.
 
     `how` is inner, left, left_semi or left_anti. For a stream, `keys_from` is required, and only
     needs to be typical of it.
@@ -41,12 +38,13 @@ def lookup(
     wanted = (rows if keys_from is None else keys_from).select(keys)
     if not rows.isStreaming:
         table = prune_to(table, wanted)
-    if fits_broadcast(table):
+    if broadcast_pays(table, wanted):
         joined = rows.join(F.broadcast(table), keys, how)
     elif hot := find_hot_keys(wanted):
-        joined = hot.spread(rows, spread_by).join(hot.repeat(table), [*keys, SALT], how)
+        copies = for_shuffle(hot.repeat(table))
+        joined = hot.spread(rows, spread_by).join(copies, [*keys, SALT], how)
     else:
-        joined = rows.join(table, keys, how)
+        joined = rows.join(for_shuffle(table), keys, how)
     added = [column for column in joined.columns if column not in (*rows.columns, SALT)]
     return joined.select(*rows.columns, *added)
 
@@ -57,7 +55,7 @@ def flag_matches(
     flag: str,
     *,
     usually: bool,
-    spread_by: str,
+    spread_by: Column | str,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `flag`: whether the row's key is among `keys`, one unique column; null for a null key.
@@ -67,12 +65,13 @@ def flag_matches(
     so that the rows themselves need no shuffle.
     """
     (on,) = keys.columns
-    listed, listed_means = keys, True
-    if not fits_broadcast(keys):
-        wanted = rows if keys_from is None else keys_from
+    wanted = (rows if keys_from is None else keys_from).select(on)
+    if broadcast_pays(keys, wanted):
+        listed, listed_means = keys, True
+    else:
         listed, listed_means = with_true_size(key_values(wanted, keys, not usually)), not usually
     marked = listed.withColumn(flag, F.lit(listed_means))
-    flagged = lookup(rows, marked, on, spread_by=spread_by, keys_from=keys_from)
+    flagged = lookup(rows, marked, on, spread_by=spread_by, keys_from=wanted)
     unlisted = F.when(F.col(on).isNotNull(), not listed_means)
     return flagged.withColumn(flag, F.coalesce(flag, unlisted))
 
@@ -80,38 +79,6 @@ def flag_matches(
 def key_values(rows: DataFrame, keys: DataFrame, known: bool) -> DataFrame:
     """The distinct values of the rows that are, or are not, among `keys`: one unique column."""
     wanted = rows.select(keys.columns).dropna()
-    how = "left_semi" if known else "left_anti"
-    return wanted.distinct().join(prune_to(keys, wanted), keys.columns, how)
-
-
-def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not `wanted` while scanning, if the wanted keys are the smaller side.
-
-    This only spares a later join or grouping work: with many keys, all rows are passed on.
-    """
-    limit, size = _broadcast_limit(table), _estimated_bytes(table)
-    if size > limit * _NOT_WORTH_PRUNING and _estimated_bytes(wanted) <= min(limit, size // 2):
-        return table.join(F.broadcast(wanted), wanted.columns, "left_semi").select(table.columns)
-    return table
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within the session's limit."""
-    return _estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
-def with_true_size(table: DataFrame) -> DataFrame:
-    """A table that is probably small, written down first if Spark cannot tell that from its plan.
-
-    Spark takes the result of a filter or a grouping to be as large as their input.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The figure by which Spark itself chooses a join. PySpark has no public call for it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if not broadcast_pays(keys, wanted):
+        keys = for_shuffle(prune_to(keys, wanted))
+    return wanted.distinct().join(keys, keys.columns, "left_semi" if known else "left_anti")

@@ -11,9 +11,11 @@ from lendlake.sources.scratch import LoopState, materialize
 
 EDGES_PER_PART = 50_000
 # Steps that run as one Spark query before the scores are written down and checked.
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 5
 # Sums of doubles depend on their order, so their last digits never settle.
 LEAST_TOLERANCE = 1e-12
+# Nodes are numbered from 0 to below this. Part p of a node gets its number plus p times this.
+NODE_LIMIT = 2**40
 
 
 def pagerank(
@@ -23,7 +25,7 @@ def pagerank(
     tolerance: float,
     edges_per_part: int = EDGES_PER_PART,
 ) -> DataFrame:
-    """The `score` of each `node`, given `edges` of src, dst and weight.
+    """The `score` of each `node`, a serial number, given `edges` of src, dst and weight.
 
     Iterates x = 1 + damping * P'x. Its solution is proportional to the PageRank, so nodes without
     outgoing edges need no global sum in each step. The iteration ends when a step moves no x by
@@ -33,7 +35,7 @@ def pagerank(
         raise ValueError("The damping must be at least 0 and below 1.")
     if tolerance < LEAST_TOLERANCE:
         raise ValueError(f"The tolerance must be at least {LEAST_TOLERANCE}.")
-    x, is_node = F.col("x"), F.col("part") == 0
+    x, is_node = F.col("x"), F.col("node") < NODE_LIMIT
     state = LoopState(
         nodes=F.count_if(is_node),
         total=F.sum(F.when(is_node, x)),
@@ -41,7 +43,8 @@ def pagerank(
         moved=F.max(F.abs(x - F.col("before")) / x),
     )
     flows = materialize(_flows(nodes, materialize(edges), damping, edges_per_part))
-    flows = flows.repartition(shuffle_partitions(flows), "node", "part").persist()
+    flows = flows.repartition(shuffle_partitions(flows), "node").sortWithinPartitions("dst")
+    flows.persist()
     scores = flows.where(F.col("keeps").isNotNull()).withColumn("x", F.lit(1 / (1 - damping)))
     try:
         while True:
@@ -59,42 +62,43 @@ def pagerank(
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float, edges_per_part: int) -> DataFrame:
-    """The `share` of its x that each (node, part) passes to each (dst, dst_part).
+    """The `share` of its x that each `node`, or part of one, passes to each `dst`.
 
     Part 0 is the node itself. A hub's edges are dealt out to further parts, which lie in other
     tasks and are handed a copy of its x. Each part also has an empty flow to itself, which keeps
     it in the result of a step and carries the share of its x that it `keeps` from the others.
     """
-    totals = edges.groupBy("src").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+    totals = materialize(
+        edges.groupBy("src").agg(
+            F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+        )
     )
     along_edges = lookup(edges, totals, "src", spread_by="dst").select(
-        F.col("src").alias("node"),
-        F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part"),
+        (F.col("src") + F.pmod(F.xxhash64("dst"), F.col("parts")) * NODE_LIMIT).alias("node"),
         "dst",
-        F.lit(0).alias("dst_part"),
         (damping * F.col("weight") / F.col("total")).alias("share"),
         F.lit(None).alias("keeps"),
     )
+    last_part = F.col("node") + (F.coalesce("parts", F.lit(1)) - 1) * NODE_LIMIT
     parts = nodes.join(totals.withColumnRenamed("src", "node"), "node", "left").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        "part", F.explode(F.sequence("node", last_part, F.lit(NODE_LIMIT)))
     )
-    is_copy = F.col("part") > 0
+    is_copy = F.col("part") != F.col("node")
     keeps = F.when(is_copy, 0).when(F.col("total").isNull(), 1).otherwise(1 - damping)
-    to_copies = parts.where(is_copy).select("node", F.lit(0), "node", "part", F.lit(1), F.lit(None))
-    to_itself = parts.select("node", "part", "node", "part", F.lit(0), keeps)
+    to_copies = parts.where(is_copy).select("node", "part", F.lit(1), F.lit(None))
+    to_itself = parts.select("part", "part", F.lit(0), keeps)
     return along_edges.union(to_copies).union(to_itself)
 
 
 def _step(scores: DataFrame, flows: DataFrame) -> DataFrame:
-    added = (F.col("dst_part") == 0).cast("double")
+    added = (F.col("dst") < NODE_LIMIT).cast("double")
     return (
-        flows.join(scores.select("node", "part", "x").hint("shuffle_hash"), ["node", "part"])
-        .groupBy("dst", "dst_part")
+        flows.join(scores.select("node", "x").hint("shuffle_hash"), "node")
+        .groupBy("dst")
         .agg(
             (added + F.sum(F.col("x") * F.col("share"))).alias("x"),
             F.max(F.when(F.col("keeps").isNotNull(), F.col("x"))).alias("before"),
             F.max("keeps").alias("keeps"),
         )
-        .withColumnsRenamed({"dst": "node", "dst_part": "part"})
+        .withColumnRenamed("dst", "node")
     )

@@ -26,24 +26,28 @@ def recurring_pairs(
     rows: DataFrame, basket: Sequence[str], item: str, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
     """The items `a` < `b` that are `together` in two or more baskets, with their `lift`."""
-    entries = rows.select(*basket, item).distinct()
-    entries = materialize(entries.select(F.struct(*basket), item).toDF("basket", "item"))
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    entries = materialize(rows.select(*basket, item).distinct())
+    # The many shuffles and sorts that follow go by numbers, which stand for baskets and items.
+    number = F.monotonically_increasing_id()
+    sizes = entries.groupBy(*basket).agg(F.count("*").alias("size")).withColumn("basket", number)
     sizes, baskets = measure(sizes, number=F.count("*"), largest=F.max("size"))
-    frequencies = materialize(entries.groupBy("item").agg(F.count("*").alias("frequency")))
+    frequencies = entries.groupBy(item).agg(F.count("*").alias("frequency"))
+    items = materialize(frequencies.where("frequency > 1").withColumn("item", number))
 
-    ranked = lookup(entries, sizes.where("size > 1"), "basket", "inner", spread_by="item")
-    recurring = frequencies.where("frequency > 1")
-    ranked = lookup(ranked, recurring, "item", "inner", spread_by="basket", keys_from=entries)
-    item_leads = F.col("size") <= F.greatest("frequency", F.lit(small_basket))
-    ranked = materialize(ranked.withColumn("item_leads", item_leads))
+    ranked = lookup(entries, items, item, "inner", spread_by=F.struct(*basket))
+    ranked = lookup(
+        ranked, sizes.where("size > 1"), basket, "inner", spread_by="item", keys_from=entries
+    )
+    leads = F.col("size") <= F.greatest("frequency", F.lit(small_basket))
+    ranked = ranked.select("basket", "size", "item", "frequency", leads.alias("item_leads"))
+    ranked = materialize(ranked)
 
     pairs = _found_from_items(ranked)
     if (baskets["largest"] or 0) > small_basket:
         # Every count is of baskets truly shared, and that from the leading corner has them all.
         found = pairs.unionByName(_found_from_baskets(ranked))
         pairs = found.groupBy("a", "b").agg(F.max("together").alias("together"))
-    return _with_lift(materialize(pairs), frequencies, baskets["number"])
+    return _with_lift(materialize(pairs), items, baskets["number"])
 
 
 def _found_from_items(ranked: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def _found_from_baskets(ranked: DataFrame) -> DataFrame:
     )
     overlaps = common.groupBy(two_baskets).agg(F.count("*").alias("size")).where("size > 1")
     shared = lookup(common, overlaps, two_baskets, "inner", spread_by="item")
-    shared = shared.withColumnRenamed("other", "second")
+    shared = materialize(shared.withColumnRenamed("other", "second"))
     return (
         _meet(shared, shared.withColumnRenamed("item", "other"), ["basket", "second"], "size")
         .where("item < other")
@@ -90,8 +94,10 @@ def _meet(rows: DataFrame, partners: DataFrame, keys: list[str], group_size: str
     return to_all.join(dealt.hint("merge"), [*keys, "block"])
 
 
-def _with_lift(pairs: DataFrame, frequencies: DataFrame, baskets: int) -> DataFrame:
-    rows = lookup(pairs, frequencies.toDF("a", "with_a"), "a", spread_by="b")
-    rows = lookup(rows, frequencies.toDF("b", "with_b"), "b", spread_by="a", keys_from=pairs)
+def _with_lift(pairs: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
+    """Give the numbered items their names back, and compare each count with that of chance."""
+    rows = lookup(pairs, items.toDF("one", "with_a", "a"), "a", spread_by="b")
+    rows = lookup(rows, items.toDF("other", "with_b", "b"), "b", spread_by="a", keys_from=pairs)
     lift = F.col("together") * float(baskets) / (F.col("with_a").cast("double") * F.col("with_b"))
-    return rows.select("a", "b", "together", lift.alias("lift"))
+    named = rows.select(F.least("one", "other"), F.greatest("one", "other"), "together", lift)
+    return named.toDF("a", "b", "together", "lift")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.logic import any_of
 from lendlake.functions.text import cut_padding, exceeds
 from lendlake.operators.integrity import parent_keys
-from lendlake.operators.lookup import flag_matches, lookup, with_true_size
+from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.operators.sizes import with_true_size
 from lendlake.schema import REASON, TableSpec
 from lendlake.sources.tables import Tables
 

@@ -24,7 +24,7 @@ class HotKeys:
     is_hot: Column
     salts: int
 
-    def spread(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row one SALT. It comes from the row itself, so a retried task repeats it."""
         salt = F.pmod(F.hash(spread_by), F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
@@ -51,7 +51,7 @@ def find_hot_keys(keys: DataFrame) -> HotKeys | None:
     return HotKeys(key_hash.isin(hashes), 4 * shuffle_partitions(keys)) if hashes else None
 
 
-def gather(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+def gather(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
     """Bring the rows of each key into one task, or those of a hot key into many, in one shuffle.
 
     `keys` has the key columns, with values typical of the rows. Any grouping that includes them

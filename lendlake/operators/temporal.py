@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import time_slot
 from lendlake.functions.logic import differs
-from lendlake.operators.lookup import lookup, prune_to
+from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial, with_neighbour
+from lendlake.operators.sizes import prune_to
 
 
 def versions(initial: DataFrame, changes: DataFrame, key: str, value: str, time: str) -> DataFrame:

@@ -17,7 +17,8 @@ from lendlake.operators.loans import (
     with_known_period,
     with_returns,
 )
-from lendlake.operators.lookup import lookup, prune_to
+from lendlake.operators.lookup import lookup
+from lendlake.operators.sizes import prune_to
 from lendlake.policy import AVAILABLE, LENT_OUT, STANDARD_TERMS, LoanTerms
 from lendlake.schema import BOOKS, FINES, RETURNS
 from lendlake.sources.runs import Target, start_run

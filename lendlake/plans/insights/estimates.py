@@ -16,8 +16,9 @@ from lendlake.operators.loans import (
     with_known_branch,
     with_returns,
 )
-from lendlake.operators.lookup import lookup, with_true_size
+from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial
+from lendlake.operators.sizes import with_true_size
 from lendlake.schema import BOOKS
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables

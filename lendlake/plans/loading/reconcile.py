@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import differs
-from lendlake.operators.lookup import lookup, prune_to
+from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import first_per_key
 from lendlake.operators.screening import accepted
+from lendlake.operators.sizes import prune_to
 from lendlake.schema import IMPORT_LINES, LOANS, RETURNS
 from lendlake.sources.deliveries import Delivery, FileKind, read_lines, with_delivery
 from lendlake.sources.scratch import materialize

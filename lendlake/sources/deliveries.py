@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.logic import any_of
 from lendlake.functions.records import CSV, SQL_TUPLE, RecordFormat, typed_value
-from lendlake.operators.lookup import lookup, with_true_size
+from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial
+from lendlake.operators.sizes import with_true_size
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import (
     EXCHANGED,

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.schema import FEEDS, STORED, TableSpec
 from lendlake.sources import files
-from lendlake.sources.runs import Run, published_runs
+from lendlake.sources.runs import Run, published_runs, start_run
 
 # Marks the name of a table's folder that holds only rows to be added to the earlier ones.
 _ADDED = ".added"
@@ -75,6 +75,11 @@ class Tables:
         held = [spec for spec in STORED if self.spark.catalog.tableExists(names[spec])]
         return self.replace({spec: self.spark.table(names[spec]) for spec in held})
 
+    def publish(self, target: str | os.PathLike) -> None:
+        """Save the tables that were replaced in this state, together, as a new run."""
+        with start_run(self, target, "publish") as run:
+            run.write_all({spec.name: rows.to(spec.struct) for spec, rows in self._given.items()})
+
     def appending(self, run: Run, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
         """What a run must write, by name, to append checked rows to a table.
 

@@ -80,6 +80,5 @@ def _since(rows: DataFrame, time: str, moments: DataFrame) -> DataFrame:
     earliest = moments.agg(F.min("since").cast("string")).first()[0]
     recent = rows.where(F.col(time) >= F.lit(earliest).cast("timestamp_ntz"))
     bounds = moments.groupBy("member_id").agg(F.min("since").alias("since"))
-    told_apart = recent.withColumn("row_hash", F.hash(*rows.columns))
-    theirs = lookup(told_apart, bounds, "member_id", "inner", spread_by="row_hash")
+    theirs = lookup(recent, bounds, "member_id", "inner", spread_by=F.struct(*rows.columns))
     return theirs.where(F.col(time) >= F.col("since")).select(rows.columns)

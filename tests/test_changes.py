@@ -114,3 +114,11 @@ def test_deleting_a_loan_takes_its_fines_and_skips_null_conditions(db):
 def test_a_row_in_use_refuses_the_whole_delete(db, spec):
     with pytest.raises(ConstraintViolation, match="still_in_use"):
         delete_where(db, spec, F.lit(True))
+
+
+def test_changes_last_once_they_are_published(spark, db, tmp_path):
+    delete_where(db, LOANS, F.col("issued_id") != "IS1").publish(tmp_path)
+    saved = Tables(spark, tmp_path)
+    assert_same_rows(saved[LOANS].select("issued_id"), [("IS1",)])
+    assert saved[FINES].isEmpty()
+    assert MEMBERS not in saved

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators.lookup import fits_broadcast, flag_matches, lookup, with_true_size
+from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.operators.sizes import broadcast_pays, with_true_size
 from lendlake.operators.skew import gather
 from lendlake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, settings
@@ -71,8 +72,15 @@ def test_flags_do_not_depend_on_what_is_expected(spark, rows, table, usually, th
         assert_same_rows(flagged.agg(F.count("*"), right), [(90_000, 90_000)])
 
 
+def test_a_table_near_the_limit_is_broadcast_only_to_many_more_rows(spark):
+    table = spark.range(1_000_000).toDF("key")
+    for size, expected in [(1_000_000, "SortMergeJoin"), (100_000_000, "BroadcastHashJoin")]:
+        rows = spark.range(size).toDF("key")
+        assert expected in plan_of(lookup(rows, table, "key", "left_anti", spread_by="key"))
+
+
 def test_a_small_aggregate_of_a_large_table_is_found_to_be_small(spark, rows):
     with settings(spark, {THRESHOLD: "20k"}):
         totals = rows.groupBy((F.col("id") % 2).alias("parity")).count()
-        assert not fits_broadcast(totals)
-        assert fits_broadcast(with_true_size(totals))
+        assert not broadcast_pays(totals, rows)
+        assert broadcast_pays(with_true_size(totals), rows)
