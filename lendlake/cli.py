@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
@@ -21,6 +22,8 @@ COMMANDS: dict[str, Job] = {**JOBS, "query": query}
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lendlake").setLevel(logging.INFO)
     job = COMMANDS[options.job]
     spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
     try:

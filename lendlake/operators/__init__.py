@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks that the jobs share. None minds a hot key."""
+"""DataFrame-to-DataFrame building blocks that the jobs share, all safe under skewed keys."""

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.lookup import lookup
 from lendlake.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
@@ -56,6 +57,16 @@ def assign_serial(
     return placed.withColumn(column, offset + place_in_partition(F.col(column)))
 
 
+def number_within(
+    rows: DataFrame, key: str, order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Number the rows of each non-null key from 1: `row_number` for a key of any size."""
+    numbered = assign_serial(rows, [key, *order], column)
+    firsts = numbered.groupBy(key).agg(F.min(column).alias("_first"))
+    placed = lookup(numbered, firsts, key, spread_by=column)
+    return placed.withColumn(column, F.col(column) - F.col("_first") + 1).drop("_first")
+
+
 def place_in_partition(row_id: Column) -> Column:
     """From a `monotonically_increasing_id`, how many rows came before it in its partition."""
     return row_id.bitwiseAND((1 << _ROW_BITS) - 1)

@@ -43,7 +43,7 @@ def pagerank(
         moved=F.max(F.abs(x - F.col("before")) / x),
     )
     flows = materialize(_flows(nodes, materialize(edges), damping, edges_per_part))
-    flows = flows.repartition(shuffle_partitions(flows), "node").sortWithinPartitions("dst")
+    flows = flows.repartition(shuffle_partitions(flows), "node").sortWithinPartitions("node")
     flows.persist()
     scores = flows.where(F.col("keeps").isNotNull()).withColumn("x", F.lit(1 / (1 - damping)))
     try:
@@ -93,7 +93,7 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float, edges_per_part: i
 def _step(scores: DataFrame, flows: DataFrame) -> DataFrame:
     added = (F.col("dst") < NODE_LIMIT).cast("double")
     return (
-        flows.join(scores.select("node", "x").hint("shuffle_hash"), "node")
+        flows.join(scores.select("node", "x").hint("merge"), "node")
         .groupBy("dst")
         .agg(
             (added + F.sum(F.col("x") * F.col("share"))).alias("x"),

@@ -2,6 +2,7 @@
 
 from lendlake.plans.circulation.close import daily_close
 from lendlake.plans.circulation.fines import assess_late_fines, catch_up_fine_runs
+from lendlake.plans.circulation.holds import hold_queues
 from lendlake.plans.circulation.lending import availability_notices, issue_books, replay_issue_calls
 from lendlake.plans.circulation.returns import return_books
 
@@ -10,6 +11,7 @@ __all__ = [
     "availability_notices",
     "catch_up_fine_runs",
     "daily_close",
+    "hold_queues",
     "issue_books",
     "replay_issue_calls",
     "return_books",

@@ -75,10 +75,14 @@ def availability_notices(spark: SparkSession, source: Source) -> DataFrame:
 
 def decide_lending(run: Run, db: Tables) -> DataFrame:
     """Write down which requests are served. Every changed table derives from this one decision."""
+    return run.write("served_requests", served_requests(db))
+
+
+def served_requests(db: Tables) -> DataFrame:
+    """The earliest valid request for each available book, with its `book_title`."""
     requests = db[ISSUE_REQUESTS]
     first_use_of_id = first_per_key(requests, ["issued_id"], ["request_seq"])
-    served = first_per_key(servable(first_use_of_id, db, requests), ["isbn"], ["request_seq"])
-    return run.write("served_requests", served)
+    return first_per_key(servable(first_use_of_id, db, requests), ["isbn"], ["request_seq"])
 
 
 def after_lending(run: Run, db: Tables, served: DataFrame, run_date: date) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import folded
@@ -13,14 +13,17 @@ from lendlake.sources.tables import Source, open_tables
 
 # The clues, each with the number of average books that its evidence is mixed with.
 CLUES = {"author": 1.0, "publisher": 8.0, "book_title": 4.0}
+# A clue speaks for a category if at least one in this many of its books has it; less is noise.
+ONE_IN = 20
 
 
 def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a category for every book from its author, publisher and title.
 
-    The model is naive Bayes. It consists of counts, so a book's own label is simply subtracted
-    again when that book is scored: every suggestion rests on the other books alone. Where it
-    differs from the stored category, one of the two deserves a look.
+    As in naive Bayes, a category's share of all books is multiplied by how much commoner each clue
+    makes it. The model consists of counts, so a book's own label is simply subtracted again when
+    that book is scored: every suggestion rests on the other books alone. Where it differs from the
+    stored category, one of the two deserves a look.
     """
     books = open_tables(spark, source)[BOOKS]
     labelled = books.withColumn("own", F.nullif("category", F.lit("")))
@@ -34,14 +37,12 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     )
     candidates = _evidence(labelled).unionByName(fallbacks, allowMissingColumns=True)
 
-    is_own = F.equal_null("label", "own").cast("int")
-    others = (total["books"] or 0) - F.col("own").isNotNull().cast("int")
-    support = F.log1p((F.col("count") - is_own) / (F.col("mixed_in") * F.col("prior")))
-    doubt = -(F.log("prior") + F.zeroifnull(F.sum(support)))
+    lift = F.expr("(seen / prior + mixed_in) / (books + mixed_in)")
+    doubt = -(F.log("prior") + F.sum(F.log(F.greatest(lift, F.lit(1.0)))))
     best = (
         lookup(candidates, sizes, "label", "inner", spread_by="isbn")
-        .where(F.col("size") > is_own)
-        .withColumn("prior", (F.col("size") - is_own) / others)
+        .where(_others_with_label("size") > 0)
+        .withColumn("prior", _others_with_label("size") / _others(F.lit(total["books"])))
         .groupBy("isbn", "label", "prior")
         .agg(F.round(doubt, 9).alias("doubt"))
         .groupBy("isbn")
@@ -51,7 +52,7 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _evidence(labelled: DataFrame) -> DataFrame:
-    """For each clue of each book: every `label` seen with that clue, and its `count`."""
+    """For each clue of each book: every `label` it speaks for, `seen` on its other `books`."""
     each_clue = [
         F.struct(
             F.when(F.trim(name) != "", F.xxhash64(F.lit(name), folded(name))).alias("clue"),
@@ -60,8 +61,33 @@ def _evidence(labelled: DataFrame) -> DataFrame:
         for name, mixed_in in CLUES.items()
     ]
     clues = labelled.select("isbn", "own", F.inline(F.array(*each_clue))).dropna(subset="clue")
+    return (
+        lookup(clues, _tallies(clues), "clue", "inner", spread_by="isbn")
+        .select("isbn", "own", "mixed_in", "books", F.inline("tally"))
+        .withColumns({"seen": _others_with_label("count"), "books": _others(F.col("books"))})
+        .where((F.col("seen") > 0) & (F.col("seen") * ONE_IN >= F.col("books")))
+    )
+
+
+def _tallies(clues: DataFrame) -> DataFrame:
+    """Each clue's labelled `books`, and a `tally` of the labels that it may speak for."""
     counts = clues.dropna(subset="own").groupBy("clue", F.col("own").alias("label")).count()
-    # One short list per clue, with at most an entry per category, makes this a plain lookup.
-    tallies = counts.groupBy("clue").agg(F.collect_list(F.struct("label", "count")).alias("tally"))
-    found = lookup(clues, materialize(tallies), "clue", "inner", spread_by="isbn")
-    return found.select("isbn", "own", "mixed_in", F.inline("tally"))
+    counts = materialize(counts)
+    totals = counts.groupBy("clue").agg(F.sum("count").alias("books"))
+    return materialize(
+        lookup(counts, totals, "clue", spread_by="label")
+        # At most ONE_IN + 1 labels pass, however many categories there are.
+        .where(F.col("count") * ONE_IN >= F.col("books") - 1)
+        .groupBy("clue", "books")
+        .agg(F.collect_list(F.struct("label", "count")).alias("tally"))
+    )
+
+
+def _others(labelled_books: Column) -> Column:
+    """A number of labelled books, without the book that is being scored."""
+    return labelled_books - F.col("own").isNotNull().cast("int")
+
+
+def _others_with_label(books: str) -> Column:
+    """A number of books with the candidate `label`, without the book that is being scored."""
+    return F.col(books) - F.equal_null("label", "own").cast("int")

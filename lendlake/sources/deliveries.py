@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import any_of
 from lendlake.functions.records import CSV, SQL_TUPLE, RecordFormat, typed_value
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial
-from lendlake.operators.sizes import with_true_size
 from lendlake.policy import BUSINESS_DATE
 from lendlake.schema import (
     EXCHANGED,
@@ -28,6 +27,7 @@ from lendlake.schema import (
     TableSpec,
 )
 from lendlake.sources import files
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Tables
 
 # A folder of delivered text files, or None for the lines that the source holds in `import_lines`.
@@ -73,21 +73,22 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     names = "|".join(kind.name for kind in FILE_KINDS)
     kind = F.regexp_extract("_metadata.file_path", rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        kind.alias("file_kind"),
-        F.col("value").alias("line"),
-        # A large file is read in blocks by several tasks, each of which sees its lines in order.
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    numbered = assign_serial(
-        lines.where(F.col("file_kind") != ""), ["file_name", "block", "place"], "line_id"
+    lines = materialize(
+        spark.read.text(folder, recursiveFileLookup=True)
+        .where(kind != "")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            kind.alias("file_kind"),
+            F.col("value").alias("line"),
+            # A large file is read in blocks by several tasks. Each sees its lines in order.
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
-    headers = with_true_size(numbered.groupBy("file_name").agg(F.min("line_id").alias("header")))
     return (
-        lookup(numbered, headers, "file_name", spread_by="line_id")
-        .withColumn("line_no", (F.col("line_id") - F.col("header") + 1).cast("int"))
+        lookup(lines, _block_offsets(lines), ["file_name", "block"], spread_by="place")
+        .withColumn("line_no", (F.col("place") + F.col("offset")).cast("int"))
+        .withColumn("line_id", F.shiftleft("block_no", 31) + F.col("line_no"))
         .select(IMPORT_LINES.columns)
     )
 
@@ -139,3 +140,13 @@ def read_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) ->
 def refused_lines(screened: DataFrame) -> DataFrame:
     """The refused lines as delivered, with their file, line number and reason."""
     return screened.where(F.col(REASON).isNotNull()).select(*IMPORT_LINES.columns, REASON)
+
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """Each block's `block_no`, and the `offset` that turns a line's place into its line number."""
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last_place")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = blocks.withColumn("offset", last_line_no - F.col("last_place"))
+    return assign_serial(offsets, ["file_name", "block"], "block_no")

@@ -12,6 +12,7 @@ stopped resumes its unpublished run, keeping the tables it had finished.
 from __future__ import annotations
 
 import json
+import logging
 import os
 import posixpath
 import uuid
@@ -33,6 +34,8 @@ Target = str | os.PathLike | None
 # The table in which a job keeps the rows it refused, each with the reason.
 QUARANTINE = "quarantine"
 
+_log = logging.getLogger(__name__)
+
 
 class Run:
     """A folder of tables that are each written once. Leaving its `with` block publishes it."""
@@ -48,6 +51,7 @@ class Run:
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None and not self.is_published():
             files.create(self.spark, f"{self.folder}/_PUBLISHED")
+            _log.info("Published %s", self.folder)
 
     def is_published(self) -> bool:
         return files.exists(self.spark, f"{self.folder}/_PUBLISHED")
@@ -89,6 +93,7 @@ class Run:
         path = self.path(name, extension)
         if files.exists(self.spark, path):
             files.rename(self.spark, path, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
+        _log.info("Writing %s", path)
         marks_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         return rows.write.options(path=path, **marks_success)
 
@@ -106,6 +111,7 @@ def start_run(db: Tables, target: Target, job: str, **parameters: object) -> Run
     number = max(files.numbers(spark, target, "run-"), default=0)
     last = _numbered(spark, target, number)
     if number and not last.is_published() and last.description() == json.loads(description):
+        _log.info("Resuming %s", last.folder)
         return last
     run = _numbered(spark, target, number + 1)
     files.create(spark, f"{run.folder}/_RUN.json", description)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from functools import cache
 from typing import Any
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lendlake.sources.files import OwnFolder
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -49,6 +52,7 @@ class LoopState:
         observation, folder = Observation(), _new_folder(rows.sparkSession)
         saved = _write(rows.observe(observation, *self._aggregates), folder)
         self.measured = observation.get
+        _log.info("Measured %s", self.measured)
         if self._folder:
             self._folder.remove()
         self._folder = folder

@@ -126,9 +126,6 @@ class Batch(Run):
             self.write(table.name, self._combine(table, full, [*earlier, written]))
         return _kept(written)
 
-    def _is_new(self, table: LiveTable) -> bool:
-        return self._layers(table, self._number - 1)[0] is None
-
     def _layers(self, table: LiveTable, last: int) -> tuple[DataFrame | None, list[DataFrame]]:
         """The latest full table up to batch `last`, and the changes since, oldest first."""
         marked, changes = StructType([*table.struct, StructField(REMOVED, BooleanType())]), []

@@ -14,7 +14,7 @@ from lendlake.operators.changes import update_where
 from lendlake.plans import models
 from lendlake.plans.models.recommendations import AUTHOR_LOYALTY, UNSEEN_READERS
 from lendlake.schema import BOOKS, LOANS, RETURNS
-from tests.support import assert_same_rows, rows_of, sql_rows, sql_table
+from tests.support import assert_same_rows, assert_scales, rows_of, sql_rows, sql_table
 
 LATE_AND_CATEGORY_SHARE = """
     WITH loans AS (
@@ -139,7 +139,7 @@ def test_recommendations_equal_those_of_scoring_every_book(spark, awkward, large
         loyalty = AUTHOR_LOYALTY * len(books & works) if authors[isbn] else 0
         return readers[isbn] * (1 / sum(readers.values()) + loyalty / sum(map(readers.get, works)))
 
-    rows = rows_of(models.recommend_books(spark, awkward))
+    rows = rows_of(assert_scales(models.recommend_books(spark, awkward)))
     for member, books in read.items():
         best = sorted((score(isbn, books) for isbn in authors.keys() - books), reverse=True)[:10]
         listed = sorted(row[1:] for row in rows if row[0] == member)
@@ -161,7 +161,7 @@ def test_a_suggestion_does_not_depend_on_the_books_own_label(spark, awkward, lar
     for label in ("History", "Seen nowhere else", None):
         books = update_where(db[BOOKS], is_chosen, {"category": label})
         suggested = models.suggest_book_categories(spark, db.replace({BOOKS: books}))
-        suggestions.add(suggested.where(is_chosen).first().suggested_category)
+        suggestions.add(assert_scales(suggested).where(is_chosen).first().suggested_category)
     assert len(suggestions) == 1
     assert suggestions.isdisjoint({None, "", "Seen nowhere else"})
 
