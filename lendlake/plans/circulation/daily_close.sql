@@ -4,7 +4,7 @@ WITH first_uses AS (
     QUALIFY request_seq = min(request_seq) OVER (PARTITION BY issued_id)
 ),
 served AS (
-    SELECT emp_id
+    SELECT issued_id, emp_id
     FROM first_uses ANTI JOIN issued_status USING (issued_id) JOIN books USING (isbn)
     WHERE status = 'yes' AND length(issued_id) <= 15
       AND (member_id IS NULL OR member_id IN (SELECT member_id FROM members))
@@ -21,7 +21,8 @@ loans AS (
            END AS fine_if_open
     FROM issued_status l
     UNION ALL
-    SELECT emp_id, true, true, NULL FROM served
+    SELECT emp_id, true, NOT EXISTS (FROM return_status r WHERE r.issued_id = s.issued_id), NULL
+    FROM served s
 )
 SELECT branch_id,
        count(*) FILTER (is_new) AS new_loans,

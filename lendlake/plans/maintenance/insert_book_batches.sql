@@ -1,12 +1,15 @@
 -- The outcome of each batch of new books.
-WITH judged AS (
+WITH cut AS (
+    SELECT * REPLACE (if(rtrim(isbn[31:], ' ') = '', isbn[:30], isbn) AS isbn) FROM book_intake
+),
+judged AS (
     SELECT batch_id,
            isbn IS NULL
-           OR isbn[:30] IN (SELECT isbn FROM books)
-           OR intake_seq > min(intake_seq) OVER (PARTITION BY isbn[:30])
+           OR isbn IN (SELECT isbn FROM books)
+           OR intake_seq > min(intake_seq) OVER (PARTITION BY isbn)
            OR rtrim(concat(isbn[31:], book_title[61:], category[31:], status[4:], author[61:],
                            publisher[61:]), ' ') <> '' AS is_bad
-    FROM book_intake
+    FROM cut
 )
 SELECT batch_id, count(*) AS row_count, count(*) FILTER (is_bad) AS bad_rows,
        if(bad_rows = 0, 'inserted', 'refused') AS outcome

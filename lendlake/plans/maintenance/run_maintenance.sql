@@ -1,14 +1,17 @@
 -- The rows that each step of the upkeep affects and leaves.
-WITH intake AS (
-    SELECT batch_id, isbn[:30] AS new_isbn,
+WITH cut AS (
+    SELECT * REPLACE (if(rtrim(isbn[31:], ' ') = '', isbn[:30], isbn) AS isbn) FROM book_intake
+),
+intake AS (
+    SELECT batch_id, isbn,
            isbn IS NULL
-           OR isbn[:30] IN (SELECT isbn FROM books)
-           OR intake_seq > min(intake_seq) OVER (PARTITION BY isbn[:30])
+           OR isbn IN (SELECT isbn FROM books)
+           OR intake_seq > min(intake_seq) OVER (PARTITION BY isbn)
            OR rtrim(concat(isbn[31:], book_title[61:], category[31:], status[4:], author[61:],
                            publisher[61:]), ' ') <> '' AS is_bad
-    FROM book_intake
+    FROM cut
 ),
-added AS (SELECT new_isbn FROM intake QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY batch_id)),
+added AS (SELECT isbn FROM intake QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY batch_id)),
 catalogue AS (SELECT isbn FROM books UNION ALL FROM added),
 moved AS (
     SELECT DISTINCT member_id FROM address_changes SEMI JOIN members USING (member_id)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.sources import files
 from lendlake.sources.runs import Run, published_runs
 
 
@@ -46,7 +47,8 @@ class Catalog:
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows as a table. An earlier one of that name stays until they are all written."""
-        return self.declare_table(name, self._run.write(name, rows).schema)
+        self.declare_table(name, self._run.write(name, rows).schema)
+        return self.table(name)
 
     def replace_bucketed(self, name: str, rows: DataFrame, column: str, buckets: int) -> DataFrame:
         """Like `replace_table`, in sorted buckets that Spark can join without a shuffle."""
@@ -61,17 +63,18 @@ class Catalog:
             writer.saveAsTable(self._qualified(draft), format="parquet")
             self._drop(draft)
         layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS"
-        return self.declare_table(name, rows.schema, layout)
+        self.declare_table(name, rows.schema, layout)
+        return self.table(name)
 
-    def declare_table(self, name: str, schema: StructType, layout: str = "") -> DataFrame:
+    def declare_table(self, name: str, schema: StructType, layout: str = "") -> None:
         """Drop the table if it exists, and create it anew on its folder in the run."""
         self._drop(name)
+        files.create_folder(self._spark, self._run.path(name))
         self._spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout}"
             " LOCATION :folder",
             {"name": self._qualified(name), "folder": self._run.path(name)},
         )
-        return self._spark.table(self._qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """A table with the files that its folder holds now."""

@@ -30,6 +30,11 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name.removeprefix(prefix) for name in names]
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.exists(hadoop_path) and len(file_system.listStatus(hadoop_path)) > 0
+
+
 def numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers of the entries named `<prefix><number>`, highest first."""
     found = (int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdecimal())
@@ -56,6 +61,11 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)

@@ -91,11 +91,11 @@ class Run:
     def writer(self, name: str, rows: DataFrame, extension: str = "parquet") -> DataFrameWriter:
         """A writer for a table that this run lacks. What a stopped attempt left is kept aside."""
         path = self.path(name, extension)
-        if files.exists(self.spark, path):
+        if files.has_entries(self.spark, path):
             files.rename(self.spark, path, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
         _log.info("Writing %s", path)
         marks_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        return rows.write.options(path=path, **marks_success)
+        return rows.write.mode("append").options(path=path, **marks_success)
 
 
 def start_run(db: Tables, target: Target, job: str, **parameters: object) -> Run:

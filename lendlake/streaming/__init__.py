@@ -1,18 +1,14 @@
 """Jobs that keep tables current while the files of a table or feed arrive.
 
 Each call takes in what has arrived since the last call with the same `target`, and returns the
-resulting table. No job uses a watermark: rows may come a year late and must still count, so state
-is kept for good, on disk, and results are corrected when late rows change them.
+resulting table. No job uses a watermark: rows may come a year late and must still count. So state
+is kept on disk for as long as a late row could need it, and results are corrected when one comes.
 """
 
 from lendlake.streaming.addresses import stream_member_addresses
-from lendlake.streaming.loans import (
-    stream_branch_income,
-    stream_import_loans,
-    stream_member_open_loans,
-    stream_overdue_alerts,
-)
+from lendlake.streaming.loans import stream_branch_income, stream_import_loans
 from lendlake.streaming.requests import stream_issue_books, stream_request_windows
+from lendlake.streaming.returns import stream_member_open_loans, stream_overdue_alerts
 from lendlake.streaming.visits import stream_member_visits
 
 __all__ = [

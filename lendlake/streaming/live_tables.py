@@ -83,26 +83,25 @@ class Batch(Run):
         self._number = number
         self._pace = pace
 
-    def current(self, table: LiveTable) -> DataFrame:
-        """A table with all changes so far, including this batch's if it has made them."""
-        return self._combine(table, *self._layers(table, self._number))
+    def current(self, table: LiveTable, touched: DataFrame | None = None) -> DataFrame:
+        """A table with all changes so far, including this batch's if it has made them.
 
-    def before(self, table: LiveTable) -> DataFrame:
-        """A table as the previous batch left it."""
-        return self._combine(table, *self._layers(table, self._number - 1))
+        `touched` limits it to the groups that this batch has rows for, given as one column.
+        """
+        rows = self._combine(table, *self._layers(table, self._number))
+        return rows if touched is None or self.is_new(table) else _within(rows, touched, table)
+
+    def before(self, table: LiveTable, touched: DataFrame | None = None) -> DataFrame:
+        """A table as the previous batch left it. Or just its `touched` groups, found once."""
+        rows = self._combine(table, *self._layers(table, self._number - 1))
+        if touched is None or self.is_new(table):
+            return rows
+        return self.write(f"{table.name}.before", _within(rows, touched, table))
 
     def is_new(self, table: LiveTable) -> bool:
         """Whether no earlier batch has written the table."""
         return self._layers(table, self._number - 1)[0] is None
 
-    def current_for(self, table: LiveTable, touched: DataFrame) -> DataFrame:
-        """The current rows of the groups that this batch has `touched`, given as one column."""
-        rows = self.current(table)
-        if self.is_new(table):
-            return rows
-        groups = touched.distinct()
-        return lookup(rows, groups, groups.columns, "left_semi", spread_by=table.key[0])
-
     def replace(self, table: LiveTable, old: DataFrame, new: DataFrame) -> None:
         """Put `new` rows in the place of some `old` rows of a table."""
         if not self.is_new(table):
@@ -211,6 +210,10 @@ def _kept(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
+def _within(rows: DataFrame, groups: DataFrame, table: LiveTable) -> DataFrame:
+    return lookup(rows, groups.distinct(), groups.columns, "left_semi", spread_by=table.key[0])
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -1,42 +1,24 @@
-"""Jobs on the streams of loans, returns and delivered loan files."""
+"""Jobs on the streams of loans and of delivered loan files."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators.loans import PLAIN_NAMES, with_book, with_branch
 from lendlake.operators.screening import accepted, screen
-from lendlake.policy import BUSINESS_DATE, STANDARD_TERMS, LoanTerms
-from lendlake.schema import IMPORT_LINES, LOANS, REASON, RETURNS, TEXT
+from lendlake.schema import IMPORT_LINES, LOANS, REASON, TEXT
 from lendlake.sources.deliveries import FileKind, read_lines, refused_lines
 from lendlake.sources.runs import QUARANTINE, Target
-from lendlake.sources.tables import Source, Tables, open_tables
-from lendlake.streaming.live_tables import CATCH_UP, REMOVED, Batch, LiveOutput, LiveTable, Pace
+from lendlake.sources.tables import Source, open_tables
+from lendlake.streaming.live_tables import CATCH_UP, Batch, LiveOutput, LiveTable, Pace
 
 BRANCH_INCOME = LiveTable(
     "branch_income",
     ("branch_id", "issued_date"),
     "branch_id string, issued_date date, loans bigint, income double",
 )
-ALERTS = LiveTable(
-    "alerts",
-    ("issued_id",),
-    "issued_id string, member_id string, alert_date date, cleared_date date",
-)
-MEMBER_LOANS = LiveTable(
-    "member_loans",
-    ("issued_id",),
-    "issued_id string, member_id string, issued_date date, returned boolean",
-)
-OPEN_LOANS = LiveTable(
-    "member_open_loans",
-    ("member_id",),
-    "member_id string, loans bigint, open_loans bigint, oldest_open_date date",
-)
 # Each imported loan keeps the line it came from, since an earlier line may yet displace it.
 IMPORTED_LOANS = LiveTable(
     "imported_loans", ("issued_id",), StructType([*LOANS.struct, *IMPORT_LINES.struct])
@@ -60,57 +42,6 @@ def stream_branch_income(
     return output.read(BRANCH_INCOME)
 
 
-def stream_overdue_alerts(
-    spark: SparkSession,
-    source: Source,
-    *,
-    target: Target = None,
-    pace: Pace = CATCH_UP,
-    run_date: date = BUSINESS_DATE,
-    terms: LoanTerms = STANDARD_TERMS,
-) -> DataFrame:
-    """Raise an alert for each loan that turns overdue by `run_date`, and clear it on return.
-
-    The table holds every loan without a timely return, with the day on which it turns overdue, so
-    an alert falls due without any new row arriving. A timely return withdraws the alert, however
-    late it arrives; an undated return counts as timely.
-    """
-    alert_date = terms.first_overdue_date()
-    timely = F.col("undated_return") | F.coalesce(F.col("return_date") < alert_date, F.lit(False))
-    dated = _loan_states(open_tables(spark, source), pace).dropna(subset="issued_date")
-    alerts = dated.withColumns(
-        {"alert_date": alert_date, "cleared_date": F.col("return_date"), REMOVED: timely}
-    )
-    output = LiveOutput(spark, target, "stream_overdue_alerts", pace)
-    output.follow(alerts, into=ALERTS)
-    return output.read(ALERTS).where(F.col("alert_date") <= run_date)
-
-
-def stream_member_open_loans(
-    spark: SparkSession, source: Source, *, target: Target = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep each borrower's loans, open loans and oldest open loan current.
-
-    A return can take away a member's oldest open loan, which no running total could undo, so the
-    members whom a batch touches are summed up again from their loans.
-    """
-    is_open = ~F.col("returned")
-
-    def recount(batch: Batch, changed: DataFrame) -> None:
-        theirs = batch.current_for(MEMBER_LOANS, changed.select("member_id"))
-        counts = theirs.groupBy("member_id").agg(
-            F.count("*").alias("loans"),
-            F.count_if(is_open).alias("open_loans"),
-            F.min(F.when(is_open, F.col("issued_date"))).alias("oldest_open_date"),
-        )
-        batch.merge(OPEN_LOANS, counts)
-
-    loans = _loan_states(open_tables(spark, source), pace).dropna(subset="member_id")
-    output = LiveOutput(spark, target, "stream_member_open_loans", pace)
-    output.follow(loans, into=MEMBER_LOANS, then=recount)
-    return output.read(OPEN_LOANS)
-
-
 def stream_import_loans(
     spark: SparkSession, source: Source, *, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -124,8 +55,7 @@ def stream_import_loans(
     def load(batch: Batch, lines: DataFrame) -> None:
         screening = screen(lines, LOANS, "line_id").refuse_long_text().refuse_null_keys()
         checked = batch.write("checked", screening.refuse_stored_keys(db).refuse_orphans(db).rows)
-        ids = accepted(checked).select("issued_id").distinct()
-        rivals = batch.before(IMPORTED_LOANS).join(ids, "issued_id", "left_semi")
+        rivals = batch.before(IMPORTED_LOANS, accepted(checked).select("issued_id"))
         contest = screen(checked.unionByName(rivals, allowMissingColumns=True), LOANS, "line_id")
         judged = batch.write("judged", contest.refuse_repeated_keys().rows)
         batch.merge(IMPORTED_LOANS, accepted(judged))
@@ -135,25 +65,3 @@ def stream_import_loans(
     output = LiveOutput(spark, target, "stream_import_loans", pace)
     output.follow(read_lines(lines, FileKind.of_table(LOANS)), then=load)
     return output.read(IMPORTED_LOANS).select(LOANS.columns)
-
-
-def _loan_states(db: Tables, pace: Pace) -> DataFrame:
-    """What is known about each loan id, whichever of the loan and its returns came first.
-
-    One aggregate over both streams keeps a single row of state per id, where a stream-to-stream
-    join would keep every return and could not emit an unreturned loan without a watermark.
-    """
-    loans = db.stream(LOANS, pace.files_per_batch).withColumnsRenamed(PLAIN_NAMES)
-    returns = db.stream(RETURNS, pace.files_per_batch).dropna(subset="issued_id")
-    is_return = F.col("return_id").isNotNull()
-    return (
-        loans.unionByName(returns, allowMissingColumns=True)
-        .groupBy("issued_id")
-        .agg(
-            F.max("member_id").alias("member_id"),
-            F.max("issued_date").alias("issued_date"),
-            F.bool_or(is_return).alias("returned"),
-            F.bool_or(is_return & F.col("return_date").isNull()).alias("undated_return"),
-            F.min("return_date").alias("return_date"),
-        )
-    )

@@ -40,7 +40,7 @@ def stream_issue_books(
 
     def serve(batch: Batch, first_uses: DataFrame) -> None:
         contested = _update_claims(batch, db, first_uses)
-        served = first_per_key(batch.current_for(CLAIMS, contested), ["isbn"], ["request_seq"])
+        served = first_per_key(batch.current(CLAIMS, contested), ["isbn"], ["request_seq"])
         decided = batch.write("decided", contested.distinct().join(served, "isbn", "left"))
         loans = as_loans(decided, F.col("requested_at").cast("date"))
         batch.merge(NEW_LOANS, loans.withColumn(REMOVED, F.col("issued_id").isNull()))
@@ -79,7 +79,6 @@ def stream_request_windows(
 def _update_claims(batch: Batch, db: Tables, first_uses: DataFrame) -> DataFrame:
     """Record the new first request of each loan id; return the books whose claims changed."""
     valid = batch.write("valid", servable(first_uses, db, first_uses))
-    ids = first_uses.select("issued_id")
-    displaced = batch.before(CLAIMS).join(ids, "issued_id", "left_semi")
+    displaced = batch.before(CLAIMS, first_uses.select("issued_id"))
     batch.replace(CLAIMS, displaced, valid)
     return valid.select("isbn").union(displaced.select("isbn"))

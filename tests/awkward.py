@@ -87,7 +87,8 @@ def _stored_tables(draw: _Draws) -> dict[str, list[tuple]]:
             (f"RS{n}", draw.key(LOAN_IDS), None, draw.day(draw.choice([0, 60, 61])))
             + (draw.pick([None], *ISBNS[:3], "unknown"),)
             for n in range(300)
-        ],
+        ]
+        + [(f"early{n}", f"N{n}") for n in range(0, 60, 3)],
         "fines": [
             (3 * n, draw.key(LOAN_IDS) or "gone", draw.day(61) or TODAY)
             + (draw.pick(["31.00", "0.00", "9999.99"]), draw.pick([False, True, None]))
@@ -110,6 +111,7 @@ def _feeds(draw: _Draws, stored: dict[str, list[tuple]]) -> dict[str, list[tuple
     intake = [
         (draw.pick(new_isbns, *odd_isbns), *_book_values(draw, *OVERSIZED)) for _ in range(99)
     ]
+    intake += [("K" * 31,), ("K" * 30,), ("K" * 30 + " ",)]
     deletable = ["issued_status", "members", "books", "employees", "branch", "fines"]
     return {
         "issue_requests": draw.at_least_once(

@@ -152,7 +152,7 @@ def test_bucketed_tables_match_loans_and_returns_without_a_shuffle(spark, awkwar
     sizes = loading.bucket_loan_tables(spark, awkward, **place)
     assert_same_rows(
         sizes.where("largest_bucket BETWEEN row_count / 4 AND row_count").drop("largest_bucket"),
-        [("issued_status", 300), ("return_status", 300), ("fines", 60)],
+        [("issued_status", 300), ("return_status", 320), ("fines", 60)],
     )
     db = Tables(spark, awkward).with_catalog("bucketed")
     assert "Exchange" not in plan_of(with_fines(with_returns(all_loans(db), db), db))

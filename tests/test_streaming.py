@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake import streaming
-from lendlake.schema import IMPORT_LINES, ISSUE_REQUESTS, RETURNS
+from lendlake.schema import IMPORT_LINES, ISSUE_REQUESTS, LOANS, RETURNS
 from lendlake.streaming.addresses import LIVE_MEMBERS
 from lendlake.streaming.live_tables import LiveOutput, Pace
 from lendlake.streaming.loans import REFUSED_LINES
 from lendlake.streaming.requests import LIVE_BOOKS
+from lendlake.streaming.returns import PENDING
 from tests.awkward import awkward_tables
 from tests.support import (
     SPECS,
@@ -48,7 +49,7 @@ def request_at(turn: int, time: str, loan: str = "N1", isbn: str = "a") -> tuple
 
 @pytest.mark.parametrize(("job", "streamed", "last_table"), STREAMS)
 def test_arrival_order_batches_and_a_crash_do_not_matter(
-    spark, tables, tmp_path, job, streamed, last_table
+    spark, tables, tmp_path, large, job, streamed, last_table
 ):
     rows = awkward_tables(seed=2)
     for name in streamed:
@@ -109,6 +110,17 @@ def test_alerts_fall_due_by_the_clock_and_are_cleared_or_withdrawn(spark, tables
     assert_same_rows(alerts(3), [("IS2", date(2024, 6, 2))])
 
 
+def test_a_closed_loan_is_forgotten_but_stays_counted(spark, tables, tmp_path):
+    folder = tables(return_status=[("RS1", "IS1")])
+    assert streaming.stream_member_open_loans(spark, folder, target=tmp_path).isEmpty()
+    add_file(folder, LOANS, [("IS1", "C1", None, "2024-01-01"), ("IS2", "C1", None, "2024-02-01")])
+    streaming.stream_member_open_loans(spark, folder, target=tmp_path)
+    assert_same_rows(LiveOutput(spark, tmp_path).read(PENDING).select("issued_id"), [("IS2",)])
+    add_file(folder, RETURNS, [("RS2", "IS1")])
+    counts = streaming.stream_member_open_loans(spark, folder, target=tmp_path)
+    assert_same_rows(counts, [("C1", 2, 1, date(2024, 2, 1))])
+
+
 def test_an_earlier_line_that_comes_late_sends_the_later_to_quarantine(spark, tables, tmp_path):
     loan = '"N1",NULL,"{}",NULL,NULL,NULL'
     _, earlier, later = lines_of("issued_status", loan.format("first"), loan.format("second"))
