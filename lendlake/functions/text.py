@@ -25,7 +25,10 @@ def cut_padding(text: Column, limit: int) -> Column:
 
 def folded(text: Column | str) -> Column:
     """Lower case, without outer or repeated spaces: the form in which retyped text is compared."""
-    return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
+    lowered = F.trim(F.lower(text))
+    # Most text has no run of spaces, and is spared the far slower regular expression.
+    has_runs = F.contains(text, F.lit("  "))
+    return F.when(has_runs, F.regexp_replace(lowered, " {2,}", " ")).otherwise(lowered)
 
 
 def format_notice(template: str, *values: Column | str) -> Column:

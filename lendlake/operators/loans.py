@@ -2,6 +2,7 @@
 
 Every function here gives at most one row per row it is given: returns and fines are summed up
 per loan before they are joined, which also keeps a much-repeated loan id from loading one task.
+Attach returns and fines first: on tables bucketed by loan id, that needs no shuffle at all.
 """
 
 from __future__ import annotations

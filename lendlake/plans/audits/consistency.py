@@ -18,7 +18,7 @@ from lendlake.operators.loans import (
     with_returns,
 )
 from lendlake.operators.lookup import lookup
-from lendlake.operators.sizes import prune_to
+from lendlake.operators.sizes import prune_to, with_true_size
 from lendlake.policy import AVAILABLE, LENT_OUT, STANDARD_TERMS, LoanTerms
 from lendlake.schema import BOOKS, FINES, RETURNS
 from lendlake.sources.runs import Target, start_run
@@ -118,11 +118,19 @@ def audit_loan_titles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def double_entered_loans(spark: SparkSession, source: Source) -> DataFrame:
-    """Find loans probably entered twice: the same member, book and day under different ids."""
+    """Find loans probably entered twice, which inflate income and fines.
+
+    One row per member, book and day that stand on several `loans`, with the smallest of their ids
+    and how many of them are `open_loans`.
+    """
     db = open_tables(spark, source)
     occasion = ["member_id", "isbn", "issued_date"]
+    loans = all_loans(db).dropna(subset=occasion).withColumn("digest", F.xxhash64(*occasion))
+    # Counting digests is cheap, and leaves few loans to match with returns and to compare exactly.
+    repeated = loans.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    suspects = lookup(loans, with_true_size(repeated), "digest", "inner", spread_by="issued_id")
     return (
-        with_returns(all_loans(db).dropna(subset=occasion), db)
+        with_returns(suspects, db)
         .groupBy(occasion)
         .agg(
             F.count("*").alias("loans"),
@@ -136,8 +144,9 @@ def double_entered_loans(spark: SparkSession, source: Source) -> DataFrame:
 def loans_of_books_already_out(spark: SparkSession, source: Source) -> DataFrame:
     """Count for each loan the loans of the same ISBN from earlier days that were still out.
 
-    Loans issued or returned on the day itself do not count, and loans with a count of 0 are left
-    out. The count is a running balance over each book's days, so loans are never paired up.
+    A single availability flag cannot show that a book is out several times at once. Loans issued
+    or returned on the day itself do not count, and loans with a count of 0 are left out. The count
+    is a running balance over each book's days, so loans are never paired up.
     """
     db = open_tables(spark, source)
     periods = with_known_period(all_loans(db).dropna(subset="isbn"), db)

@@ -23,7 +23,11 @@ from lendlake.sources.tables import Source, open_tables
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the null and repeated keys that pending inserts would bring into books and loans."""
+    """Find the null and repeated keys that pending inserts would bring into books and loans.
+
+    The stored rows are checked together with `book_intake` and `issue_requests`, in which a request
+    that was delivered twice counts once.
+    """
     db = open_tables(spark, source)
     requests = db[ISSUE_REQUESTS].select("request_seq", "issued_id").distinct()
     return stack(
@@ -40,7 +44,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_fine_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Check delivered fine slips for required values given as NULL and for oversized amounts."""
+    """Check delivered fine slips for required values given as NULL and for oversized amounts.
+
+    An amount is rounded to cents first. Unreadable lines and invalid values are not reported here;
+    `insert_fine_slips` quarantines them.
+    """
     slips = accepted(split_lines(open_tables(spark, source)[IMPORT_LINES], FINE_SLIPS))
     findings = [
         *integrity.not_null_findings(FINE_SLIPS.fields),

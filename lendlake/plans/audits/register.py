@@ -11,7 +11,10 @@ from lendlake.sources.tables import Source, open_tables
 
 
 def numbered_loan_register(spark: SparkSession, source: Source) -> DataFrame:
-    """Number all loans from 1 without gaps, by date with the undated last, then by id as text."""
+    """Number all loans from 1 without gaps, so that an auditor can tell that none is missing.
+
+    The order is by date, with the undated last, and then by id as text.
+    """
     loans = open_tables(spark, source)[LOANS].select("issued_id", "issued_date")
     numbered = assign_serial(loans, [F.asc_nulls_last("issued_date"), "issued_id"], "serial_no")
     return numbered.select("serial_no", *loans.columns)

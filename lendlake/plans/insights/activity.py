@@ -35,7 +35,7 @@ def daily_open_loans(
     """
     db = open_tables(spark, source)
     issued_by_end = all_loans(db).where(F.col("issued_date") <= end)
-    loans = with_known_period(with_known_branch(issued_by_end, db), db)
+    loans = with_known_branch(with_known_period(issued_by_end, db), db)
     back, overdue_from = F.col("return_date"), terms.first_overdue_date()
     turns_overdue = back.isNull() | (back > overdue_from)
     event_days = {
@@ -106,7 +106,10 @@ def rolling_active_members(
 
 
 def member_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what share of each month's new members borrows in that and each following month."""
+    """Show what share of each month's new members borrows in that and each following month.
+
+    `months_since` counts calendar months from registration; earlier loans are left out.
+    """
     db = open_tables(spark, source)
     members = db[MEMBERS].select("member_id", month_start("reg_date").alias("cohort")).dropna()
     months = dated_loans(db).select("member_id", month_start("issued_date").alias("month"))
@@ -137,7 +140,7 @@ def return_curve(
     """
     db = open_tables(spark, source)
     issued = all_loans(db).where(F.col("issued_date") <= run_date)
-    loans = with_known_period(with_book(issued, db, "category", how="inner"), db)
+    loans = with_book(with_known_period(issued, db), db, "category", how="inner")
     days_out = F.datediff(F.least("return_date", F.lit(run_date)), "issued_date")
     durations = loans.groupBy("category", days_out.alias("days_out")).agg(
         F.count("*").alias("watched"),

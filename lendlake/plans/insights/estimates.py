@@ -64,7 +64,7 @@ def approx_loan_days(spark: SparkSession, source: Source) -> DataFrame:
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     percentiles = F.percentile_approx(days, list(shares.values()), _RANK_ACCURACY)
     return (
-        with_returns(with_book(dated_loans(db), db, "category", how="inner"), db)
+        with_book(with_returns(dated_loans(db), db), db, "category", how="inner")
         .where(days >= 0)
         .groupBy("category")
         .agg(

@@ -31,12 +31,16 @@ def member_statements(
     run_date: date = BUSINESS_DATE,
     terms: LoanTerms = STANDARD_TERMS,
 ) -> DataFrame:
-    """Give every member, borrowing or not, one statement of loans, rent and unpaid fines."""
+    """Give every member, borrowing or not, one statement of loans, rent and unpaid fines.
+
+    A loan counts once however many returns or fines it has. A fine whose payment is unknown is
+    not taken to be unpaid.
+    """
     db = open_tables(spark, source)
-    priced = with_book(all_loans(db).dropna(subset="member_id"), db, "rental_price")
+    loans = with_fines(with_returns(all_loans(db).dropna(subset="member_id"), db), db)
     is_open = ~F.col("returned")
     totals = (
-        with_fines(with_returns(priced, db), db)
+        with_book(loans, db, "rental_price")
         .groupBy("member_id")
         .agg(
             F.count("*").alias("loans"),
@@ -63,7 +67,11 @@ def overdue_aging(
     run_date: date = BUSINESS_DATE,
     terms: LoanTerms = STANDARD_TERMS,
 ) -> DataFrame:
-    """Show each branch's open loans, borrowers and rent by how far the loans are past due."""
+    """Show each branch's open loans, borrowers and rent by how far the loans are past due.
+
+    The `age_band` is 'not_due', 'grace', 'overdue', 'over_a_year' or 'undated'. Loans without a
+    branch are summed up under a null `branch_id`.
+    """
     db = open_tables(spark, source)
     days = terms.days_past_due(run_date)
     age_band = (
@@ -143,10 +151,10 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     `grain` tells the subtotals from the groups of nulls: 'category', 'month', 'branch' or 'all'.
     """
     db = open_tables(spark, source)
-    priced = with_book(all_loans(db), db, "category", "rental_price", how="inner")
+    loans = with_branch(with_returns(all_loans(db), db), db)
     # The subtotals are taken from the finest totals, so each loan is aggregated once only.
     finest = (
-        with_returns(with_branch(priced, db), db)
+        with_book(loans, db, "category", "rental_price", how="inner")
         .groupBy("branch_id", month_start("issued_date").alias("issue_month"), "category")
         .agg(
             F.count("*").alias("loans"),

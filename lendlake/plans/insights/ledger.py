@@ -77,7 +77,6 @@ def read_ledger(spark: SparkSession, target: str | os.PathLike) -> DataFrame:
 
 
 def _ledger_rows(db: Tables) -> DataFrame:
-    # Returns and fines need a shuffle, so they are joined while the rows are still narrow.
     loans = with_fines(with_returns(all_loans(db), db), db)
     loans = with_member(with_branch(loans, db), db, "member_name")
     return (

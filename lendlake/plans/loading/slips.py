@@ -47,7 +47,8 @@ def insert_fine_slips(
     """Insert hand-written fines, numbered in the order of delivery, and return them.
 
     A slip that leaves out its date or payment is dated `run_date` and unpaid; an explicit NULL
-    is not replaced. Amounts are rounded to cents. Writes `fines` and a quarantine.
+    is not replaced. Amounts are rounded to cents. Slips carry no key, so one that is delivered
+    again is inserted again. Writes `fines` and a quarantine.
     """
     db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "insert_fine_slips", run_date=run_date) as run:

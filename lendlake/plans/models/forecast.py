@@ -31,8 +31,9 @@ def forecast_branch_loans(
     train_to: date = date(2024, 5, 3),
     days: int = 28,
 ) -> DataFrame:
-    """Forecast each branch's loans for the `days` days after `train_to`, beside the actual ones.
+    """Forecast each branch's daily loans, to plan desk staff.
 
+    The result covers the `days` days after `train_to`, with the actual loans beside each forecast.
     One Poisson regression learns the weekly rhythm, the seasons and the growth from all branches
     together. Each branch scales that curve by its own level, which follows recent weeks closely
     at a busy branch and slowly at a quiet one, where they are mostly noise.

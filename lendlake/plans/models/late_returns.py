@@ -41,7 +41,7 @@ def predict_late_returns(
     trains = F.col("issued_date") < train_before
     chosen = all_loans(db).where(trains | F.col("issued_date").between(start, end))
     late = F.coalesce(F.col("return_date") > terms.due_date(), F.lit(True))
-    described = with_returns(with_branch(with_book(chosen, db, "category"), db), db)
+    described = with_book(with_branch(with_returns(chosen, db), db), db, "category")
     loans, seen = measure(
         described.select("issued_id", "issued_date", late.alias("late"), *TRAITS),
         loans=F.count_if(trains),

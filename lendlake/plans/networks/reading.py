@@ -42,7 +42,7 @@ def book_influence(
 def reader_communities(
     spark: SparkSession, source: Source, *, min_gain: float = 0.005
 ) -> DataFrame:
-    """Find communities of members and books that are closely tied by loans.
+    """Find communities of members and books tied by loans, to plan stock and reading groups.
 
     One row per member and per book with a loan between known parties: `node_type`, `node_id` and
     its `loans`; its `community_id`, from 1 for the most members; and how many `community_members`

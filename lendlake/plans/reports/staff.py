@@ -69,10 +69,10 @@ def branch_performance(spark: SparkSession, source: Source) -> DataFrame:
     revenue, which is null for a branch that has earned nothing.
     """
     db = open_tables(spark, source)
-    priced = with_book(with_known_branch(all_loans(db), db), db, "rental_price", how="inner")
+    loans = with_known_branch(with_returns(all_loans(db), db), db)
     returned, returns = F.col("returned"), F.col("returns")
     return (
-        with_returns(priced, db)
+        with_book(loans, db, "rental_price", how="inner")
         .groupBy("branch_id")
         .agg(
             F.sum(F.when(returned, returns).otherwise(1)).alias("books_issued"),

@@ -7,8 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lendlake import Tables, latest_run
-from lendlake.operators.loans import all_loans, with_fines, with_returns
-from lendlake.plans import audits, loading, reports
+from lendlake.plans import audits, insights, loading, reports
 from lendlake.schema import BOOKS, EXCHANGED, FINES, MEMBERS, RETURNS, STORED
 from lendlake.sources.csv_files import read_csv
 from lendlake.sources.deliveries import read_delivery
@@ -155,5 +154,7 @@ def test_bucketed_tables_match_loans_and_returns_without_a_shuffle(spark, awkwar
         [("issued_status", 300), ("return_status", 320), ("fines", 60)],
     )
     db = Tables(spark, awkward).with_catalog("bucketed")
-    assert "Exchange" not in plan_of(with_fines(with_returns(all_loans(db), db), db))
-    assert_as_stated(reports.branch_performance(spark, db), reports.branch_performance, awkward)
+    for job in (reports.branch_performance, reports.overdue_loans, insights.member_statements):
+        report = job(spark, db)
+        assert "Exchange hashpartitioning(issued_id" not in plan_of(report)
+        assert_as_stated(report, job, awkward)

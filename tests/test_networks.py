@@ -13,7 +13,7 @@ from lendlake.operators.matching import first_come_matching
 from lendlake.operators.pagerank import pagerank
 from lendlake.operators.pairs import recurring_pairs
 from lendlake.plans.networks import book_influence, reader_communities
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, sql_table
 
 
 def exact_pagerank(nodes: list, edges: list[tuple], damping: float = 0.85) -> dict:
@@ -135,3 +135,21 @@ def test_communities_recover_reading_circles_despite_a_bestseller(spark, tables,
     assert sum(row.loans for row in rows) == 2 * (len(reads) - 2)
     for row in rows:
         assert row.community_members == len(found[row.community_id]) - row.community_books == 12
+
+
+def test_communities_are_tighter_than_grouping_by_category(spark, sample):
+    loans = sql_table(
+        sample,
+        """SELECT member_id, isbn, category AS book_group,
+                  mode(category) OVER (PARTITION BY member_id) AS member_group
+           FROM issued_status
+           JOIN members ON member_id = issued_member_id JOIN books ON isbn = issued_book_isbn""",
+    ).to_pandas()
+
+    def modularity(of_member, of_book) -> float:
+        by_chance = of_member.value_counts(normalize=True) * of_book.value_counts(normalize=True)
+        return (of_member == of_book).mean() - by_chance.sum()
+
+    found = dict(rows_of(reader_communities(spark, sample).select("node_id", "community_id")))
+    by_category = modularity(loans.member_group, loans.book_group)
+    assert modularity(loans.member_id.map(found), loans.isbn.map(found)) > by_category + 0.05
