@@ -1,7 +1,8 @@
 """Loading, upkeep, circulation and reporting jobs for a book lending service, on Apache Spark."""
 
+from lendlake.errors import Refusal
 from lendlake.policy import LoanTerms
 from lendlake.sources.runs import latest_run
 from lendlake.sources.tables import Tables
 
-__all__ = ["LoanTerms", "Tables", "latest_run"]
+__all__ = ["LoanTerms", "Refusal", "Tables", "latest_run"]

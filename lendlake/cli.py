@@ -12,12 +12,14 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.jobs import JOBS, Job, query
+from lendlake.errors import Refusal
+from lendlake.jobs import JOBS, Job
 from lendlake.session import get_session
 from lendlake.sources.scratch import clear_scratch
 from lendlake.sources.tables import Tables
+from lendlake.statements import STATEMENTS
 
-COMMANDS: dict[str, Job] = {**JOBS, "query": query}
+COMMANDS: dict[str, Job] = JOBS | {statement.__name__: statement for statement in STATEMENTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(options.output)
         else:
             result.show(options.show, truncate=False)
+    except Refusal as refusal:
+        raise SystemExit(str(refusal)) from refusal
     finally:
         clear_scratch(spark)
 

@@ -31,9 +31,9 @@ _VALUE_PATTERNS = {
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """Lines of fields that are each the bare word NULL or quoted, with inner quotes doubled.
+    """Lines of fields that are each a `bare` word or quoted, with inner quotes doubled.
 
-    `separator`, `opening` and `closing` are regular expressions.
+    `separator`, `opening`, `closing` and `bare` are regular expressions.
     """
 
     quote: str
@@ -41,12 +41,13 @@ class RecordFormat:
     null_tokens: tuple[str, ...]
     opening: str = ""
     closing: str = ""
+    bare: str = NULL_WORD
 
     def tokens(self, line: Column) -> Column:
         """The fields of a line as written, quotes included, or null if the line is malformed."""
         q = self.quote
         # Possessive quantifiers keep matching linear and off the stack, however long the line.
-        token = f"(?:{NULL_WORD}|{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q})"
+        token = f"(?:{self.bare}|{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q})"
         whole = rf"\A{self.opening}{token}(?:{self.separator}{token})*+{self.closing}\z"
         return F.when(line.rlike(whole), F.regexp_extract_all(line, F.lit(token), 0))
 
@@ -54,6 +55,8 @@ class RecordFormat:
         """The text that a token stands for."""
         inner = token.substr(F.lit(2), F.length(token) - 2)
         text = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
+        if self.bare != NULL_WORD:
+            text = F.when(token.startswith(self.quote), text).otherwise(token)
         return F.when(~token.isin(*self.null_tokens), text)
 
 
@@ -61,6 +64,15 @@ CSV = RecordFormat(quote='"', separator=",", null_tokens=(NULL_WORD, f'"{NULL_WO
 SQL_TUPLE = RecordFormat(
     quote="'", separator=", *+", null_tokens=(NULL_WORD,), opening=r"\(", closing=r"\)[,;] *+"
 )
+# A tuple as people write it: freely spaced, with bare numbers, and maybe the last of its script.
+SCRIPT_ROW = RecordFormat(
+    quote="'",
+    separator=r"\s*+,\s*+",
+    null_tokens=("NULL", "Null", "null"),
+    opening=r"\(\s*+",
+    closing=r"\s*+\)\s*+[,;]?\s*+",
+    bare=f"NULL|Null|null|{_NUMBER}",
+)
 
 
 def _well_formed(text: Column, data_type: T.DataType) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.errors import Refusal
 from lendlake.functions.logic import any_of, differs
 from lendlake.functions.text import cut_padding, exceeds
 from lendlake.operators.integrity import check_primary_key
@@ -20,7 +21,7 @@ from lendlake.schema import REASON, TableSpec, children_of
 from lendlake.sources.tables import Tables
 
 
-class ConstraintViolation(ValueError):
+class ConstraintViolation(Refusal):
     """A change was refused as a whole."""
 
 
@@ -45,6 +46,12 @@ def insert_rows(
     db: Tables, spec: TableSpec, rows: DataFrame, today: date = BUSINESS_DATE
 ) -> Tables:
     """Insert all rows, or raise if any breaks a constraint. Columns may be left out."""
+    return db.replace({spec: appended(db, spec, checked_rows(db, spec, rows, today))})
+
+
+def checked_rows(db: Tables, spec: TableSpec, rows: DataFrame, today: date) -> DataFrame:
+    """Rows as an insert would store them. Raises if any of them breaks a constraint."""
+    _raise_on_unknown(rows.columns, spec)
     if spec.fields[0].serial and spec.key not in rows.columns:
         rows = with_new_keys(rows, db, spec, rows.columns)
     complete = fill_defaults(rows, spec, today)
@@ -58,7 +65,7 @@ def insert_rows(
     bad_rows = refused(screened.rows).select(F.col(spec.key).cast("string"), REASON)
     bad_keys = check_primary_key(screened.offered, spec).select("row_key", "rule")
     _raise_on_any(bad_rows.union(bad_keys), f"Insert into {spec.name}")
-    return db.replace({spec: appended(db, spec, screened.offered)})
+    return screened.offered.select(spec.columns)
 
 
 def absent_rows(table: DataFrame, offered: DataFrame, key: str, order: str) -> DataFrame:
@@ -82,6 +89,7 @@ def update_rows(
     db: Tables, spec: TableSpec, condition: Column, values: Mapping[str, object]
 ) -> Tables:
     """Update all rows for which `condition` is true, or raise if that breaks a constraint."""
+    _raise_on_unknown(values, spec)
     if spec.key in values:
         raise ConstraintViolation(f"The key of {spec.name} cannot be updated.")
     limits = {name: limit for name, limit in spec.limits.items() if name in values}
@@ -177,6 +185,11 @@ def delete_where(db: Tables, spec: TableSpec, condition: Column) -> Tables:
     return db.replace(delete_cascade(db, spec, judged))
 
 
+def _raise_on_unknown(columns: Iterable[str], spec: TableSpec) -> None:
+    if unknown := [name for name in columns if name not in spec.columns]:
+        raise ConstraintViolation(f"The table {spec.name} has no column {' or '.join(unknown)}.")
+
+
 def _raise_on_any(violations: DataFrame, change: str) -> None:
     examples = [f"{key!r}: {reason}" for key, reason in violations.take(5)]
     if examples:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import flag_matches, lookup
+from lendlake.operators.sizes import for_shuffle
 from lendlake.schema import BOOKS, BRANCH, EMPLOYEES, FINES, LOANS, MEMBERS, RETURNS, TableSpec
 from lendlake.sources.tables import Tables
 
@@ -115,4 +116,4 @@ def with_known_period(loans: DataFrame, db: Tables) -> DataFrame:
 
 def _join_returns(loans: DataFrame, per_loan: DataFrame, how: str) -> DataFrame:
     """There are about as many returns as loans, so a broadcast would never pay."""
-    return loans.join(per_loan.hint("merge"), "issued_id", how)
+    return loans.join(for_shuffle(per_loan), "issued_id", how)

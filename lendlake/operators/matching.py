@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.components import connected_components
 from lendlake.operators.lookup import lookup
-from lendlake.operators.ordering import stack
+from lendlake.operators.ordering import number_within, stack
 from lendlake.sources.scratch import LoopState, materialize
 
-# The most claims that are ever walked through in one task.
+# The passes after which the claims still open are taken to stand in long chains.
+QUICK_PASSES = 6
+# The most claims of one contest that a pass walks through.
 WALK_LENGTH = 500_000
 
 
@@ -23,19 +24,22 @@ def first_come_matching(
 
     A claim that is the earliest on both its sides must win, and its rivals must lose. Passes of
     that rule settle most claims at once (Blelloch, Fineman and Shun, 2012), but only two claims
-    per pass of a chain in which each waits for the one before. So after a pass that settles less
-    than half, the earliest `walk_length` open claims, which no other claim can affect, are walked
-    through in order. The result is exact either way.
+    per pass of a chain in which each waits for the one before. So what the first passes leave is
+    split into contests that cannot affect each other, and every second pass from then on walks
+    through the earliest `walk_length` open claims of each contest. The result is exact either way.
     """
     state = LoopState(claims=F.count("*"))
     pending = state.save(claims)
-    won, stalled = [], False
-    while before := state.measured["claims"]:
-        if stalled:
-            winners = _walk(pending.orderBy(order).limit(walk_length), order, left, right)
+    won = []
+    while state.measured["claims"]:
+        slow_passes = len(won) - QUICK_PASSES
+        if slow_passes == 0:
+            pending = state.save(_with_contest(pending, order, left, right))
+        if slow_passes >= 0 and slow_passes % 2 == 0:
+            winners = _walk_contests(pending, order, left, right, walk_length)
         else:
             winners = _earliest_on_both_sides(pending, order, left, right)
-        won.append(materialize(winners))
+        won.append(materialize(winners.select(claims.columns)))
         still_open = pending
         for side in (left, right):
             taken = won[-1].select(side)
@@ -43,7 +47,6 @@ def first_come_matching(
                 still_open, taken, side, "left_anti", spread_by=order, keys_from=pending
             )
         pending = state.save(still_open)
-        stalled = not stalled and 2 * state.measured["claims"] > before
     return stack(won) if won else pending
 
 
@@ -52,19 +55,34 @@ def _earliest_on_both_sides(claims: DataFrame, order: str, left: str, right: str
     for side in (left, right):
         earliest = claims.groupBy(side).agg(F.min(order).alias(order))
         winners = winners.join(earliest.select(order), order, "left_semi")
-    return winners.select(claims.columns)
+    return winners
+
+
+def _with_contest(claims: DataFrame, order: str, left: str, right: str) -> DataFrame:
+    """Add `_contest`, which a claim shares with its rivals, with theirs, and so on."""
+    # Even hashes stand for one side and odd ones for the other. A collision only joins contests.
+    ends = F.xxhash64(left).bitwiseAND(-2).alias("_end"), F.xxhash64(right).bitwiseOR(1)
+    contests = connected_components(claims.select(*ends).toDF("a", "b"))
+    named = contests.select("node", "component").toDF("_end", "_contest")
+    return lookup(claims.select("*", ends[0]), named, "_end", spread_by=order).drop("_end")
+
 
+def _walk_contests(claims: DataFrame, order: str, left: str, right: str, length: int) -> DataFrame:
+    """The winners among the earliest claims of each contest, which no later claim can affect."""
 
-def _walk(claims: DataFrame, order: str, left: str, right: str) -> DataFrame:
-    def take_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken_left, taken_right = set(), set()
-        for batch in batches:
-            wins = []
-            for one, other in zip(batch[left], batch[right]):
-                wins.append(one not in taken_left and other not in taken_right)
-                if wins[-1]:
-                    taken_left.add(one)
-                    taken_right.add(other)
-            yield batch.loc[wins]
+    def take_in_turn(contest: pd.DataFrame) -> pd.DataFrame:
+        taken_left, taken_right, winners = set(), set(), []
+        for turn, one, other in sorted(zip(contest[order], contest[left], contest[right])):
+            if one not in taken_left and other not in taken_right:
+                taken_left.add(one)
+                taken_right.add(other)
+                winners.append(turn)
+        return pd.DataFrame({order: winners})
 
-    return claims.coalesce(1).sortWithinPartitions(order).mapInPandas(take_in_turn, claims.schema)
+    turns = (
+        number_within(claims.select("_contest", order, left, right), "_contest", [order], "_place")
+        .where(F.col("_place") <= length)
+        .groupBy("_contest")
+        .applyInPandas(take_in_turn, claims.select(order).schema)
+    )
+    return claims.join(turns, order, "left_semi")

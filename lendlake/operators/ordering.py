@@ -86,3 +86,24 @@ def with_neighbour(numbered: DataFrame, serial: str, offset: int, **columns: str
         .where(F.col("_block") == own)
         .drop("_block")
     )
+
+
+def with_running_max(rows: DataFrame, key: str, position: str, **values: Column) -> DataFrame:
+    """Add the greatest of each value up to the row's `position`, a non-null number, in its key.
+
+    A key may have too many rows for one task. So they are cut into blocks, and each block gets an
+    extra first row with what the blocks before it have reached.
+    """
+    block_no = F.floor(F.col(position) / ROWS_PER_BLOCK)
+    blocked = rows.withColumns({**values, "_block": block_no})
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = blocked.groupBy(key, "_block").agg(
+        *[F.max(F.max(name)).over(before).alias(name) for name in values]
+    )
+    so_far = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first(position))
+    return (
+        blocked.unionByName(reached, allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(so_far) for name in values})
+        .dropna(subset=position)
+        .drop("_block")
+    )

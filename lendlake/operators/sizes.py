@@ -1,4 +1,4 @@
-"""Deciding by size which side of a join may be broadcast.
+"""Deciding by size which side of a join may be broadcast or held in memory.
 
 The limit is the session's `spark.sql.autoBroadcastJoinThreshold`, and the sizes are those that
 Spark derives from the input files.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.skew import shuffle_partitions
 from lendlake.sources.scratch import materialize
 
 # Two sizes, as shares of the limit.
@@ -27,8 +28,15 @@ def broadcast_pays(table: DataFrame, other_side: DataFrame) -> bool:
 
 
 def for_shuffle(table: DataFrame) -> DataFrame:
-    """Overrule a broadcast that Spark would choose from the estimate alone."""
-    return table.hint("merge") if _estimated_bytes(table) <= _limit(table) else table
+    """A table with one row per key, made ready for a join that shuffles both sides.
+
+    While each task's share is well within the limit, it is held in a hash table, so that neither
+    side is sorted. That also overrules a broadcast that Spark would choose from the estimate
+    alone. A larger table is left to the sort-merge join, which can spill.
+    """
+    limit = _limit(table)
+    fits = _estimated_bytes(table) <= max(limit, limit * _WELL_WITHIN * shuffle_partitions(table))
+    return table.hint("shuffle_hash") if fits else table
 
 
 def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Getting rows in and out: first load, deliveries of text files, and the CSV export."""
 
 from lendlake.plans.loading.export import back_up_tables, export_csv_files
-from lendlake.plans.loading.imports import import_csv_files, load_member_values, read_books_csv
+from lendlake.plans.loading.imports import (
+    import_csv_files,
+    import_insert_scripts,
+    load_member_values,
+    read_books_csv,
+)
 from lendlake.plans.loading.reconcile import reconcile_returns_csv
 from lendlake.plans.loading.setup import bucket_loan_tables, create_and_load_tables, explore_tables
 from lendlake.plans.loading.slips import insert_fine_slips, insert_return_slips
@@ -13,6 +18,7 @@ __all__ = [
     "explore_tables",
     "export_csv_files",
     "import_csv_files",
+    "import_insert_scripts",
     "insert_fine_slips",
     "insert_return_slips",
     "load_member_values",

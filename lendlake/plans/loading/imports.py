@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from lendlake.sources.deliveries import (
     with_delivery,
 )
 from lendlake.sources.runs import QUARANTINE, Run, Target, start_run
+from lendlake.sources.scripts import read_script_rows, script_rows
 from lendlake.sources.tables import Source, Tables, open_tables
 
 
@@ -34,24 +36,28 @@ def import_csv_files(
     wherever they stand in the delivery. Writes the six tables and `quarantine/<table>`.
     """
     db = with_delivery(open_tables(spark, source), delivery)
+    lines = {spec: read_lines(db[IMPORT_LINES], FileKind.of_table(spec)) for spec in EXCHANGED}
     with start_run(db, target, "import_csv_files") as run:
-        screenings = side_by_side(spark, partial(_screen_keys, run, db), EXCHANGED)
-        grown, tables, quarantines = db, {}, []
-        for wave in load_waves(EXCHANGED):
-            due = [lines for lines in screenings if lines.spec in wave]
-            found = side_by_side(spark, partial(_quarantine, run, grown), due)
-            for lines, refusals in zip(due, found):
-                loaded = lines.offered.join(refusals, "line_id", "left_anti")
-                grown = grown.replace({lines.spec: appended(db, lines.spec, loaded)})
-                tables.update(db.appending(run, lines.spec, loaded))
-            quarantines += found
-        run.write_all(tables)
-    delivered = stack(lines.offered.select("line_id", "file_kind") for lines in screenings)
-    return delivered.join(stack(quarantines).select("line_id", REASON), "line_id", "left").select(
-        "line_id",
-        F.col("file_kind").alias("table_name"),
-        F.coalesce(REASON, F.lit("loaded")).alias("outcome"),
-    )
+        return stack(_import(run, db, lines))
+
+
+def import_insert_scripts(
+    spark: SparkSession, source: Source, *, target: Target = None, delivery: Delivery = None
+) -> DataFrame:
+    """Import the literal rows of SQL insert scripts, and give the outcome of every line.
+
+    A script may fill any of the six tables, and list their columns in any order or in part. Each
+    row stands or falls alone, by the rules of `import_csv_files`. A line may also be 'not_a_row',
+    or be under a statement with an 'unknown_table' or 'bad_columns'. Writes the tables that the
+    scripts name, `quarantine/<table>`, and `quarantine/scripts` for the lines without a table.
+    """
+    db = with_delivery(open_tables(spark, source), delivery)
+    with start_run(db, target, "import_insert_scripts") as run:
+        rows = run.write("script_rows", script_rows(db[IMPORT_LINES]))
+        strays = run.write(f"{QUARANTINE}/scripts", refused_lines(rows))
+        named = rows.agg(F.collect_set("table_name")).first()[0]
+        lines = {spec: read_script_rows(rows, spec) for spec in EXCHANGED if spec.name in named}
+        return stack([*_import(run, db, lines), _outcomes(strays, None)])
 
 
 def read_books_csv(
@@ -78,26 +84,51 @@ def load_member_values(
     """
     db = with_delivery(open_tables(spark, source), delivery)
     with start_run(db, target, "load_member_values") as run:
-        parsed = _parse(run, db, MEMBERS, MEMBER_VALUES)
+        parsed = _parse(run, MEMBERS, read_lines(db[IMPORT_LINES], MEMBER_VALUES))
         judged = screen(parsed, MEMBERS, "line_id").refuse_repeated_keys().rows
         loaded = accepted(judged).select("line_id", *MEMBERS.columns)
         run.write_all({MEMBERS.name: loaded.drop("line_id"), QUARANTINE: refused_lines(judged)})
     return loaded
 
 
-def _parse(run: Run, db: Tables, spec: TableSpec, kind: FileKind | None = None) -> DataFrame:
-    """Read a table's lines once, and apply the rules that need nothing but the line itself."""
-    lines = screen(read_lines(db[IMPORT_LINES], kind or FileKind.of_table(spec)), spec, "line_id")
-    return run.write(f"parsed/{spec.name}", lines.refuse_long_text().refuse_null_keys().rows)
+def _import(run: Run, db: Tables, lines: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
+    """Append to each table those of its lines that keep all rules; return the outcomes of each."""
+
+    def screen_keys(spec: TableSpec) -> Screening:
+        parsed = screen(_parse(run, spec, lines[spec]), spec, "line_id")
+        return parsed.refuse_repeated_keys().refuse_stored_keys(db)
 
+    # Only the rules on links must wait until a table's parents have been judged.
+    screenings = side_by_side(run.spark, screen_keys, lines)
+    grown, tables, outcomes = db, {}, []
+    for wave in load_waves(tuple(lines)):
+        due = [screening for screening in screenings if screening.spec in wave]
+        found = side_by_side(run.spark, partial(_quarantine, run, grown), due)
+        for screening, refusals in zip(due, found):
+            spec, offered = screening.spec, screening.offered.drop(REASON)
+            judged = offered.join(refusals.select("line_id", REASON), "line_id", "left")
+            grown = grown.replace({spec: appended(db, spec, accepted(judged))})
+            tables.update(db.appending(run, spec, accepted(judged)))
+            outcomes.append(_outcomes(judged, spec.name))
+    run.write_all(tables)
+    return outcomes
 
-def _screen_keys(run: Run, db: Tables, spec: TableSpec) -> Screening:
-    """A table's lines under all rules but those on links, which must wait for its parents."""
-    lines = screen(_parse(run, db, spec), spec, "line_id")
-    return lines.refuse_repeated_keys().refuse_stored_keys(db)
+
+def _parse(run: Run, spec: TableSpec, lines: DataFrame) -> DataFrame:
+    """Read a table's lines once, and apply the rules that need nothing but the line itself."""
+    screening = screen(lines, spec, "line_id").refuse_long_text().refuse_null_keys()
+    return run.write(f"parsed/{spec.name}", screening.rows)
 
 
 def _quarantine(run: Run, parents: Tables, lines: Screening) -> DataFrame:
     """Check the links of a table's lines, and write down all that were refused for any reason."""
     refusals = refused_lines(lines.refuse_orphans(parents).rows)
     return run.write(f"{QUARANTINE}/{lines.spec.name}", refusals)
+
+
+def _outcomes(judged: DataFrame, table_name: str | None) -> DataFrame:
+    return judged.select(
+        "line_id",
+        F.lit(table_name).cast("string").alias("table_name"),
+        F.coalesce(REASON, F.lit("loaded")).alias("outcome"),
+    )

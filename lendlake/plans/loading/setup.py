@@ -55,7 +55,8 @@ def bucket_loan_tables(
     Most reports match loans with returns, and that is their largest shuffle. On the state
     `tables.with_catalog(database)` they need none for it. A bucket is read by one task, so look at
     the returned `largest_bucket` of each table first: if it is a large part of the `row_count`,
-    the plain tables serve better. `buckets` defaults to the session's shuffle partitions.
+    the plain tables serve better. `buckets` defaults to the session's shuffle partitions, and
+    should not be much less, as joins reckon a task's memory by that number.
     """
     db = open_tables(spark, source)
     buckets = buckets or shuffle_partitions(db[LOANS])

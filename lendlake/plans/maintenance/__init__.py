@@ -5,6 +5,7 @@ from lendlake.plans.maintenance.addresses import (
     member_address_history,
     update_member_addresses,
 )
+from lendlake.plans.maintenance.compaction import compact_tables
 from lendlake.plans.maintenance.counts import refresh_book_loan_counts
 from lendlake.plans.maintenance.deletions import (
     delete_cascade_fines,
@@ -21,6 +22,7 @@ from lendlake.plans.maintenance.upkeep import run_maintenance
 
 __all__ = [
     "address_at_loan",
+    "compact_tables",
     "delete_cascade_fines",
     "delete_loans",
     "delete_unreferenced_rows",

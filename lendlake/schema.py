@@ -10,6 +10,8 @@ from datetime import date
 
 from pyspark.sql import types as T
 
+from lendlake.errors import Refusal
+
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 LONG = T.LongType()
@@ -215,6 +217,13 @@ STORED = (*EXCHANGED, FINES)
 FEEDS = (ISSUE_REQUESTS, BOOK_INTAKE, ADDRESS_CHANGES, DELETE_REQUESTS, IMPORT_LINES)
 
 
+def stored_table(name: str) -> TableSpec:
+    specs = {spec.name: spec for spec in STORED}
+    if name not in specs:
+        raise Refusal(f"{name} is none of the stored tables: {', '.join(specs)}.")
+    return specs[name]
+
+
 def children_of(parent: TableSpec) -> list[tuple[TableSpec, Link]]:
     """The stored tables that point at `parent`, each with its foreign key."""
     return [(spec, link) for spec in STORED for link in spec.links if link.parent == parent]

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.errors import Refusal
 from lendlake.sources import files
 from lendlake.sources.runs import Run, published_runs
 
 
-class TableExists(RuntimeError):
+class TableExists(Refusal):
     """A table was to be created under a name that is taken."""
 
 

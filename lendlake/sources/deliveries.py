@@ -54,6 +54,8 @@ FINE_SLIPS = FileKind(
 )
 MEMBER_VALUES = FileKind("member_values", MEMBERS.fields, SQL_TUPLE)
 FILE_KINDS = (*map(FileKind.of_table, EXCHANGED), RETURN_SLIPS, FINE_SLIPS, MEMBER_VALUES)
+# The kind of a script that may hold rows for any of the tables.
+INSERT_SCRIPT = "insert_script"
 
 
 def with_delivery(db: Tables, delivery: Delivery) -> Tables:
@@ -69,15 +71,18 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files under a folder, numbered in the order of their paths.
 
     A file's kind is the one that begins its name or that of its folder, as in `books_0007.csv` or
-    `books.csv/part-0`. Files of no known kind are left out.
+    `books.csv/part-0`. Any `.sql` file is a script. Files of no known kind are left out.
     """
     names = "|".join(kind.name for kind in FILE_KINDS)
-    kind = F.regexp_extract("_metadata.file_path", rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
+    path = F.col("_metadata.file_path")
+    named = F.regexp_extract(path, rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
+    is_script = path.endswith(".sql") & (named != MEMBER_VALUES.name)
+    kind = F.when(is_script, INSERT_SCRIPT).otherwise(named)
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True)
         .where(kind != "")
         .select(
-            F.col("_metadata.file_path").alias("file_name"),
+            path.alias("file_name"),
             kind.alias("file_kind"),
             F.col("value").alias("line"),
             # A large file is read in blocks by several tasks. Each sees its lines in order.
@@ -126,15 +131,20 @@ def split_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -
 
 
 def read_lines(lines: DataFrame, kind: FileKind, today: date = BUSINESS_DATE) -> DataFrame:
-    """Like `split_lines`, with typed columns. Text that is not of its type is a 'bad_value'."""
+    """Like `split_lines`, with typed columns."""
+    return with_types(split_lines(lines, kind, today), kind.fields)
+
+
+def with_types(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Turn the text of each field into a value. Text that is not of its type is a 'bad_value'."""
     values = {
         field.name: typed_value(F.col(field.name), field.type)
-        for field in kind.fields
+        for field in fields
         if field.type != TEXT
     }
     invalid = any_of(F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     reason = F.coalesce(REASON, F.when(invalid, "bad_value"))
-    return split_lines(lines, kind, today).withColumns({**values, REASON: reason})
+    return texts.withColumns({**values, REASON: reason})
 
 
 def refused_lines(screened: DataFrame) -> DataFrame:

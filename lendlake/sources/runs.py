@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.concurrency import side_by_side
+from lendlake.errors import Refusal
 from lendlake.sources import files
 from lendlake.sources.scratch import shared_folder
 
@@ -37,21 +38,29 @@ QUARANTINE = "quarantine"
 _log = logging.getLogger(__name__)
 
 
+class Overtaken(Refusal):
+    """Another job has changed the stored tables that a run was computed from."""
+
+
 class Run:
     """A folder of tables that are each written once. Leaving its `with` block publishes it."""
 
-    def __init__(self, spark: SparkSession, target: str, name: str):
+    def __init__(self, spark: SparkSession, target: str, name: str, source: Tables | None = None):
         self.spark = spark
         self.target = target
         self.folder = f"{target}/{name}"
+        self._source = source
 
     def __enter__(self) -> Run:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None and not self.is_published():
-            files.create(self.spark, f"{self.folder}/_PUBLISHED")
-            _log.info("Published %s", self.folder)
+        if error is not None or self.is_published():
+            return
+        if self._source and (rival := self._source.rival_of(self)):
+            raise Overtaken(f"{rival.folder} has changed the tables meanwhile; run the job again.")
+        files.create(self.spark, f"{self.folder}/_PUBLISHED")
+        _log.info("Published %s", self.folder)
 
     def is_published(self) -> bool:
         return files.exists(self.spark, f"{self.folder}/_PUBLISHED")
@@ -101,19 +110,20 @@ class Run:
 def start_run(db: Tables, target: Target, job: str, **parameters: object) -> Run:
     """Open the next run under `target`, or the last one if it is the same work left unfinished.
 
-    Without a target, the run goes to a new folder inside the cluster's shared folder.
-    One target takes one job at a time.
+    Without a target, the run goes to a new folder inside the cluster's shared folder. One target
+    takes one job at a time. If two change its stored tables all the same, the one that finishes
+    second raises Overtaken instead of undoing the changes of the first.
     """
     spark = db.spark
     target = resolve_target(spark, target, job)
     described = {"job": job, "parameters": parameters, "input": db.fingerprint()}
     description = json.dumps(described, default=str, indent=2)
     number = max(files.numbers(spark, target, "run-"), default=0)
-    last = _numbered(spark, target, number)
+    last = _numbered(spark, target, number, db)
     if number and not last.is_published() and last.description() == json.loads(description):
         _log.info("Resuming %s", last.folder)
         return last
-    run = _numbered(spark, target, number + 1)
+    run = _numbered(spark, target, number + 1, db)
     files.create(spark, f"{run.folder}/_RUN.json", description)
     return run
 
@@ -139,5 +149,5 @@ def latest_run(spark: SparkSession, target: str | os.PathLike) -> Run:
     return run
 
 
-def _numbered(spark: SparkSession, target: str, number: int) -> Run:
-    return Run(spark, target, f"run-{number:06d}")
+def _numbered(spark: SparkSession, target: str, number: int, source: Tables | None = None) -> Run:
+    return Run(spark, target, f"run-{number:06d}", source)

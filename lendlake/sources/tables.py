@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.errors import Refusal
 from lendlake.schema import FEEDS, STORED, TableSpec
 from lendlake.sources import files
 from lendlake.sources.runs import Run, published_runs, start_run
@@ -21,7 +22,7 @@ from lendlake.sources.runs import Run, published_runs, start_run
 _ADDED = ".added"
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(Refusal):
     """The files of a table do not have its declared columns and types."""
 
 
@@ -102,6 +103,14 @@ class Tables:
 
         return self.replace({spec: written(spec) for spec in specs})
 
+    def rival_of(self, run: Run) -> Run | None:
+        """If `run` changes stored tables, another that did so there after this state was opened."""
+        if run.target not in self._folders or not _changes_stored_tables(run):
+            return None
+        published = published_runs(self.spark, run.target)
+        unseen = (other for other in published if other.folder not in self._folders)
+        return next(filter(_changes_stored_tables, unseen), None)
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which goes on with the files added later."""
         if spec in self._given or len(self._parts(spec)) > 1:
@@ -174,3 +183,7 @@ def load_values(
     texts = [[None if value is None else str(value) for value in row] for row in rows]
     literal = spark.createDataFrame(texts, ", ".join(f"{field.name} string" for field in fields))
     return literal.select([F.col(field.name).cast(field.type) for field in fields])
+
+
+def _changes_stored_tables(run: Run) -> bool:
+    return any(run.has(spec.name) or run.has(spec.name + _ADDED) for spec in STORED)

@@ -74,11 +74,18 @@ def test_flags_do_not_depend_on_what_is_expected(spark, rows, table, usually, th
 
 def test_a_table_near_the_limit_is_broadcast_only_to_many_more_rows(spark):
     table = spark.range(1_000_000).toDF("key")
-    for size, expected in [(1_000_000, "SortMergeJoin"), (100_000_000, "BroadcastHashJoin")]:
+    for size, expected in [(1_000_000, "ShuffledHashJoin"), (100_000_000, "BroadcastHashJoin")]:
         rows = spark.range(size).toDF("key")
         assert expected in plan_of(lookup(rows, table, "key", "left_anti", spread_by="key"))
 
 
+def test_a_table_is_hashed_only_while_the_share_of_a_task_is_small(spark):
+    keys = spark.range(5_000_000).toDF("key")
+    for tasks, expected in [(8, "SortMergeJoin"), (64, "ShuffledHashJoin")]:
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            assert expected in plan_of(lookup(keys, keys, "key", "left_anti", spread_by="key"))
+
+
 def test_a_small_aggregate_of_a_large_table_is_found_to_be_small(spark, rows):
     with settings(spark, {THRESHOLD: "20k"}):
         totals = rows.groupBy((F.col("id") % 2).alias("parity")).count()

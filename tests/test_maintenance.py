@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendlake import Tables, latest_run
-from lendlake.plans import audits, maintenance, reports
-from lendlake.schema import BOOKS, FINES, LOANS, MEMBERS
+from lendlake.plans import audits, circulation, maintenance, reports
+from lendlake.schema import BOOKS, FINES, LOANS, MEMBERS, STORED
+from tests.awkward import awkward_tables
 from tests.support import SPECS, assert_as_stated, assert_same_rows, rows_of, sql_rows, stopped_at
 
 
@@ -132,3 +134,17 @@ def test_corrections_change_only_the_listed_books_for_good(spark, awkward, tmp_p
     changed = after()[BOOKS].exceptAll(Tables(spark, awkward)[BOOKS])
     assert_same_rows([book[:1] for book in rows_of(changed)], listed)
     assert job(spark, after()).isEmpty()
+
+
+def test_compaction_keeps_all_rows_in_one_run_of_sorted_files(spark, tables, large):
+    lake = tables(**awkward_tables())
+    circulation.assess_late_fines(spark, lake, target=lake)
+    before = Tables(spark, lake)
+    maintenance.compact_tables(spark, lake, target=lake)
+    for spec in STORED:
+        assert_same_rows(Tables(spark, lake)[spec], before[spec])
+        assert all("run-000002" in path for path in Tables(spark, lake)[spec].inputFiles())
+    files = sorted(lake.glob("run-000002/issued_status.parquet/part-*"))
+    days = [day for path in files for day in pq.read_table(path)["issued_date"].to_pylist() if day]
+    assert len(files) > 1
+    assert days == sorted(days)

@@ -52,7 +52,8 @@ def test_matching_equals_taking_the_claims_one_by_one(spark, large, walk_length)
     draw = random.Random(2)
     chain = [(1000 + step // 2, 1000 + (step + 1) // 2) for step in range(90)]
     crowd = [(draw.choice([0, draw.randrange(30)]), draw.randrange(30)) for _ in range(120)]
-    claims = [(turn, *claim) for turn, claim in enumerate(chain + crowd)]
+    interleaved = [(a + shift, b + shift) for a, b in chain[1:30] for shift in (100, 200)]
+    claims = [(turn, *claim) for turn, claim in enumerate(chain + crowd + interleaved)]
     winners = []
     for claim in claims:
         if all(claim[1] != won[1] and claim[2] != won[2] for won in winners):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake import Tables, latest_run
 from lendlake.schema import BOOKS, MEMBERS
-from lendlake.sources.runs import start_run
+from lendlake.sources.runs import Overtaken, start_run
 from lendlake.sources.scratch import LoopState, clear_scratch, materialize, shared_folder
 from tests.support import add_file, assert_same_rows, stopped_at
 
@@ -62,6 +62,25 @@ def test_each_table_comes_from_the_newest_published_run_that_has_it(spark, table
     assert at_first[BOOKS].count() == 3
 
 
+def test_a_job_cannot_undo_changes_that_were_published_after_it_began(spark, tables):
+    lake = tables(books=[("i1",), ("i2",)])
+    at_first = Tables(spark, lake)
+
+    def write(db, name, condition):
+        with start_run(db, lake, "write") as run:
+            run.write(name, db[BOOKS].where(condition))
+
+    # Reports neither stand in the way of a change nor are held up by one.
+    write(at_first, "report", "true")
+    write(at_first, "books", "isbn != 'i1'")
+    write(at_first, "report", "true")
+    with pytest.raises(Overtaken, match="run-000002"):
+        write(at_first, "books", "isbn != 'i2'")
+    assert_same_rows(Tables(spark, lake)[BOOKS].select("isbn"), [("i2",)])
+    write(Tables(spark, lake), "books", "isbn != 'i2'")
+    assert Tables(spark, lake)[BOOKS].isEmpty()
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_files_are_removed(spark):
     session = spark.newSession()
     bystander = Path(shared_folder(session)) / "someone-elses-file"
