@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import lookup
 from lendlake.sources.scratch import LoopState, materialize
 
+# The most Arrow batches, of 10,000 edges by default, that a task holds at once.
+BATCHES_PER_CHUNK = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` joined to another by two-column `edges`: its `component` and that `size`.
 
     A component is named after its smallest node. In each pass, every node merges into the one
-    among itself and its neighbours that a hash ranks first. That shrinks any graph by a constant
-    share, so even a long path takes only a logarithmic number of ever smaller passes.
+    that a hash ranks first among those it can reach within one chunk of edges. However the edges
+    are dealt out, those include its neighbours, which shrinks any graph by a constant share. So
+    even a long path takes a logarithmic number of passes, and ever fewer chunks reach ever further.
     """
     state = LoopState(edges=F.count("*"))
     graph = state.save(_simple_graph(edges))
     merges = []
     while state.measured["edges"]:
-        merge = materialize(_first_in_neighbourhood(graph, seed=len(merges)))
+        merge = materialize(_first_within_reach(graph, seed=len(merges)))
         merges.append(merge)
         moved = lookup(graph, merge.toDF("a", "new_a"), "a", spread_by="b")
         moved = lookup(moved, merge.toDF("b", "new_b"), "b", spread_by="a", keys_from=graph)
@@ -43,10 +53,33 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _first_in_neighbourhood(graph: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("label"))
+def _first_within_reach(graph: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `label` of the first-ranked node that a chunk of edges ties it to."""
+
+    # Nested functions travel with the task, so executors need no copy of this package.
+    def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        lowest = np.arange(nodes)
+        while not np.array_equal(one := lowest[a], other := lowest[b]):
+            np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(onward := lowest[lowest], lowest):
+                lowest = onward
+        return lowest
+
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            edges = pa.Table.from_batches(chunk)
+            ends = [pa.table({"node": edges[end], "rank": edges[f"rank_{end}"]}) for end in "ab"]
+            distinct = pa.concat_tables(ends).group_by(["node", "rank"], use_threads=False)
+            nodes = distinct.aggregate([]).sort_by("rank")
+            a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in "ab")
+            firsts = nodes.take(lowest_connected(a, b, len(nodes)))
+            labels = {"node": nodes["node"], "rank": firsts["rank"], "label": firsts["node"]}
+            yield from pa.table(labels).to_batches()
+
+    node_type = graph.schema["a"].dataType.simpleString()
+    return (
+        graph.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(label_chunks, f"node {node_type}, rank long, label {node_type}")
+        .groupBy("node")
+        .agg(F.min_by("label", "rank").alias("label"))
+    )

@@ -24,19 +24,21 @@ def lookup(
     *,
     spread_by: Column | str,
     keys_from: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
     spread over many tasks. If it is the rows that are few, the table is first cut down to their
-    keys, so that a small feed never moves a large table.
+    keys, so that a small feed never moves a large table. Rows that were `exploded` are never taken
+    to be few, because Spark's estimate of their size leaves that step out.
 
     `how` is inner, left, left_semi or left_anti. For a stream, `keys_from` is required, and only
     needs to be typical of it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     wanted = (rows if keys_from is None else keys_from).select(keys)
-    if not rows.isStreaming:
+    if not (rows.isStreaming or exploded):
         table = prune_to(table, wanted)
     if broadcast_pays(table, wanted):
         joined = rows.join(F.broadcast(table), keys, how)

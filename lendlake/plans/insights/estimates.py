@@ -113,6 +113,7 @@ def approx_shared_borrowers(spark: SparkSession, source: Source) -> DataFrame:
         branches.toDF("branch_a", "borrowers_a", "place"),
         "place",
         spread_by="branch_b",
+        exploded=True,
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("borrowers_a", "borrowers_b"))
     return pairs.select("branch_a", "branch_b", shared.alias("shared_borrowers"))

@@ -62,7 +62,7 @@ def _evidence(labelled: DataFrame) -> DataFrame:
     ]
     clues = labelled.select("isbn", "own", F.inline(F.array(*each_clue))).dropna(subset="clue")
     return (
-        lookup(clues, _tallies(clues), "clue", "inner", spread_by="isbn")
+        lookup(clues, _tallies(clues), "clue", "inner", spread_by="isbn", exploded=True)
         .select("isbn", "own", "mixed_in", "books", F.inline("tally"))
         .withColumns({"seen": _others_with_label("count"), "books": _others(F.col("books"))})
         .where((F.col("seen") > 0) & (F.col("seen") * ONE_IN >= F.col("books")))

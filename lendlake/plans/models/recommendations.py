@@ -84,7 +84,7 @@ def _candidates(books: DataFrame, read: DataFrame, top: int) -> DataFrame:
         )
     )
     places = ranked.select("at", "isbn", "popularity")
-    found = lookup(_each_place(heads), places, "at", "inner", spread_by="member_id")
+    found = lookup(_each_place(heads), places, "at", "inner", spread_by="member_id", exploded=True)
     return found.select("member_id", "isbn", (F.col("popularity") * F.col("pull")).alias("score"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -14,18 +15,19 @@ from tests.support import as_if_large, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Summer time and a half-hour offset expose any result that depends on the zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Summer time and a half-hour offset expose any result that depends on the zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, Spark's Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = get_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -34,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Sample tables with 20,000 loans."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01"
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
     """Sample tables with 200,000 loans."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.1"
 
 
 @pytest.fixture(scope="session")

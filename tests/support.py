@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendlake.jobs import Job, stated_sql
-from lendlake.operators import ordering, pairs, skew
+from lendlake.operators import components, ordering, pairs, skew
 from lendlake.schema import FEEDS, STORED, TableSpec
 from lendlake.sources.runs import Run
 
@@ -125,11 +125,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.shuffle.partitions": 3,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
     }
     open_writer = DataFrameWriter.__init__
     with settings(spark, nothing_is_small), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "SAMPLE_SHARE", 1.0)
         patch.setattr(skew, "HOT_ROWS", 5)
+        patch.setattr(components, "BATCHES_PER_CHUNK", 3)
         patch.setattr(ordering, "ROWS_PER_BLOCK", 4)
         patch.setattr(pairs, "PARTNERS_PER_BLOCK", 3)
         patch.setattr(

@@ -62,6 +62,13 @@ def test_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark, table):
         assert_same_rows(found, few.join(table, "key", "left").select(found.columns))
 
 
+def test_exploded_rows_are_not_taken_to_be_few(spark, table):
+    many = spark.range(1).select(F.explode(F.sequence("id", F.lit(100_000))).alias("key"))
+    with settings(spark, {THRESHOLD: "5k"}):
+        found = lookup(many, table, "key", spread_by="key", exploded=True)
+        assert "Broadcast" not in plan_of(found)
+
+
 @pytest.mark.parametrize("usually", [True, False])
 @pytest.mark.parametrize("threshold", ["10m", "60k", -1])
 def test_flags_do_not_depend_on_what_is_expected(spark, rows, table, usually, threshold):

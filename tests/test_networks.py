@@ -36,6 +36,19 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark, large):
     )
 
 
+def test_components_equal_those_of_joining_sets_one_edge_at_a_time(spark, large):
+    draw = random.Random(6)
+    edges = [tuple(f"n{node}" for node in draw.sample(range(400), 2)) for _ in range(260)]
+    groups = {}
+    for edge in edges:
+        joined = set().union(*(groups.get(node, {node}) for node in edge))
+        groups.update(dict.fromkeys(joined, joined))
+    assert_same_rows(
+        connected_components(spark.createDataFrame(edges, "a string, b string")),
+        [(node, min(group), len(group)) for node, group in groups.items()],
+    )
+
+
 def test_chains_end_or_run_into_a_circle(spark, large):
     line = [(0, None, "top"), *((node, node - 1, None) for node in range(1, 70))]
     circle_with_tail = [(100, 101, None), (101, 102, None), (102, 100, None), (103, 100, None)]

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators.ordering import assign_serial, first_per_key, last_per_key, with_neighbour
+from lendlake.operators.ordering import (
+    assign_serial,
+    first_per_key,
+    last_per_key,
+    with_neighbour,
+    with_running_max,
+)
 from tests.support import assert_same_rows
 
 
@@ -23,6 +29,21 @@ def test_neighbours_are_found_in_other_blocks(spark, large, offset):
     )
 
 
+def test_a_running_maximum_is_carried_over_blocks_without_values(spark, large):
+    marks = {("a", 2): 5, ("a", 3): 1, ("a", 16): 7, (None, 8): 6}
+    rows = [(key, no, marks.get((key, no))) for key in ("a", "b", None) for no in [*range(20), 99]]
+    table = spark.createDataFrame(rows, "key string, no int, mark int")
+
+    def reached(key, no):
+        so_far = [mark for (its_key, at), mark in marks.items() if its_key == key and at <= no]
+        return max(so_far, default=None)
+
+    assert_same_rows(
+        with_running_max(table, "key", "no", reached=F.col("mark")),
+        [(key, no, mark, reached(key, no)) for key, no, mark in rows],
+    )
+
+
 def test_first_and_last_rows_are_kept_whole(spark):
     rows = [("a", 2, None), ("a", 1, "z"), ("a", 1, "z"), (None, 4, "y"), (None, 3, None)]
     table = spark.createDataFrame(rows, "key string, turn int, value string")
