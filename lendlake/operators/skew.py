@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,40 +16,47 @@ SALT = "_salt"
 HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_SHARE = 0.01
+# A hot key is cut into pieces of which this many make up the load of an average task.
+PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The test for a hot key, and the number of `salts` that its rows are dealt out to."""
+    """The number of `salts` that the rows of a key are dealt out to: 1 unless the key is hot."""
 
-    is_hot: Column
-    salts: int
+    salts: Column
 
     def spread(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row one SALT. It comes from the row itself, so a retried task repeats it."""
-        salt = F.pmod(F.hash(spread_by), F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(spread_by), self.salts))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Copy each row for every SALT that the rows of its key may have."""
-        last = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
 
 
 def find_hot_keys(keys: DataFrame) -> HotKeys | None:
-    """The hot values of a key that consists of all columns of `keys`, if it has any."""
+    """The hot values of a key that consists of all columns of `keys`, if it has any.
+
+    Each gets salts in proportion to its share, so all together have about PIECES_PER_TASK per task.
+    """
     # Hashes stand in for null and composite keys alike; a collision only spreads a cold key.
     key_hash = F.xxhash64(*keys.columns)
-    hottest = (
+    counts = dict(
         keys.sample(SAMPLE_SHARE, seed=1)
-        .groupBy(key_hash.alias("key_hash"))
+        .rollup(key_hash.alias("key_hash"))
         .count()
         .where(F.col("count") > HOT_ROWS * SAMPLE_SHARE)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    hashes = [row.key_hash for row in hottest.collect()]
-    return HotKeys(key_hash.isin(hashes), 4 * shuffle_partitions(keys)) if hashes else None
+    piece = counts.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(keys))
+    salts = {hashed: math.ceil(rows / piece) for hashed, rows in counts.items() if rows > piece}
+    if not salts:
+        return None
+    salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    # A map is searched entry by entry, so cold keys are told apart by a set first.
+    return HotKeys(F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1))
 
 
 def gather(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
@@ -57,7 +65,7 @@ def gather(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFra
     `keys` has the key columns, with values typical of the rows. Any grouping that includes them
     and SALT needs no further shuffle, and one by the key alone has almost nothing left to send.
     """
-    hot = find_hot_keys(keys) or HotKeys(F.lit(False), 1)
+    hot = find_hot_keys(keys) or HotKeys(F.lit(1))
     return hot.spread(rows, spread_by).repartition(*keys.columns, SALT)
 
 

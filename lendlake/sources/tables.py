@@ -5,7 +5,6 @@ from __future__ import annotations
 import copy
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -111,17 +110,11 @@ class Tables:
         unseen = (other for other in published if other.folder not in self._folders)
         return next(filter(_changes_stored_tables, unseen), None)
 
-    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """A table's files as a stream, which goes on with the files added later."""
-        if spec in self._given or len(self._parts(spec)) > 1:
-            raise ValueError(f"To be streamed, {spec.name} must be a single file or folder.")
-        reader = self.spark.readStream.schema(spec.struct)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file may arrive long after it was written; by default it would be skipped after a week.
-        reader = reader.option("maxFileAge", "36500d")
-        # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._parts(spec)[0]))
+    def location(self, spec: TableSpec) -> str:
+        """The one file or folder that holds a table; raises if there is no such place."""
+        if spec in self._given or len(parts := self._parts(spec)) > 1:
+            raise Refusal(f"The table {spec.name} does not lie in a single file or folder.")
+        return parts[0]
 
     def create_views(self) -> None:
         """Make every table of this state available to `spark.sql` under its name."""

@@ -81,6 +81,7 @@ def update(
     The rows are returned as they were before, so that a mistake can be put right.
     """
     db, spec = open_tables(spark, source), stored_table(table)
+    db.create_views()
     assignments = (assignment.split("=", 1) for assignment in assign)
     values = {column.strip(): F.expr(value) for column, value in assignments}
     update_rows(db, spec, F.expr(where), values).publish(target)
@@ -92,6 +93,7 @@ def delete(
 ) -> DataFrame:
     """Delete the rows that meet a condition, unless one is in use. Loans take their fines along."""
     db, spec = open_tables(spark, source), stored_table(table)
+    db.create_views()
     delete_where(db, spec, F.expr(where)).publish(target)
     return db[spec].where(where)
 

@@ -33,10 +33,9 @@ def stream_member_addresses(
     def update_members(batch: Batch, latest: DataFrame) -> None:
         batch.merge(LIVE_MEMBERS, db[MEMBERS].drop("member_address").join(latest, "member_id"))
 
-    changes = accepted(screen_changes(db.stream(ADDRESS_CHANGES, pace.files_per_batch)))
-    unchanged = db[MEMBERS].to(LIVE_MEMBERS.schema)
     output = LiveOutput(spark, target, "stream_member_addresses", pace)
-    output.start_from(LIVE_MEMBERS, unchanged)
+    changes = accepted(screen_changes(output.stream(db, ADDRESS_CHANGES)))
+    output.start_from(LIVE_MEMBERS, db[MEMBERS].to(LIVE_MEMBERS.schema))
     output.follow(last_per_key(changes, ["member_id"], CHANGE_ORDER), then=update_members)
     changed = output.read(LIVE_MEMBERS).dropna(subset="change_seq")
     return changed.select("member_id", "member_address", *CHANGE_ORDER)

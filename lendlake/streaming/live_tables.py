@@ -1,6 +1,7 @@
 """The sink of the streaming jobs: keyed tables that micro-batches change together, exactly once.
 
     <target>/_checkpoint/                            Spark's offsets and state
+             _sources/<table>                        where each streamed table is read from
              batch-000000/<table>.parquet/           a table in full
              batch-000001/<table>.changes.parquet/   the rows of the keys that a batch changed
 
@@ -11,6 +12,7 @@ like the run of a batch job, and one that Spark repeats after a failure keeps wh
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from lendlake.errors import Refusal
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import last_per_key, stack
+from lendlake.schema import TableSpec
 from lendlake.sources import files
 from lendlake.sources.runs import Run, Target, resolve_target
-from lendlake.sources.tables import no_rows
+from lendlake.sources.tables import Tables, no_rows
 
 # State that is never evicted must not live on the heap. A session's own settings take precedence.
 STATE_SETTINGS = {
@@ -156,6 +160,25 @@ class LiveOutput:
         self._target = resolve_target(spark, target, job)
         self._pace = pace
 
+    def stream(self, db: Tables, spec: TableSpec) -> DataFrame:
+        """A table's files as a stream, which goes on with the files added later.
+
+        Spark knows the files it has read by their paths, and would read a table again that has
+        been written anew elsewhere. So a target stays tied to the place that it first read.
+        """
+        location, note = db.location(spec), f"{self._target}/_sources/{spec.name}"
+        if not files.exists(self._spark, note):
+            files.create(self._spark, note, location)
+        elif (first := files.read_text(self._spark, note)) not in (location, ""):
+            raise Refusal(f"{spec.name} has moved from {first} to {location}; use a new target.")
+        reader = self._spark.readStream.schema(spec.struct)
+        if self._pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        # A file may arrive long after it was written; by default it would be skipped after a week.
+        reader = reader.option("maxFileAge", "36500d")
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location))
+
     def start_from(self, table: LiveTable, rows: DataFrame) -> None:
         """Give a table its starting rows, unless the job has been started before."""
         with Batch(self._spark, self._target, 0) as batch:

@@ -31,13 +31,13 @@ def stream_branch_income(
 ) -> DataFrame:
     """Keep the loans and the rent of each branch and day current as loans stream in."""
     db = open_tables(spark, source)
-    loans = db.stream(LOANS, pace.files_per_batch).withColumnsRenamed(PLAIN_NAMES)
+    output = LiveOutput(spark, target, "stream_branch_income", pace)
+    loans = output.stream(db, LOANS).withColumnsRenamed(PLAIN_NAMES)
     totals = (
         with_branch(with_book(loans, db, "rental_price", how="inner"), db)
         .groupBy(*BRANCH_INCOME.key)
         .agg(F.count("*").alias("loans"), F.sum("rental_price").alias("income"))
     )
-    output = LiveOutput(spark, target, "stream_branch_income", pace)
     output.follow(totals, into=BRANCH_INCOME)
     return output.read(BRANCH_INCOME)
 
@@ -61,7 +61,7 @@ def stream_import_loans(
         batch.merge(IMPORTED_LOANS, accepted(judged))
         batch.merge(REFUSED_LINES, refused_lines(judged))
 
-    lines = db.stream(IMPORT_LINES, pace.files_per_batch)
     output = LiveOutput(spark, target, "stream_import_loans", pace)
+    lines = output.stream(db, IMPORT_LINES)
     output.follow(read_lines(lines, FileKind.of_table(LOANS)), then=load)
     return output.read(IMPORTED_LOANS).select(LOANS.columns)

@@ -48,8 +48,8 @@ def stream_issue_books(
         flags = decided.select("isbn", status.alias("status"))
         batch.merge(LIVE_BOOKS, db[BOOKS].drop("status").join(flags, "isbn"))
 
-    requests = db.stream(ISSUE_REQUESTS, pace.files_per_batch).dropna(subset="issued_id")
     output = LiveOutput(spark, target, "stream_issue_books", pace)
+    requests = output.stream(db, ISSUE_REQUESTS).dropna(subset="issued_id")
     output.start_from(LIVE_BOOKS, db[BOOKS])
     output.follow(first_per_key(requests, ["issued_id"], ["request_seq"]), then=serve)
     return output.read(NEW_LOANS)
@@ -60,7 +60,8 @@ def stream_request_windows(
 ) -> DataFrame:
     """Count the requests per branch and hour, and those for books not stored as available."""
     db = open_tables(spark, source)
-    delivered = db.stream(ISSUE_REQUESTS, pace.files_per_batch).drop("issued_id", "member_id")
+    output = LiveOutput(spark, target, "stream_request_windows", pace)
+    delivered = output.stream(db, ISSUE_REQUESTS).drop("issued_id", "member_id")
     requests = delivered.dropDuplicates(["request_seq"])
     for table in (db[BOOKS].select("isbn", "status"), db[EMPLOYEES].select("emp_id", "branch_id")):
         requests = lookup(
@@ -71,7 +72,6 @@ def stream_request_windows(
         F.count("*").alias("requests"),
         F.count_if(differs("status", F.lit(AVAILABLE))).alias("unavailable_requests"),
     )
-    output = LiveOutput(spark, target, "stream_request_windows", pace)
     output.follow(counts, into=HOURLY_REQUESTS)
     return output.read(HOURLY_REQUESTS)
 

@@ -60,7 +60,7 @@ def stream_overdue_alerts(
         batch.replace(ALERTS, before, now.where("has_loan").withColumns(dates))
 
     output = LiveOutput(spark, target, "stream_overdue_alerts", pace)
-    output.follow(_events(open_tables(spark, source), pace), then=update_alerts)
+    output.follow(_events(open_tables(spark, source), output), then=update_alerts)
     return output.read(ALERTS).where(F.col("alert_date") <= run_date)
 
 
@@ -94,14 +94,14 @@ def stream_member_open_loans(
         batch.merge(OPEN_LOANS, counts)
 
     output = LiveOutput(spark, target, "stream_member_open_loans", pace)
-    output.follow(_events(open_tables(spark, source), pace), then=recount)
+    output.follow(_events(open_tables(spark, source), output), then=recount)
     return output.read(OPEN_LOANS)
 
 
-def _events(db: Tables, pace: Pace) -> DataFrame:
+def _events(db: Tables, output: LiveOutput) -> DataFrame:
     """Loans and returns as one stream, each row saying what it knows about its loan id."""
-    loans = db.stream(LOANS, pace.files_per_batch).withColumnsRenamed(PLAIN_NAMES)
-    returns = db.stream(RETURNS, pace.files_per_batch).dropna(subset="issued_id")
+    loans = output.stream(db, LOANS).withColumnsRenamed(PLAIN_NAMES)
+    returns = output.stream(db, RETURNS).dropna(subset="issued_id")
     is_return = ~F.col("has_loan")
     return (
         loans.withColumn("has_loan", F.lit(True))

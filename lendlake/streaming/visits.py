@@ -54,9 +54,9 @@ def stream_member_visits(
             requests = batch.write("regrouped", requests)
         batch.replace(VISITS, reopened, _visits(requests, pause))
 
-    delivered = open_tables(spark, source).stream(ISSUE_REQUESTS, pace.files_per_batch)
-    of_members = delivered.select(MEMBER_REQUESTS.struct.names).dropna(subset="member_id")
     output = LiveOutput(spark, target, "stream_member_visits", pace)
+    delivered = output.stream(open_tables(spark, source), ISSUE_REQUESTS)
+    of_members = delivered.select(MEMBER_REQUESTS.struct.names).dropna(subset="member_id")
     output.follow(of_members, then=regroup)
     return output.read(VISITS)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import flag_matches, lookup
 from lendlake.operators.sizes import broadcast_pays, with_true_size
-from lendlake.operators.skew import gather
+from lendlake.operators.skew import find_hot_keys, gather
 from lendlake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -46,6 +46,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, rows, table):
         assert largest_task_share(lookup(rows, table, "key", spread_by="id")) < 1 / 5
 
 
+def test_a_key_is_copied_in_proportion_to_its_share(spark):
+    key = "CASE WHEN id < 2000000 THEN 0 WHEN id < 2200000 THEN 1 WHEN id < 2230000 THEN 2 END"
+    keys = spark.range(6_000_000).selectExpr(f"coalesce({key}, id) AS key")
+    copies = find_hot_keys(keys).repeat(spark.range(4).toDF("key")).groupBy("key").count()
+    assert dict(copies.collect()) == {0: pytest.approx(43, abs=2), 1: 5, 2: 1, 3: 1}
+
+
 def test_gathering_splits_only_the_hot_key(spark, rows):
     with settings(spark, EIGHT_TASKS):
         gathered = gather(rows, rows.select("key"), spread_by="id")

@@ -57,6 +57,13 @@ def test_a_deleted_loan_takes_its_fines_along(spark, lake, run):
     assert Tables(spark, lake)[FINES].isEmpty()
 
 
+def test_conditions_can_ask_other_tables(spark, lake, run):
+    borrows = "member_id IN (SELECT issued_member_id FROM issued_status)"
+    run(f"update --table members --where '{borrows}' --assign member_address=NULL")
+    run(f"delete --table members --where 'NOT {borrows}'")
+    assert_same_rows(Tables(spark, lake)[MEMBERS], [("C1", "Ona", None, None)])
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake import streaming
+from lendlake import Refusal, Tables, streaming
 from lendlake.schema import IMPORT_LINES, ISSUE_REQUESTS, LOANS, RETURNS
 from lendlake.streaming.addresses import LIVE_MEMBERS
 from lendlake.streaming.live_tables import LiveOutput, Pace
@@ -74,6 +74,17 @@ def test_a_batch_that_was_published_but_not_committed_is_not_doubled(spark, awkw
     assert_as_stated(job(spark, awkward, target=tmp_path), job, awkward)
 
 
+def test_a_table_that_was_written_anew_is_not_counted_again(spark, tables, tmp_path):
+    lake = tables(books=[("i1",)], issued_status=[("IS1", None, None, None, "i1")])
+    streaming.stream_branch_income(spark, lake, target=tmp_path / "first")
+    db = Tables(spark, lake)
+    db.replace({LOANS: db[LOANS]}).publish(lake)
+    with pytest.raises(Refusal, match="issued_status has moved"):
+        streaming.stream_branch_income(spark, lake, target=tmp_path / "first")
+    afresh = streaming.stream_branch_income(spark, lake, target=tmp_path / "second")
+    assert_same_rows(afresh, [(None, None, 1, None)])
+
+
 def test_a_late_request_joins_two_visits(spark, tables, tmp_path):
     folder = tables(issue_requests=[request_at(1, "10:00"), request_at(3, "11:00")])
     assert streaming.stream_member_visits(spark, folder, target=tmp_path).count() == 2
