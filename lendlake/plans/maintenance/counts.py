@@ -23,8 +23,9 @@ def refresh_book_loan_counts(
     """Merge the loans dated `since` or later into saved counts of all other loans.
 
     The older counts are saved under the target and never counted again, so `since` should lie
-    further back than a loan can be entered late. Each refresh starts from them, which is why no
-    loan is counted twice. Returns each lent book's `count_before`, `book_count` and `action`.
+    further back than a loan can be entered late, and deleting or repairing older loans calls for a
+    new target. Each refresh starts from them, which is why no loan is counted twice. Returns each
+    lent book's `count_before`, `book_count` and `action`.
     """
     db = open_tables(spark, source)
     target = resolve_target(spark, target, "refresh_book_loan_counts")

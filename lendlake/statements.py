@@ -5,6 +5,7 @@ A change is all or nothing. It is published under `target`, and returns the rows
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,6 +41,8 @@ def save_query(
     """Save the answer to a question as a new table, or `replace` one that was saved before."""
     if name.lower() in (spec.name for spec in (*STORED, *FEEDS)):
         raise TableExists(f"{name} is the name of a declared table.")
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise Refusal(f"{name} is not a letter followed by letters, digits and underscores.")
     db = open_tables(spark, source)
     with start_run(db, target, "save_query", name=name, sql=sql) as run:
         catalog = Catalog(run, database)

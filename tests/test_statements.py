@@ -89,9 +89,10 @@ def test_a_saved_answer_is_replaced_only_on_request(spark, lake, run):
     assert_same_rows(latest_run(spark, lake).read("shortlist"), [("E1",)])
 
 
-def test_a_saved_answer_cannot_take_the_place_of_a_declared_table(run):
-    with pytest.raises(SystemExit, match="declared"):
-        run("save_query --name books --sql 'SELECT 1 AS isbn' --replace")
+@pytest.mark.parametrize(("name", "message"), [("books", "declared"), ("../books", "not a letter")])
+def test_a_saved_answer_cannot_take_the_place_of_a_declared_table(run, name, message):
+    with pytest.raises(SystemExit, match=message):
+        run(f"save_query --name {name} --sql 'SELECT 1 AS isbn' --replace")
 
 
 def test_one_book_is_lent_once(spark, lake, run):
