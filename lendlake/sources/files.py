@@ -51,12 +51,12 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     return modified, content.getLength(), content.getFileCount()
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a small new file. Fails if the path exists."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 

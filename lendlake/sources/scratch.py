@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back: this cuts their lineage and gives them a true size."""
-    return _write(rows, _new_folder(rows.sparkSession))
+    return _write(rows, new_scratch_folder(rows.sparkSession))
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,7 +49,7 @@ class LoopState:
         self._folder: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
-        observation, folder = Observation(), _new_folder(rows.sparkSession)
+        observation, folder = Observation(), new_scratch_folder(rows.sparkSession)
         saved = _write(rows.observe(observation, *self._aggregates), folder)
         self.measured = observation.get
         _log.info("Measured %s", self.measured)
@@ -69,7 +69,8 @@ def _session_scratch(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/lendlake-scratch")
 
 
-def _new_folder(spark: SparkSession) -> OwnFolder:
+def new_scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A place for files that are needed only as long as the session's intermediate tables."""
     return OwnFolder(spark, _session_scratch(spark).path)
 
 
