@@ -36,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Sample tables with 20,000 loans."""
-    return Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01"
+    return _data_folder() / "sf0.01"
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
     """Sample tables with 200,000 loans."""
-    return Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.1"
+    return _data_folder() / "sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +67,9 @@ def large(spark):
     """Make small tables take the paths meant for very large ones."""
     with as_if_large(spark):
         yield
+
+
+def _data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()

@@ -158,6 +158,27 @@ def stopped_at(table: str, error: type[Exception] = Stopped) -> Iterator[None]:
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does for a lost executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Lose all executors after every write."""
+
+    def with_loss(write):
+        return lambda *args, **kwargs: (write(*args, **kwargs), lose_executors(spark))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, with_loss(getattr(DataFrameWriter, method)))
+        yield
+
+
 def _comparable(result) -> list[tuple]:
     def plain(value):
         if isinstance(value, float):

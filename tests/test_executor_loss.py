@@ -1,34 +1,17 @@
 """Jobs that work in several steps survive the loss of everything that executors hold."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from lendlake.jobs import JOBS, stated_sql
-from tests.support import assert_as_stated, rows_of
-
-
-def lose_executors(spark) -> None:
-    """Make Spark forget all shuffle output and cached blocks, as it does for a lost executor."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-
-
-@pytest.fixture(autouse=True)
-def losses_after_every_write(spark, monkeypatch):
-    def with_loss(write):
-        return lambda *args, **kwargs: (write(*args, **kwargs), lose_executors(spark))
-
-    for method in ("save", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, method, with_loss(getattr(DataFrameWriter, method)))
+from tests.support import assert_as_stated, lose_executors, losing_executors, rows_of
 
 
 @pytest.mark.parametrize(
     "name", ["numbered_loan_register", "linked_member_accounts", "daily_close", "book_influence"]
 )
 def test_the_result_is_whole(spark, awkward, name):
-    result = JOBS[name](spark, awkward)
+    with losing_executors(spark):
+        result = JOBS[name](spark, awkward)
     lose_executors(spark)
     if stated_sql(JOBS[name]):
         assert_as_stated(result, JOBS[name], awkward)
