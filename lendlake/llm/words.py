@@ -14,7 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # Kinds of characters. Byte-level tokenizers count combining marks among the other signs.
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
-# What byte-level tokenizers cut off as a word of its own.
+# How byte-level tokenizers split a text into words, and the contractions that the pattern names.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
@@ -61,10 +62,7 @@ def words_and_signs(texts: pa.Array) -> Words:
 
 
 def tokenizer_words(texts: pa.Array, uncut: np.ndarray | None = None) -> Words:
-    r"""The matches of the byte-level split pattern. Texts marked `uncut` stay one word.
-
-    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
-    """
+    """The matches of SPLIT_PATTERN. Texts marked `uncut` stay one word."""
     data, bounds = utf8_bytes(texts)
     kinds = _kinds(data)
     kinds[kinds == MARK] = OTHER
