@@ -63,7 +63,7 @@ def write_warc(
         raise Refusal(f"{folder} is not empty.")
     ship_package(spark)
     files.create_folder(spark, folder)
-    address = quote(files.qualified(spark, folder), safe=":/@")
+    address = files.qualified(spark, folder)
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -183,7 +183,8 @@ def _record_id(page_id: str, url: str) -> Column:
 
 
 def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+    """The file system and path that an absolute Hadoop path stands for."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe=":/@"))
 
 
 def _read_range(path: str, size: int, start: int, end: int) -> Iterator[dict]:

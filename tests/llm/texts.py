@@ -73,5 +73,5 @@ def write_corpus(folder: Path, **rows: Iterable[Sequence]) -> str:
 
 
 def read_rows(corpus: str | Path, name: str, *columns: str) -> list[tuple]:
-    table = pq.read_table(Path(corpus, f"{name}.parquet"), columns=columns)
+    table = pq.read_table(Path(corpus, f"{name}.parquet"), columns=list(columns))
     return list(zip(*table.to_pydict().values()))
