@@ -116,9 +116,9 @@ def _banded_distance(shorter: np.ndarray, longer: np.ndarray, band: int) -> int:
     margin = (band - surplus) // 2
     # One cell per diagonal: the most matches so far of an alignment that ends on it.
     matches = np.zeros(surplus + 2 * margin + 1, np.int32)
-    symbols, numbered = np.unique(longer, return_inverse=True)
-    padded = np.pad(numbered, margin, constant_values=-1)
-    for row, item in enumerate(np.searchsorted(symbols, shorter).tolist()):
+    numbered = np.unique_inverse(np.concatenate([shorter, longer])).inverse_indices
+    padded = np.pad(numbered[len(shorter) :], margin, constant_values=-1)
+    for row, item in enumerate(numbered[: len(shorter)].tolist()):
         along = matches + (padded[row : row + len(matches)] == item)
         np.maximum(along[:-1], matches[1:], out=along[:-1])
         np.maximum.accumulate(along, out=matches)

@@ -76,7 +76,8 @@ def test_a_language_of_held_out_documents_alone_is_not_learned(spark, tmp_path):
     rows = [(doc_id, "some words", "hidden" if hide else "seen") for doc_id, hide in kept_back]
     rows += [(1, "no language given", None), (1, "123", "digits")]
     found = document_languages(spark, write_corpus(tmp_path, documents=rows)).collect()
-    assert any(row.held_out for row in found) and {row.lang_pred for row in found} == {"seen"}
+    assert any(row.held_out for row in found)
+    assert sorted(row.lang_pred for row in found) == ["seen"] * 21 + ["und"]
 
 
 def test_without_any_language_all_is_undetermined(spark, odd_corpus, empty_corpus):

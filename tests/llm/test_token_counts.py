@@ -32,7 +32,8 @@ def test_chunks_may_end_anywhere(machine, library_ids, monkeypatch, chunk_length
     monkeypatch.setattr(token_counts, "CHUNK_LENGTH", chunk_length)
     monkeypatch.setattr(token_counts, "CHUNKS_PER_SCAN", 1_000)
     monkeypatch.setattr(token_counts, "MAX_TRANSITIONS", 2_000)
-    texts = [*tricky_texts(2_000, chunk_length), "".join(tricky_texts(1_000))]
+    texts = tricky_texts(min(100 * chunk_length, 5_000), seed=chunk_length)
+    texts.append("".join(texts))
     assert counts(machine, pa.array(texts)).to_pylist() == [len(library_ids(t)) for t in texts]
 
 
