@@ -21,10 +21,22 @@ BATCHES_PER_CHUNK = 50
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` joined to another by two-column `edges`: its `component` and that `size`.
 
-    A component is named after its smallest node. In each pass, every node merges into the one
-    that a hash ranks first among those it can reach within one chunk of edges. However the edges
-    are dealt out, those include its neighbours, which shrinks any graph by a constant share. So
-    even a long path takes a logarithmic number of passes, and ever fewer chunks reach ever further.
+    A component is named after its smallest node.
+    """
+    labels = component_labels(edges)
+    named = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(labels, named, "label", spread_by="node").drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` joined to another, with a `label`: one node of its component, the same for all.
+
+    In each pass, every node merges into the one that a hash ranks first among those it can reach
+    within one chunk of edges. However the edges are dealt out, those include its neighbours, which
+    shrinks any graph by a constant share. So even a long path takes a logarithmic number of passes,
+    and ever fewer chunks reach ever further.
     """
     state = LoopState(edges=F.count("*"))
     graph = state.save(_simple_graph(edges))
@@ -40,10 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = lookup(merge, labels.toDF("label", "final"), "label", spread_by="node")
         labels = materialize(onward.select("node", F.coalesce("final", "label").alias("label")))
-    named = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(labels, named, "label", spread_by="node").drop("label")
+    return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
