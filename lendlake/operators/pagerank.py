@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import lookup
-from lendlake.operators.skew import shuffle_partitions
+from lendlake.operators.sizes import shuffle_partitions
 from lendlake.sources.scratch import LoopState, materialize
 
 EDGES_PER_PART = 50_000

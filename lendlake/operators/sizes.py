@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.skew import shuffle_partitions
 from lendlake.sources.scratch import materialize
 
 # Two sizes, as shares of the limit.
@@ -23,8 +22,8 @@ def broadcast_pays(table: DataFrame, other_side: DataFrame) -> bool:
     The sizes are those of compressed files, so a table near the limit may have millions of rows.
     Sending those everywhere is worth it only to spare a far larger shuffle.
     """
-    limit, size = _limit(table), _estimated_bytes(table)
-    return size <= limit * _WELL_WITHIN or size <= min(limit, _estimated_bytes(other_side) // 2)
+    limit, size = _limit(table), estimated_bytes(table)
+    return size <= limit * _WELL_WITHIN or size <= min(limit, estimated_bytes(other_side) // 2)
 
 
 def for_shuffle(table: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def for_shuffle(table: DataFrame) -> DataFrame:
     alone. A larger table is left to the sort-merge join, which can spill.
     """
     limit = _limit(table)
-    fits = _estimated_bytes(table) <= max(limit, limit * _WELL_WITHIN * shuffle_partitions(table))
+    fits = estimated_bytes(table) <= max(limit, limit * _WELL_WITHIN * shuffle_partitions(table))
     return table.hint("shuffle_hash") if fits else table
 
 
@@ -45,9 +44,10 @@ def prune_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     This only spares a later join or grouping work. If the keys are many, or the table is too small
     for the effort, all rows are passed on.
     """
-    limit, size = _limit(table), _estimated_bytes(table)
-    if size > limit * _TOO_SMALL_TO_PRUNE and _estimated_bytes(wanted) <= min(limit, size // 2):
-        return table.join(F.broadcast(wanted), wanted.columns, "left_semi").select(table.columns)
+    limit, size = _limit(table), estimated_bytes(table)
+    if size > limit * _TOO_SMALL_TO_PRUNE and estimated_bytes(wanted) <= min(limit, size // 2):
+        keys = F.broadcast(wanted.distinct())
+        return table.join(keys, wanted.columns, "left_semi").select(table.columns)
     return table
 
 
@@ -56,13 +56,17 @@ def with_true_size(table: DataFrame) -> DataFrame:
 
     Spark takes the result of a filter or a grouping to be as large as their input.
     """
-    return table if _estimated_bytes(table) <= _limit(table) * _WELL_WITHIN else materialize(table)
+    return table if estimated_bytes(table) <= _limit(table) * _WELL_WITHIN else materialize(table)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The figure by which Spark itself chooses a join. PySpark has no public call for it."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lendlake.operators.sizes import estimated_bytes, shuffle_partitions
+
 SALT = "_salt"
 
 # A key is hot if a sample puts it on more than HOT_ROWS rows. Only the hottest are spread out;
@@ -39,21 +42,14 @@ def find_hot_keys(keys: DataFrame) -> HotKeys | None:
     """The hot values of a key that consists of all columns of `keys`, if it has any.
 
     Each gets salts in proportion to its share, so all together have about PIECES_PER_TASK per task.
+    The same columns of the same files are sampled only once.
     """
-    # Hashes stand in for null and composite keys alike; a collision only spreads a cold key.
-    key_hash = F.xxhash64(*keys.columns)
-    counts = dict(
-        keys.sample(SAMPLE_SHARE, seed=1)
-        .rollup(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > HOT_ROWS * SAMPLE_SHARE)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
-    )
+    counts = dict(_sampled_counts(_Sample(keys, SAMPLE_SHARE, HOT_ROWS)))
     piece = counts.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(keys))
     salts = {hashed: math.ceil(rows / piece) for hashed, rows in counts.items() if rows > piece}
     if not salts:
         return None
+    key_hash = _key_hash(keys)
     salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     # A map is searched entry by entry, so cold keys are told apart by a set first.
     return HotKeys(F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1))
@@ -69,5 +65,32 @@ def gather(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFra
     return hot.spread(rows, spread_by).repartition(*keys.columns, SALT)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(unsafe_hash=True)
+class _Sample:
+    """A request for a sample. Two are equal if Spark finds their plans and files the same."""
+
+    keys: DataFrame = field(compare=False)
+    share: float
+    hot_rows: int
+    plan: tuple[int, int] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.plan = self.keys.semanticHash(), estimated_bytes(self.keys)
+
+
+@lru_cache(maxsize=64)
+def _sampled_counts(sample: _Sample) -> list[Row]:
+    """The sampled rows of the hottest key hashes, and under a null hash those of all keys."""
+    return (
+        sample.keys.sample(sample.share, seed=1)
+        .rollup(_key_hash(sample.keys).alias("key_hash"))
+        .count()
+        .where(F.col("count") > sample.hot_rows * sample.share)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+
+
+def _key_hash(keys: DataFrame) -> Column:
+    """Hashes stand in for null and composite keys alike; a collision only spreads a cold key."""
+    return F.xxhash64(*keys.columns)

@@ -11,7 +11,8 @@ from lendlake.functions.text import folded
 from lendlake.operators.loans import all_loans, of_known
 from lendlake.operators.lookup import lookup
 from lendlake.operators.ordering import assign_serial
-from lendlake.operators.skew import SALT, gather, shuffle_partitions
+from lendlake.operators.sizes import shuffle_partitions
+from lendlake.operators.skew import SALT, gather
 from lendlake.schema import BOOKS, MEMBERS
 from lendlake.sources.scratch import materialize, measure
 from lendlake.sources.tables import Source, Tables, open_tables
