@@ -26,6 +26,7 @@ SHORT_WORD = 32
 
 _BLOCKS = "words array<array<int>>, docs array<struct<doc_id long, numbers array<int>>>"
 _SLOT_STRIDE = 257
+_PLACE_BITS = 32
 
 
 def encode_byte_pairs(docs: DataFrame, tokens: RankedTokens) -> DataFrame:
@@ -75,7 +76,7 @@ def decode_byte_pairs(ids: Column | str, tokens: RankedTokens) -> Column:
 
 
 def _rank_map(tokens: RankedTokens) -> Callable[[Column, Column], Column]:
-    """The rank of the merge of two ids, which is also the id that it gives; null if there is none.
+    """The rank of the merge of two ids, shifted above _PLACE_BITS; null if there is none.
 
     Spark searches a map entry by entry, so the literal is an array of very small maps. There are
     more slots than ids, so a slot and a left id determine the right one.
@@ -85,51 +86,57 @@ def _rank_map(tokens: RankedTokens) -> Callable[[Column, Column], Column]:
     for pair, rank in tokens.merges.items():
         left, right = map(tokens.ids.get, pair)
         slot = (left * _SLOT_STRIDE + right) & last_slot
-        slots[slot] = (slots[slot] or {}) | {left: rank}
-    ranks = table_literal(slots, "array<map<string, int>>").cast("array<map<int, int>>")
+        slots[slot] = (slots[slot] or {}) | {left: rank << _PLACE_BITS}
+    ranks = table_literal(slots, "array<map<string, long>>").cast("array<map<int, long>>")
     return lambda left, right: ranks[(left * _SLOT_STRIDE + right).bitwiseAND(last_slot)][left]
 
 
 def _merged(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
-    """Fold over a word's bytes: each step applies the merge of the lowest rank, while any is left."""
+    """Fold over a word's bytes: each step applies the merge of the lowest rank, if any is left."""
 
     def state(ids: Column, done: bool) -> Column:
         return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
+    def apply(ids: Column, lowest: Column) -> Column:
+        # A rank is also the id of the token that its merge gives.
+        token = F.shiftright(lowest, _PLACE_BITS).cast("int")
+        at = lowest.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return (
+            F.when(lowest.isNull(), state(ids, True))
+            .when(F.size(ids) <= SHORT_WORD, state(_join_one(ids, at, token), False))
+            .otherwise(state(_join_all(ids, at, token), False))
+        )
+
     def step(now: Column, _: Column) -> Column:
         ids = now["ids"]
-
-        def apply_lowest(ranks: Column) -> Column:
-            return let(
-                F.array_min(ranks),
-                lambda best: F.when(best.isNull(), state(ids, True))
-                .when(F.size(ids) <= SHORT_WORD, state(_join_first(ids, ranks, best), False))
-                .otherwise(state(_join_all(ids, ranks, best), False)),
-            )
-
-        ranks = F.transform(F.slice(ids, 2, F.size(ids)), lambda right, at: rank_of(ids[at], right))
-        return F.when(now["done"], now).otherwise(let(ranks, apply_lowest))
+        # With its place in the low bits, the least value names the leftmost pair of lowest rank.
+        ranked = F.transform(
+            F.slice(ids, 2, F.size(ids)), lambda right, at: rank_of(ids[at], right) + at
+        )
+        merged = let(F.array_min(ranked), lambda lowest: apply(ids, lowest))
+        return F.when(now["done"], now).otherwise(merged)
 
     return F.aggregate(word, state(word, False), step, lambda last: last["ids"])
 
 
-def _join_first(ids: Column, ranks: Column, best: Column) -> Column:
-    at = F.array_position(ranks, best).cast("int")
-    return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
+def _join_one(ids: Column, at: Column, token: Column) -> Column:
+    return F.concat(F.slice(ids, 1, at), F.array_repeat(token, 1), F.slice(ids, at + 3, SHORT_WORD))
 
 
-def _join_all(ids: Column, ranks: Column, best: Column) -> Column:
-    """Join every pair of the best rank, so that the steps do not grow with the word's length.
+def _join_all(ids: Column, at: Column, token: Column) -> Column:
+    """Join a pair wherever it stands, so that the steps do not grow with the word's length.
 
-    Each id is marked: L begins a pair and R ends one. Replacing from the left settles overlaps.
+    Each id is marked: L begins the pair and R ends it. Replacing from the left settles overlaps.
     """
-    lefts = F.transform(ranks, lambda rank: F.when(rank == best, "L").otherwise("-"))
-    marked = F.regexp_replace(F.concat(F.array_join(lefts, ""), F.lit("-")), "L.", "LR")
+
+    def mark_left(left: Column, place: Column) -> Column:
+        return F.when((left == ids[at]) & (F.get(ids, place + 1) == ids[at + 1]), "L").otherwise("-")
 
     def joined(number: Column, mark: Column) -> Column:
-        return F.when(mark == "L", best).when(mark == "-", number)
+        return F.when(mark == "L", token).when(mark == "-", number)
 
-    return F.filter(F.zip_with(ids, F.split(marked, ""), joined), lambda kept: kept.isNotNull())
+    marks = F.regexp_replace(F.array_join(F.transform(ids, mark_left), ""), "L.", "LR")
+    return F.filter(F.zip_with(ids, F.split(marks, ""), joined), lambda kept: kept.isNotNull())
 
 
 def _numbered(batch: pa.RecordBatch) -> tuple[list[int | None], np.ndarray, pa.DictionaryArray]:

@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """Compute a value once per row. Spark would compute it anew at each use inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, use)
 
 
 def table_literal(values: list, kind: str) -> Column:
