@@ -63,16 +63,25 @@ def encode_byte_pairs(docs: DataFrame, tokens: RankedTokens) -> DataFrame:
 
 def decode_byte_pairs(ids: Column | str, tokens: RankedTokens) -> Column:
     """The bytes that ids stand for. Null ids give null, and an id that is no token's an error."""
-    by_id = {number: base64.b64encode(token).decode() for token, number in tokens.ids.items()}
-    listed = [by_id.get(number) for number in range(max(by_id) + 1)]
+    return _concatenated(ids, {number: token for token, number in tokens.ids.items()})
+
+
+def packed_ids(ids: Column | str, tokens: RankedTokens) -> Column:
+    """Ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
+    return _concatenated(ids, {n: n.to_bytes(4, "little") for n in tokens.ids.values()})
+
+
+def _concatenated(ids: Column | str, pieces: dict[int, bytes]) -> Column:
+    written = {number: base64.b64encode(piece).decode() for number, piece in pieces.items()}
+    listed = [written.get(number) for number in range(max(written) + 1)]
     # Spark concatenates an array in one pass only if it holds strings. The casts change no byte.
-    pieces = table_literal(listed, "array<binary>").cast("array<string>")
+    table = table_literal(listed, "array<binary>").cast("array<string>")
 
-    def piece(number: Column) -> Column:
+    def piece_of(number: Column) -> Column:
         unknown = F.raise_error(F.format_string("No token has the id %s.", number))
-        return F.coalesce(F.get(pieces, number), unknown)
+        return F.coalesce(F.get(table, number), unknown)
 
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
+    return F.array_join(F.transform(ids, piece_of), "").cast("binary")
 
 
 def _rank_map(tokens: RankedTokens) -> Callable[[Column, Column], Column]:

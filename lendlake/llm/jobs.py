@@ -7,17 +7,13 @@ in `target`, or else among the session's intermediate tables.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
-from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from lendlake.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
+from lendlake.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, packed_ids
 from lendlake.llm.embedding_duplicates import embedding_duplicate_classes
 from lendlake.llm.language import identify_language, train_language_model
 from lendlake.llm.near_duplicates import near_duplicate_classes
@@ -59,7 +55,7 @@ def stored_token_ids(
     docs = read_corpus_table(spark, corpus, "documents")
     target = target or new_scratch_folder(spark).path
     write_token_store(docs, target, tokenizer_file(TOKENIZER, tokenizer_dir), end_id=STORE_END_ID)
-    checksum = _digest_of_ids(zlib.crc32, pa.int64()).alias("ids_crc32")
+    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
     return read_token_store(spark, target).select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -106,7 +102,7 @@ def byte_pair_round_trip(
     return encode_byte_pairs(read_corpus_table(spark, corpus, "documents"), tokens).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string()).alias("ids_sha256"),
+        F.sha2(packed_ids("ids", tokens), 256).alias("ids_sha256"),
         F.sha2(decode_byte_pairs("ids", tokens), 256).alias("decoded_sha256"),
     )
 
@@ -126,11 +122,6 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], kind: pa.DataType) -> Column:
-    """A digest of `ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(from_arrow_type(kind))
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.astype("<u4")) for ids in each_list(lists)], kind)
-
-    return digests("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, as little-endian unsigned 32-bit integers."""
+    return pa.array([zlib.crc32(ids.astype("<u4")) for ids in each_list(lists)], pa.int64())
