@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -88,8 +88,16 @@ def with_neighbour(numbered: DataFrame, serial: str, offset: int, **columns: str
     )
 
 
-def with_running_max(rows: DataFrame, key: str, position: str, **values: Column) -> DataFrame:
-    """Add the greatest of each value up to the row's `position`, a non-null number, in its key.
+def with_running(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    combine: Callable[[Column | str], Column],
+    *,
+    own_row: bool = True,
+    **values: Column,
+) -> DataFrame:
+    """Add the max, min or sum of each value up to the row's `position`, a number, in its key.
 
     A key may have too many rows for one task. So they are cut into blocks, and each block gets an
     extra first row with what the blocks before it have reached.
@@ -98,12 +106,13 @@ def with_running_max(rows: DataFrame, key: str, position: str, **values: Column)
     blocked = rows.withColumns({**values, "_block": block_no})
     before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     reached = blocked.groupBy(key, "_block").agg(
-        *[F.max(F.max(name)).over(before).alias(name) for name in values]
+        *[combine(combine(name)).over(before).alias(name) for name in values]
     )
-    so_far = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first(position))
+    in_block = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first(position))
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
     return (
         blocked.unionByName(reached, allowMissingColumns=True)
-        .withColumns({name: F.max(name).over(so_far) for name in values})
+        .withColumns({name: combine(name).over(so_far) for name in values})
         .dropna(subset=position)
         .drop("_block")
     )

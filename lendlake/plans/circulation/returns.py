@@ -10,7 +10,7 @@ from lendlake.operators.loans import all_loans, only_open
 from lendlake.plans.loading.slips import record_return_slips
 from lendlake.policy import AVAILABLE
 from lendlake.schema import BOOKS
-from lendlake.sources.deliveries import Delivery, with_delivery
+from lendlake.sources.deliveries import RETURN_SLIPS, Delivery, with_delivery
 from lendlake.sources.runs import Target, start_run
 from lendlake.sources.tables import Source, open_tables
 
@@ -24,7 +24,7 @@ def return_books(
     is closed. Publishes `return_status` and `books` together, and returns each book that came back
     with its `loans_closed`, the `open_loans` left and its new `status`.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
+    db = with_delivery(open_tables(spark, source), delivery, RETURN_SLIPS)
     status = F.when(F.col("open_loans") == 0, AVAILABLE).otherwise(F.col("status"))
     with start_run(db, target, "return_books") as run:
         slips_per_loan = record_return_slips(run, db).groupBy("issued_id").count()

@@ -13,10 +13,12 @@ from lendlake.operators.changes import appended
 from lendlake.operators.ordering import stack
 from lendlake.operators.screening import Screening, accepted, screen
 from lendlake.schema import BOOKS, EXCHANGED, IMPORT_LINES, MEMBERS, REASON, TableSpec, load_waves
+from lendlake.sources.catalog import TableExists
 from lendlake.sources.deliveries import (
     MEMBER_VALUES,
+    SCRIPTS,
+    TABLE_FILES,
     Delivery,
-    FileKind,
     read_lines,
     refused_lines,
     with_delivery,
@@ -35,8 +37,8 @@ def import_csv_files(
     'null_key', 'duplicate_key' and 'orphan' that applies. Parents load before their children
     wherever they stand in the delivery. Writes the six tables and `quarantine/<table>`.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
-    lines = {spec: read_lines(db[IMPORT_LINES], FileKind.of_table(spec)) for spec in EXCHANGED}
+    db = with_delivery(open_tables(spark, source), delivery, *TABLE_FILES.values())
+    lines = {spec: read_lines(db[IMPORT_LINES], kind) for spec, kind in TABLE_FILES.items()}
     with start_run(db, target, "import_csv_files") as run:
         return stack(_import(run, db, lines))
 
@@ -47,11 +49,12 @@ def import_insert_scripts(
     """Import the literal rows of SQL insert scripts, and give the outcome of every line.
 
     A script may fill any of the six tables, and list their columns in any order or in part. Each
-    row stands or falls alone, by the rules of `import_csv_files`. A line may also be 'not_a_row',
-    or be under a statement with an 'unknown_table' or 'bad_columns'. Writes the tables that the
-    scripts name, `quarantine/<table>`, and `quarantine/scripts` for the lines without a table.
+    row stands or falls alone, by the rules of `import_csv_files`. A line may also be 'not_a_row'
+    or 'in_comment', or be under a statement with 'bad_columns' or an 'unknown_table', which
+    includes being under no insert at all. Writes the tables that the scripts name,
+    `quarantine/<table>`, and `quarantine/scripts` for the lines without a table.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
+    db = with_delivery(open_tables(spark, source), delivery, *SCRIPTS)
     with start_run(db, target, "import_insert_scripts") as run:
         rows = run.write("script_rows", script_rows(db[IMPORT_LINES]))
         strays = run.write(f"{QUARANTINE}/scripts", refused_lines(rows))
@@ -67,8 +70,8 @@ def read_books_csv(
 
     Lines that cannot be read are written to a quarantine.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
-    parsed = read_lines(db[IMPORT_LINES], FileKind.of_table(BOOKS))
+    db = with_delivery(open_tables(spark, source), delivery, TABLE_FILES[BOOKS])
+    parsed = read_lines(db[IMPORT_LINES], TABLE_FILES[BOOKS])
     with start_run(db, target, "read_books_csv") as run:
         run.write(QUARANTINE, refused_lines(parsed))
     return accepted(parsed).select("line_id", *BOOKS.columns)
@@ -80,9 +83,11 @@ def load_member_values(
     """Load the literal rows of SQL insert scripts into a new members table.
 
     The first sound line of each member is loaded and returned with its `line_id`; the others
-    are quarantined.
+    are quarantined. A target that holds members is refused, as the new table would hide them.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
+    if target and MEMBERS in (held := Tables(spark, target)) and not held[MEMBERS].isEmpty():
+        raise TableExists(f"{target} holds members already; import_insert_scripts adds to them.")
+    db = with_delivery(open_tables(spark, source), delivery, MEMBER_VALUES)
     with start_run(db, target, "load_member_values") as run:
         parsed = _parse(run, MEMBERS, read_lines(db[IMPORT_LINES], MEMBER_VALUES))
         judged = screen(parsed, MEMBERS, "line_id").refuse_repeated_keys().rows

@@ -11,7 +11,7 @@ from lendlake.operators.ordering import first_per_key
 from lendlake.operators.screening import accepted
 from lendlake.operators.sizes import prune_to
 from lendlake.schema import IMPORT_LINES, LOANS, RETURNS
-from lendlake.sources.deliveries import Delivery, FileKind, read_lines, with_delivery
+from lendlake.sources.deliveries import TABLE_FILES, Delivery, read_lines, with_delivery
 from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 
@@ -24,8 +24,8 @@ def reconcile_returns_csv(
     The first readable line of each `return_id` is 'new', the 'same', or 'changed' in its
     `changed_columns`. Its loan is 'unknown', 'closed' by a stored return, or 'open'.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
-    lines = accepted(read_lines(db[IMPORT_LINES], FileKind.of_table(RETURNS)))
+    db = with_delivery(open_tables(spark, source), delivery, TABLE_FILES[RETURNS])
+    lines = accepted(read_lines(db[IMPORT_LINES], TABLE_FILES[RETURNS]))
     keyed = lines.select("line_id", *RETURNS.columns).dropna(subset="return_id")
     delivered = materialize(first_per_key(keyed, ["return_id"], ["line_id"]))
 

@@ -31,7 +31,7 @@ def insert_return_slips(
     Ids are taken exactly as written. The first sound slip of each new `return_id` is inserted and
     returned, even if its loan has a return already. Writes `return_status` and a quarantine.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
+    db = with_delivery(open_tables(spark, source), delivery, RETURN_SLIPS)
     with start_run(db, target, "insert_return_slips") as run:
         return record_return_slips(run, db)
 
@@ -50,7 +50,7 @@ def insert_fine_slips(
     is not replaced. Amounts are rounded to cents. Slips carry no key, so one that is delivered
     again is inserted again. Writes `fines` and a quarantine.
     """
-    db = with_delivery(open_tables(spark, source), delivery)
+    db = with_delivery(open_tables(spark, source), delivery, FINE_SLIPS)
     with start_run(db, target, "insert_fine_slips", run_date=run_date) as run:
         parsed = run.write("parsed", read_lines(db[IMPORT_LINES], FINE_SLIPS, run_date))
         slips = screen(parsed, FINES, "line_id").refuse_missing_values().refuse_orphans(db)

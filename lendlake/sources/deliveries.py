@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.errors import Refusal
 from lendlake.functions.logic import any_of
 from lendlake.functions.records import CSV, SQL_TUPLE, RecordFormat, typed_value
 from lendlake.operators.lookup import lookup
@@ -24,7 +25,6 @@ from lendlake.schema import (
     RETURNS,
     TEXT,
     Field,
-    TableSpec,
 )
 from lendlake.sources import files
 from lendlake.sources.scratch import materialize
@@ -34,54 +34,72 @@ from lendlake.sources.tables import Tables
 Delivery = str | os.PathLike | None
 
 
+class UnreadableDelivery(Refusal):
+    """A delivery holds files that the job would have to pass over or misread."""
+
+
 @dataclass(frozen=True)
 class FileKind:
-    """What the lines of one kind of file hold. The last `optional` fields may be left out."""
+    """What the lines of one kind of file hold. The last `optional` fields may be left out.
+
+    A kind without fields is that of scripts, which name their own columns.
+    """
 
     name: str
-    fields: Sequence[Field]
+    fields: Sequence[Field] = ()
     record_format: RecordFormat = CSV
     optional: int = 0
 
-    @classmethod
-    def of_table(cls, spec: TableSpec) -> FileKind:
-        return cls(spec.name, spec.fields)
+    def is_header(self, line: Column) -> Column:
+        """Whether a first line names the fields in their order, in any case, spacing or quotes."""
+        if not self.fields:
+            return F.lit(True)
+        names = [field.name for field in self.fields]
+        lists = [" ".join(names[: len(names) - fewer]) for fewer in range(self.optional + 1)]
+        pattern = "|".join(lists)
+        if self.record_format == SQL_TUPLE:
+            pattern = rf"insert into \w+(?: (?:{pattern}))?(?: values)?"
+        words = F.trim(F.regexp_replace(F.lower(line), r"\W+", " "))
+        return words.rlike(rf"\A(?:{pattern})\z")
 
 
+TABLE_FILES = {spec: FileKind(spec.name, spec.fields) for spec in EXCHANGED}
 RETURN_SLIPS = FileKind("return_slips", RETURNS.pick("return_id", "issued_id", "return_date"))
 FINE_SLIPS = FileKind(
     "fine_slips", FINES.pick("issued_id", "fine_amount", "fine_date", "is_paid"), optional=2
 )
 MEMBER_VALUES = FileKind("member_values", MEMBERS.fields, SQL_TUPLE)
-FILE_KINDS = (*map(FileKind.of_table, EXCHANGED), RETURN_SLIPS, FINE_SLIPS, MEMBER_VALUES)
-# The kind of a script that may hold rows for any of the tables.
-INSERT_SCRIPT = "insert_script"
+# A script may hold rows for any of the tables. Any file that ends in `.sql` can be one.
+INSERT_SCRIPT = FileKind("insert_script")
+SCRIPTS = (INSERT_SCRIPT, FileKind(MEMBER_VALUES.name))
 
+_FILES_NAMED = 20
 
-def with_delivery(db: Tables, delivery: Delivery) -> Tables:
+
+def with_delivery(db: Tables, delivery: Delivery, *kinds: FileKind) -> Tables:
     """The state whose `import_lines` are the lines of a folder of files, if one is given."""
     if delivery is None:
         return db
     folder = os.fspath(delivery)
     version = (folder, files.stamp(db.spark, folder))
-    return db.replace({IMPORT_LINES: read_delivery(db.spark, folder)}, version)
+    return db.replace({IMPORT_LINES: read_delivery(db.spark, folder, *kinds)}, version)
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery(spark: SparkSession, folder: str, *kinds: FileKind) -> DataFrame:
     """The lines of all text files under a folder, numbered in the order of their paths.
 
-    A file's kind is the one that begins its name or that of its folder, as in `books_0007.csv` or
-    `books.csv/part-0`. Any `.sql` file is a script. Files of no known kind are left out.
+    A file's kind is the one that begins its name or that of its folder, in any case, as in
+    `Books_0007.csv` or `books.csv/part-0`. If a file is of none of the `kinds`, or has another
+    header than its kind, the delivery is refused with that file's name. As everywhere in Spark,
+    names that begin with `_` or `.` are those of markers and not of data.
     """
-    names = "|".join(kind.name for kind in FILE_KINDS)
+    names = "|".join(kind.name for kind in kinds)
     path = F.col("_metadata.file_path")
-    named = F.regexp_extract(path, rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
-    is_script = path.endswith(".sql") & (named != MEMBER_VALUES.name)
-    kind = F.when(is_script, INSERT_SCRIPT).otherwise(named)
+    kind = F.regexp_extract(F.lower(path), rf".*/({names})([-_.][^/]*)?(/[^/]+)?$", 1)
+    if INSERT_SCRIPT in kinds:
+        kind = F.when(path.ilike("%.sql"), INSERT_SCRIPT.name).otherwise(kind)
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where(kind != "")
-        .select(
+        spark.read.text(folder, recursiveFileLookup=True).select(
             path.alias("file_name"),
             kind.alias("file_kind"),
             F.col("value").alias("line"),
@@ -90,6 +108,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("place"),
         )
     )
+    _refuse_unreadable_files(lines, kinds)
     return (
         lookup(lines, _block_offsets(lines), ["file_name", "block"], spread_by="place")
         .withColumn("line_no", (F.col("place") + F.col("offset")).cast("int"))
@@ -152,6 +171,19 @@ def refused_lines(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REASON).isNotNull()).select(*IMPORT_LINES.columns, REASON)
 
 
+def _refuse_unreadable_files(lines: DataFrame, kinds: Sequence[FileKind]) -> None:
+    firsts = lines.where("block = 0").groupBy("file_name", "file_kind")
+    headers = firsts.agg(F.min_by("line", "place").alias("line"))
+    kind = F.col("file_kind")
+    sound = any_of((kind == one.name) & one.is_header(F.col("line")) for one in kinds)
+    fault = F.when(kind == "", "is of no such kind").otherwise("has a wrong header")
+    faults = headers.where(~sound).select(F.concat_ws(" ", "file_name", fault).alias("fault"))
+    if named := faults.orderBy("fault").take(_FILES_NAMED):
+        taken = ", ".join(one.name for one in kinds)
+        listed = "; ".join(row.fault for row in named)
+        raise UnreadableDelivery(f"This job takes files of {taken}, but {listed}.")
+
+
 def _block_offsets(lines: DataFrame) -> DataFrame:
     """Each block's `block_no`, and the `offset` that turns a line's place into its line number."""
     blocks = lines.groupBy("file_name", "block").agg(

@@ -6,7 +6,11 @@
     ('i2', 'Tides', NULL);
     INSERT INTO branch VALUES ('B1', 'E1', '2 Quay', '+0123');
 
-A line holds at most one row, which belongs to the last statement opened before it in its file.
+A row belongs to the insert that is open before it in its file. A semicolon ends that insert, and so
+does any line that is no row. Comments of both kinds may stand between and after rows.
+
+Lines are read one by one. So a row must have a line to itself, and the column list must be on the
+line of its INSERT; what is written otherwise is refused, never guessed at.
 """
 
 from __future__ import annotations
@@ -15,40 +19,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.records import SCRIPT_ROW
-from lendlake.operators.ordering import with_running_max
+from lendlake.operators.ordering import with_running
 from lendlake.schema import EXCHANGED, IMPORT_LINES, REASON, TableSpec
-from lendlake.sources.deliveries import INSERT_SCRIPT, MEMBER_VALUES, with_types
+from lendlake.sources.deliveries import SCRIPTS, with_types
+from lendlake.sources.scratch import materialize
 
 # The table, and the columns if they are listed. A list that spans lines would be mistaken for none,
 # so without one, VALUES must follow on the same line.
 _OPENING = r"insert\s++into\s++(?:\w++\.)?(\w++)\s*+(?:\(([\w\s,]++)\)\s*+(?:values\b|\z)|values\b)"
+_TEXT = r"'[^']*+(?:'|\z)"
+_WHOLE_COMMENT = r"/\*(?:(?!/\*|\*/).)*+\*/"
+# A rule of dashes may end a block comment, so a line comment stops short of that mark.
+_LINE_COMMENT = rf"--(?:{_WHOLE_COMMENT}|(?!\*/).)*+"
 
 
 def script_rows(lines: DataFrame) -> DataFrame:
     """The lines of all scripts, with the `table_name` and `columns` that their `tokens` are for.
 
-    Blank lines, comments and lines that only open a statement are left out. A line that is
-    'not_a_row', or is for an 'unknown_table', has that `reason` and no table.
+    Blank lines, one-line comments and lines that only open a statement are left out. A line that
+    starts 'in_comment', is 'not_a_row' or is for an 'unknown_table' has that `reason` and no table.
     """
-    opening = rf"(?i)\A\s*+{_OPENING}"
-    listed = F.nullif(F.lower(F.regexp_extract("line", opening, 2)), F.lit(""))
-    statement = F.struct(
-        "line_no",
-        F.lower(F.regexp_extract("line", opening, 1)).alias("table"),
-        F.split(F.regexp_replace(listed, r"\s", ""), ",").alias("columns"),
-    )
-    # Even an insert that cannot be read ends the statement before it.
-    opened = F.when(F.col("line").rlike(r"(?i)\A\s*+insert\b"), statement)
-    scripts = lines.where(F.col("file_kind").isin(INSERT_SCRIPT, MEMBER_VALUES.name))
-
-    after_opening = F.regexp_replace("line", rf"(?i)\A\s*+(?:{_OPENING}|values\b)?\s*+", "")
+    scripts = lines.where(F.col("file_kind").isin([kind.name for kind in SCRIPTS]))
     text, table = F.col("text"), F.col("statement.table")
-    known = table.isin([spec.name for spec in EXCHANGED])
-    reason = F.when(~text.startswith("("), "not_a_row").when(known, None).otherwise("unknown_table")
+    reason = (
+        F.when(F.col("in_comment"), "in_comment")
+        .when(~text.startswith("("), "not_a_row")
+        .when(table.isin([spec.name for spec in EXCHANGED]), None)
+        .otherwise("unknown_table")
+    )
     return (
-        with_running_max(scripts, "file_name", "line_no", statement=opened)
-        .withColumn("text", after_opening)
-        .where(~text.rlike(r"\A(?:--|;?\s*\z)"))
+        _with_statement(materialize(_with_code(scripts)))
+        .where(F.col("in_comment") | ~text.rlike(r"\A;?\s*\z"))
         .select(
             *IMPORT_LINES.columns,
             F.when(reason.isNull(), table).alias("table_name"),
@@ -78,3 +79,31 @@ def read_script_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
         reason.alias(REASON),
     )
     return with_types(split, spec.fields)
+
+
+def _with_code(scripts: DataFrame) -> DataFrame:
+    """Add whether a line starts `in_comment`, which may be nested, and its `code` outside any."""
+    marks = F.regexp_replace("line", rf"{_WHOLE_COMMENT}|'[^']*+'|{_LINE_COMMENT}", " ")
+    deeper = F.regexp_count(marks, F.lit(r"/\*")) - F.regexp_count(marks, F.lit(r"\*/"))
+    nested = with_running(scripts, "file_name", "line_no", F.sum, own_row=False, depth=deeper)
+    in_comment = F.zeroifnull("depth") != 0
+    rest = F.when(in_comment, F.regexp_extract("line", r"\A.*\*/(.*)", 1)).otherwise(F.col("line"))
+    code = F.regexp_replace(rest, rf"({_TEXT})|{_WHOLE_COMMENT}|--.*|/\*.*", "$1")
+    return nested.withColumns({"in_comment": in_comment, "code": code})
+
+
+def _with_statement(scripts: DataFrame) -> DataFrame:
+    """Add the `text` that follows any opening, and the insert `statement` that it stands under."""
+    opening = rf"(?i)\A\s*+{_OPENING}"
+    listed = F.nullif(F.lower(F.regexp_extract("code", opening, 2)), F.lit(""))
+    insert = F.struct(
+        F.lower(F.regexp_extract("code", opening, 1)).alias("table"),
+        F.split(F.regexp_replace(listed, r"\s", ""), ",").alias("columns"),
+    )
+    text = F.regexp_replace("code", rf"(?i)\A\s*+(?:{_OPENING}|values\b)?\s*+", "")
+    read = scripts.withColumns({"text": text, "own": F.when(F.col("code").rlike(opening), insert)})
+    ends = F.regexp_replace("text", _TEXT, "''").rlike(r"\A[^(]|;")
+    left_open = F.when(~ends, F.col("own")).alias("left_open")
+    change = F.when(ends | F.col("own").isNotNull(), F.struct("line_no", left_open))
+    placed = with_running(read, "file_name", "line_no", F.max, own_row=False, last=change)
+    return placed.withColumn("statement", F.coalesce("own", "last.left_open"))

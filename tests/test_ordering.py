@@ -8,7 +8,7 @@ from lendlake.operators.ordering import (
     first_per_key,
     last_per_key,
     with_neighbour,
-    with_running_max,
+    with_running,
 )
 from tests.support import assert_same_rows
 
@@ -39,7 +39,7 @@ def test_a_running_maximum_is_carried_over_blocks_without_values(spark, large):
         return max(so_far, default=None)
 
     assert_same_rows(
-        with_running_max(table, "key", "no", reached=F.col("mark")),
+        with_running(table, "key", "no", F.max, reached=F.col("mark")),
         [(key, no, mark, reached(key, no)) for key, no, mark in rows],
     )
 

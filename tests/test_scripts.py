@@ -4,7 +4,7 @@ from datetime import date
 
 from lendlake import Tables, latest_run
 from lendlake.plans import loading
-from lendlake.schema import BOOKS, EXCHANGED, IMPORT_LINES, LOANS, MEMBERS
+from lendlake.schema import BOOKS, BRANCH, EXCHANGED, IMPORT_LINES, LOANS, MEMBERS
 from tests.support import assert_same_rows, rows_of, sql_rows, stopped_at
 
 # Each line with the table and the outcome that it should get, if any.
@@ -35,6 +35,20 @@ SCRIPT = [
     ("  member_name, member_id, member_address, reg_date) VALUES", None, "not_a_row"),
     ("('Tiv', 'C3', NULL, NULL);", None, "unknown_table"),
     ("INSERT INTO shelves VALUES (1);", None, "unknown_table"),
+    ("INSERT INTO branch (branch_id) VALUES -- it's a note",),
+    ("('B1; --'), -- a note; it ends nothing", "branch", "loaded"),
+    ("/* it's ('B8'), */",),
+    ("('B2 /*'), /* a longer note", "branch", "loaded"),
+    ("('B9'),", None, "in_comment"),
+    ("/* within it, another */ /* and a third", None, "in_comment"),
+    ("*/", None, "in_comment"),
+    ("INSERT INTO branch (branch_id) VALUES ('B9');", None, "in_comment"),
+    ("-----*/", None, "in_comment"),
+    ("('B3');", "branch", "loaded"),
+    ("('B9');", None, "unknown_table"),
+    ("INSERT INTO branch (branch_id) VALUES ('B4')", "branch", "loaded"),
+    ("DELETE FROM employees WHERE emp_id IN", None, "not_a_row"),
+    ("('E7');", None, "unknown_table"),
 ]
 
 
@@ -61,6 +75,7 @@ def test_every_line_gets_its_outcome_after_a_restart(spark, tmp_path, large):
     assert_same_rows(db[BOOKS].select("isbn", "rental_price"), prices)
     assert_same_rows(db[LOANS], [("IS1", None, None, date(2024, 3, 10), "i1", None)])
     assert_same_rows(db[MEMBERS], [("C1", "Ona", "", date(2021, 5, 15))])
+    assert {row[0] for row in rows_of(db[BRANCH])} == {"B1; --", "B2 /*", "B3", "B4"}
     strays = latest_run(spark, lake).read("quarantine/scripts")
     assert strays.count() == sum(table is None for table, _ in expected)
 
