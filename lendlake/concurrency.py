@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,5 +22,8 @@ def side_by_side(
     """Apply `action` to all items at once, so that small tables leave no executor idle."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         # Each call is wrapped anew, as threads must not share one copy of Spark's job properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [call.result() for call in calls]

@@ -62,6 +62,10 @@ class Run:
         files.create(self.spark, f"{self.folder}/_PUBLISHED")
         _log.info("Published %s", self.folder)
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.rpartition("-")[2])
+
     def is_published(self) -> bool:
         return files.exists(self.spark, f"{self.folder}/_PUBLISHED")
 
@@ -71,6 +75,15 @@ class Run:
         text = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
         return json.loads(text or "{}")
 
+    def note(self, name: str, text: str = "") -> str:
+        """Keep a short text, unless an earlier attempt of this run did. Returns the one kept."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(self.spark, path):
+            draft = f"{self.folder}/_unfinished-{uuid.uuid4().hex}"
+            files.create(self.spark, draft, text)
+            files.rename(self.spark, draft, path)
+        return files.read_text(self.spark, path)
+
     def path(self, name: str, extension: str = "parquet") -> str:
         return f"{self.folder}/{name}.{extension}"
 

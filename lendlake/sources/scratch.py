@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from lendlake.sources.files import OwnFolder
 
 _log = logging.getLogger(__name__)
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,14 +68,26 @@ def clear_scratch(spark: SparkSession) -> None:
     _session_scratch(spark).remove()
 
 
-@cache
-def _session_scratch(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/lendlake-scratch")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside a block when it ends."""
+    folder = new_scratch_folder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def new_scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A place for files that are needed only as long as the session's intermediate tables."""
-    return OwnFolder(spark, _session_scratch(spark).path)
+    """A place for files that are needed only as long as the intermediate tables."""
+    return OwnFolder(spark, (_scope.get() or _session_scratch(spark)).path)
+
+
+@cache
+def _session_scratch(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/lendlake-scratch")
 
 
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:

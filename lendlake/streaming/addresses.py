@@ -36,6 +36,6 @@ def stream_member_addresses(
     output = LiveOutput(spark, target, "stream_member_addresses", pace)
     changes = accepted(screen_changes(output.stream(db, ADDRESS_CHANGES)))
     output.start_from(LIVE_MEMBERS, db[MEMBERS].to(LIVE_MEMBERS.schema))
-    output.follow(last_per_key(changes, ["member_id"], CHANGE_ORDER), then=update_members)
+    output.follow(last_per_key(changes, ["member_id"], CHANGE_ORDER), update_members)
     changed = output.read(LIVE_MEMBERS).dropna(subset="change_seq")
     return changed.select("member_id", "member_address", *CHANGE_ORDER)

@@ -1,25 +1,29 @@
 """The sink of the streaming jobs: keyed tables that micro-batches change together, exactly once.
 
-    <target>/_checkpoint/                            Spark's offsets and state
-             _sources/<table>                        where each streamed table is read from
-             batch-000000/<table>.parquet/           a table in full
-             batch-000001/<table>.changes.parquet/   the rows of the keys that a batch changed
-
-A batch writes only what it changes, so its output does not grow with the table; now and then it
-writes the table in full, so that readers have few changes to lay over it. A batch is published
-like the run of a batch job, and one that Spark repeats after a failure keeps what it had written.
+    <target>/_checkpoint/                             Spark's offsets and state
+             _sources/<table>                         where each streamed table is read from
+             batch-000015/<table>.changes.parquet/    the rows of the keys that a batch changed
+             batch-000016/<table>.since-9.parquet/    the changes of batches 9 to 16, merged
+
+A batch costs what it brings, not what the tables hold. It writes only its changes. Every eighth
+merges those of the last eight, every 64th those of the last 64, and so on, so each row is rewritten
+only a logarithmic number of times. Large layers are partitioned by a hash of their first key
+column, and a batch reads only the partitions of the keys that it touches.
+
+A batch is published like the run of a batch job, and one that Spark repeats after a failure keeps
+what it had written.
 """
 
 from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -29,6 +33,7 @@ from lendlake.operators.ordering import last_per_key, stack
 from lendlake.schema import TableSpec
 from lendlake.sources import files
 from lendlake.sources.runs import Run, Target, resolve_target
+from lendlake.sources.scratch import materialize, new_scratch_folder, scratch_scope
 from lendlake.sources.tables import Tables, no_rows
 
 # State that is never evicted must not live on the heap. A session's own settings take precedence.
@@ -45,18 +50,27 @@ _starting = threading.Lock()
 
 REMOVED = "_removed"
 
+# A layer gets a partition, or slot, for about every BYTES_PER_SLOT that it holds.
+BYTES_PER_SLOT = 32 << 20
+MAX_SLOTS = 1 << 16
+_SLOT = "slot"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is taken in.
 
     `files_per_batch` bounds a micro-batch. With `poll_seconds`, the job goes on waiting for new
-    files until it is stopped. A table is written in full after `changes_per_rewrite` changes.
+    files until it is stopped. Changes are merged in groups of `changes_per_merge`.
     """
 
     files_per_batch: int | None = 1_000
     poll_seconds: int | None = None
-    changes_per_rewrite: int = 20
+    changes_per_merge: int = 8
+
+    def __post_init__(self) -> None:
+        if self.changes_per_merge < 2:
+            raise Refusal("It takes at least two changes to merge.")
 
 
 CATCH_UP = Pace()
@@ -64,7 +78,10 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per `key`, in which null is a value like any other."""
+    """A table with one row per `key`, in which null is a value like any other.
+
+    The rows that share the first key column are a group, and can be looked up together.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -75,8 +92,36 @@ class LiveTable:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     @property
-    def changes_name(self) -> str:
-        return f"{self.name}.changes"
+    def group(self) -> str:
+        return self.key[0]
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """The changes that the batches from `first` to that of `run` made to a table."""
+
+    table: LiveTable
+    run: Run
+    name: str
+    first: int
+
+    @cached_property
+    def slots(self) -> int:
+        """The n slots of a layer are numbered from n to 2n - 1, and n is a power of two."""
+        numbers = files.numbers(self.run.spark, self.run.path(self.name), f"{_SLOT}=")
+        return 1 << (max(numbers, default=1).bit_length() - 1)
+
+    def size(self) -> int:
+        return files.stamp(self.run.spark, self.run.path(self.name))[1]
+
+    def read(self, hashes: Collection[int] | None = None) -> DataFrame:
+        """All rows with their mark REMOVED, or those in the slots of some hashes of groups."""
+        marked = StructType([*self.table.struct, StructField(REMOVED, BooleanType())])
+        rows = self.run.read(self.name, marked)
+        if hashes is not None and self.slots > 1:
+            slots = sorted({self.slots + hashed % self.slots for hashed in hashes})
+            rows = rows.where(f"{_SLOT} IN ({', '.join(map(str, [0, *slots]))})")
+        return rows.select(marked.names)
 
 
 class Batch(Run):
@@ -84,72 +129,98 @@ class Batch(Run):
 
     def __init__(self, spark: SparkSession, target: str, number: int, pace: Pace = CATCH_UP):
         super().__init__(spark, target, f"batch-{number:06d}")
-        self._number = number
         self._pace = pace
 
     def current(self, table: LiveTable, touched: DataFrame | None = None) -> DataFrame:
         """A table with all changes so far, including this batch's if it has made them.
 
-        `touched` limits it to the groups that this batch has rows for, given as one column.
+        `touched` limits it to the groups that this batch has rows for.
         """
-        rows = self._combine(table, *self._layers(table, self._number))
-        return rows if touched is None or self.is_new(table) else _within(rows, touched, table)
+        return self._read(table, self._layers(table, self.number), touched)
 
-    def before(self, table: LiveTable, touched: DataFrame | None = None) -> DataFrame:
-        """A table as the previous batch left it. Or just its `touched` groups, found once."""
-        rows = self._combine(table, *self._layers(table, self._number - 1))
-        if touched is None or self.is_new(table):
-            return rows
-        return self.write(f"{table.name}.before", _within(rows, touched, table))
+    def before(self, table: LiveTable, touched: DataFrame) -> DataFrame:
+        """The `touched` groups of a table as the previous batch left them, found once."""
+        layers = self._layers(table, self.number - 1)
+        rows = self._read(table, layers, touched)
+        return materialize(rows) if layers else rows
 
     def is_new(self, table: LiveTable) -> bool:
         """Whether no earlier batch has written the table."""
-        return self._layers(table, self._number - 1)[0] is None
+        return not self._layers(table, self.number - 1)
 
     def replace(self, table: LiveTable, old: DataFrame, new: DataFrame) -> None:
         """Put `new` rows in the place of some `old` rows of a table."""
         if not self.is_new(table):
-            key = list(table.key)
-            both = new.withColumn(REMOVED, F.lit(False)).join(old.select(key), key, "full")
-            new = both.fillna({REMOVED: True})
+            gone = old.select(*table.key).subtract(new.select(*table.key))
+            new = new.withColumn(REMOVED, F.lit(False)).unionByName(
+                gone.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
+            )
         self.merge(table, new)
 
+    def add(self, table: LiveTable, amounts: DataFrame) -> None:
+        """Add to the totals of each key. A total stays null as long as only nulls are added."""
+        totals = [F.sum(name).alias(name) for name in table.struct.names if name not in table.key]
+        summed = amounts.groupBy(*table.key).agg(*totals)
+        if not self.is_new(table):
+            summed = materialize(summed)
+            summed = summed.unionByName(self.before(table, summed)).groupBy(*table.key).agg(*totals)
+        self.merge(table, summed)
+
     def merge(self, table: LiveTable, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key, and return them as written.
 
         A row with a true value in the column REMOVED deletes its key instead.
         """
         marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        changes = marked.select(*table.struct.names, REMOVED)
-        full, earlier = self._layers(table, self._number - 1)
-        if full is None:
-            return self.write(table.name, _kept(changes))
-        written = self.write(table.changes_name, changes)
-        if len(earlier) >= self._pace.changes_per_rewrite:
-            self.write(table.name, self._combine(table, full, [*earlier, written]))
+        own = _Layer(table, self, f"{table.name}.changes", self.number)
+        written = self.write(own.name, marked.select(*table.struct.names, REMOVED))
+        self._merge_layers(table, [*self._layers(table, self.number - 1), own])
         return _kept(written)
 
-    def _layers(self, table: LiveTable, last: int) -> tuple[DataFrame | None, list[DataFrame]]:
-        """The latest full table up to batch `last`, and the changes since, oldest first."""
-        marked, changes = StructType([*table.struct, StructField(REMOVED, BooleanType())]), []
-        for number in range(last, -1, -1):
-            batch = Batch(self.spark, self.target, number)
-            if batch.has(table.name):
-                return batch.read(table.name, table.struct), changes
-            if batch.has(table.changes_name):
-                changes.insert(0, batch.read(table.changes_name, marked))
-        return None, changes
-
-    def _combine(
-        self, table: LiveTable, full: DataFrame | None, changes: list[DataFrame]
-    ) -> DataFrame:
-        if not changes:
-            return no_rows(self.spark, table.struct) if full is None else full
-        layered = stack(rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(changes))
-        latest = _kept(last_per_key(layered, table.key, ["_layer"]))
-        changed = layered.select(F.struct(*table.key).alias("_changed"))
-        untouched = full.join(changed, F.struct(*table.key) == F.col("_changed"), "left_anti")
-        return untouched.unionByName(latest.select(full.columns))
+    def _merge_layers(self, table: LiveTable, layers: list[_Layer]) -> None:
+        """Write the latest layers as one, if it is their turn or this batch's own needs slots."""
+        span = 1
+        while self.number and self.number % (span * self._pace.changes_per_merge) == 0:
+            span *= self._pace.changes_per_merge
+        due = [layer for layer in layers if layer.run.number > self.number - span]
+        slots = min(1 << (sum(map(_Layer.size, due)) // BYTES_PER_SLOT).bit_length(), MAX_SLOTS)
+        if len(due) == slots == 1:
+            return
+        rows = _latest(table, [layer.read() for layer in due])
+        if len(due) == len(layers):
+            rows = rows.where(~F.col(REMOVED))
+        slotted = rows.withColumn(_SLOT, slots + _group_hash(table, slots)).hint("rebalance", _SLOT)
+        self.write(f"{table.name}.since-{due[0].first}", slotted, partition_by=[_SLOT])
+
+    def _layers(self, table: LiveTable, last: int) -> list[_Layer]:
+        """The fewest layers that hold all changes up to batch `last`, oldest first."""
+        layers, merged = [], f"{table.name}.since-"
+        while last >= 0:
+            batch = Batch(self.spark, self.target, last)
+            found = files.suffixes(self.spark, batch.folder, merged)
+            firsts = sorted(int(name.removesuffix(".parquet")) for name in found)
+            choices = [_Layer(table, batch, f"{merged}{first}", first) for first in firsts]
+            choices.append(_Layer(table, batch, f"{table.name}.changes", last))
+            if layer := next((one for one in choices if batch.has(one.name)), None):
+                layers.insert(0, layer)
+                last = layer.first
+            last -= 1
+        return layers
+
+    def _read(self, table: LiveTable, layers: list[_Layer], touched: DataFrame | None) -> DataFrame:
+        if not layers:
+            return no_rows(self.spark, table.struct)
+        if touched is None or layers[0].first == self.number:
+            return _kept(_overlaid(table, *(layer.read() for layer in layers)))
+        hashes = None
+        if (slots := max(layer.slots for layer in layers)) > 1:
+            (hashes,) = touched.agg(F.collect_set(_group_hash(table, slots))).first()
+        # Inside a struct, null equals null.
+        group = F.struct(table.group).alias("_group")
+        rows = _stacked([layer.read(hashes) for layer in layers]).select("*", group)
+        groups = touched.select(group).distinct()
+        within = lookup(rows, groups, "_group", "left_semi", spread_by=table.key[-1])
+        return _kept(last_per_key(within.drop("_group"), table.key, ["_layer"]).drop("_layer"))
 
 
 class LiveOutput:
@@ -184,27 +255,20 @@ class LiveOutput:
         with Batch(self._spark, self._target, 0) as batch:
             batch.merge(table, rows)
 
-    def follow(
-        self,
-        stream: DataFrame,
-        into: LiveTable | None = None,
-        then: Callable[[Batch, DataFrame], None] | None = None,
-    ) -> None:
+    def follow(self, stream: DataFrame, apply: Callable[[Batch, DataFrame], None]) -> None:
         """Run a stream in update mode until it has caught up, or for good if the pace says so.
 
-        The new or changed rows of each micro-batch are merged `into` a table, or else just written
-        down. They are `then` handed on, to bring other tables up to date in the same batch.
+        `apply` gets the new or changed rows of each micro-batch, to bring the tables up to date.
+        The intermediate tables that it makes are removed as soon as the batch is over.
         """
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             # The caller's session plans the merges: the stream's own has adaptive planning off.
-            with Batch(self._spark, self._target, batch_id + 1, self._pace) as batch:
-                if files.exists(self._spark, batch.folder):
-                    # Spark commits a repeated batch's state only once its rows have been consumed.
-                    rows.write.format("noop").mode("append").save()
-                arrived = batch.merge(into, rows) if into else batch.write("arrived", rows)
-                if then:
-                    then(batch, arrived)
+            batch = Batch(self._spark, self._target, batch_id + 1, self._pace)
+            with scratch_scope(self._spark), batch:
+                arrived = new_scratch_folder(self._spark).path
+                rows.write.parquet(arrived)
+                apply(batch, self._spark.read.schema(rows.schema).parquet(arrived))
 
         seconds = self._pace.poll_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
@@ -225,16 +289,36 @@ class LiveOutput:
         """A table as of the last published batch. This is safe while the job is running."""
         numbers = files.numbers(self._spark, self._target, "batch-")
         batches = (Batch(self._spark, self._target, number) for number in numbers)
-        nothing = Batch(self._spark, self._target, -1)
-        return next((batch for batch in batches if batch.is_published()), nothing).current(table)
+        last = next((batch for batch in batches if batch.is_published()), None)
+        return last.current(table) if last else no_rows(self._spark, table.struct)
 
 
-def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+def _overlaid(table: LiveTable, oldest: DataFrame, *later: DataFrame) -> DataFrame:
+    """Like `_latest`, without grouping the oldest layer, which is usually by far the largest."""
+    if not later:
+        return oldest
+    changed = stack(later).select(F.struct(*table.key).alias("_changed"))
+    untouched = oldest.join(changed, F.struct(*table.key) == F.col("_changed"), "left_anti")
+    return untouched.unionByName(_latest(table, later))
+
+
+def _latest(table: LiveTable, layers: Sequence[DataFrame]) -> DataFrame:
+    """Each key's row from the last layer that has one."""
+    if len(layers) == 1:
+        return layers[0]
+    return last_per_key(_stacked(layers), table.key, ["_layer"]).drop("_layer")
 
 
-def _within(rows: DataFrame, groups: DataFrame, table: LiveTable) -> DataFrame:
-    return lookup(rows, groups.distinct(), groups.columns, "left_semi", spread_by=table.key[0])
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    return stack(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+
+
+def _group_hash(table: LiveTable, slots: int) -> Column:
+    return F.pmod(F.xxhash64(table.group), F.lit(slots)).cast("int")
+
+
+def _kept(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
 @contextmanager

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.operators.loans import PLAIN_NAMES, with_book, with_branch
+from lendlake.operators.loans import all_loans, with_book, with_branch
 from lendlake.operators.screening import accepted, screen
 from lendlake.schema import IMPORT_LINES, LOANS, REASON, TEXT
-from lendlake.sources.deliveries import FileKind, read_lines, refused_lines
+from lendlake.sources.deliveries import TABLE_FILES, read_lines, refused_lines
 from lendlake.sources.runs import QUARANTINE, Target
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 from lendlake.streaming.live_tables import CATCH_UP, Batch, LiveOutput, LiveTable, Pace
 
 BRANCH_INCOME = LiveTable(
     "branch_income",
-    ("branch_id", "issued_date"),
+    ("issued_date", "branch_id"),
     "branch_id string, issued_date date, loans bigint, income double",
 )
 # Each imported loan keeps the line it came from, since an earlier line may yet displace it.
@@ -29,16 +29,20 @@ REFUSED_LINES = LiveTable(QUARANTINE, ("line_id",), IMPORT_LINES.struct.add(REAS
 def stream_branch_income(
     spark: SparkSession, source: Source, *, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the loans and the rent of each branch and day current as loans stream in."""
+    """Keep the loans and the rent of each branch and day current as loans stream in.
+
+    Each batch looks up its own books and staff, so it moves only the books that it names, and a
+    book is spread over several tasks in whichever batch it is popular.
+    """
     db = open_tables(spark, source)
+
+    def add_up(batch: Batch, arrived: DataFrame) -> None:
+        own = db.replace({LOANS: arrived})
+        loans = with_branch(with_book(all_loans(own), own, "rental_price", how="inner"), own)
+        batch.add(BRANCH_INCOME, loans.selectExpr("*", "1 AS loans", "rental_price AS income"))
+
     output = LiveOutput(spark, target, "stream_branch_income", pace)
-    loans = output.stream(db, LOANS).withColumnsRenamed(PLAIN_NAMES)
-    totals = (
-        with_branch(with_book(loans, db, "rental_price", how="inner"), db)
-        .groupBy(*BRANCH_INCOME.key)
-        .agg(F.count("*").alias("loans"), F.sum("rental_price").alias("income"))
-    )
-    output.follow(totals, into=BRANCH_INCOME)
+    output.follow(output.stream(db, LOANS).drop("issued_member_id", "issued_book_name"), add_up)
     return output.read(BRANCH_INCOME)
 
 
@@ -54,14 +58,14 @@ def stream_import_loans(
 
     def load(batch: Batch, lines: DataFrame) -> None:
         screening = screen(lines, LOANS, "line_id").refuse_long_text().refuse_null_keys()
-        checked = batch.write("checked", screening.refuse_stored_keys(db).refuse_orphans(db).rows)
-        rivals = batch.before(IMPORTED_LOANS, accepted(checked).select("issued_id"))
+        checked = materialize(screening.refuse_stored_keys(db).refuse_orphans(db).rows)
+        rivals = batch.before(IMPORTED_LOANS, accepted(checked))
         contest = screen(checked.unionByName(rivals, allowMissingColumns=True), LOANS, "line_id")
-        judged = batch.write("judged", contest.refuse_repeated_keys().rows)
+        judged = materialize(contest.refuse_repeated_keys().rows)
         batch.merge(IMPORTED_LOANS, accepted(judged))
         batch.merge(REFUSED_LINES, refused_lines(judged))
 
     output = LiveOutput(spark, target, "stream_import_loans", pace)
     lines = output.stream(db, IMPORT_LINES)
-    output.follow(read_lines(lines, FileKind.of_table(LOANS)), then=load)
+    output.follow(read_lines(lines, TABLE_FILES[LOANS]), load)
     return output.read(IMPORTED_LOANS).select(LOANS.columns)

@@ -13,16 +13,18 @@ from lendlake.plans.circulation.lending import as_loans, servable
 from lendlake.policy import AVAILABLE, LENT_OUT
 from lendlake.schema import BOOKS, EMPLOYEES, ISSUE_REQUESTS, LOANS, TEXT
 from lendlake.sources.runs import Target
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, Tables, open_tables
 from lendlake.streaming.live_tables import CATCH_UP, REMOVED, Batch, LiveOutput, LiveTable, Pace
 
 # The first request for each loan id, where that request could be served.
 CLAIMS = LiveTable("claims", ("issued_id",), ISSUE_REQUESTS.struct.add("book_title", TEXT))
+CLAIMS_BY_BOOK = LiveTable("claims_by_book", ("isbn", "issued_id"), CLAIMS.schema)
 NEW_LOANS = LiveTable("new_loans", ("issued_book_isbn",), LOANS.struct)
 LIVE_BOOKS = LiveTable(BOOKS.name, ("isbn",), BOOKS.struct)
 HOURLY_REQUESTS = LiveTable(
     "hourly_requests",
-    ("branch_id", "hour_start"),
+    ("hour_start", "branch_id"),
     "branch_id string, hour_start timestamp_ntz, requests bigint, unavailable_requests bigint",
 )
 
@@ -40,8 +42,8 @@ def stream_issue_books(
 
     def serve(batch: Batch, first_uses: DataFrame) -> None:
         contested = _update_claims(batch, db, first_uses)
-        served = first_per_key(batch.current(CLAIMS, contested), ["isbn"], ["request_seq"])
-        decided = batch.write("decided", contested.distinct().join(served, "isbn", "left"))
+        served = first_per_key(batch.current(CLAIMS_BY_BOOK, contested), ["isbn"], ["request_seq"])
+        decided = materialize(contested.distinct().join(served, "isbn", "left"))
         loans = as_loans(decided, F.col("requested_at").cast("date"))
         batch.merge(NEW_LOANS, loans.withColumn(REMOVED, F.col("issued_id").isNull()))
         status = F.when(F.col("issued_id").isNull(), AVAILABLE).otherwise(LENT_OUT)
@@ -51,7 +53,7 @@ def stream_issue_books(
     output = LiveOutput(spark, target, "stream_issue_books", pace)
     requests = output.stream(db, ISSUE_REQUESTS).dropna(subset="issued_id")
     output.start_from(LIVE_BOOKS, db[BOOKS])
-    output.follow(first_per_key(requests, ["issued_id"], ["request_seq"]), then=serve)
+    output.follow(first_per_key(requests, ["issued_id"], ["request_seq"]), serve)
     return output.read(NEW_LOANS)
 
 
@@ -60,25 +62,29 @@ def stream_request_windows(
 ) -> DataFrame:
     """Count the requests per branch and hour, and those for books not stored as available."""
     db = open_tables(spark, source)
+    known = db[BOOKS].select("isbn", "status"), db[EMPLOYEES].select("emp_id", "branch_id")
+
+    def add_up(batch: Batch, arrived: DataFrame) -> None:
+        rows = arrived
+        for table in known:
+            rows = lookup(rows, table, table.columns[0], spread_by="request_seq", keys_from=arrived)
+        amounts = {
+            "hour_start": hour_start(F.col("requested_at")),
+            "requests": F.lit(1),
+            "unavailable_requests": differs("status", F.lit(AVAILABLE)).cast("int"),
+        }
+        batch.add(HOURLY_REQUESTS, rows.withColumns(amounts))
+
     output = LiveOutput(spark, target, "stream_request_windows", pace)
     delivered = output.stream(db, ISSUE_REQUESTS).drop("issued_id", "member_id")
-    requests = delivered.dropDuplicates(["request_seq"])
-    for table in (db[BOOKS].select("isbn", "status"), db[EMPLOYEES].select("emp_id", "branch_id")):
-        requests = lookup(
-            requests, table, table.columns[0], spread_by="request_seq", keys_from=db[ISSUE_REQUESTS]
-        )
-    hour = hour_start(F.col("requested_at")).alias("hour_start")
-    counts = requests.groupBy("branch_id", hour).agg(
-        F.count("*").alias("requests"),
-        F.count_if(differs("status", F.lit(AVAILABLE))).alias("unavailable_requests"),
-    )
-    output.follow(counts, into=HOURLY_REQUESTS)
+    output.follow(delivered.dropDuplicates(["request_seq"]), add_up)
     return output.read(HOURLY_REQUESTS)
 
 
 def _update_claims(batch: Batch, db: Tables, first_uses: DataFrame) -> DataFrame:
     """Record the new first request of each loan id; return the books whose claims changed."""
-    valid = batch.write("valid", servable(first_uses, db, first_uses))
-    displaced = batch.before(CLAIMS, first_uses.select("issued_id"))
-    batch.replace(CLAIMS, displaced, valid)
+    valid = materialize(servable(first_uses, db, first_uses))
+    displaced = batch.before(CLAIMS, first_uses)
+    for table in (CLAIMS, CLAIMS_BY_BOOK):
+        batch.replace(table, displaced, valid)
     return valid.select("isbn").union(displaced.select("isbn"))

@@ -29,6 +29,9 @@ ALERTS = LiveTable(
     ("issued_id",),
     "issued_id string, member_id string, alert_date date, cleared_date date",
 )
+STILL_OUT = LiveTable(
+    "still_out", ("member_id", "issued_id"), "member_id string, issued_id string, issued_date date"
+)
 OPEN_LOANS = LiveTable(
     "member_open_loans",
     ("member_id",),
@@ -60,7 +63,7 @@ def stream_overdue_alerts(
         batch.replace(ALERTS, before, now.where("has_loan").withColumns(dates))
 
     output = LiveOutput(spark, target, "stream_overdue_alerts", pace)
-    output.follow(_events(open_tables(spark, source), output), then=update_alerts)
+    output.follow(_events(open_tables(spark, source), output), update_alerts)
     return output.read(ALERTS).where(F.col("alert_date") <= run_date)
 
 
@@ -74,7 +77,9 @@ def stream_member_open_loans(
     """
 
     def recount(batch: Batch, events: DataFrame) -> None:
-        before, _ = _match(batch, events, settled=F.col("has_return"))
+        pending = _match(batch, events, settled=F.col("has_return"))
+        before, now = (rows.dropna(subset="member_id") for rows in pending)
+        batch.replace(STILL_OUT, before, now)
         borrowers = events.select("member_id").dropna()
         touched = borrowers.union(before.select("member_id"))
         one, zero, undated = F.lit(1), F.lit(0), F.lit(None)
@@ -82,7 +87,7 @@ def stream_member_open_loans(
             batch.before(OPEN_LOANS, touched)
             .select("member_id", "loans", zero.alias("open_loans"), undated.alias("open_since"))
             .union(borrowers.select("member_id", one, zero, undated))
-            .union(batch.current(PENDING, touched).select("member_id", zero, one, "issued_date"))
+            .union(batch.current(STILL_OUT, touched).select("member_id", zero, one, "issued_date"))
             .dropna(subset="member_id")
             .groupBy("member_id")
             .agg(
@@ -94,7 +99,7 @@ def stream_member_open_loans(
         batch.merge(OPEN_LOANS, counts)
 
     output = LiveOutput(spark, target, "stream_member_open_loans", pace)
-    output.follow(_events(open_tables(spark, source), output), then=recount)
+    output.follow(_events(open_tables(spark, source), output), recount)
     return output.read(OPEN_LOANS)
 
 
@@ -117,7 +122,7 @@ def _match(batch: Batch, events: DataFrame, settled: Column) -> tuple[DataFrame,
 
     Returns those pending rows as they were before the batch, and as they are now.
     """
-    before = batch.before(PENDING, events.select("issued_id"))
+    before = batch.before(PENDING, events)
     facts = ["has_loan", "member_id", "issued_date", "has_return", "undated_return"]
     combined = [*(F.max(f).alias(f) for f in facts), F.min("return_date").alias("return_date")]
     known = events.unionByName(before).groupBy("issued_id").agg(*combined)

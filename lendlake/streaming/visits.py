@@ -11,13 +11,14 @@ from lendlake.operators.lookup import lookup
 from lendlake.operators.temporal import with_session_start
 from lendlake.schema import ISSUE_REQUESTS
 from lendlake.sources.runs import Target
+from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, open_tables
 from lendlake.streaming.live_tables import CATCH_UP, Batch, LiveOutput, LiveTable, Pace
 
 # Being keyed, this table holds a request once however often it is delivered.
 MEMBER_REQUESTS = LiveTable(
     "member_requests",
-    ("request_seq",),
+    ("member_id", "request_seq"),
     "request_seq bigint, member_id string, isbn string, requested_at timestamp_ntz",
 )
 VISITS = LiveTable(
@@ -45,19 +46,19 @@ def stream_member_visits(
 
     def regroup(batch: Batch, arrived: DataFrame) -> None:
         requests = batch.merge(MEMBER_REQUESTS, arrived.distinct())
-        reopened = batch.before(VISITS)
+        reopened = batch.before(VISITS, requests)
         if not batch.is_new(VISITS):
             reach = requests.select("member_id", F.col("requested_at") - pause)
-            reopened = batch.write("reopened", _since(reopened, "last_at", reach))
+            reopened = materialize(_since(reopened, "last_at", reach))
             starts = reopened["member_id", "first_at"].union(requests["member_id", "requested_at"])
-            requests = _since(batch.current(MEMBER_REQUESTS), "requested_at", starts)
-            requests = batch.write("regrouped", requests)
+            theirs = batch.current(MEMBER_REQUESTS, requests)
+            requests = materialize(_since(theirs, "requested_at", starts))
         batch.replace(VISITS, reopened, _visits(requests, pause))
 
     output = LiveOutput(spark, target, "stream_member_visits", pace)
     delivered = output.stream(open_tables(spark, source), ISSUE_REQUESTS)
     of_members = delivered.select(MEMBER_REQUESTS.struct.names).dropna(subset="member_id")
-    output.follow(of_members, then=regroup)
+    output.follow(of_members, regroup)
     return output.read(VISITS)
 
 
@@ -76,9 +77,6 @@ def _visits(requests: DataFrame, pause: timedelta) -> DataFrame:
 def _since(rows: DataFrame, time: str, moments: DataFrame) -> DataFrame:
     """Each member's rows from the earliest of their `moments`, which are member_id and a time."""
     moments = moments.toDF("member_id", "since")
-    # As a constant, the earliest moment of all lets the scan skip the files of older rows.
-    earliest = moments.agg(F.min("since").cast("string")).first()[0]
-    recent = rows.where(F.col(time) >= F.lit(earliest).cast("timestamp_ntz"))
     bounds = moments.groupBy("member_id").agg(F.min("since").alias("since"))
-    theirs = lookup(recent, bounds, "member_id", "inner", spread_by=F.struct(*rows.columns))
+    theirs = lookup(rows, bounds, "member_id", "inner", spread_by=F.struct(*rows.columns))
     return theirs.where(F.col(time) >= F.col("since")).select(rows.columns)

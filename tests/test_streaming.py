@@ -2,14 +2,19 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lendlake import Refusal, Tables, streaming
+from lendlake.operators.skew import HotKeys
 from lendlake.schema import IMPORT_LINES, ISSUE_REQUESTS, LOANS, RETURNS
+from lendlake.sources.scratch import new_scratch_folder
+from lendlake.streaming import live_tables
 from lendlake.streaming.addresses import LIVE_MEMBERS
-from lendlake.streaming.live_tables import LiveOutput, Pace
+from lendlake.streaming.live_tables import REMOVED, Batch, LiveOutput, LiveTable, Pace
 from lendlake.streaming.loans import REFUSED_LINES
 from lendlake.streaming.requests import LIVE_BOOKS
 from lendlake.streaming.returns import PENDING
@@ -20,6 +25,7 @@ from tests.support import (
     assert_as_stated,
     assert_same_rows,
     lines_of,
+    rows_of,
     settings,
     stopped_at,
 )
@@ -55,7 +61,7 @@ def test_arrival_order_batches_and_a_crash_do_not_matter(
     for name in streamed:
         random.Random(name).shuffle(rows[name])
     folder = tables(**{**rows, **{name: rows[name][::3] for name in streamed}})
-    place = {"target": tmp_path, "pace": Pace(files_per_batch=1, changes_per_rewrite=1)}
+    place = {"target": tmp_path, "pace": Pace(files_per_batch=1, changes_per_merge=2)}
     assert_as_stated(job(spark, folder, **place), job, folder)
 
     for name in streamed:
@@ -85,6 +91,55 @@ def test_a_table_that_was_written_anew_is_not_counted_again(spark, tables, tmp_p
     assert_same_rows(afresh, [(None, None, 1, None)])
 
 
+def test_a_small_batch_reads_only_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "BYTES_PER_SLOT", 4_000)
+    table = LiveTable("totals", ("key",), "key bigint, total bigint")
+    with Batch(spark, str(tmp_path), 0) as batch:
+        batch.add(table, spark.range(10_000).selectExpr("nullif(id, 0) AS key", "1 AS total"))
+    touched = spark.createDataFrame([(5, 2), (None, 3)], table.struct)
+    slots = [*tmp_path.glob("batch-000000/totals.since-0.parquet/slot=*")]
+    needed = rows_of(touched.select(len(slots) + F.pmod(F.xxhash64("key"), F.lit(len(slots)))))
+    assert len(slots) >= 8
+    # All other files are corrupted on purpose, so that reading any of them would fail.
+    for path in tmp_path.rglob("part-*"):
+        if path.parent.name not in [f"slot={slot}" for (slot,) in needed]:
+            path.write_text("unreadable")
+    with Batch(spark, str(tmp_path), 1) as batch:
+        batch.add(table, touched)
+        assert_same_rows(batch.current(table, touched), [(5, 3), (None, 4)])
+
+
+def test_old_rows_are_rewritten_ever_more_rarely_and_removed_ones_stay_gone(spark, tmp_path):
+    table = LiveTable("numbers", ("key",), "key bigint")
+    for number in range(8):
+        changes = [(number, False), (number - 3, True)]
+        with Batch(spark, str(tmp_path), number, Pace(changes_per_merge=2)) as batch:
+            batch.merge(table, spark.createDataFrame(changes, f"key long, {REMOVED} boolean"))
+    merged = sorted((path.parent.name[-1], path.name) for path in tmp_path.glob("*/*.since-*"))
+    assert merged == [(no, f"numbers.since-{first}.parquet") for no, first in ("21", "41", "65")]
+    assert_same_rows(LiveOutput(spark, tmp_path).read(table), [(5,), (6,), (7,)])
+
+
+def test_a_book_that_turns_hot_later_is_spread_and_no_scratch_stays(
+    spark, tables, tmp_path, large, monkeypatch
+):
+    folder = tables(books=[("a", None, None, 2.0)])
+    scratch = Path(new_scratch_folder(spark).path.removeprefix("file:")).parent
+    before, spread, spread_rows = set(scratch.glob("*")), HotKeys.spread, []
+
+    def watched(hot, rows, spread_by):
+        spread_rows.append(rows.count())
+        return spread(hot, rows, spread_by)
+
+    monkeypatch.setattr(HotKeys, "spread", watched)
+    for ids in (range(2), range(2, 50)):
+        add_file(folder, LOANS, [(f"IS{no}", None, None, None, "a") for no in ids])
+    pace = Pace(files_per_batch=1)
+    income = streaming.stream_branch_income(spark, folder, target=tmp_path, pace=pace)
+    assert_same_rows(income, [(None, None, 50, 100.0)])
+    assert set(spread_rows) == {48} and set(scratch.glob("*")) == before
+
+
 def test_a_late_request_joins_two_visits(spark, tables, tmp_path):
     folder = tables(issue_requests=[request_at(1, "10:00"), request_at(3, "11:00")])
     assert streaming.stream_member_visits(spark, folder, target=tmp_path).count() == 2
