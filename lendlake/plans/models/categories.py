@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import folded
@@ -13,8 +13,6 @@ from lendlake.sources.tables import Source, open_tables
 
 # The clues, each with the number of average books that its evidence is mixed with.
 CLUES = {"author": 1.0, "publisher": 8.0, "book_title": 4.0}
-# A clue speaks for a category if at least one in this many of its books has it; less is noise.
-ONE_IN = 20
 
 
 def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,19 +27,17 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     labelled = books.withColumn("own", F.nullif("category", F.lit("")))
     sizes = labelled.dropna(subset="own").groupBy("own").count().toDF("label", "size")
     sizes, total = measure(sizes, books=F.sum("size"))
+    counts, profiles = _evidence(labelled)
 
-    # A label without evidence can win only by being the commonest among the other books.
-    commonest = [row.label for row in sizes.orderBy(F.desc("size"), "label").take(2)]
-    fallbacks = labelled.select(
-        "isbn", "own", F.explode(F.lit(commonest).cast("array<string>")).alias("label")
+    candidates = _candidates(profiles, counts, sizes, total["books"] or 1)
+    weighed = lookup(candidates, sizes, "label", "inner", spread_by="isbn")
+    weighed = weighed.where(_others_with_label("size") > 0).select("*", F.inline_outer("clues"))
+    lift = (_others_with_label("count") / F.col("prior") + F.col("mixed_in")) / (
+        _others(F.col("books")) + F.col("mixed_in")
     )
-    candidates = _evidence(labelled).unionByName(fallbacks, allowMissingColumns=True)
-
-    lift = F.expr("(seen / prior + mixed_in) / (books + mixed_in)")
     doubt = -(F.log("prior") + F.sum(F.log(F.greatest(lift, F.lit(1.0)))))
     best = (
-        lookup(candidates, sizes, "label", "inner", spread_by="isbn")
-        .where(_others_with_label("size") > 0)
+        lookup(weighed, counts.drop("mixed_in"), ["clue", "label"], spread_by="isbn", exploded=True)
         .withColumn("prior", _others_with_label("size") / _others(F.lit(total["books"])))
         .groupBy("isbn", "label", "prior")
         .agg(F.round(doubt, 9).alias("doubt"))
@@ -51,8 +47,8 @@ def suggest_book_categories(spark: SparkSession, source: Source) -> DataFrame:
     return books.select("isbn", "category").join(best, "isbn", "left")
 
 
-def _evidence(labelled: DataFrame) -> DataFrame:
-    """For each clue of each book: every `label` it speaks for, `seen` on its other `books`."""
+def _evidence(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `count` of each `clue` and `label`, and each book's `clues`, most `labels` first."""
     each_clue = [
         F.struct(
             F.when(F.trim(name) != "", F.xxhash64(F.lit(name), folded(name))).alias("clue"),
@@ -60,27 +56,39 @@ def _evidence(labelled: DataFrame) -> DataFrame:
         )
         for name, mixed_in in CLUES.items()
     ]
-    clues = labelled.select("isbn", "own", F.inline(F.array(*each_clue))).dropna(subset="clue")
-    return (
-        lookup(clues, _tallies(clues), "clue", "inner", spread_by="isbn", exploded=True)
-        .select("isbn", "own", "mixed_in", "books", F.inline("tally"))
-        .withColumns({"seen": _others_with_label("count"), "books": _others(F.col("books"))})
-        .where((F.col("seen") > 0) & (F.col("seen") * ONE_IN >= F.col("books")))
+    clues = materialize(labelled.select("isbn", "own", F.inline(F.array(*each_clue))))
+    counts = clues.dropna().groupBy("clue", "mixed_in", F.col("own").alias("label")).count()
+    counts = materialize(counts)
+    totals = counts.groupBy("clue").agg(F.count("*").alias("labels"), F.sum("count").alias("books"))
+    telling = F.when(_others(F.col("books")) > 0, F.struct("labels", "clue", "mixed_in", "books"))
+    profiles = (
+        lookup(clues, totals, "clue", spread_by="isbn")
+        .groupBy("isbn", "own")
+        .agg(F.sort_array(F.collect_list(telling), asc=False).alias("clues"))
     )
+    return counts, materialize(profiles)
 
 
-def _tallies(clues: DataFrame) -> DataFrame:
-    """Each clue's labelled `books`, and a `tally` of the labels that it may speak for."""
-    counts = clues.dropna(subset="own").groupBy("clue", F.col("own").alias("label")).count()
-    counts = materialize(counts)
-    totals = counts.groupBy("clue").agg(F.sum("count").alias("books"))
-    return materialize(
-        lookup(counts, totals, "clue", spread_by="label")
-        # At most ONE_IN + 1 labels pass, however many categories there are.
-        .where(F.col("count") * ONE_IN >= F.col("books") - 1)
-        .groupBy("clue", "books")
-        .agg(F.collect_list(F.struct("label", "count")).alias("tally"))
-    )
+def _candidates(profiles: DataFrame, counts: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
+    """Each book with every `label` that could be its best.
+
+    A book's widest clue, such as a large publisher, may speak for all labels. But of those that no
+    other clue speaks for, only that clue's best can win, or its second if the book's own label is
+    the best. Likewise, a label without any evidence can win only as one of the two commonest.
+    """
+    sized = lookup(counts, sizes, "label", spread_by="clue")
+    offers = counts.select("clue", "label", F.lit(False).alias("widest"))
+    # A book is compared with all labelled books, or with all but itself.
+    for others in {total, max(total - 1, 1)}:
+        merit = F.round(F.col("count") + F.col("mixed_in") * F.col("size") / others, 9)
+        place = F.row_number().over(Window.partitionBy("clue").orderBy(merit.desc(), "label"))
+        leading = sized.withColumn("place", place).where("place <= 2")
+        offers = offers.union(leading.select("clue", "label", F.lit(True)))
+    asking = profiles.select("*", F.posexplode("clues.clue").alias("place", "clue"))
+    supported = asking.withColumn("widest", F.col("place") == 0).join(offers, ["clue", "widest"])
+    commonest = [row.label for row in sizes.orderBy(F.desc("size"), "label").take(2)]
+    fallbacks = profiles.withColumn("label", F.explode(F.lit(commonest).cast("array<string>")))
+    return materialize(supported.select(fallbacks.columns).union(fallbacks).distinct())
 
 
 def _others(labelled_books: Column) -> Column:

@@ -21,6 +21,9 @@ from lendlake.sources.tables import Source, open_tables
 RECENT_SPANS = (224, 56, 14)
 # A span must hold this many loans to count as much as the level that it revises.
 LOANS_TO_CONVINCE = 500
+# Growth and seasons enter the model at this scale, so its penalty holds them back more than the
+# weekdays. They then take effect by degrees, as the history gets long enough to show them.
+SLOW_TERM_SCALE = 0.25
 
 
 def forecast_branch_loans(
@@ -53,7 +56,7 @@ def forecast_branch_loans(
     # The days before the very first loan say nothing about demand.
     opened = measured["opened"]
     history = series.where(day.between(opened or train_from, train_to))
-    curve = _fit_curve(history, opened, train_to) if opened else F.lit(1.0)
+    curve = _fit_curve(history, train_to) if opened else F.lit(1.0)
     levels = history.groupBy("branch_id").agg(_level(curve, train_to).alias("level"))
     return (
         series.where(day > train_to)
@@ -67,13 +70,12 @@ def forecast_branch_loans(
     )
 
 
-def _fit_curve(history: DataFrame, first: date, last: date) -> Column:
+def _fit_curve(history: DataFrame, last: date) -> Column:
     """The loans of all branches to be expected on a `business_date`."""
     terms = [(F.weekday("business_date") == weekday).cast("double") for weekday in range(7)]
-    # Growth and seasons cannot be told apart before the seasons have begun to repeat.
-    if last - first > timedelta(days=450):
-        years = F.datediff("business_date", F.lit(last)) / 365.25
-        terms += [years, F.sin(years * math.tau), F.cos(years * math.tau)]
+    years = F.datediff("business_date", F.lit(last)) / 365.25
+    slow_terms = years, F.sin(years * math.tau), F.cos(years * math.tau)
+    terms += [term * SLOW_TERM_SCALE for term in slow_terms]
     totals = history.groupBy("business_date").agg(F.sum("loans").alias("label"))
     cases = totals.withColumn("features", array_to_vector(F.array(*terms))).persist()
     try:

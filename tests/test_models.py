@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlake import Tables
 from lendlake.operators.changes import update_where
 from lendlake.plans import models
+from lendlake.plans.models.categories import CLUES
 from lendlake.plans.models.recommendations import AUTHOR_LOYALTY, UNSEEN_READERS
 from lendlake.schema import BOOKS, LOANS, RETURNS
 from tests.support import assert_same_rows, assert_scales, rows_of, sql_rows, sql_table
@@ -109,6 +110,26 @@ def test_forecasts_ignore_later_loans_and_are_zero_without_history(spark, awkwar
         assert 0 < forecast < math.inf if branch in lending else forecast == 0
 
 
+@pytest.mark.parametrize("days", [21, 450])
+def test_steady_lending_is_forecast_to_go_on_after_any_history(spark, tables, days):
+    dates = pd.date_range(end="2024-05-03", periods=days).date
+    loans = [(f"{day}/{no}", None, None, day, None, "E1") for day in dates for no in range(4)]
+    staff = {"branch": [("B1",)], "employees": [("E1", None, None, None, "B1")]}
+    rows = models.forecast_branch_loans(spark, tables(issued_status=loans, **staff)).collect()
+    assert [row.forecast for row in rows] == pytest.approx([4] * 28, rel=0.02)
+
+
+def test_growth_is_seen_in_less_than_a_year(spark, tables):
+    dates = enumerate(pd.date_range(end="2024-05-03", periods=300).date)
+    loans = [
+        (f"{age}/{no}", None, None, day, None, "E1") for age, day in dates for no in range(age // 9)
+    ]
+    staff = {"branch": [("B1",)], "employees": [("E1", None, None, None, "B1")]}
+    folder = tables(issued_status=loans, **staff)
+    rows = sorted(rows_of(models.forecast_branch_loans(spark, folder)))
+    assert rows[0][3] != pytest.approx(rows[21][3]) and rows[0][3] == pytest.approx(33, rel=0.15)
+
+
 def test_recommendations_hit_more_often_than_the_most_read_books(spark, large_sample):
     read, read_later = reads_before_and_after(large_sample)
     readers = Counter(isbn for books in read.values() for isbn in books)
@@ -166,6 +187,28 @@ def test_a_suggestion_does_not_depend_on_the_books_own_label(spark, awkward, lar
     assert suggestions.isdisjoint({None, "", "Seen nowhere else"})
 
 
+def test_suggestions_equal_those_of_scoring_every_label(spark, tables, large):
+    draw = np.random.default_rng(0)
+    names = {"book_title": 150, "category": 40, "author": 25, "publisher": 3}
+    books = pd.DataFrame({name: draw.zipf(1.3, 300) % count for name, count in names.items()})
+    books = books.astype(str).assign(isbn=books.index.astype(str))
+    books.loc[::7, "category"] = None
+
+    def suggestion(book: pd.Series) -> str:
+        others = books.drop(book.name).dropna()
+        prior = others.category.value_counts(normalize=True)
+        score = np.log(prior)
+        for clue, mixed_in in CLUES.items():
+            alike = others.category[others[clue] == book[clue]]
+            lift = (alike.value_counts() / prior + mixed_in) / (len(alike) + mixed_in)
+            score += np.log(lift.fillna(1).clip(lower=1))
+        return score.round(9).sort_index().idxmax()
+
+    rows = books.assign(rental_price=None, status=None)[BOOKS.columns].to_numpy()
+    found = models.suggest_book_categories(spark, tables(books=rows)).drop("category")
+    assert_same_rows(found, zip(books.isbn, books.apply(suggestion, axis=1)))
+
+
 def test_the_only_labelled_book_gets_no_suggestion(spark, tables):
     folder = tables(books=[("a", "Ages", "History"), ("b", None, "")])
     suggested = models.suggest_book_categories(spark, folder)
