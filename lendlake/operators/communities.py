@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import lookup
-from lendlake.operators.sizes import with_true_size
-from lendlake.operators.skew import SALT, gather
+from lendlake.operators.sizes import for_shuffle, shuffle_partitions
+from lendlake.operators.skew import SALT, HotKeys, find_hot_keys
 from lendlake.sources.scratch import LoopState, materialize, measure
 
 
@@ -32,31 +32,58 @@ def find_communities(edges: DataFrame, min_gain: float) -> tuple[DataFrame, Data
     weighed = lookup(edges, _degrees(edges, "left"), "left", spread_by="right")
     weighed = lookup(weighed, _degrees(edges, "right"), "right", spread_by="left", keys_from=edges)
     edges = materialize(weighed)
+    with _EdgesBy(edges, "left", "right") as by_left, _EdgesBy(edges, "right", "left") as by_right:
+        left_state, right_state = LoopState(gain=F.sum("gain")), LoopState(gain=F.sum("gain"))
+        modularity = 0.0
+        while True:
+            lefts = left_state.save(_move(by_left, by_right, rights, total))
+            rights = right_state.save(_move(by_right, by_left, lefts, total))
+            before, modularity = modularity, (right_state.measured["gain"] or 0) / total
+            if modularity - before <= min_gain:
+                return lefts.drop("gain"), rights.drop("gain")
+            rights = _merge(lefts, rights, _ties(lefts, rights, by_left, by_right), total)
 
-    left_state, right_state = LoopState(gain=F.sum("gain")), LoopState(gain=F.sum("gain"))
-    modularity = 0.0
-    while True:
-        lefts = left_state.save(_move("left", "right", rights, edges, total))
-        rights = right_state.save(_move("right", "left", lefts, edges, total))
-        before, modularity = modularity, (right_state.measured["gain"] or 0) / total
-        if modularity - before <= min_gain:
-            return lefts.drop("gain"), rights.drop("gain")
-        rights = _merge(lefts, rights, edges, total)
+
+class _EdgesBy:
+    """The edges, kept partitioned by the nodes of one side. Its hot nodes are found once."""
+
+    def __init__(self, edges: DataFrame, side: str, other: str):
+        self.side = side
+        self._hot = find_hot_keys(edges.select(side)) or HotKeys(F.lit(1))
+        self._partitions = shuffle_partitions(edges)
+        self.edges = self.gather(edges, spread_by=other).sortWithinPartitions(side, SALT)
+
+    def __enter__(self) -> _EdgesBy:
+        self.edges.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.edges.unpersist()
+
+    def gather(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Deal out rows, one per edge, as the edges of this side are."""
+        return self._hot.spread(rows, spread_by).repartition(self._partitions, self.side, SALT)
+
+    def attach(self, gathered: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Add the columns of this side's nodes to gathered rows, which stay where they are."""
+        return gathered.join(for_shuffle(self._hot.repeat(nodes)), [self.side, SALT])
 
 
 def _degrees(edges: DataFrame, side: str) -> DataFrame:
     return edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
 
 
-def _move(side: str, other: str, others: DataFrame, edges: DataFrame, total: int) -> DataFrame:
+def _move(moving: _EdgesBy, resting: _EdgesBy, others: DataFrame, total: int) -> DataFrame:
     """Give each node of a side the label to which its weight most exceeds what chance gives."""
+    side, other = moving.side, resting.side
     volumes = others.groupBy("label").agg(F.sum("degree").alias("volume"))
     labels = lookup(others.select(other, "label"), volumes, "label", spread_by=other)
-    ends = edges.select(side, other, "weight", F.col(f"{side}_degree").alias("degree"))
-    labelled = lookup(ends, with_true_size(labels), other, spread_by=side)
+    labelled = resting.attach(resting.edges, labels).select(
+        side, "weight", F.col(f"{side}_degree").alias("degree"), "label", "volume"
+    )
     gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
     return (
-        gather(labelled.drop(other), edges.select(side), spread_by="label")
+        moving.gather(labelled, spread_by="label")
         .groupBy(side, SALT, "degree", "label", "volume")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(side, "degree")
@@ -64,7 +91,7 @@ def _move(side: str, other: str, others: DataFrame, edges: DataFrame, total: int
     )
 
 
-def _merge(lefts: DataFrame, rights: DataFrame, edges: DataFrame, total: int) -> DataFrame:
+def _merge(lefts: DataFrame, rights: DataFrame, ties: DataFrame, total: int) -> DataFrame:
     """The right nodes after each community has joined its best partner, if that one is larger."""
     volumes = materialize(
         lefts.select("label", F.col("degree").alias("left"), F.lit(0).alias("right"))
@@ -72,7 +99,6 @@ def _merge(lefts: DataFrame, rights: DataFrame, edges: DataFrame, total: int) ->
         .groupBy("label")
         .agg(F.sum("left").cast("double").alias("left"), F.sum("right").alias("right"))
     )
-    ties = _ties(lefts, rights, edges)
     theirs = volumes.toDF("partner", "their_left", "their_right")
     sized = lookup(ties, volumes, "label", spread_by="partner")
     sized = lookup(sized, theirs, "partner", spread_by="label", keys_from=ties)
@@ -94,12 +120,11 @@ def _merge(lefts: DataFrame, rights: DataFrame, edges: DataFrame, total: int) ->
     return materialize(moved.select("right", "degree", label))
 
 
-def _ties(lefts: DataFrame, rights: DataFrame, edges: DataFrame) -> DataFrame:
+def _ties(lefts: DataFrame, rights: DataFrame, by_left: _EdgesBy, by_right: _EdgesBy) -> DataFrame:
     """The weight of the edges between each two communities, as `label` < `partner`."""
-    ends = lookup(edges, lefts.select("left", "label").toDF("left", "a"), "left", spread_by="right")
-    right_labels = rights.select("right", "label").toDF("right", "b")
+    ends = by_left.attach(by_left.edges, lefts.selectExpr("left", "label AS a"))
     return materialize(
-        lookup(ends, right_labels, "right", spread_by="left", keys_from=edges)
+        by_right.attach(by_right.gather(ends, "left"), rights.selectExpr("right", "label AS b"))
         .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("label"), F.greatest("a", "b").alias("partner"))
         .agg(F.sum("weight").alias("weight"))

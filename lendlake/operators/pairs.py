@@ -4,13 +4,16 @@ Two items share two baskets exactly where the graph of items and baskets has a c
 four. Each such cycle is looked for from its best-connected corner only (Chiba and Nishizeki, 1985;
 Wang and others, 2019). The work for one entry is then the smaller of its basket's size and its
 item's frequency, so neither a giant basket nor an item that is in every basket is ever squared.
+
+Any order of the corners gives the same result. So a large basket that overlaps others so much that
+its own pairs are fewer than those of its overlaps is put last, and listed like a small one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookup import lookup
@@ -20,6 +23,8 @@ from lendlake.sources.scratch import materialize, measure
 SMALL_BASKET = 32
 # Where the rows of a group meet, one task gets about this many of them as partners.
 PARTNERS_PER_BLOCK = 1_000
+# Overlaps are gauged on one item in this many. That decides how pairs are found, never which.
+GAUGED_ITEMS = 4
 
 
 def recurring_pairs(
@@ -38,18 +43,41 @@ def recurring_pairs(
     ranked = lookup(
         ranked, sizes.where("size > 1"), basket, "inner", spread_by="item", keys_from=entries
     )
-    leads = F.col("size") <= F.greatest("frequency", F.lit(small_basket))
-    ranked = ranked.select("basket", "size", "item", "frequency", leads.alias("item_leads"))
-    ranked = materialize(ranked)
+    ranked = _ranked(ranked, F.col("size"), small_basket)
 
-    pairs = _found_from_items(ranked)
-    if (baskets["largest"] or 0) > small_basket:
+    if (baskets["largest"] or 0) <= small_basket:
+        pairs = _found_from_items(ranked)
+    else:
+        marked = lookup(ranked, _crowded(ranked), "basket", spread_by="item")
+        ranked = _ranked(marked, F.when(F.col("crowded"), 0).otherwise(F.col("size")), small_basket)
         # Every count is of baskets truly shared, and that from the leading corner has them all.
-        found = pairs.unionByName(_found_from_baskets(ranked))
+        found = _found_from_items(ranked).unionByName(_found_from_baskets(ranked))
         pairs = found.groupBy("a", "b").agg(F.max("together").alias("together"))
     return _with_lift(materialize(pairs), items, baskets["number"])
 
 
+def _ranked(entries: DataFrame, rank: Column, small_basket: int) -> DataFrame:
+    """The entries with their basket's `rank`, and whether their item is the better connected."""
+    leads = (rank <= F.greatest("frequency", F.lit(small_basket))).alias("item_leads")
+    corners = ["basket", "size", "item", "frequency"]
+    return materialize(entries.select(*corners, rank.alias("rank"), leads))
+
+
+def _crowded(ranked: DataFrame) -> DataFrame:
+    """The baskets whose overlaps with others hold more pairs than they do themselves."""
+    gauged = ranked.where(F.xxhash64("item") % GAUGED_ITEMS == 0)
+    overlaps = _common_items(gauged).groupBy("basket", "rank", "other", "other_rank").count()
+    both = F.stack(F.lit(2), "basket", "rank", "other", "other_rank").alias("basket", "size")
+    in_overlaps = F.sum(F.col("count") * (F.col("count") - 1.0)) * GAUGED_ITEMS**2
+    return materialize(
+        overlaps.where("count > 1")
+        .select(both, "count")
+        .groupBy("basket")
+        .agg((in_overlaps > F.max("size") ** 2).alias("crowded"))
+        .where("crowded")
+    )
+
+
 def _found_from_items(ranked: DataFrame) -> DataFrame:
     """Pair each item with the rarer items of the baskets that it leads."""
     leaders = ranked.where("item_leads").select("basket", "size", "frequency", "item")
@@ -64,15 +92,9 @@ def _found_from_items(ranked: DataFrame) -> DataFrame:
 
 
 def _found_from_baskets(ranked: DataFrame) -> DataFrame:
-    """Find what each large basket has in common with smaller ones; any two such items recur."""
-    leaders = ranked.where("NOT item_leads").select("item", "frequency", "size", "basket")
-    others = ranked.select(leaders.columns).toDF("item", "frequency", "other_size", "other")
+    """Find what each large basket has in common with lesser ones; any two such items recur."""
     two_baskets = ["basket", "other"]
-    common = materialize(
-        _meet(leaders, others, ["item"], "frequency")
-        .where("(size, basket) > (other_size, other)")
-        .select(*two_baskets, "item")
-    )
+    common = materialize(_common_items(ranked).select(*two_baskets, "item"))
     overlaps = common.groupBy(two_baskets).agg(F.count("*").alias("size")).where("size > 1")
     shared = lookup(common, overlaps, two_baskets, "inner", spread_by="item")
     shared = materialize(shared.withColumnRenamed("other", "second"))
@@ -85,6 +107,14 @@ def _found_from_baskets(ranked: DataFrame) -> DataFrame:
     )
 
 
+def _common_items(ranked: DataFrame) -> DataFrame:
+    """Each `item` that a `basket` leads, with every `other` basket of lower rank that has it."""
+    leaders = ranked.where("NOT item_leads").select("item", "frequency", "rank", "basket")
+    others = ranked.select(leaders.columns).toDF("item", "frequency", "other_rank", "other")
+    met = _meet(leaders, others, ["item"], "frequency")
+    return met.where("(rank, basket) > (other_rank, other)")
+
+
 def _meet(rows: DataFrame, partners: DataFrame, keys: list[str], group_size: str) -> DataFrame:
     """Join rows to the partners of their group, whose column `other` deals them into blocks."""
     blocks = F.ceil(F.col(group_size) / PARTNERS_PER_BLOCK)

@@ -53,6 +53,13 @@ def test_a_key_is_copied_in_proportion_to_its_share(spark):
     assert dict(copies.collect()) == {0: pytest.approx(43, abs=2), 1: 5, 2: 1, 3: 1}
 
 
+def test_the_same_keys_are_sampled_only_once(rows, table, monkeypatch):
+    assert find_hot_keys(rows.select("key"))
+    assert not find_hot_keys(rows.select("id")) and not find_hot_keys(table.select("key"))
+    monkeypatch.setattr(type(rows), "sample", None)
+    assert find_hot_keys(rows.select("key"))
+
+
 def test_gathering_splits_only_the_hot_key(spark, rows):
     with settings(spark, EIGHT_TASKS):
         gathered = gather(rows, rows.select("key"), spread_by="id")

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from lendlake.operators import pairs
 from lendlake.operators.chains import follow_chains
 from lendlake.operators.components import connected_components
 from lendlake.operators.matching import first_come_matching
@@ -100,11 +101,26 @@ def test_a_giant_basket_is_not_squared(spark):
     assert recurring_pairs(giant.union(small), ["no"], "thing").count() == 100_000
 
 
+def test_many_baskets_with_the_same_items_are_not_compared_pair_by_pair(spark, monkeypatch):
+    entries = spark.range(119 * 120).selectExpr("id DIV 120 AS no", "id % 120 AS thing")
+    giant = spark.range(5_000).selectExpr("-1 AS no", "id AS thing")
+    by_overlaps, leaders = pairs._found_from_baskets, []
+
+    def watched(ranked):
+        leaders.extend(rows_of(ranked.where("NOT item_leads").select("size").distinct()))
+        return by_overlaps(ranked)
+
+    monkeypatch.setattr(pairs, "_found_from_baskets", watched)
+    found = recurring_pairs(entries.where("no > 0").union(giant), ["no"], "thing")
+    assert rows_of(found.groupBy("together").count()) == [(119, 120 * 119 // 2)]
+    assert leaders == [(5_000,)]
+
+
 def test_pagerank_with_a_split_hub_dead_ends_and_lone_nodes(spark, large):
     draw = random.Random(4)
-    pairs = {(0, node) for node in range(1, 25)} | {(node, 0) for node in range(1, 15)}
-    pairs |= {(draw.randrange(20), draw.randrange(25)) for _ in range(40)}
-    edges = [(source, destination, draw.randint(1, 4)) for source, destination in sorted(pairs)]
+    ends = {(0, node) for node in range(1, 25)} | {(node, 0) for node in range(1, 15)}
+    ends |= {(draw.randrange(20), draw.randrange(25)) for _ in range(40)}
+    edges = [(source, destination, draw.randint(1, 4)) for source, destination in sorted(ends)]
     scores = pagerank(
         spark.range(28).toDF("node"),
         spark.createDataFrame(edges, "src long, dst long, weight long"),
