@@ -29,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = COMMANDS[options.job]
     spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
     try:
-        result = job(spark, _open_source(spark, options), **job_arguments(job, options))
+        sources = [_open_source(spark, options)] if _reads_a_source(job) else []
+        result = job(spark, *sources, **job_arguments(job, options))
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -46,8 +47,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        if _reads_a_source(job):
+            _add_source_options(command)
         _add_common_options(command)
         for parameter, (kind, default) in _parameters(job).items():
+            if parameter == "run_date":
+                # A job that takes None reads the clock itself.
+                default = "today" if kind is date else None
             _add_option(command, parameter, kind, default)
     return parser
 
@@ -63,6 +69,10 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     return {name: value(name, kind) for name, (kind, _) in _parameters(job).items()}
 
 
+def _reads_a_source(job: Job) -> bool:
+    return "source" in inspect.signature(job).parameters
+
+
 def _open_source(spark: SparkSession, options: argparse.Namespace) -> Tables:
     db = Tables.empty(spark) if options.empty else Tables(spark, *options.source)
     return db.with_catalog(options.catalog) if options.catalog else db
@@ -78,13 +88,16 @@ def _parameters(job: Job) -> dict[str, tuple[Any, Any]]:
     }
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
+def _add_source_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument(
         "--source", action="append", help="a folder of tables; of several, the first one counts"
     )
     source.add_argument("--empty", action="store_true", help="start from tables without rows")
-    command.add_argument("--catalog", help="a database whose tables count before the source's")
+    command.add_argument("--catalog", help="a database made by bucket_loan_tables")
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     command.add_argument("--conf", action="append", default=[], help="a Spark key=value")

@@ -2,7 +2,7 @@
 
 Every function here gives at most one row per row it is given: returns and fines are summed up
 per loan before they are joined, which also keeps a much-repeated loan id from loading one task.
-Attach returns and fines first: on tables bucketed by loan id, that needs no shuffle at all.
+Attach returns and fines first: with the summaries of `bucket_loan_tables`, that needs no shuffle.
 """
 
 from __future__ import annotations
@@ -76,32 +76,38 @@ def of_known(loans: DataFrame, db: Tables, *parents: TableSpec) -> DataFrame:
 
 def only_open(loans: DataFrame, db: Tables) -> DataFrame:
     """The loans without any return. A return closes its loan whatever its date or ISBN."""
-    return _join_returns(loans, db[RETURNS].select("issued_id").distinct(), "left_anti")
+    return _join_returns(loans, returns_per_loan(db).select("issued_id"), "left_anti")
 
 
 def never_fined(loans: DataFrame, db: Tables) -> DataFrame:
-    return loans.join(db[FINES].select("issued_id").distinct(), "issued_id", "left_anti")
+    return loans.join(fines_per_loan(db).select("issued_id"), "issued_id", "left_anti")
 
 
 def with_returns(loans: DataFrame, db: Tables) -> DataFrame:
     """Add `returned`, the counts `returns` and `undated_returns`, and the first `return_date`."""
-    per_loan = db[RETURNS].groupBy("issued_id").agg(
-        F.lit(True).alias("returned"),
-        F.count("*").alias("returns"),
-        F.count_if(F.col("return_date").isNull()).alias("undated_returns"),
-        F.min("return_date").alias("return_date"),
-    )
     none = {"returned": False, "returns": 0, "undated_returns": 0}
-    return _join_returns(loans, per_loan, "left").fillna(none)
+    return _join_returns(loans, returns_per_loan(db), "left").fillna(none)
 
 
 def with_fines(loans: DataFrame, db: Tables) -> DataFrame:
     """Add the sums `fined` and `unpaid`, null where there is nothing to add."""
-    per_loan = db[FINES].groupBy("issued_id").agg(
-        F.sum("fine_amount").alias("fined"),
-        F.sum(F.when(~F.col("is_paid"), F.col("fine_amount"))).alias("unpaid"),
+    return loans.join(fines_per_loan(db), "issued_id", "left")
+
+
+def returns_per_loan(db: Tables) -> DataFrame:
+    return _per_loan(
+        db,
+        RETURNS,
+        returned=F.lit(True),
+        returns=F.count("*"),
+        undated_returns=F.count_if(F.col("return_date").isNull()),
+        return_date=F.min("return_date"),
     )
-    return loans.join(per_loan, "issued_id", "left")
+
+
+def fines_per_loan(db: Tables) -> DataFrame:
+    unpaid = F.sum(F.when(~F.col("is_paid"), F.col("fine_amount")))
+    return _per_loan(db, FINES, fined=F.sum("fine_amount"), unpaid=unpaid)
 
 
 def with_known_period(loans: DataFrame, db: Tables) -> DataFrame:
@@ -114,6 +120,13 @@ def with_known_period(loans: DataFrame, db: Tables) -> DataFrame:
     return with_returns(dated, db).where(~F.col("returned") | ends_soundly)
 
 
+def _per_loan(db: Tables, spec: TableSpec, **sums: Column) -> DataFrame:
+    """One row per `issued_id` of a table: the catalog's bucketed summary, or else computed."""
+    if (saved := db.per_loan(spec)) is not None:
+        return saved
+    return db[spec].groupBy("issued_id").agg(*(value.alias(name) for name, value in sums.items()))
+
+
 def _join_returns(loans: DataFrame, per_loan: DataFrame, how: str) -> DataFrame:
     """There are about as many returns as loans, so a broadcast would never pay."""
     return loans.join(for_shuffle(per_loan), "issued_id", how)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.ordering import stack
@@ -41,15 +41,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all values of a row. A hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
+
+
 def compare_copies(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """One row: the rows of the `original`, those of the `copy`, and the originals it is `lacking`.
 
     Only each row's key and a digest of its values are shuffled.
     """
-    # A hash passes over nulls, so their places are hashed as well.
-    digest = F.xxhash64(*original.columns, *[F.isnull(column) for column in original.columns])
     both = stack(
-        rows.select(key, digest.alias("digest"), F.lit(side).alias("side"))
+        rows.select(key, row_digest(rows).alias("digest"), F.lit(side).alias("side"))
         for side, rows in (("original", original), ("copy", copy))
     )
     tallies = [F.count_if(F.col("side") == side).alias(side) for side in ("original", "copy")]

@@ -1,6 +1,7 @@
-"""Getting rows in and out: first load, deliveries of text files, and the CSV export."""
+"""Getting rows in and out: first load, deliveries of text files, the CSV export and backups."""
 
-from lendlake.plans.loading.export import back_up_tables, export_csv_files
+from lendlake.plans.loading.backups import back_up_tables, restore_tables
+from lendlake.plans.loading.export import export_csv_files
 from lendlake.plans.loading.imports import (
     import_csv_files,
     import_insert_scripts,
@@ -24,4 +25,5 @@ __all__ = [
     "load_member_values",
     "read_books_csv",
     "reconcile_returns_csv",
+    "restore_tables",
 ]

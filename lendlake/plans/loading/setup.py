@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.concurrency import side_by_side
+from lendlake.operators.loans import fines_per_loan, returns_per_loan
 from lendlake.operators.ordering import stack
 from lendlake.operators.profile import count_rows, profile_columns
 from lendlake.operators.screening import accepted, refused, screen
-from lendlake.operators.skew import shuffle_partitions
+from lendlake.operators.sizes import shuffle_partitions
 from lendlake.schema import EXCHANGED, FINES, LOANS, RETURNS, STORED, TableSpec, load_waves
 from lendlake.sources.catalog import Catalog, bucket_of
 from lendlake.sources.runs import QUARANTINE, Run, Target, start_run
-from lendlake.sources.tables import Source, Tables, open_tables
+from lendlake.sources.tables import PER_LOAN, Source, Tables, open_tables
 
 
 def create_and_load_tables(
@@ -50,29 +51,32 @@ def bucket_loan_tables(
     database: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Save loans, returns and fines as catalog tables that are bucketed by `issued_id`.
+    """Save the loans, and their returns and fines summed up per loan, bucketed by `issued_id`.
 
     Most reports match loans with returns, and that is their largest shuffle. On the state
-    `tables.with_catalog(database)` they need none for it. A bucket is read by one task, so look at
-    the returned `largest_bucket` of each table first: if it is a large part of the `row_count`,
-    the plain tables serve better. `buckets` defaults to the session's shuffle partitions, and
-    should not be much less, as joins reckon a task's memory by that number.
+    `tables.with_catalog(database)` they need none for it, until one of the three tables changes.
+    Each saved table has one row per loan id, so no id can swell a bucket; the result gives the
+    `row_count` and `largest_bucket` of each. `buckets` defaults to the session's shuffle
+    partitions, and should not be much less, as joins reckon a task's memory by that number.
     """
     db = open_tables(spark, source)
     buckets = buckets or shuffle_partitions(db[LOANS])
+    per_loan = {LOANS: db[LOANS], RETURNS: returns_per_loan(db), FINES: fines_per_loan(db)}
     with start_run(db, target, "bucket_loan_tables", buckets=buckets) as run:
         catalog = Catalog(run, database)
 
         def save(spec: TableSpec) -> DataFrame:
-            saved = catalog.replace_bucketed(spec.name, db[spec], "issued_id", buckets)
+            name = spec.name if spec == LOANS else spec.name + PER_LOAN
+            made_from = db.fingerprint(spec)
+            saved = catalog.replace_bucketed(name, per_loan[spec], "issued_id", buckets, made_from)
             sizes = saved.groupBy(bucket_of("issued_id", buckets)).count()
             return sizes.select(
-                F.lit(spec.name).alias("table_name"),
+                F.lit(name).alias("table_name"),
                 F.zeroifnull(F.sum("count")).alias("row_count"),
                 F.zeroifnull(F.max("count")).alias("largest_bucket"),
             )
 
-        return stack(side_by_side(spark, save, (LOANS, RETURNS, FINES)))
+        return stack(side_by_side(spark, save, per_loan))
 
 
 def explore_tables(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,6 +15,7 @@ from lendlake.plans.reports.members import (
     members_registered,
     overdue_loans,
 )
+from lendlake.plans.reports.saved import query_saved_tables
 from lendlake.plans.reports.staff import (
     branch_performance,
     employee_managers,
@@ -36,6 +37,7 @@ __all__ = [
     "member_by_id",
     "members_registered",
     "overdue_loans",
+    "query_saved_tables",
     "repeat_issuers",
     "run_analysis_reports",
     "top_employees",

@@ -18,6 +18,17 @@ from lendlake.sources.scratch import materialize
 from lendlake.sources.tables import Source, Tables, open_tables
 
 SAVED_AS_TABLES = ("expensive_books", "active_members")
+ANALYSIS_REPORTS = (
+    *SAVED_AS_TABLES,
+    "books_in_category",
+    "branch_performance",
+    "employee_managers",
+    "income_by_category",
+    "members_registered",
+    "overdue_loans",
+    "top_employees",
+    "unreturned_books",
+)
 
 
 def run_analysis_reports(
@@ -32,7 +43,7 @@ def run_analysis_reports(
 ) -> DataFrame:
     """Run the ten analysis reports on one state of the tables and publish them together.
 
-    Each report gets a folder, and two of them also a name in the catalog. Returns each `report`
+    Each report gets a folder, and two of them are also saved by name. Returns each `report`
     with the `row_count` that was written.
     """
     db = open_tables(spark, source)
@@ -42,7 +53,7 @@ def run_analysis_reports(
         written = run.write_all(reports)
         catalog = Catalog(run, database)
         for name in SAVED_AS_TABLES:
-            catalog.declare_table(name, written[name].schema)
+            catalog.replace_table(name, written[name])
     return count_rows("report", row_count=written)
 
 

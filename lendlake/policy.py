@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day that jobs take as "today" unless given another. No job reads the clock, so a rerun or a
-# restart after midnight gives the same result; a scheduler passes its own `run_date`.
+# The day that a job called from Python takes as "today" unless given another, so that its result
+# can be reproduced. The command line passes the real date.
 BUSINESS_DATE = date(2024, 6, 1)
 
 # The period that day-by-day reports cover unless given another.

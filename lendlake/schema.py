@@ -215,6 +215,11 @@ IMPORT_LINES = TableSpec(
 EXCHANGED = (BRANCH, EMPLOYEES, BOOKS, MEMBERS, LOANS, RETURNS)
 STORED = (*EXCHANGED, FINES)
 FEEDS = (ISSUE_REQUESTS, BOOK_INTAKE, ADDRESS_CHANGES, DELETE_REQUESTS, IMPORT_LINES)
+# Where settled loans go, with their returns and fines. These tables exist once something has gone.
+ARCHIVES = {
+    spec: TableSpec(f"archived_{spec.name}", spec.fields) for spec in (LOANS, RETURNS, FINES)
+}
+DECLARED = (*STORED, *FEEDS, *ARCHIVES.values())
 
 
 def stored_table(name: str) -> TableSpec:

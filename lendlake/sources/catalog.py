@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from lendlake.errors import Refusal
 from lendlake.sources import files
 from lendlake.sources.runs import Run, published_runs
+from lendlake.sources.saved import mark_dropped, mark_saved, saved_paths
+from lendlake.sources.tables import MADE_FROM
 
 
 class TableExists(Refusal):
@@ -40,19 +42,32 @@ class Catalog:
 
     def create_table_as(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows as a new table; raises TableExists if the catalog or the target has one."""
-        saved = any(run.has(name) for run in published_runs(self._spark, self._run.target))
         # A resumed run may find the table that it created itself before it was stopped.
-        if saved or (self._exists(name) and not self._run.has(name)):
+        if self._is_saved(name) or (self._exists(name) and not self._run.has(name)):
             raise TableExists(f"The table {self._qualified(name)} exists already.")
         return self.replace_table(name, rows)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows as a table. An earlier one of that name stays until they are all written."""
         self.declare_table(name, self._run.write(name, rows).schema)
+        mark_saved(self._run, name)
         return self.table(name)
 
-    def replace_bucketed(self, name: str, rows: DataFrame, column: str, buckets: int) -> DataFrame:
-        """Like `replace_table`, in sorted buckets that Spark can join without a shuffle."""
+    def drop_table(self, name: str) -> bool:
+        """Forget a saved table, here and in the target. Returns whether there was one."""
+        existed = self._is_saved(name) or self._exists(name)
+        self._drop(name)
+        self._spark.catalog.dropTempView(name)
+        mark_dropped(self._run, name)
+        return existed
+
+    def replace_bucketed(
+        self, name: str, rows: DataFrame, column: str, buckets: int, made_from: str
+    ) -> DataFrame:
+        """Save rows in sorted buckets that Spark can join without a shuffle.
+
+        `made_from` is the fingerprint of the stored table that the rows were derived from.
+        """
         if not self._run.has(name):
             # Rebalancing gives a bucket one file, or several tasks if it is very large.
             dealt = rows.withColumn("_bucket", bucket_of(column, buckets))
@@ -64,7 +79,8 @@ class Catalog:
             writer.saveAsTable(self._qualified(draft), format="parquet")
             self._drop(draft)
         layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS"
-        self.declare_table(name, rows.schema, layout)
+        origin = f"TBLPROPERTIES ('{MADE_FROM}' = '{made_from}')"
+        self.declare_table(name, rows.schema, f"{layout} {origin}")
         return self.table(name)
 
     def declare_table(self, name: str, schema: StructType, layout: str = "") -> None:
@@ -90,6 +106,10 @@ class Catalog:
             raise TableExists(f"{table} is not an external table; dropping it would lose data.")
         self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
 
+    def _is_saved(self, name: str) -> bool:
+        folders = [run.folder for run in published_runs(self._spark, self._run.target)]
+        return bool(saved_paths(self._spark, folders).get(name))
+
     def _exists(self, name: str) -> bool:
         return self._spark.catalog.tableExists(self._qualified(name))
 

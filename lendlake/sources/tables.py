@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,18 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.errors import Refusal
-from lendlake.schema import FEEDS, STORED, TableSpec
+from lendlake.schema import DECLARED, FEEDS, STORED, TableSpec
 from lendlake.sources import files
 from lendlake.sources.runs import Run, published_runs, start_run
+from lendlake.sources.saved import saved_paths
 
 # Marks the name of a table's folder that holds only rows to be added to the earlier ones.
 _ADDED = ".added"
+# Ends the name of a catalog table that sums up a stored table, in one row per loan.
+PER_LOAN = "_per_loan"
+# The property of a catalog table that says which state of a stored table it was made from.
+MADE_FROM = "lendlake.made_from"
 
 
 class SchemaMismatch(Refusal):
     """The files of a table do not have its declared columns and types."""
 
 
+class StaleCopy(Refusal):
+    """A catalog table was made from other rows than those that are stored now."""
+
+
 class Tables:
     """One state of the tables, indexed by their specs: `db[BOOKS]`.
 
@@ -41,6 +51,7 @@ class Tables:
             self._folders += [*(run.folder for run in published_runs(spark, folder)), folder]
         self._opened: dict[TableSpec, DataFrame] = {}
         self._given: dict[TableSpec, DataFrame] = {}
+        self._per_loan: dict[TableSpec, DataFrame] = {}
         self._versions: tuple[object, ...] = ()
 
     @classmethod
@@ -66,14 +77,37 @@ class Tables:
         """
         changed = copy.copy(self)
         changed._given = {**self._given, **frames}
+        changed._per_loan = {spec: self._per_loan[spec] for spec in self._per_loan.keys() - frames}
         changed._versions = (*self._versions, version or uuid.uuid4().hex)
         return changed
 
+    def after(self, run: Run) -> Tables:
+        """A new state with the changes of a published run that was computed from this one."""
+        changed = self._on_folders([run.folder, *self._folders])
+        changed._given = {spec: self[spec] for spec in self._given if not run.has(spec.name)}
+        return changed
+
+    def without_runs_of(self, target: str) -> Tables:
+        """A new state that ignores all runs under an absolute target."""
+        return self._on_folders([f for f in self._folders if not f.startswith(f"{target}/run-")])
+
     def with_catalog(self, database: str) -> Tables:
-        """A new state in which the stored tables that a catalog database holds come from there."""
-        names = {spec: f"{database}.{spec.name}" for spec in STORED}
-        held = [spec for spec in STORED if self.spark.catalog.tableExists(names[spec])]
-        return self.replace({spec: self.spark.table(names[spec]) for spec in held})
+        """The same state, read through the copies and summaries that a catalog database holds.
+
+        Raises StaleCopy if a table has changed since they were made, as a job would then miss the
+        newer rows. A state without folders has nothing to compare, and takes the database as it is.
+        """
+        if not self.spark.catalog.databaseExists(database):
+            raise Refusal(f"The catalog has no database {database}.")
+        copies = self._in_catalog(database, "")
+        changed = copy.copy(self) if self._folders else self.replace(copies)
+        changed._opened = {**self._opened, **copies}
+        changed._per_loan = self._in_catalog(database, PER_LOAN)
+        return changed
+
+    def per_loan(self, spec: TableSpec) -> DataFrame | None:
+        """The catalog's summary of a table, if this state was given one."""
+        return self._per_loan.get(spec)
 
     def publish(self, target: str | os.PathLike) -> None:
         """Save the tables that were replaced in this state, together, as a new run."""
@@ -117,10 +151,15 @@ class Tables:
         return parts[0]
 
     def create_views(self) -> None:
-        """Make every table of this state available to `spark.sql` under its name."""
-        for spec in (*STORED, *FEEDS):
+        """Make every table of this state, saved ones included, available to `spark.sql` by name."""
+        for spec in DECLARED:
             if spec in self:
                 self[spec].createOrReplaceTempView(spec.name)
+        for name, path in saved_paths(self.spark, self._folders).items():
+            if path:
+                self.spark.read.parquet(path).createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
 
     def verify_schema(self, spec: TableSpec) -> None:
         """Raise unless the table is stored with exactly its declared columns and types."""
@@ -129,10 +168,33 @@ class Tables:
         if stored != declared:
             raise SchemaMismatch(f"{spec.name} is stored as {stored} but declared as {declared}.")
 
-    def fingerprint(self) -> str:
-        """A digest that changes when a table is replaced or gains or loses a file."""
-        stamps = [self._stamps(spec) for spec in (*STORED, *FEEDS)]
-        return hashlib.sha256(repr((self._folders, stamps, self._versions)).encode()).hexdigest()
+    def fingerprint(self, *specs: TableSpec) -> str:
+        """A digest of these or all tables, which changes with their files and replacements."""
+        specs = specs or DECLARED
+        places = [(self._parts(spec), self._stamps(spec)) for spec in specs if self._folders]
+        versions = self._versions if self._given.keys() & specs else ()
+        return hashlib.sha256(repr((places, versions)).encode()).hexdigest()
+
+    def _on_folders(self, folders: list[str]) -> Tables:
+        changed = copy.copy(self)
+        changed._folders, changed._opened, changed._per_loan = folders, {}, {}
+        return changed
+
+    def _in_catalog(self, database: str, suffix: str) -> dict[TableSpec, DataFrame]:
+        names = {spec: f"{database}.{spec.name}{suffix}" for spec in STORED}
+        held = {spec: name for spec, name in names.items() if self.spark.catalog.tableExists(name)}
+        for spec, name in held.items():
+            if self._folders and not self._is_current(spec, name):
+                raise StaleCopy(f"{spec.name} has changed since {name} was made; make it again.")
+        return {spec: self.spark.table(name) for spec, name in held.items()}
+
+    def _is_current(self, spec: TableSpec, name: str) -> bool:
+        """Whether a catalog table was made from the stored table as it is, or is that table."""
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+        described = json.loads(details.first()[0])
+        if described.get("table_properties", {}).get(MADE_FROM) == self.fingerprint(spec):
+            return True
+        return self._parts(spec) == [files.qualified(self.spark, described["location"])]
 
     def _stamps(self, spec: TableSpec) -> list[tuple[int, ...] | None]:
         parts = self._parts(spec) if self._folders else []

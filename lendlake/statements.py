@@ -1,30 +1,30 @@
 """Work by hand: one question, insert, update, delete or loan, with its parts given as Spark SQL.
 
 A change is all or nothing. It is published under `target`, and returns the rows that it affected.
+What it dates gets today's date, unless it is given a `run_date`.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.errors import Refusal
 from lendlake.operators.changes import checked_rows, delete_where, update_rows
 from lendlake.plans.circulation import availability_notices, issue_books
-from lendlake.policy import BUSINESS_DATE
-from lendlake.schema import FEEDS, ISSUE_REQUESTS, STORED, stored_table
-from lendlake.sources.catalog import Catalog, TableExists
+from lendlake.plans.loading.backups import restore
+from lendlake.schema import ISSUE_REQUESTS, stored_table
+from lendlake.sources.catalog import Catalog
 from lendlake.sources.runs import start_run
+from lendlake.sources.saved import saved_name
 from lendlake.sources.scratch import materialize
-from lendlake.sources.tables import Source, load_values, open_tables
+from lendlake.sources.tables import Source, Tables, load_values, open_tables
 
 
 def query(spark: SparkSession, source: Source, *, sql: str) -> DataFrame:
-    """Answer a question of your own, in Spark SQL over the tables and feeds."""
+    """Answer a question in Spark SQL, over the stored and saved tables and the feeds."""
     open_tables(spark, source).create_views()
     return spark.sql(sql)
 
@@ -40,10 +40,7 @@ def save_query(
     replace: bool = False,
 ) -> DataFrame:
     """Save the answer to a question as a new table, or `replace` one that was saved before."""
-    if name.lower() in (spec.name for spec in (*STORED, *FEEDS)):
-        raise TableExists(f"{name} is the name of a declared table.")
-    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-        raise Refusal(f"{name} is not a letter followed by letters, digits and underscores.")
+    name = saved_name(name)
     db = open_tables(spark, source)
     with start_run(db, target, "save_query", name=name, sql=sql) as run:
         catalog = Catalog(run, database)
@@ -51,6 +48,17 @@ def save_query(
         return save(name, query(spark, db, sql=sql))
 
 
+def drop_tables(
+    spark: SparkSession, *, target: str, names: Sequence[str], database: str | None = None
+) -> DataFrame:
+    """Drop saved tables where they exist, so that their names are free. Their files stay."""
+    names = list(map(saved_name, names))
+    with start_run(Tables(spark), target, "drop_tables", names=names) as run:
+        catalog = Catalog(run, database)
+        outcomes = [(name, catalog.drop_table(name)) for name in names]
+    return spark.createDataFrame(outcomes, "table_name string, existed boolean")
+
+
 def insert(
     spark: SparkSession,
     source: Source,
@@ -58,13 +66,14 @@ def insert(
     target: str,
     table: str,
     sql: str,
-    run_date: date = BUSINESS_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Insert the rows that a query gives, matching its columns by name.
 
     Columns left out take their default, their serial number or null.
     """
     db, spec = open_tables(spark, source), stored_table(table)
+    run_date = run_date or date.today()
     with start_run(db, target, "insert", table=table, sql=sql, run_date=run_date) as run:
         new = checked_rows(db, spec, run.write("offered", query(spark, db, sql=sql)), run_date)
         run.write_all(db.appending(run, spec, new))
@@ -111,9 +120,10 @@ def issue_book(
     member_id: str,
     isbn: str,
     emp_id: str,
-    run_date: date = BUSINESS_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Lend one book if it is available, and give the outcome with the desk's notice."""
+    run_date = run_date or date.today()
     call = (1, issued_id, member_id, isbn, emp_id, run_date)
     # Once it is a file, Spark sees that the request is small, and shuffles no table to serve it.
     request = materialize(load_values(spark, ISSUE_REQUESTS, [call]))
@@ -124,4 +134,4 @@ def issue_book(
     return with_notice.select("issued_id", "isbn", "outcome", notice)
 
 
-STATEMENTS = (query, save_query, insert, update, delete, issue_book)
+STATEMENTS = (query, save_query, drop_tables, insert, update, delete, issue_book, restore)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from lendlake import LoanTerms, cli
+from lendlake.schema import stored_table
 from lendlake.streaming.live_tables import Pace
 from tests.support import assert_same_rows
 
@@ -35,6 +36,12 @@ def test_options_become_typed_parameters():
     assert arguments("stream_branch_income --poll-seconds 5")["pace"] == Pace(poll_seconds=5)
 
 
+def test_the_run_date_is_today_unless_it_is_given():
+    assert arguments("assess_late_fines")["run_date"] == date.today()
+    assert arguments("assess_late_fines --run-date 2024-02-03")["run_date"] == date(2024, 2, 3)
+    assert arguments("run_all_scripts")["run_date"] is None
+
+
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.COMMANDS)], ids=" ".join)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -52,7 +59,8 @@ def test_one_folder_serves_as_the_database_of_job_after_job(spark, tmp_path, mon
     lake, delivery, output = (tmp_path / name for name in ("lake", "delivery", "output"))
     delivery.mkdir()
     for name, line in FILES.items():
-        (delivery / name).write_text(f"header\n{line}\n")
+        header = ",".join(stored_table(name.removesuffix(".csv")).columns)
+        (delivery / name).write_text(f"{header}\n{line}\n")
     for command in (
         f"create_and_load_tables --empty --target {lake}",
         f"import_csv_files --source {lake} --target {lake} --delivery {delivery}",

@@ -6,12 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lendlake import Tables, latest_run
+from lendlake import Refusal, Tables, latest_run
 from lendlake.plans import audits, insights, loading, reports
-from lendlake.schema import BOOKS, EXCHANGED, FINES, MEMBERS, RETURNS, STORED
+from lendlake.schema import BOOKS, EXCHANGED, FINES, LOANS, MEMBERS, RETURNS, STORED
 from lendlake.sources.csv_files import read_csv
-from lendlake.sources.deliveries import read_delivery
-from lendlake.sources.tables import SchemaMismatch
+from lendlake.sources.deliveries import RETURN_SLIPS, TABLE_FILES, read_delivery
+from lendlake.sources.tables import SchemaMismatch, StaleCopy
+from lendlake.statements import issue_book
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
@@ -125,36 +126,86 @@ def test_trusted_files_fail_on_an_unreadable_row(spark, tmp_path):
         read_csv(spark, path, MEMBERS).collect()
 
 
-def test_a_backup_reports_the_rows_that_the_format_alters(spark, tables):
-    lossy = [("a", "NULL"), ("b", None, None, 0.125), ("c", None, None, float("nan"))]
-    folder = tables(books=[*ODD_BOOKS, *lossy, ("d", "two\nlines")], members=[("C1",)])
-    report = loading.back_up_tables(spark, folder).where("rows_stored > 0")
-    assert_same_rows(report, [("books", 6, 6, 3), ("members", 1, 1, 0)])
-
-
 def test_delivered_files_keep_their_line_numbers_when_split_among_tasks(spark, tmp_path):
-    kinds = {"books_2.csv": "books", "return_slips.csv": "return_slips", "members/a": "members"}
+    kinds = {
+        "Books_2.csv": TABLE_FILES[BOOKS],
+        "members/a": TABLE_FILES[MEMBERS],
+        "return_slips.csv": RETURN_SLIPS,
+    }
     (tmp_path / "members").mkdir()
-    for name in [*kinds, "notes.txt"]:
-        (tmp_path / name).write_text("\r\n".join(f"{name} {no}" for no in range(1, 301)))
+    expected = []
+    for name, kind in kinds.items():
+        header = ", ".join(field.name.upper() for field in kind.fields)
+        lines = [header, *(f"{name} {no}" for no in range(2, 301))]
+        (tmp_path / name).write_text("\r\n".join(lines))
+        expected += [(kind.name, no, line) for no, line in enumerate(lines, start=1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        lines = read_delivery(spark, str(tmp_path)).orderBy("line_id")
-    assert rows_of(lines.select("file_kind", "line_no", "line")) == [
-        (kinds[name], no, f"{name} {no}") for name in sorted(kinds) for no in range(1, 301)
+        lines = read_delivery(spark, str(tmp_path), *kinds.values()).orderBy("line_id")
+    assert rows_of(lines.select("file_kind", "line_no", "line")) == expected
+
+
+def test_a_delivery_with_files_that_would_not_be_loaded_is_refused_by_name(spark, tmp_path):
+    headers = {
+        "books.csv": ",".join(BOOKS.columns),
+        "2024_branch.csv": "branch_id,manager_id,branch_address,contact_no",
+        "members.csv": "member_id,member_address,member_name,reg_date",
+        "members_2.csv": '"C1","A row where the header should be",NULL,NULL',
+        "return_slips.csv": "return_id,issued_id,return_date",
+    }
+    delivery, lake = tmp_path / "delivery", tmp_path / "lake"
+    delivery.mkdir()
+    for name, header in headers.items():
+        (delivery / name).write_text(header)
+    with pytest.raises(Refusal) as refusal:
+        loading.import_csv_files(spark, Tables.empty(spark), target=lake, delivery=delivery)
+    assert [fault.rpartition("/")[2] for fault in str(refusal.value).split("; ")] == [
+        "2024_branch.csv is of no such kind",
+        "members.csv has a wrong header",
+        "members_2.csv has a wrong header",
+        "return_slips.csv is of no such kind.",
     ]
+    assert not lake.exists()
+
+
+def test_a_first_load_of_members_never_hides_stored_ones(spark, tables):
+    lines = lines_of("member_values", "('N1', NULL, NULL, NULL);")
+    lake = tables(members=[("C1",)], import_lines=lines)
+    with pytest.raises(Refusal, match="holds members already"):
+        loading.load_member_values(spark, lake, target=lake)
+    assert loading.load_member_values(spark, lake, target=tables()).count() == 1
 
 
 def test_bucketed_tables_match_loans_and_returns_without_a_shuffle(spark, awkward, tmp_path, large):
     place = {"target": tmp_path, "database": "bucketed", "buckets": 4}
-    with stopped_at("fines"):
+    with stopped_at("fines_per_loan"):
         loading.bucket_loan_tables(spark, awkward, **place)
     sizes = loading.bucket_loan_tables(spark, awkward, **place)
+    saved = {"issued_status": "", "return_status": "_per_loan", "fines": "_per_loan"}
     assert_same_rows(
-        sizes.where("largest_bucket BETWEEN row_count / 4 AND row_count").drop("largest_bucket"),
-        [("issued_status", 300), ("return_status", 320), ("fines", 60)],
+        sizes.where("largest_bucket < row_count / 2").drop("largest_bucket"),
+        [
+            (name + suffix, len(sql_rows(awkward, f"SELECT DISTINCT issued_id FROM {name}")))
+            for name, suffix in saved.items()
+        ],
     )
     db = Tables(spark, awkward).with_catalog("bucketed")
     for job in (reports.branch_performance, reports.overdue_loans, insights.member_statements):
         report = job(spark, db)
         assert "Exchange hashpartitioning(issued_id" not in plan_of(report)
         assert_as_stated(report, job, awkward)
+
+
+@pytest.mark.parametrize("beside_the_tables", [True, False])
+def test_buckets_are_refused_once_their_table_changed(spark, tables, tmp_path, beside_the_tables):
+    books = [("a", None, None, None, "yes")]
+    lake = tables(members=[("C1",)], books=books, issued_status=[("I1",)])
+    database = f"buckets_{beside_the_tables}"
+    place = {"target": lake if beside_the_tables else tmp_path, "database": database, "buckets": 2}
+    loading.bucket_loan_tables(spark, lake, **place)
+    db = Tables(spark, lake).with_catalog(database)
+    issue_book(spark, db, target=lake, issued_id="N1", member_id="C1", isbn="a", emp_id=None)
+    assert_same_rows(Tables(spark, lake)[LOANS].select("issued_id"), [("I1",), ("N1",)])
+    with pytest.raises(StaleCopy, match="issued_status has changed"):
+        Tables(spark, lake).with_catalog(database)
+    with pytest.raises(Refusal, match="no database"):
+        Tables(spark, lake).with_catalog("mistyped")

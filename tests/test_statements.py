@@ -4,6 +4,7 @@ import shlex
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lendlake import Tables, cli, latest_run
 from lendlake.schema import BOOKS, FINES, LOANS, MEMBERS
@@ -28,7 +29,10 @@ def run(spark, lake, monkeypatch, capsys):
     monkeypatch.setattr(cli, "get_session", lambda settings: spark.newSession())
 
     def run_command(command: str) -> str:
-        cli.main([*shlex.split(command), "--source", str(lake), "--target", str(lake)])
+        name, *options = shlex.split(command)
+        source = [] if name == "drop_tables" else ["--source", str(lake)]
+        target = [] if name == "query" else ["--target", str(lake)]
+        cli.main([name, *options, *source, *target])
         return capsys.readouterr().out
 
     return run_command
@@ -41,6 +45,7 @@ def test_an_insert_fills_what_is_left_out_and_writes_only_the_new_rows(spark, la
         [(7, "31.00", True), (8, "2.01", False), (9, "2.01", False)],
     )
     assert not latest_run(spark, lake).has("fines")
+    assert Tables(spark, lake)[FINES].where("fine_id = 9").first().fine_date == date.today()
 
 
 def test_an_update_assigns_expressions_and_shows_the_old_rows(spark, lake, run):
@@ -89,6 +94,23 @@ def test_a_saved_answer_is_replaced_only_on_request(spark, lake, run):
     assert_same_rows(latest_run(spark, lake).read("shortlist"), [("E1",)])
 
 
+def test_later_commands_find_a_saved_table_until_it_is_dropped(run):
+    ask = "query --sql 'SELECT member_name FROM Chosen JOIN members USING (member_id)'"
+    save = "save_query --name chosen --sql 'SELECT {}(member_id) AS member_id FROM members'"
+    run(save.format("min"))
+    run("expensive_books --min-price 1")
+    assert "Ona" in run(ask)
+    assert "true" in run("drop_tables --names chosen")
+    assert "false" in run("drop_tables --names chosen")
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run(ask)
+    assert "Ages" in run("query --sql 'SELECT * FROM expensive_books'")
+    run(save.format("max"))
+    assert "Tiv" in run(ask)
+    with pytest.raises(SystemExit, match="declared"):
+        run("drop_tables --names books")
+
+
 @pytest.mark.parametrize(("name", "message"), [("books", "declared"), ("../books", "not a letter")])
 def test_a_saved_answer_cannot_take_the_place_of_a_declared_table(run, name, message):
     with pytest.raises(SystemExit, match=message):
