@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.plans.reports.books import LOAN_COUNTS_TABLE, loans_per_book
-from lendlake.schema import LOANS
+from lendlake.operators.loans import all_loans, count_loans
+from lendlake.plans.reports.books import LOAN_COUNTS_TABLE
+from lendlake.schema import BOOKS
 from lendlake.sources import files
 from lendlake.sources.runs import Target, published_runs, resolve_target, start_run
+from lendlake.sources.saved import mark_saved
 from lendlake.sources.tables import Source, Tables, open_tables
 
-_COUNTS_SCHEMA = "isbn string, book_title string, book_count bigint"
+_PER_ISBN = "loans_per_isbn"
 _SETTLED = "counts-before-"
 
 
@@ -24,16 +26,19 @@ def refresh_book_loan_counts(
 
     The older counts are saved under the target and never counted again, so `since` should lie
     further back than a loan can be entered late, and deleting or repairing older loans calls for a
-    new target. Each refresh starts from them, which is why no loan is counted twice. Returns each
-    lent book's `count_before`, `book_count` and `action`.
+    new target. Each refresh starts from them, which is why no loan is counted twice. They are
+    kept for every ISBN that a loan names, so books that are added or retitled later come out right.
+    Returns each lent book's `count_before`, `book_count` and `action`.
     """
     db = open_tables(spark, source)
     target = resolve_target(spark, target, "refresh_book_loan_counts")
     settled = _settle(db, target, since)
     recent = _count(db, F.col("issued_date") >= since)
+    counted = db[BOOKS].select("isbn", "book_title").join(_merge_counts(settled, recent), "isbn")
     with start_run(db, target, "refresh_book_loan_counts", since=since) as run:
-        merged = run.write("merged", _merge_counts(settled, recent))
-        run.write(LOAN_COUNTS_TABLE, merged.select(settled.columns))
+        merged = run.write("merged", counted)
+        run.write(LOAN_COUNTS_TABLE, merged.select("isbn", "book_title", "book_count"))
+        mark_saved(run, LOAN_COUNTS_TABLE)
     return merged
 
 
@@ -47,9 +52,9 @@ def _settle(db: Tables, target: str, before: date) -> DataFrame:
         counts = _count(db, day.isNull() | (day < before))
     else:
         between = _count(db, (day >= reached) & (day < before))
-        counts = _merge_counts(saved, between).select(saved.columns)
+        counts = _merge_counts(saved, between).selectExpr("isbn", "book_count AS loans")
     with start_run(db, f"{target}/{_SETTLED}{before}", "settle_book_loan_counts") as run:
-        return run.write(LOAN_COUNTS_TABLE, counts)
+        return run.write(_PER_ISBN, counts)
 
 
 def _latest_settled(
@@ -58,23 +63,22 @@ def _latest_settled(
     days = map(date.fromisoformat, files.suffixes(spark, target, _SETTLED))
     for day in sorted((day for day in days if day <= up_to), reverse=True):
         if run := next(published_runs(spark, f"{target}/{_SETTLED}{day}"), None):
-            return day, run.read(LOAN_COUNTS_TABLE, _COUNTS_SCHEMA)
+            return day, run.read(_PER_ISBN, "isbn string, loans bigint")
     return None, None
 
 
 def _count(db: Tables, chosen: Column) -> DataFrame:
-    return loans_per_book(db.replace({LOANS: db[LOANS].where(chosen)}))
+    return count_loans(all_loans(db).where(chosen).dropna(subset="isbn"), "isbn")
 
 
 def _merge_counts(settled: DataFrame, recent: DataFrame) -> DataFrame:
     before, added = F.zeroifnull("before"), F.zeroifnull("added")
     action = F.when(before == 0, "inserted").when(added > 0, "updated").otherwise("unchanged")
     return (
-        settled.toDF("isbn", "saved_title", "before")
-        .join(recent.toDF("isbn", "title", "added"), "isbn", "full")
+        settled.toDF("isbn", "before")
+        .join(recent.toDF("isbn", "added"), "isbn", "full")
         .select(
             "isbn",
-            F.when(added > 0, F.col("title")).otherwise(F.col("saved_title")).alias("book_title"),
             before.alias("count_before"),
             (before + added).alias("book_count"),
             action.alias("action"),

@@ -112,6 +112,14 @@ def test_refreshed_counts_need_no_old_loans_and_count_none_twice(spark, awkward,
         assert_as_stated(refresh(spark, without_old_loans, target=tmp_path), refresh, awkward)
 
 
+def test_refreshed_counts_follow_books_that_are_retitled_or_added(spark, tables, tmp_path):
+    loans = [(f"IS{isbn}", None, None, "2024-01-01", isbn) for isbn in "ab"]
+    for books in ([("a", "Old")], [("a", "New"), ("b", "Added")]):
+        folder = tables(books=books, issued_status=loans)
+        counts = maintenance.refresh_book_loan_counts(spark, folder, target=tmp_path)
+        assert_same_rows(counts, [(*book, 1, 1, "unchanged") for book in books])
+
+
 def test_only_an_unambiguous_reference_is_repaired(spark, tables, tmp_path):
     folder = tables(
         members=[("C1",)],
