@@ -48,7 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of at most 2,048 token ids, with the pieces of documents that it holds."""
+    """One row per sequence of at most 2,048 token ids, with the pieces of documents in it."""
     return pack_documents(docs, tokenizer_file(TOKENIZER), end_id=PACKING_END_ID)
 
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result goes through the shared folder."""
     rows = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
