@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,7 +32,7 @@ class WordCrf:
 
     @classmethod
     def fit(
-        cls, passages: Mapping[str, Sequence[str]], lexicons: Mapping[str, Sequence[str]], steps: int
+        cls, passages: dict[str, list[str]], lexicons: dict[str, list[str]], steps: int
     ) -> WordCrf:
         """Maximise the likelihood of chains spliced from one-language passages, by AdaGrad."""
         languages = sorted(passages)

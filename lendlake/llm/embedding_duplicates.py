@@ -99,7 +99,7 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, sample_size: int) ->
 
 
 def _neighbours(nodes: DataFrame, codes: HammingCodes, threshold: float) -> DataFrame:
-    """Per cell and linked `node`: the rows that it gains as `neighbours`, and one to be `linked_to`.
+    """Per cell and linked `node`: the rows it gains as `neighbours`, and a node `linked_to`.
 
     The tables hold codes alone. A vector is fetched only for the tiles where it has a candidate.
     """

@@ -25,7 +25,7 @@ _LANE_DIGITS = LANE_BITS // 4
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add the `fingerprint` of each row's `text`, replacing a column of that name.
 
-    Rows are neither shuffled nor merged, so null and repeated ids and empty tables stay as they are.
+    Rows are neither shuffled nor merged, so null ids, repeated rows and empty tables stay so.
     """
     return docs.withColumn("fingerprint", fingerprint("text"))
 

@@ -43,8 +43,9 @@ def packed_pieces(
     docs = read_corpus_table(spark, corpus, "documents")
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     pieces = unpack_pieces(pack_documents(docs, tokenizer, end_id=PACKING_END_ID))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class"
     )
 
 

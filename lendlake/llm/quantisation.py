@@ -1,7 +1,7 @@
-"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into keys of Hamming tables.
+"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into keys of hash tables.
 
-Two vectors are candidates if their codes share the key of some table and differ in few bits overall,
-as in multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+Two vectors are candidates if their codes share the key of some table and differ in few bits
+overall, as in multi-index Hamming search (Norouzi, Punjani and Fleet, 2012).
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ class HammingCodes:
     radius: int = 0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float) -> HammingCodes:
+    def fit(
+        cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float
+    ) -> HammingCodes:
         """Learn from unit vectors as many tables as find `recall` of the pairs at the threshold.
 
         Each rotation of the principal components starts from another random one, and gives further
@@ -62,7 +64,7 @@ class HammingCodes:
 
 
 def learn_rotation(points: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """Alternately round points to corners of the cube, and rotate them as near to those as can be."""
+    """Alternately round points to corners of the cube, and rotate them closest to those."""
     rotation = np.linalg.qr(chance.standard_normal((points.shape[1],) * 2)).Q
     for _ in range(ITERATIONS):
         left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation) + 1e-9 * rotation)

@@ -55,7 +55,7 @@ class CountingTransducer:
         return number
 
     def run(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From each state, read a column of `symbols`: the states reached and the tokens emitted."""
+        """From each state, read a column of `symbols`: the states reached and tokens emitted."""
         counts = np.zeros(len(states), np.int64)
         for row in symbols:
             keys = states.astype(np.uint64) << _SYMBOL_BITS | row

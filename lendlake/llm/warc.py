@@ -94,7 +94,7 @@ def read_warc(spark: SparkSession, folder: str, *, range_bytes: int | None = Non
 
     The columns are `file`, `offset` and `length` of the member, `record_type`, `page_id`, `url`,
     `refers_to`, `payload`, `payload_bytes`, `payload_digest`, and all `fields` of the header. The
-    size and SHA-256 are computed from the payload. A revisit has none, so its own headers give them.
+    size and SHA-256 are computed from the payload. A revisit has none, so its headers give them.
     """
     ship_package(spark)
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
@@ -179,7 +179,8 @@ def _record(captured_at: datetime) -> Column:
 def _record_id(page_id: str, url: str) -> Column:
     """A name-based UUID, so that a revisit can name its original without looking it up."""
     name = F.md5(F.concat_ws(" ", F.col(page_id).cast("string"), url, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _locate(address: str) -> tuple[FileSystem, str]:

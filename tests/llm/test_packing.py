@@ -30,7 +30,9 @@ def test_pieces_hold_every_id_once_and_sequences_have_no_gaps(spark, corpus, lib
     assert sum(filled.values()) >= 0.99 * 2048 * (len(filled) - 1)
 
 
-@pytest.mark.parametrize("sizes", [HarmonicClasses(), HarmonicClasses(16, 4, 0), HarmonicClasses(1)])
+@pytest.mark.parametrize(
+    "sizes", [HarmonicClasses(), HarmonicClasses(16, 4, 0), HarmonicClasses(1)]
+)
 def test_cuts_tile_a_document_of_any_length(sizes):
     for tokens in range(1, 2 * sizes.capacity + 2):
         starts, lengths = zip(*sizes.cut(tokens))
