@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -122,21 +121,22 @@ def forward_backward(
     evidence = np.empty_like(scores)
     evidence[places] = np.exp(scores - scores.max(axis=1, keepdims=True))
     moves, total = np.exp(transitions), np.ones((len(transitions), 1), scores.dtype)
-    links = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, (start, end) in zip(steps.tolist(), pairwise(steps[1:].tolist()))
-    ]
+    later_positions = range(1, len(steps) - 1)
+
+    def link(position: int) -> tuple[slice, slice]:
+        before, start, end = steps[position - 1 : position + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     forward = evidence / (evidence @ total)
     scales = np.ones((len(scores), 1), scores.dtype)
-    for earlier, later in links:
+    for earlier, later in map(link, later_positions):
         reached = forward[earlier] @ moves * evidence[later]
         scales[later] = scale = reached @ total
         forward[later] = reached / scale
 
     evidence /= scales
     backward, expected = np.ones_like(scores), np.zeros_like(moves)
-    for earlier, later in reversed(links):
+    for earlier, later in map(link, reversed(later_positions)):
         ahead = evidence[later] * backward[later]
         backward[earlier] = ahead @ moves.T
         expected += forward[earlier].T @ ahead

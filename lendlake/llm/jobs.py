@@ -25,15 +25,24 @@ from lendlake.llm.token_counts import count_tokens
 from lendlake.llm.token_store import read_token_store, write_token_store
 from lendlake.llm.vocabulary import RankedTokens, tokenizer_file
 from lendlake.llm.warc import read_warc, write_warc
+from lendlake.operators.sizes import estimated_bytes
 from lendlake.sources.scratch import new_scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_END_ID, STORE_END_ID = 1, 0
 
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 20, 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{corpus}/{name}.parquet")
+    """A table of the corpus. A small one in few files is dealt out, so that no core is idle."""
+    rows = spark.read.parquet(f"{corpus}/{name}.parquet")
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size <= cores * _MOST_TASK_BYTES and len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks)
+    return rows
 
 
 def packed_pieces(
