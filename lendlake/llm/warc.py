@@ -192,6 +192,8 @@ def _read_range(path: str, size: int, start: int, end: int) -> Iterator[dict]:
     file_system, inner_path = _locate(path)
     with io.BufferedReader(file_system.open_input_file(inner_path), 1 << 20) as stream:
         try:
+            if stream.seek(0, io.SEEK_END) != size:
+                raise DamagedArchive("changed since it was listed")
             for offset, length, fields, block in records_starting_in(stream, size, start, end):
                 head = b""
                 if fields.get("content-type", "").startswith("application/http"):
