@@ -134,10 +134,11 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     digested = pages.select(
         F.col("page_id").cast("long"), url.alias("url"), payload.alias("payload")
     ).withColumn("digest", F.sha2("payload", 256))
-    digests = materialize(digested.where(F.length("payload") >= min_bytes).drop("payload"))
+    digests = materialize(digested.withColumn("size", F.length("payload")).drop("payload"))
     named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
     repeated = materialize(
-        digests.groupBy("digest")
+        digests.where(F.col("size") >= min_bytes)
+        .groupBy("digest")
         .agg(F.min(named).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
