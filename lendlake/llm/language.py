@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 # Training sees words of at most 40 letters in passages of at most 24 words; longer ones are cut up.
 _WORD = r"\p{L}[\p{L}\p{M}]{0,39}+"
 _PASSAGE = r"(?:\S++ ?){1,24}"
-_VERDICT = "struct<lang string, score double, spans array<struct<lang string, start int, end int>>>"
+_FOUND = "struct<lang string, score double, spans array<struct<lang string, start int, end int>>>"
 
 
 def train_language_model(
@@ -68,17 +68,17 @@ def identify_language(docs: DataFrame, model: WordCrf, column: str = "language")
     spark = docs.sparkSession
     if not model.languages:
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array())
-        return docs.withColumn(column, unknown.cast(_VERDICT))
+        return docs.withColumn(column, unknown.cast(_FOUND))
     shared = spark.sparkContext.broadcast(model)
-    verdict = over_texts(spark, lambda texts: _verdicts(shared.value, texts), _VERDICT)
-    return docs.withColumn(column, verdict)
+    found = over_texts(spark, lambda texts: _identify(shared.value, texts), _FOUND)
+    return docs.withColumn(column, found)
 
 
 def _by_language(rows: DataFrame) -> dict[str, list[str]]:
     return dict(rows.groupBy("lang").agg(F.sort_array(F.collect_list("text"))).collect())
 
 
-def _verdicts(model: WordCrf, texts: pa.Array) -> pa.StructArray:
+def _identify(model: WordCrf, texts: pa.Array) -> pa.StructArray:
     words = letter_words(texts)
     posteriors, owners = model.posteriors(words), owners_of(words.offsets)
     names = pa.array([*model.languages, UNDETERMINED])

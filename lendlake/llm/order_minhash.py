@@ -46,10 +46,10 @@ class OrderMinHash:
         """One key per hash function. A shingle that comes again counts as another one."""
         labelled = mix(shingles + _occurrences(shingles))
         picks = min(self.picks, len(labelled))
-        rounds = math.ceil(len(labelled) * self.sketches / _RANKS_AT_ONCE)
+        portions = math.ceil(len(labelled) * self.sketches / _RANKS_AT_ONCE)
         places = [
             np.argpartition(np.outer(factors, labelled), picks - 1, axis=1)[:, :picks].copy()
-            for factors in np.array_split(self._factors, min(rounds, self.sketches))
+            for factors in np.array_split(self._factors, min(portions, self.sketches))
         ]
         keys = self._factors
         for picked in labelled[np.sort(np.vstack(places), axis=1)].T:

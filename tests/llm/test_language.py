@@ -59,7 +59,7 @@ def test_spans_follow_the_switches_of_spliced_held_out_texts(spark, docs, model)
     assert np.mean(right) >= 0.95
 
 
-def test_odd_documents_get_a_verdict_each(spark, model):
+def test_odd_documents_get_a_language_each(spark, model):
     letterless = [None, "", " \n ", "12 + 3 = 15", "́ 😀"]
     rows = [*ODD_DOCUMENTS, *enumerate(letterless), (1, "ñ" * 200_000), (1, "中")]
     judged = identify_language(documents(spark, rows), model).select("text", "language.*").collect()
@@ -71,6 +71,11 @@ def test_odd_documents_get_a_verdict_each(spark, model):
             assert lang in model.languages and 0 < score <= 1 and spans[-1].end == len(text)
 
 
+def test_a_batch_without_any_word(spark, model):
+    judged = identify_language(documents(spark, [(1, None), (2, "42")]), model)
+    assert rows_of(judged.select("language.lang")) == [("und",)] * 2
+
+
 def test_a_language_of_held_out_documents_alone_is_not_learned(spark, tmp_path):
     kept_back = rows_of(spark.range(20).toDF("doc_id").select("doc_id", held_out()))
     rows = [(doc_id, "some words", "hidden" if hide else "seen") for doc_id, hide in kept_back]
