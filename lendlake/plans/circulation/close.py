@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.money import money_total
-from lendlake.operators.loans import all_loans, only_open, with_branch
+from lendlake.operators.loans import all_loans, only_open
 from lendlake.plans.circulation.fines import charge_fines, loans_to_fine
 from lendlake.plans.circulation.lending import after_lending, decide_lending
 from lendlake.policy import BUSINESS_DATE, STANDARD_TERMS, LoanTerms
-from lendlake.schema import LOANS
+from lendlake.schema import EMPLOYEES, LOANS
 from lendlake.sources.runs import Target, start_run
 from lendlake.sources.tables import Source, Tables, open_tables
 
@@ -46,7 +46,7 @@ def daily_close(
 def _branch_summary(
     db: Tables, served: DataFrame, still_out: DataFrame, new_fines: DataFrame
 ) -> DataFrame:
-    """Every loan gives an entry for its branch, and another if it is new or open."""
+    """Every loan gives an entry for its employee, and another if it is new or open."""
     loan = ["issued_id", "emp_id"]
     fined = still_out.join(new_fines, "issued_id", "left").withColumn("is_open", F.lit(True))
     entries = (
@@ -55,13 +55,14 @@ def _branch_summary(
         .unionByName(served.select(*loan, "request_seq"), allowMissingColumns=True)
         .unionByName(fined.select(*loan, "is_open", "fine_amount"), allowMissingColumns=True)
     )
+    counted = {"new_loans": "request_seq", "open_loans": "is_open", "new_fines": "fine_amount"}
+    per_employee = entries.groupBy("emp_id").agg(
+        *(F.count(column).alias(name) for name, column in counted.items()),
+        F.sum("fine_amount").alias("fined"),
+    )
+    totals = [F.sum(name).alias(name) for name in counted]
     return (
-        with_branch(entries, db)
+        per_employee.join(db[EMPLOYEES], "emp_id", "left")
         .groupBy("branch_id")
-        .agg(
-            F.count("request_seq").alias("new_loans"),
-            F.count("is_open").alias("open_loans"),
-            F.count("fine_amount").alias("new_fines"),
-            money_total("fine_amount").alias("amount_fined"),
-        )
+        .agg(*totals, money_total("fined").alias("amount_fined"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.concurrency import side_by_side
 from lendlake.operators.changes import update_by_key
 from lendlake.operators.lookup import lookup
 from lendlake.operators.profile import count_rows
@@ -27,12 +28,10 @@ def run_maintenance(spark: SparkSession, source: Source, *, target: Target = Non
     """
     db = open_tables(spark, source)
     with start_run(db, target, "run_maintenance") as run:
-        added = _insert_books(run, db)
-        moved = _update_members(run, db)
-        judged = serve_deletions(run, db, [LOANS])[LOANS.name]
+        separate = _insert_books, _update_members, _delete_loans
+        added, moved, deleted = side_by_side(spark, lambda step: step(run, db), separate)
         after = db.as_written(run, BOOKS, MEMBERS, LOANS, FINES)
         counts = run.write(LOAN_COUNTS_TABLE, loans_per_book(after))
-    deleted = judged.where(F.col("outcome") == "deleted").select("issued_id")
     their_fines = lookup(db[FINES], deleted, "issued_id", "left_semi", spread_by="fine_id")
     steps = {
         "insert_books": (added, after[BOOKS]),
@@ -63,3 +62,9 @@ def _update_members(run: Run, db: Tables) -> DataFrame:
     quarantine = {f"{QUARANTINE}/{ADDRESS_CHANGES.name}": refused(changes)}
     run.write_all({MEMBERS.name: update_by_key(db[MEMBERS], latest, "member_id"), **quarantine})
     return db[MEMBERS].join(latest, "member_id", "left_semi")
+
+
+def _delete_loans(run: Run, db: Tables) -> DataFrame:
+    """Write the loans and fines, and return the ids of the loans deleted."""
+    judged = serve_deletions(run, db, [LOANS])[LOANS.name]
+    return judged.where(F.col("outcome") == "deleted").select("issued_id")
