@@ -61,7 +61,12 @@ class _Draws(random.Random):
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
     stored = _stored_tables(draw)
-    return {**stored, **_feeds(draw, stored), "import_lines": _import_lines(draw, stored)}
+    feeds = {**_feeds(draw, stored), "import_lines": _import_lines(draw, stored)}
+    # Chance alone hardly ever gives an old loan that was returned and paid for.
+    stored["issued_status"].append(("settled", "C1", "Plain", date(2022, 1, 5), "I-1", "E1"))
+    stored["return_status"].append(("RS-settled", "settled", None, date(2022, 4, 1), None))
+    stored["fines"].append((1, "settled", date(2022, 3, 7), "31.00", True))
+    return stored | feeds
 
 
 def _stored_tables(draw: _Draws) -> dict[str, list[tuple]]:
