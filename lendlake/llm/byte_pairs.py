@@ -11,42 +11,56 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.expressions import let, table_literal
 from lendlake.llm.tasks import as_lists, ship_package, sliced, whole_text
 from lendlake.llm.vocabulary import RankedTokens
-from lendlake.llm.words import tokenizer_words, utf8_bytes
+from lendlake.llm.words import SPLIT_PATTERN, tokenizer_words, utf8_bytes
 
 # The slices of text, of at most about 4 MB each, that share one list of distinct words.
 SLICES_PER_BLOCK = 8
 # Up to this many ids, a step joins one pair, which is cheaper than looking for its repeats.
 SHORT_WORD = 32
 
-_BLOCKS = "words array<array<int>>, docs array<struct<doc_id long, numbers array<int>>>"
+_BLOCKS = """words array<struct<ids array<int>, done boolean>>,
+    docs array<struct<doc_id long, numbers array<int>>>"""
 _SLOT_STRIDE = 257
 _PLACE_BITS = 32
+_FOLDING_TASKS = 32
 
 
-def encode_byte_pairs(docs: DataFrame, tokens: RankedTokens) -> DataFrame:
+def encode_byte_pairs(
+    docs: DataFrame, tokens: RankedTokens, *, common_words: int = 500_000, sampled: int = 40_000
+) -> DataFrame:
     """The `doc_id` and token `ids` of every `text`, split by the byte-level pattern.
 
     Each task turns its documents into a few blocks: the distinct words as byte arrays, and each
     text as numbers into them. Spark folds the ranked merges over each distinct word and puts the
     texts together again. Joining all words to one global list instead would shuffle several times
-    the corpus; this shuffles nothing, and so has no frequent word to salt.
+    the corpus; this way it is not shuffled at all, and there is no frequent word to salt.
+
+    At most `common_words`, those met most in about `sampled` documents, are folded once beforehand
+    and broadcast. That saves folding them in every block, and changes no id.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Every row
     gives one row, also if its id is null or repeated. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    rank_of = _rank_map(tokens)
     byte_ids = np.array([tokens.ids[bytes([byte])] for byte in range(256)], np.int32)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    common = _common_words(texts.sample(sampled / max(texts.count(), sampled), 0), common_words)
+    folded = common.withColumn("ids", _merged(_unmerged("word", byte_ids), rank_of))
+    known = spark.sparkContext.broadcast(folded.toArrow().combine_chunks())
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = map(_numbered, sliced(batches))
         while parts := list(islice(numbered, SLICES_PER_BLOCK)):
-            yield _block(parts, byte_ids)
+            yield _block(parts, byte_ids, known.value)
 
     def assembled(merged: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -55,9 +69,7 @@ def encode_byte_pairs(docs: DataFrame, tokens: RankedTokens) -> DataFrame:
 
         return F.transform("docs", document)
 
-    rank_of = _rank_map(tokens)
     merged_words = F.transform("words", lambda word: _merged(word, rank_of))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(to_blocks, _BLOCKS).select(F.inline(let(merged_words, assembled)))
 
 
@@ -84,6 +96,22 @@ def _concatenated(ids: Column | str, pieces: dict[int, bytes]) -> Column:
     return F.array_join(F.transform(ids, piece_of), "").cast("binary")
 
 
+def _common_words(sample: DataFrame, limit: int) -> DataFrame:
+    """The short words that most texts have, dealt out evenly to be folded."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(SPLIT_PATTERN), 0))
+    return (
+        sample.select(F.explode(words).alias("word"))
+        .where(F.octet_length("word") <= SHORT_WORD)
+        .groupBy("word")
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"))
+        .limit(limit)
+        .select("word")
+        .repartition(min(sample.sparkSession.sparkContext.defaultParallelism, _FOLDING_TASKS))
+    )
+
+
 def _rank_map(tokens: RankedTokens) -> Callable[[Column, Column], Column]:
     """The rank of the merge of two ids, shifted above _PLACE_BITS; null if there is none.
 
@@ -100,20 +128,28 @@ def _rank_map(tokens: RankedTokens) -> Callable[[Column, Column], Column]:
     return lambda left, right: ranks[(left * _SLOT_STRIDE + right).bitwiseAND(last_slot)][left]
 
 
+def _state(ids: Column, done: bool) -> Column:
+    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+
+
+def _unmerged(word: str, byte_ids: np.ndarray) -> Column:
+    """The state in which the fold starts: the id of each of a word's bytes."""
+    each_byte = F.split(F.decode(F.col(word).cast("binary"), "ISO-8859-1"), "")
+    table = table_literal(byte_ids.tolist(), "array<int>")
+    return _state(F.transform(each_byte, lambda byte: table[F.ascii(byte)]), False)
+
+
 def _merged(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
     """Fold over a word's bytes: each step applies the merge of the lowest rank, if any is left."""
 
-    def state(ids: Column, done: bool) -> Column:
-        return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
-
     def apply(ids: Column, lowest: Column) -> Column:
         # A rank is also the id of the token that its merge gives.
         token = F.shiftright(lowest, _PLACE_BITS).cast("int")
         at = lowest.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         return (
-            F.when(lowest.isNull(), state(ids, True))
-            .when(F.size(ids) <= SHORT_WORD, state(_join_one(ids, at, token), False))
-            .otherwise(state(_join_all(ids, at, token), False))
+            F.when(lowest.isNull(), _state(ids, True))
+            .when(F.size(ids) <= SHORT_WORD, _state(_join_one(ids, at, token), False))
+            .otherwise(_state(_join_all(ids, at, token), False))
         )
 
     def step(now: Column, _: Column) -> Column:
@@ -125,7 +161,7 @@ def _merged(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column
         merged = let(F.array_min(ranked), lambda lowest: apply(ids, lowest))
         return F.when(now["done"], now).otherwise(merged)
 
-    return F.aggregate(word, state(word, False), step, lambda last: last["ids"])
+    return F.aggregate(word["ids"], word, step, lambda last: last["ids"])
 
 
 def _join_one(ids: Column, at: Column, token: Column) -> Column:
@@ -139,7 +175,8 @@ def _join_all(ids: Column, at: Column, token: Column) -> Column:
     """
 
     def mark_left(left: Column, place: Column) -> Column:
-        return F.when((left == ids[at]) & (F.get(ids, place + 1) == ids[at + 1]), "L").otherwise("-")
+        begins_pair = (left == ids[at]) & (F.get(ids, place + 1) == ids[at + 1])
+        return F.when(begins_pair, "L").otherwise("-")
 
     def joined(number: Column, mark: Column) -> Column:
         return F.when(mark == "L", token).when(mark == "-", number)
@@ -154,7 +191,7 @@ def _numbered(batch: pa.RecordBatch) -> tuple[list[int | None], np.ndarray, pa.D
     return batch["doc_id"].to_pylist(), words.offsets, numbered
 
 
-def _block(parts: list[tuple], byte_ids: np.ndarray) -> pa.RecordBatch:
+def _block(parts: list[tuple], byte_ids: np.ndarray, known: pa.Table) -> pa.RecordBatch:
     """One row with the documents of several slices, numbered into one list of words."""
     doc_ids, offsets, words = zip(*parts)
     unified = pa.chunked_array(words).unify_dictionaries().chunks
@@ -164,6 +201,15 @@ def _block(parts: list[tuple], byte_ids: np.ndarray) -> pa.RecordBatch:
         )
         for ids, bounds, numbered in zip(doc_ids, offsets, unified)
     )
-    data, bounds = utf8_bytes(unified[0].dictionary)
-    columns = {"words": as_lists(bounds, byte_ids[data]), "docs": docs}
+    columns = {"words": _first_states(unified[0].dictionary, byte_ids, known), "docs": docs}
     return pa.record_batch({name: as_lists([0, len(rows)], rows) for name, rows in columns.items()})
+
+
+def _first_states(words: pa.Array, byte_ids: np.ndarray, known: pa.Table) -> pa.StructArray:
+    """The ids of each word's bytes or, for a word that is `known` and so done, of its tokens."""
+    data, bounds = utf8_bytes(words)
+    unmerged = as_lists(bounds, byte_ids[data])
+    places = pc.index_in(words, value_set=known["word"].cast(words.type))
+    merged = known["ids"].cast(unmerged.type).take(places).combine_chunks()
+    state = pc.coalesce(merged, unmerged), places.is_valid()
+    return pa.StructArray.from_arrays(state, ["ids", "done"])

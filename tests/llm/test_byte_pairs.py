@@ -41,18 +41,19 @@ def test_digests_match_the_library_and_the_text(spark, corpus, library):
 def test_tricky_texts_and_very_long_words_over_many_blocks(spark, tokens, library):
     chance = random.Random(0)
     long_words = ["a" * 100_001, " " * 4_097 + "x", "ab" * 3_001, "=" * 33, "中文" * 500]
-    long_words += ["".join(chance.choices(letters, k=3_000)) for letters in ("ab", "0123", "etaoin")]
+    long_words += ["".join(chance.choices(signs, k=1_000)) for signs in ("ab", "0123", "etaoin")]
     texts = [*tricky_texts(3_000), *long_words]
+    docs = documents(spark, enumerate(texts)).coalesce(2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        encoded = encode_byte_pairs(documents(spark, enumerate(texts)).coalesce(2), tokens)
-        found = sorted(rows_of(encoded.select("*", decode_byte_pairs("ids", tokens).alias("bytes"))))
+        encoded = encode_byte_pairs(docs, tokens, sampled=1_000)
+        found = sorted(rows_of(encoded.withColumn("bytes", decode_byte_pairs("ids", tokens))))
     assert found == [(no, library.encode_ordinary(t), t.encode()) for no, t in enumerate(texts)]
 
 
 def test_half_a_character_decodes_to_its_bytes_and_an_unknown_id_fails(spark, tokens):
     def decoded(ids):
-        given = F.lit(ids).cast("array<int>")
-        return spark.range(1, numPartitions=1).select(decode_byte_pairs(given, tokens).alias("bytes"))
+        content = decode_byte_pairs(F.lit(ids).cast("array<int>"), tokens)
+        return spark.range(1, numPartitions=1).select(content.alias("bytes"))
 
     assert decoded([tokens.ids[b"\xe4"]]).first()[0] == b"\xe4"
     assert decoded(None).first()[0] is None
