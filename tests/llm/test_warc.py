@@ -1,18 +1,19 @@
 """Pages survive the round trip, and every record has exactly one owner however files are cut."""
 
 import gzip
-import hashlib
 import io
 import random
 
+import duckdb
 import pytest
 from pyspark.errors import PythonException
 
 from lendlake import Refusal
+from lendlake.jobs import stated_sql
 from lendlake.llm.gzip_members import GZIP_MAGIC, DamagedArchive, records_starting_in
 from lendlake.llm.jobs import archived_pages
 from lendlake.llm.warc import NO_ADDRESS, read_warc, write_warc
-from tests.llm.texts import read_rows, table_of, with_clashes, write_corpus
+from tests.llm.texts import table_of, with_clashes, write_corpus
 from tests.support import assert_same_rows
 
 # These pages and their addresses are made up for the test.
@@ -33,13 +34,10 @@ PAGES = [
 ]
 
 
-def expected_records(pages):
-    payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
-    for page_id, payload in payloads:
-        equal = [other for other, same in payloads if same == payload and other is not None]
-        original = min(equal) if equal and len(payload) >= 100 else page_id
-        kind = ("response", None) if original == page_id else ("revisit", original)
-        yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
+def stated_records(corpus):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS FROM '{corpus}/pages.parquet'")
+        return connection.sql(stated_sql(archived_pages)).to_arrow_table()
 
 
 def member(block: bytes, level: int = 6) -> bytes:
@@ -58,13 +56,14 @@ def read_in_ranges(archive: bytes, step: int) -> list[bytes]:
 
 def test_sample_pages_and_no_pages_come_back(spark, sample, empty_corpus):
     for corpus in (str(sample), empty_corpus):
-        pages = read_rows(corpus, "pages", "page_id", "url", "html")
-        assert_same_rows(archived_pages(spark, corpus), expected_records(pages))
+        assert_same_rows(archived_pages(spark, corpus), stated_records(corpus))
 
 
 def test_repeated_payloads_revisit_the_smallest_id(spark, tmp_path, large):
-    found = archived_pages(spark, write_corpus(tmp_path, pages=PAGES))
-    assert_same_rows(found, expected_records(PAGES))
+    found = archived_pages(spark, write_corpus(tmp_path, pages=PAGES)).collect()
+    assert_same_rows(found, stated_records(tmp_path))
+    revisits = {row.page_id: row.refers_to for row in found if row.record_type == "revisit"}
+    assert revisits == {5: 2, None: 2} | dict.fromkeys(range(101, 160), 100)
 
 
 def test_small_ranges_find_what_a_plain_gzip_reader_finds(spark, tmp_path):
