@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.components import connected_components
+from lendlake.operators.components import component_labels
 from lendlake.operators.lookup import lookup
 from lendlake.sources.scratch import materialize
 
@@ -23,15 +23,18 @@ def in_tiles(rows: DataFrame, partners: Column | str) -> DataFrame:
 
 
 def linked_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each node's `leader` and `class_size`: over all nodes that `links` connect it to, itself
-    included, the smallest `first` and the sum of `copies`."""
-    components = connected_components(links).select("node", "component")
-    linked = materialize(nodes.select("node", "first", "copies").join(components, "node"))
-    classes = linked.groupBy("component").agg(
-        F.min("first").alias("leader"), F.sum("copies").alias("class_size")
+    """Add the `leader` and `class_size` of each node's class, all that `links` connect it to.
+
+    They are the smallest `first` and the sum of `copies` in that class.
+    """
+    labels = component_labels(links)
+    classes = materialize(
+        nodes.join(labels, "node")
+        .groupBy("label")
+        .agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
     )
-    placed = lookup(linked.select("node", "component"), classes, "component", spread_by="node")
+    placed = lookup(labels, classes, "label", spread_by="node").drop("label")
     alone = {"leader": "first", "class_size": "copies"}
-    return nodes.join(placed.drop("component"), "node", "left").withColumns(
+    return nodes.join(placed, "node", "left").withColumns(
         {name: F.coalesce(name, own) for name, own in alone.items()}
     )

@@ -20,7 +20,7 @@ from lendlake.llm.linking import in_tiles, linked_classes
 from lendlake.llm.order_minhash import OrderMinHash
 from lendlake.llm.tasks import as_lists, each_list, over_texts, whole_text
 from lendlake.llm.words import spaced_words
-from lendlake.operators.components import connected_components
+from lendlake.operators.components import component_labels
 from lendlake.operators.lookup import lookup
 from lendlake.sources.scratch import materialize, measure
 
@@ -129,11 +129,10 @@ def _unsettled_tiles(
 
     The strays fill the first blocks. Blocks of the main class need not meet each other.
     """
-    components = connected_components(links).select("node", "component")
     hopeful = members.join(_loners(members, words, method), "node", "left_anti")
     placed = materialize(
-        hopeful.join(components, "node", "left").select(
-            "bucket", "node", "weight", F.coalesce("component", "node").alias("known")
+        hopeful.join(component_labels(links), "node", "left").select(
+            "bucket", "node", "weight", F.coalesce("label", "node").alias("known")
         )
     )
     shapes = materialize(
@@ -189,18 +188,22 @@ def _verified(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -> DataF
         pairs = np.array(list(method.links(texts, tile["known"].to_numpy())), int).reshape(-1, 2)
         return pa.table(list(tile["node"].to_numpy()[pairs.T]), ["a", "b"])
 
+    # Both sides grow with the corpus, and the words are too large to hash: sort and merge.
     return (
         tiles.select("bucket", "low", "high", "node", "known")
-        .join(words, "node")
+        .join(words.hint("merge"), "node")
         .groupBy("bucket", "low", "high")
         .applyInArrow(link_tile, "a long, b long")
     )
 
 
 def _fetch(docs: DataFrame, content: Column, wanted: DataFrame) -> DataFrame:
-    """Each `row` that is wanted, once, with its `content`."""
+    """Each `row` that is wanted, once, with its `content`, in a single shuffle of the documents.
+
+    Removing repeats needs that shuffle in any case, so the wanted rows are never broadcast.
+    """
     rows = docs.select(_identity(), content.alias("content"))
-    return rows.join(wanted, "row").dropDuplicates(["row"])
+    return wanted.hint("merge").join(rows, "row").dropDuplicates(["row"])
 
 
 def _word_hashes(texts: pa.Array) -> pa.ListArray:
