@@ -21,6 +21,8 @@ from lendlake.sources.scratch import shared_folder
 
 # The text that a task works on at once. A single longer text is taken whole.
 SLICE_BYTES = 4 << 20
+# The same where features are computed, which take some forty times the room of their text.
+_FEATURE_SLICE_BYTES = 1 << 20
 
 
 @cache
@@ -49,18 +51,15 @@ def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kin
 
     @F.arrow_udf(kind)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+        parts = _text_slices(texts, _FEATURE_SLICE_BYTES)
+        return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     return in_slices(whole_text())
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about SLICE_BYTES of `text`."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
-
-
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return (batch[part] for batch in batches for part in _text_slices(batch["text"], SLICE_BYTES))
 
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -88,3 +87,9 @@ def each_list(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     values = pc.list_flatten(lists).to_numpy()
     offsets = offsets_of(pc.list_value_length(lists).to_numpy())
     return [values[start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Slices of about `limit` bytes. After the last, Arrow hands back the memory that they took."""
+    yield from slices(pc.binary_length(texts).to_numpy(), limit)
+    pa.default_memory_pool().release_unused()
