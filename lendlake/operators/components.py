@@ -36,19 +36,21 @@ def component_labels(edges: DataFrame) -> DataFrame:
     In each pass, every node merges into the one that a hash ranks first among those it can reach
     within one chunk of edges. However the edges are dealt out, those include its neighbours, which
     shrinks any graph by a constant share. So even a long path takes a logarithmic number of passes,
-    and ever fewer chunks reach ever further.
+    and the last pass is the one whose edges fit a single chunk.
     """
     state = LoopState(edges=F.count("*"))
     graph = state.save(_simple_graph(edges))
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     merges = []
-    while state.measured["edges"]:
-        merge = materialize(_first_within_reach(graph, seed=len(merges)))
+    while state.measured["edges"] > BATCHES_PER_CHUNK * max(batch_rows, 1):
+        reached = _first_within_reach(graph, len(merges), BATCHES_PER_CHUNK)
+        merge = materialize(reached.groupBy("node").agg(F.min_by("label", "rank").alias("label")))
         merges.append(merge)
         moved = lookup(graph, merge.toDF("a", "new_a"), "a", spread_by="b")
         moved = lookup(moved, merge.toDF("b", "new_b"), "b", spread_by="a", keys_from=graph)
         graph = state.save(_simple_graph(moved.select("new_a", "new_b")))
 
-    labels = merges.pop() if merges else graph.toDF("node", "label")
+    labels = materialize(_first_within_reach(graph.coalesce(1), len(merges), None).drop("rank"))
     for merge in reversed(merges):
         onward = lookup(merge, labels.toDF("label", "final"), "label", spread_by="node")
         labels = materialize(onward.select("node", F.coalesce("final", "label").alias("label")))
@@ -62,8 +64,8 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _first_within_reach(graph: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `label` of the first-ranked node that a chunk of edges ties it to."""
+def _first_within_reach(graph: DataFrame, seed: int, chunk_batches: int | None) -> DataFrame:
+    """Per chunk of edges and `node`: the `rank` and `label` of the first node it is tied to."""
 
     # Nested functions travel with the task, so executors need no copy of this package.
     def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -75,7 +77,7 @@ def _first_within_reach(graph: DataFrame, seed: int) -> DataFrame:
         return lowest
 
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        while chunk := list(islice(batches, chunk_batches)):
             edges = pa.Table.from_batches(chunk)
             ends = [pa.table({"node": edges[end], "rank": edges[f"rank_{end}"]}) for end in "ab"]
             distinct = pa.concat_tables(ends).group_by(["node", "rank"], use_threads=False)
@@ -86,9 +88,5 @@ def _first_within_reach(graph: DataFrame, seed: int) -> DataFrame:
             yield from pa.table(labels).to_batches()
 
     node_type = graph.schema["a"].dataType.simpleString()
-    return (
-        graph.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(label_chunks, f"node {node_type}, rank long, label {node_type}")
-        .groupBy("node")
-        .agg(F.min_by("label", "rank").alias("label"))
-    )
+    ranked = graph.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInArrow(label_chunks, f"node {node_type}, rank long, label {node_type}")
