@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.expressions import let, table_literal
 from lendlake.llm.tasks import as_lists, ship_package, sliced, whole_text
-from lendlake.llm.vocabulary import RankedTokens
+from lendlake.llm.vocabulary import RankedTokens, independent_parts
 from lendlake.llm.words import SPLIT_PATTERN, tokenizer_words, utf8_bytes
 
 # The slices of text, of at most about 4 MB each, that share one list of distinct words.
@@ -43,7 +43,8 @@ def encode_byte_pairs(
     the corpus; this way it is not shuffled at all, and there is no frequent word to salt.
 
     At most `common_words`, those met most in about `sampled` documents, are folded once beforehand
-    and broadcast. That saves folding them in every block, and changes no id.
+    and broadcast. That saves folding them in every block, and changes no id. Nor does cutting long
+    words, such as sentences of scripts without spaces, at the places that no token spans.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Every row
     gives one row, also if its id is null or repeated. Other columns are ignored.
@@ -56,9 +57,13 @@ def encode_byte_pairs(
     common = _common_words(texts.sample(sampled / max(texts.count(), sampled), 0), common_words)
     folded = common.withColumn("ids", _merged(_unmerged("word", byte_ids), rank_of))
     known = spark.sparkContext.broadcast(folded.toArrow().combine_chunks())
+    prefixes = spark.sparkContext.broadcast(tokens.prefixes())
+
+    def cut(word: str) -> list[str]:
+        return independent_parts(word, prefixes.value)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = map(_numbered, sliced(batches))
+        numbered = (_numbered(batch, cut) for batch in sliced(batches))
         while parts := list(islice(numbered, SLICES_PER_BLOCK)):
             yield _block(parts, byte_ids, known.value)
 
@@ -185,8 +190,8 @@ def _join_all(ids: Column, at: Column, token: Column) -> Column:
     return F.filter(F.zip_with(ids, F.split(marks, ""), joined), lambda kept: kept.isNotNull())
 
 
-def _numbered(batch: pa.RecordBatch) -> tuple[list[int | None], np.ndarray, pa.DictionaryArray]:
-    words = tokenizer_words(batch["text"])
+def _numbered(batch: pa.RecordBatch, cut: Callable[[str], list[str]]) -> tuple:
+    words = tokenizer_words(batch["text"]).cut_up(SHORT_WORD, cut)
     numbered = pa.DictionaryArray.from_arrays(words.numbers, words.distinct)
     return batch["doc_id"].to_pylist(), words.offsets, numbered
 

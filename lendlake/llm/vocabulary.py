@@ -38,6 +38,23 @@ def merge_bytes(word: bytes, merges: Merges) -> list[bytes]:
     return parts
 
 
+def independent_parts(word: str, prefixes: dict[bytes, bool]) -> list[str]:
+    """Cut a word between all characters that no token spans, as no merge can cross such a place.
+
+    `prefixes` are those of `RankedTokens.prefixes`. The tokens of the parts are those of the word.
+    """
+    data, cuts, reach = word.encode(), [], 0
+    for start, byte in enumerate(data):
+        if start >= reach and byte & 0xC0 != 0x80:
+            cuts.append(start)
+        end = start + 2
+        while end <= len(data) and (is_token := prefixes.get(data[start:end])) is not None:
+            if is_token:
+                reach = max(reach, end)
+            end += 1
+    return [data[start:end].decode() for start, end in pairwise([*cuts, len(data)])]
+
+
 @dataclass(frozen=True)
 class RankedTokens:
     """The id of each token of a rank file, and the pair that each longer token is merged from."""
@@ -60,6 +77,11 @@ class RankedTokens:
             merges[parts] = ids[token]
         return cls(ids, merges)
 
+    def prefixes(self) -> dict[bytes, bool]:
+        """All that a token begins with, and whether that is a token itself."""
+        begun = (token[:end] for token in self.ids for end in range(1, len(token) + 1))
+        return {prefix: prefix in self.ids for prefix in begun}
+
 
 @dataclass(frozen=True)
 class ByteLevelRules:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -37,6 +38,21 @@ class Words:
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(lowered))
         return hashed[self.numbers]
 
+    def cut_up(self, longer_than: int, cut: Callable[[str], list[str]]) -> Words:
+        """Put the parts of each word with more bytes in its place. They all keep its start."""
+        long = pc.binary_length(self.distinct).to_numpy() > longer_than
+        if not long.any():
+            return self
+        whole = pa.ListArray.from_arrays(np.arange(len(long) + 1, dtype=np.int32), self.distinct)
+        parted = pa.array(map(cut, self.distinct.filter(long).to_pylist()), whole.type)
+        places = np.where(long, len(long) + np.cumsum(long) - 1, np.arange(len(long)))
+        parts = pa.concat_arrays([whole, parted]).take(places)
+        encoded = parts.values.dictionary_encode()
+        in_order = pa.ListArray.from_arrays(parts.offsets, encoded.indices).take(self.numbers)
+        bounds = in_order.offsets.to_numpy()
+        starts = np.repeat(self.starts, np.diff(bounds))
+        return Words(encoded.dictionary, in_order.values.to_numpy(), bounds[self.offsets], starts)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between white space."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from lendlake.llm.jobs import MULTILINGUAL_RANKS, byte_pair_round_trip
-from lendlake.llm.vocabulary import RankedTokens, tokenizer_file
+from lendlake.llm.vocabulary import RankedTokens, independent_parts, tokenizer_file
 from lendlake.llm.words import SPLIT_PATTERN
 from tests.llm.texts import documents, read_rows, tricky_texts
 from tests.support import assert_same_rows, rows_of, settings
@@ -50,6 +50,20 @@ def test_tricky_texts_and_very_long_words_over_many_blocks(spark, tokens, librar
     assert found == [(no, library.encode_ordinary(t), t.encode()) for no, t in enumerate(texts)]
 
 
+def test_a_word_is_cut_only_between_characters_that_no_token_spans():
+    prefixes = RankedTokens({b"ab": 0, b"bc": 1, b"xyz": 2}, {}).prefixes()
+    assert independent_parts("abcxyxyzäab", prefixes) == ["abc", "x", "y", "xyz", "ä", "ab"]
+
+
+def test_very_long_words_of_varied_letters_match_the_library(spark, tokens, library):
+    chance = random.Random(0)
+    scripts = [range(ord("a"), ord("z") + 1), range(0x4E00, 0x6000), range(0x0E01, 0x0E2F)]
+    texts = ["".join(map(chr, chance.choices(codes, k=200_000))) for codes in scripts]
+    texts.append(f"short words {texts[0][:500]} between {texts[0][:500]}, twice")
+    found = encode_byte_pairs(documents(spark, enumerate(texts)), tokens)
+    assert sorted(rows_of(found)) == list(enumerate(map(library.encode_ordinary, texts)))
+
+
 def test_half_a_character_decodes_to_its_bytes_and_an_unknown_id_fails(spark, tokens):
     def decoded(ids):
         content = decode_byte_pairs(F.lit(ids).cast("array<int>"), tokens)
