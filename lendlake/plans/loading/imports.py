@@ -108,12 +108,11 @@ def _import(run: Run, db: Tables, lines: Mapping[TableSpec, DataFrame]) -> list[
     grown, tables, outcomes = db, {}, []
     for wave in load_waves(tuple(lines)):
         due = [screening for screening in screenings if screening.spec in wave]
-        found = side_by_side(run.spark, partial(_quarantine, run, grown), due)
-        for screening, refusals in zip(due, found):
-            spec, offered = screening.spec, screening.offered.drop(REASON)
-            judged = offered.join(refusals.select("line_id", REASON), "line_id", "left")
+        verdicts = side_by_side(run.spark, partial(_judge, run, grown), due)
+        for spec, judged in zip((screening.spec for screening in due), verdicts):
             grown = grown.replace({spec: appended(db, spec, accepted(judged))})
             tables.update(db.appending(run, spec, accepted(judged)))
+            tables[f"{QUARANTINE}/{spec.name}"] = refused_lines(judged)
             outcomes.append(_outcomes(judged, spec.name))
     run.write_all(tables)
     return outcomes
@@ -125,10 +124,9 @@ def _parse(run: Run, spec: TableSpec, lines: DataFrame) -> DataFrame:
     return run.write(f"parsed/{spec.name}", screening.rows)
 
 
-def _quarantine(run: Run, parents: Tables, lines: Screening) -> DataFrame:
-    """Check the links of a table's lines, and write down all that were refused for any reason."""
-    refusals = refused_lines(lines.refuse_orphans(parents).rows)
-    return run.write(f"{QUARANTINE}/{lines.spec.name}", refusals)
+def _judge(run: Run, parents: Tables, lines: Screening) -> DataFrame:
+    """Check the links of a table's lines and write them down, so that all later uses are scans."""
+    return run.write(f"judged/{lines.spec.name}", lines.refuse_orphans(parents).rows)
 
 
 def _outcomes(judged: DataFrame, table_name: str | None) -> DataFrame:

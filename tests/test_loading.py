@@ -64,6 +64,10 @@ def test_a_restarted_import_loads_or_quarantines_every_line_once(spark, awkward,
     assert_as_stated(audits.check_foreign_keys(spark, after), audits.check_foreign_keys, awkward)
 
 
+def test_the_outcomes_of_an_import_are_read_without_judging_again(spark, awkward):
+    assert "Join" not in plan_of(loading.import_csv_files(spark, awkward))
+
+
 def test_unreadable_lines_are_kept_with_file_and_line_number(spark, tables, tmp_path):
     lines = lines_of("books", '"cut off', '"1",NULL,NULL,"free",NULL,NULL,NULL')
     assert loading.read_books_csv(spark, tables(import_lines=lines), target=tmp_path).isEmpty()
