@@ -1,22 +1,41 @@
-"""Weighted PageRank, with one shuffle of the scores per step and none of the edges."""
+"""Weighted PageRank over blocks of nodes, which keep their edges and exchange only changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendlake.operators.lookup import lookup
 from lendlake.operators.sizes import shuffle_partitions
-from lendlake.sources.scratch import LoopState, materialize
+from lendlake.sources.scratch import LoopState, materialize, measure
 
 EDGES_PER_PART = 50_000
+# About the most nodes and edges, taken together, that a task holds at once.
+BLOCK_SIZE = 1_000_000
 # Steps that run as one Spark query before the scores are written down and checked.
-STEPS_PER_PASS = 5
+STEPS_PER_PASS = 10
 # Sums of doubles depend on their order, so their last digits never settle.
 LEAST_TOLERANCE = 1e-12
 # Nodes are numbered from 0 to below this. Part p of a node gets its number plus p times this.
 NODE_LIMIT = 2**40
 
+# Each binary value is a numpy array: a row for every number would be many times as large.
+_BLOCKS = """block int, node binary, scored binary, rate binary,
+    fanout binary, place binary, weight binary, wants array<struct<sender int, nodes binary>>"""
+_MAIL = "block int, sender int, numbers binary"
+_STATES = "block int, state binary, total double, unsent double, senders long, unsettled long"
+# The sender of the mail in which a block carries its own progress to the next step.
+_ITSELF = -1
+# A change travels as the first 16 bits of its double.
+_CUT_BITS = 48
+
 
 def pagerank(
     nodes: DataFrame,
@@ -27,78 +46,205 @@ def pagerank(
 ) -> DataFrame:
     """The `score` of each `node`, a serial number, given `edges` of src, dst and weight.
 
-    Iterates x = 1 + damping * P'x. Its solution is proportional to the PageRank, so nodes without
-    outgoing edges need no global sum in each step. The iteration ends when a step moves no x by
-    more than the share `tolerance` of it; every score is then about that close to its limit.
+    Solves x = b + damping * P'x, where b is the same for all nodes. Whatever b is, the solution is
+    proportional to the PageRank, so nodes without outgoing edges need no global sum in each step.
+
+    In a step, a node sends on how far its x has moved: in two bytes, or not at all if that is very
+    little. It remembers what it has sent, so the rest follows later and nothing is lost. Nodes that
+    have settled thus cost next to nothing while others need more steps. The iteration ends when no
+    node has more than the share `tolerance` of its x left to send; every score is then about that
+    close to its limit.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
     if tolerance < LEAST_TOLERANCE:
         raise ValueError(f"The tolerance must be at least {LEAST_TOLERANCE}.")
-    x, is_node = F.col("x"), F.col("node") < NODE_LIMIT
-    state = LoopState(
-        nodes=F.count_if(is_node),
-        total=F.sum(F.when(is_node, x)),
-        kept=F.sum(x * F.col("keeps")),
-        moved=F.max(F.abs(x - F.col("before")) / x),
-    )
-    flows = materialize(_flows(nodes, materialize(edges), damping, edges_per_part))
-    flows = flows.repartition(shuffle_partitions(flows), "node").sortWithinPartitions("node")
-    flows.persist()
-    scores = flows.where(F.col("keeps").isNotNull()).withColumn("x", F.lit(1 / (1 - damping)))
+    edges, measured = measure(edges, edges=F.count("*"))
+    tasks = min(nodes.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(nodes))
+    count = max(tasks, math.ceil((nodes.count() + measured["edges"]) / BLOCK_SIZE))
+    packed = materialize(_pack(*_split_hubs(nodes, edges, damping, edges_per_part), count))
+    blocks = _with_readers(packed, count).persist()
     try:
-        while True:
-            for _ in range(STEPS_PER_PASS):
-                scores = _step(scores, flows)
-            scores = state.save(scores)
-            measured = state.measured
-            if not measured["nodes"] or measured["moved"] <= tolerance:
-                return scores.where(is_node).select("node", (x / measured["total"]).alias("score"))
-            # In the solution, the nodes keep as much as is added to them. Scaling to that balance
-            # removes the part of the error that would otherwise fade most slowly.
-            scores = scores.withColumn("x", x * (measured["nodes"] / measured["kept"]))
+        states, total = _iterate(blocks, count, damping, tolerance)
     finally:
-        flows.unpersist()
+        blocks.unpersist()
+    return _scores(packed.join(states.hint("merge"), "block"), total)
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float, edges_per_part: int) -> DataFrame:
-    """The `share` of its x that each `node`, or part of one, passes to each `dst`.
+def _split_hubs(
+    nodes: DataFrame, edges: DataFrame, damping: float, edges_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """The parts of all nodes, each with the `rate` of its x per unit of weight, and their edges.
 
-    Part 0 is the node itself. A hub's edges are dealt out to further parts, which lie in other
-    tasks and are handed a copy of its x. Each part also has an empty flow to itself, which keeps
-    it in the result of a step and carries the share of its x that it `keeps` from the others.
+    Part 0 is the node itself, and the only one that is `scored`. The edges into a hub are dealt out
+    to further parts, which lie in other blocks and hand on to it all that they receive.
     """
+    ends = (
+        nodes.select("node", F.lit(0.0).alias("out"), F.lit(1).alias("load"))
+        .union(edges.select("src", F.col("weight").cast("double"), F.lit(0)))
+        .union(edges.select("dst", F.lit(0.0), F.lit(1)))
+    )
     totals = materialize(
-        edges.groupBy("src").agg(
-            F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+        ends.groupBy("node").agg(
+            F.zeroifnull(F.try_divide(F.lit(damping), F.sum("out"))).alias("rate"),
+            F.ceil(F.sum("load") / edges_per_part).alias("parts"),
         )
     )
-    along_edges = lookup(edges, totals, "src", spread_by="dst").select(
-        (F.col("src") + F.pmod(F.xxhash64("dst"), F.col("parts")) * NODE_LIMIT).alias("node"),
-        "dst",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-        F.lit(None).alias("keeps"),
+    dst, parts = F.col("dst"), F.col("parts")
+    hubs = materialize(totals.where(parts > 1).select(F.col("node").alias("dst"), "parts"))
+    part_no = F.pmod(F.xxhash64("src"), F.coalesce(parts, F.lit(1)))
+    to_parts = lookup(edges, hubs, "dst", spread_by="src").select(
+        "src", (dst + part_no * NODE_LIMIT).alias("dst"), F.zeroifnull("weight").alias("weight")
     )
-    last_part = F.col("node") + (F.coalesce("parts", F.lit(1)) - 1) * NODE_LIMIT
-    parts = nodes.join(totals.withColumnRenamed("src", "node"), "node", "left").withColumn(
-        "part", F.explode(F.sequence("node", last_part, F.lit(NODE_LIMIT)))
+    numbers = F.sequence(dst + NODE_LIMIT, dst + (parts - 1) * NODE_LIMIT, F.lit(NODE_LIMIT))
+    further = hubs.withColumn("node", F.explode(numbers))
+    firsts = totals.select("node", (parts > 0).alias("scored"), "rate")
+    return (
+        firsts.union(further.select("node", F.lit(False), F.lit(1.0))),
+        to_parts.union(further.select("node", "dst", F.lit(1.0))),
     )
-    is_copy = F.col("part") != F.col("node")
-    keeps = F.when(is_copy, 0).when(F.col("total").isNull(), 1).otherwise(1 - damping)
-    to_copies = parts.where(is_copy).select("node", "part", F.lit(1), F.lit(None))
-    to_itself = parts.select("part", "part", F.lit(0), keeps)
-    return along_edges.union(to_copies).union(to_itself)
 
 
-def _step(scores: DataFrame, flows: DataFrame) -> DataFrame:
-    added = (F.col("dst") < NODE_LIMIT).cast("double")
-    return (
-        flows.join(scores.select("node", "x").hint("merge"), "node")
-        .groupBy("dst")
-        .agg(
-            (added + F.sum(F.col("x") * F.col("share"))).alias("x"),
-            F.max(F.when(F.col("keeps").isNotNull(), F.col("x"))).alias("before"),
-            F.max("keeps").alias("keeps"),
-        )
-        .withColumnRenamed("dst", "node")
-    )
+def _pack(nodes: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """One row per block, with its nodes and the edges that lead to them.
+
+    A block `wants` the changes of the sources of those edges. In that order, each source has
+    `fanout` edges, and each edge a `weight` and the `place` of its end among the block's nodes.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(count)).cast("int")
+
+    # Nested functions travel with the task, so executors need no copy of this package.
+    def pack(own: pa.Table, incoming: pa.Table) -> pa.Table:
+        order = [("sender", "ascending"), ("src", "ascending")]
+        own, incoming = own.sort_by("node"), incoming.sort_by(order)
+        by_source = incoming.group_by(["sender", "src"], use_threads=False)
+        sources = by_source.aggregate([("dst", "count")]).sort_by(order)
+        senders, starts = np.unique(sources["sender"].to_numpy(), return_index=True)
+        wanted = np.split(sources["src"].to_numpy(), starts[1:])
+        arrays = {
+            **{name: own[name] for name in ("node", "scored", "rate")},
+            "fanout": sources["dst_count"].cast(pa.int32()),
+            "place": pc.index_in(incoming["dst"], own["node"]),
+            "weight": incoming["weight"],
+        }
+        row = {name: values.to_numpy().tobytes() for name, values in arrays.items()}
+        wants = [(sender, some.tobytes()) for sender, some in zip(senders, wanted)]
+        return pa.Table.from_pylist([{"block": own["block"][0], **row, "wants": wants}], schema)
+
+    nodes = nodes.withColumn("block", block_of("node"))
+    edges = edges.withColumns({"block": block_of("dst"), "sender": block_of("src")})
+    own, incoming = (_placed(rows, count).groupBy("block") for rows in (nodes, edges))
+    return own.cogroup(incoming).applyInArrow(pack, _BLOCKS)
+
+
+def _placed(rows: DataFrame, count: int) -> DataFrame:
+    """Each block's rows in a task of their own. Tables placed alike meet without a shuffle."""
+    return rows.repartitionById(count, "block")
+
+
+def _with_readers(packed: DataFrame, count: int) -> DataFrame:
+    """The blocks in their places, each with its `readers` and the nodes that they want from it."""
+    wants = packed.select("block", F.inline("wants")).toDF("reader", "block", "nodes")
+    readers = F.collect_list(F.struct("reader", "nodes")).alias("readers")
+    wanted = _placed(wants, count).groupBy("block").agg(readers)
+    return _placed(packed.drop("wants"), count).join(wanted.hint("merge"), "block", "left")
+
+
+def _iterate(
+    blocks: DataFrame, count: int, damping: float, tolerance: float
+) -> tuple[DataFrame, float | None]:
+    """The settled `state` of each block, and the sum of x over the scored nodes."""
+    loop = LoopState(**{name: F.sum(name) for name in ("total", "unsent", "senders", "unsettled")})
+    # What is held back would have gone on for 1 / (1 - damping) steps on average.
+    limits = {"tolerance": tolerance, "least_change": tolerance * (1 - damping)}
+    states = loop.save(_one_pass(blocks, count, steps=1, added=1, **limits))
+    while loop.measured["unsettled"]:
+        # Shifting b so that the unsent changes cancel out removes the part of the error that
+        # would otherwise fade most slowly.
+        added = -loop.measured["unsent"] / loop.measured["senders"]
+        start = _placed(states.select("block", "state"), count).sortWithinPartitions("block")
+        try:
+            # Without the count, every step would start a job of its own to fill the cache.
+            start.persist().count()
+            started = blocks.join(start.hint("merge"), "block")
+            states = loop.save(_one_pass(started, count, STEPS_PER_PASS, added, **limits))
+        finally:
+            start.unpersist()
+    return states, loop.measured["total"]
+
+
+def _one_pass(
+    blocks: DataFrame, count: int, steps: int, added: float, tolerance: float, least_change: float
+) -> DataFrame:
+    """The `state` of each block, its nodes' x and how much of it is sent, after some more steps.
+
+    First, b grows by `added`. Between the steps only the progress since the start is shuffled. That
+    is zero for settled nodes, as are their changes, and runs of zeros compress to almost nothing.
+    """
+    mail_schema = to_arrow_schema(StructType.fromDDL(_MAIL))
+
+    def widened(changes: np.ndarray) -> np.ndarray:
+        return (changes.astype(np.uint64) << _CUT_BITS).view(np.float64)
+
+    def receive(block: dict, mail: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+        scored = np.frombuffer(block["scored"], bool)
+        progress = np.zeros((2, len(scored)))
+        if mail is not None:
+            carried, *received = mail.sort_by("sender")["numbers"].to_pylist()
+            changes = widened(np.frombuffer(b"".join(received), np.uint16))
+            fanout, place = (np.frombuffer(block[name], np.int32) for name in ("fanout", "place"))
+            flows = changes.repeat(fanout) * np.frombuffer(block["weight"])
+            progress += np.frombuffer(carried).reshape(2, -1)
+            progress[0] += np.bincount(place, flows, len(scored))
+        state = progress + (np.frombuffer(block["state"]).reshape(2, -1) if "state" in block else 0)
+        state[0] += added * scored
+        return state, progress
+
+    def step(one_block: pa.Table, mail: pa.Table | None) -> pa.Table:
+        (block,) = one_block.to_pylist()
+        (x, sent), progress = receive(block, mail)
+        nodes, rate = np.frombuffer(block["node"], np.int64), np.frombuffer(block["rate"])
+        due = (rate > 0) & (abs(x - sent) > least_change * x)
+        changes = np.zeros(len(nodes), np.uint16)
+        changes[due] = ((x - sent) * rate)[due].view(np.uint64) >> _CUT_BITS
+        progress[1, due] += widened(changes[due]) / rate[due]
+        letters = [(block["block"], _ITSELF, progress.tobytes())]
+        for wanted in block["readers"] or ():
+            places = nodes.searchsorted(np.frombuffer(wanted["nodes"], np.int64))
+            letters.append((wanted["reader"], block["block"], changes[places].tobytes()))
+        return pa.table(list(zip(*letters)), schema=mail_schema)
+
+    def sum_up(one_block: pa.Table, mail: pa.Table) -> pa.Table:
+        (block,) = one_block.to_pylist()
+        state, _ = receive(block, mail)
+        x, sent = state
+        scored, sends = np.frombuffer(block["scored"], bool), np.frombuffer(block["rate"]) > 0
+        unsent = (x - sent) * sends
+        row = {
+            "state": state.tobytes(),
+            "total": x[scored].sum(),
+            "unsent": unsent.sum(),
+            "senders": np.count_nonzero(scored & sends),
+            "unsettled": np.count_nonzero(abs(unsent) > tolerance * x),
+        }
+        return pa.Table.from_pylist([row]).append_column("block", one_block["block"])
+
+    held = blocks.groupBy("block")
+    mail = held.applyInArrow(lambda one_block: step(one_block, None), _MAIL)
+    for _ in range(steps - 1):
+        mail = held.cogroup(_placed(mail, count).groupBy("block")).applyInArrow(step, _MAIL)
+    return held.cogroup(_placed(mail, count).groupBy("block")).applyInArrow(sum_up, _STATES)
+
+
+def _scores(blocks: DataFrame, total: float | None) -> DataFrame:
+    def unpack(one_block: pa.Table) -> pa.Table:
+        (block,) = one_block.to_pylist()
+        x, _ = np.frombuffer(block["state"]).reshape(2, -1)
+        scores = pa.table({"node": np.frombuffer(block["node"], np.int64), "score": x / total})
+        return scores.filter(np.frombuffer(block["scored"], bool))
+
+    by_block = blocks.select("block", "node", "scored", "state").groupBy("block")
+    return by_block.applyInArrow(unpack, "node long, score double")

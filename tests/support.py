@@ -6,7 +6,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -179,6 +179,29 @@ def losing_executors(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffle_files(spark: SparkSession) -> Iterator[dict[Path, int]]:
+    """The size of each shuffle file made inside a block, noted after every write."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+    write, sizes = DataFrameWriter.parquet, {}
+
+    def listed() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def write_and_note(*args, **kwargs) -> None:
+        write(*args, **kwargs)
+        for file in listed() - earlier:
+            # Spark removes the files of finished queries at any time.
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    earlier = listed()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+        yield sizes
+
+
 def _comparable(result) -> list[tuple]:
     def plain(value):
         if isinstance(value, float):

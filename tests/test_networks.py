@@ -14,7 +14,7 @@ from lendlake.operators.matching import first_come_matching
 from lendlake.operators.pagerank import pagerank
 from lendlake.operators.pairs import recurring_pairs
 from lendlake.plans.networks import book_influence, reader_communities
-from tests.support import assert_same_rows, rows_of, sql_rows, sql_table
+from tests.support import assert_same_rows, rows_of, shuffle_files, sql_rows, sql_table
 
 
 def exact_pagerank(nodes: list, edges: list[tuple], damping: float = 0.85) -> dict:
@@ -131,6 +131,32 @@ def test_pagerank_with_a_split_hub_dead_ends_and_lone_nodes(spark, large):
     assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(list(range(28)), edges), rel=1e-6)
 
 
+def test_pagerank_shuffles_little_while_a_closed_pair_slowly_settles(spark):
+    draw = random.Random(7)
+    edges = [(node, other, 1) for node in range(2_000) for other in draw.sample(range(2_000), 20)]
+    edges += [(0, 2_000, 1), (2_000, 2_001, 1), (2_001, 2_000, 1)]
+    table = spark.createDataFrame(edges, "src long, dst long, weight long")
+    with shuffle_files(spark) as sizes:
+        scores = pagerank(spark.range(2_002).toDF("node"), table, damping=0.85, tolerance=1e-6)
+    assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(range(2_002), edges), rel=1e-5)
+    assert 0 < sum(sizes.values()) / len(edges) < 120
+
+
+def test_pagerank_in_blocks_that_lack_nodes_edges_or_readers(spark, large, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.pagerank.BLOCK_SIZE", 1)
+    edges = [(0, 3, 0.25), (1, 3, 2.0), (1, 3, 2.0), (1, 2, 1.0), (2, 3, 1e30)]
+    table = spark.createDataFrame(edges, "src int, dst int, weight double")
+    nodes = spark.createDataFrame([(node,) for node in range(5)], "node int")
+    scores = pagerank(nodes, table, damping=0.5, tolerance=1e-7, edges_per_part=2)
+    assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(range(5), edges, 0.5), rel=1e-6)
+
+
+def test_pagerank_without_edges_scores_all_nodes_alike(spark):
+    edges = spark.createDataFrame([], "src long, dst long, weight long")
+    scores = pagerank(spark.range(4).toDF("node"), edges, damping=0.85, tolerance=1e-9)
+    assert_same_rows(scores, [(node, 0.25) for node in range(4)])
+
+
 def test_book_influence_is_the_pagerank_of_the_borrowing_paths(spark, awkward):
     isbns = [isbn for (isbn,) in sql_rows(awkward, "SELECT isbn FROM books")]
     paths = sql_rows(
