@@ -51,7 +51,8 @@ def test_a_bin_of_class_k_holds_k_pieces_of_that_class(spark, tokenizer_path, li
     chance = random.Random(0)
     texts = [" ".join(prose(chance, chance.randrange(60))) for _ in range(400)]
     sizes = HarmonicClasses(capacity=128, classes=8, max_padding=0.1)
-    docs = documents(spark, enumerate(texts))
+    # Each task fills its own bins, so their number must not follow the machine's cores.
+    docs = documents(spark, enumerate(texts)).coalesce(2)
     packed = pack_documents(docs, tokenizer_path, end_id=1, sizes=sizes)
     assert "Exchange" not in plan_of(packed)
 
